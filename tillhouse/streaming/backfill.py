@@ -1,0 +1,112 @@
+"""Jobs that fill the live tables by playing a stored order history through the streaming flows.
+
+The history is delivered to an inbox folder one period at a time. After each delivery the flow is
+started, works off what has arrived, and stops, so every period but the first resumes from saved
+progress. Later deliveries to the same inbox are picked up in the same way.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillhouse.model import (
+    COUNTRY_ALIASES,
+    ORDER_FILE_LINES,
+    ORDERS_RAW,
+    PRODUCTS_CLEAN,
+    USERS_CLEAN,
+    Table,
+)
+from tillhouse.operators import cleaning
+from tillhouse.plans.warehouse import Warehouse
+from tillhouse.sources import files, order_files
+from tillhouse.sources.lake import Lake
+from tillhouse.streaming import flows
+from tillhouse.streaming.sinks import Sinks, await_all
+
+PERIODS = 3
+FILED_ORDERS = Table("live", "orders_from_files", flows.LIVE_ORDERS.fields)
+
+
+def by_period(rows: DataFrame, arrival: Column, periods: int = PERIODS) -> list[DataFrame]:
+    """Cut rows into consecutive ranges of their arrival. Rows without one are in the first."""
+    arrivals = sorted(rows.agg(F.collect_set(arrival)).first()[0])
+    if not arrivals:
+        return [rows]
+    starts = [arrivals[len(arrivals) * period // periods] for period in range(1, periods)]
+    begun = [F.lit(True), *(arrival.isNotNull() & (arrival >= start) for start in starts)]
+    return [rows.where(this & ~later) for this, later in zip(begun, [*begun[1:], F.lit(False)])]
+
+
+def _new_inbox(lake: Lake, name: str) -> str:
+    inbox = f"{lake.root}/inbox/{name}"
+    if files.exists(lake.spark, inbox):
+        raise FileExistsError(f"{inbox} has had deliveries; a backfill would count them twice")
+    return inbox
+
+
+def _backfill(warehouse: Warehouse, name: str, flow: Callable[..., flows.Queries], *static: Table) -> Lake:
+    inbox = _new_inbox(warehouse.lake, name)
+    lookups = warehouse.read_all(COUNTRY_ALIASES, *static)
+    for rows in by_period(warehouse.read(ORDERS_RAW), F.col("ingestion_date")):
+        rows.write.parquet(inbox, mode="append")
+        orders = warehouse.spark.readStream.schema(ORDERS_RAW.schema).parquet(inbox)
+        await_all(flow(Sinks(warehouse.lake), orders, *lookups))
+    return warehouse.lake
+
+
+def stream_order_files(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Watch a landing folder and clean order files into a silver table as they arrive."""
+    warehouse = Warehouse(spark, data_dir, root)
+    inbox = _new_inbox(warehouse.lake, "order_files")
+    aliases = warehouse.read(COUNTRY_ALIASES)
+    for lines in by_period(warehouse.read(ORDER_FILE_LINES), F.unix_micros("uploaded_at")):
+        order_files.land_partition(lines, inbox, replace=False)
+        cleaned = cleaning.clean_orders(order_files.watch_orders_csv(spark, inbox), aliases)
+        await_all([Sinks(warehouse.lake).append(FILED_ORDERS, cleaned)])
+    return warehouse.lake.read(FILED_ORDERS)
+
+
+def stream_clean_orders(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Clean and deduplicate order rows as they arrive, and quarantine the rejected ones."""
+    lake = _backfill(Warehouse(spark, data_dir, root), "clean_orders", flows.clean_orders)
+    return lake.read(flows.LIVE_ORDERS)
+
+
+def stream_fact_sales(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Feed the sales fact and the calendar from order rows as they arrive."""
+    warehouse = Warehouse(spark, data_dir, root)
+    lake = _backfill(warehouse, "fact_sales", flows.fact_sales, PRODUCTS_CLEAN, USERS_CLEAN)
+    return lake.read(flows.LIVE_FACT)
+
+
+def stream_daily_revenue(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Keep the revenue per invoice day and delivery country current as orders arrive."""
+    lake = _backfill(Warehouse(spark, data_dir, root), "daily_revenue", flows.daily_revenue)
+    return lake.read(flows.DAILY_REVENUE)
+
+
+def stream_basket_totals(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Assemble order lines into baskets as they arrive, late lines and returns included."""
+    lake = _backfill(Warehouse(spark, data_dir, root), "basket_totals", flows.basket_totals)
+    return flows.BASKETS.read(lake)
+
+
+def stream_quality_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Monitor the order feed: rejects, unknown countries and orphan ids per ingestion day."""
+    warehouse = Warehouse(spark, data_dir, root)
+    lake = _backfill(warehouse, "quality_counts", flows.quality_counts, PRODUCTS_CLEAN, USERS_CLEAN)
+    return lake.read(flows.QUALITY_COUNTS)
+
+
+def stream_top_customers(
+    spark: SparkSession, data_dir: str, root: str | None = None, k: int = 5
+) -> DataFrame:
+    """Keep a leaderboard of the customers with the highest net revenue."""
+    flow = partial(flows.top_customers, k=k)
+    lake = _backfill(Warehouse(spark, data_dir, root), "top_customers", flow, USERS_CLEAN)
+    return lake.read(flows.LEADERBOARD)
