@@ -1,7 +1,7 @@
 """What the jobs return, stated a second time as DuckDB SQL, to check the Spark results against.
 
-Each ``sql/<name>.sql`` file beside the jobs defines one table in terms of the feeds and of the other
-files. The statements aim to be plain, not to scale.
+Each ``sql/<name>.sql`` file beside the jobs defines one table in terms of the feeds and of the
+other files. The statements aim to be plain, not to scale.
 """
 
 from __future__ import annotations

@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The parsed columns that the rules look at.
+RULE_VALUES = ("quantity", "unit_price", "invoice_date")
+
 
 def rejection_rules() -> dict[str, Column]:
     """Each rule's name and the condition that breaks it, in order of precedence."""

@@ -1 +1 @@
-"""Models learned from the star schema. Spark fits them on all rows; only parameters are gathered."""
+"""Models learned from the star schema. They are fitted on all rows, across the cluster."""

@@ -28,7 +28,7 @@ SPIKE_DEVIATIONS = 4
 
 
 def forecast_product_demand(fact: DataFrame, cutoff: date, days: int = 28) -> DataFrame:
-    """For each product sold by the cutoff: the next period's actual, repeated and forecast units."""
+    """The next period's actual, repeated and forecast units of each product sold by the cutoff."""
     # Period 0 ends on the cutoff, period 1 is the one before it, and period -1 is to be forecast.
     period, quantity = F.col("period"), F.col("quantity")
     age = F.floor(F.datediff(F.lit(cutoff), date_of_key(F.col("date_id"))) / days)
@@ -58,9 +58,9 @@ def forecast_product_demand(fact: DataFrame, cutoff: date, days: int = 28) -> Da
         .where("has_history")
     )
     volumes = list(series.agg(*map(sum_or_zero, history)).first())
-    misses = [F.abs(_project(history[1:], volumes[1:], decay) - F.col(history[0])) for decay in DECAYS]
-    errors = series.agg(*map(sum_or_zero, misses)).first()
-    _, decay = min(zip(errors, DECAYS))
+    trials = (_project(history[1:], volumes[1:], decay) for decay in DECAYS)
+    errors = series.agg(*(sum_or_zero(F.abs(trial - F.col(history[0]))) for trial in trials))
+    _, decay = min(zip(errors.first(), DECAYS))
     forecast = _project(history, volumes, decay).alias("forecast_units")
     return series.select("product_id", "actual_units", "naive_units", forecast)
 

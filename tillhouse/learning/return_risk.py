@@ -49,7 +49,8 @@ def predict_returns(
     purchases = materialize(
         join_lookup(labeled_purchases(fact, within_days), categories, "product_id", keys_from=fact)
     )
-    settled = F.col("sale_date") < first_day - timedelta(days=within_days)
+    # The model is fitted on the eve of the period, from return windows that closed before that day.
+    settled = F.date_add("sale_date", within_days) < first_day - timedelta(days=1)
     fold = F.pmod(F.xxhash64("customer_id", "sale_date"), FOLDS)
     training = purchases.where(settled).withColumn("fold", fold)
     scored = purchases.where(F.col("sale_date").between(first_day, last_day))

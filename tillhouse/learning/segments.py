@@ -31,7 +31,8 @@ def segment_customers(activity: DataFrame, segments: int = 5, seed: int = 7) ->
         F.log1p("order_count"),
         F.log1p(F.greatest("revenue", F.lit(0.0))),
     ]
-    points = activity.withColumn("point", array_to_vector(F.array(standardized(activity, coordinates))))
+    point = array_to_vector(F.array(standardized(activity, coordinates)))
+    points = activity.withColumn("point", point)
     model = KMeans(k=segments, featuresCol="point", maxIter=100, tol=0.01, seed=seed).fit(points)
 
     centers = model.clusterCenters()

@@ -37,13 +37,14 @@ VARIANCE_FLOOR = 0.02
 def detect_unusual_invoices(
     fact: DataFrame, dim_product: DataFrame, max_distance: float = 7.0
 ) -> DataFrame:
-    """Score every numbered invoice, flag those beyond ``max_distance``, and name the main reason."""
+    """Score every numbered invoice, and flag those beyond ``max_distance`` with a main reason."""
     invoices = materialize(_with_traits(materialize(_invoices(fact, dim_product))))
     first_fit = _contributions(invoices)
     contributions = _contributions(invoices.where(_distance(first_fit) <= NORMAL_DISTANCE))
 
     parts = F.col("parts")
-    main_trait = F.element_at(F.lit(list(TRAITS)), F.array_position(parts, F.array_max(parts)).cast("int"))
+    largest = F.array_position(parts, F.array_max(parts)).cast("int")
+    main_trait = F.element_at(F.lit(list(TRAITS)), largest)
     unusual = F.col("anomaly_score") > max_distance
     return (
         invoices.withColumn("parts", contributions)
@@ -92,9 +93,8 @@ def _with_traits(invoices: DataFrame) -> DataFrame:
         "country_for_customer": F.log((others + 1) / F.col("sent_here")),
     }
     traits = (F.coalesce(derived.get(name, F.col(name)), F.lit(0.0)) for name in TRAITS)
-    return rows.select(
-        "invoiceno", "customer_id", "country", "line_count", "amount", F.array(*traits).alias("traits")
-    )
+    described = rows.withColumn("traits", F.array(*traits))
+    return described.select("invoiceno", "customer_id", "country", "line_count", "amount", "traits")
 
 
 def _contributions(normal: DataFrame) -> Column:
@@ -110,7 +110,10 @@ def _contributions(normal: DataFrame) -> Column:
     moments[rows, columns] = moments[columns, rows] = upper
     precision = np.linalg.inv(moments - np.outer(mean, mean) + VARIANCE_FLOOR * np.eye(size))
     offsets = [f"(traits[{i}] - ({value:.17e}))" for i, value in enumerate(mean)]
-    pulls = [" + ".join(f"({weight:.17e}) * {offset}" for weight, offset in zip(row, offsets)) for row in precision]
+    pulls = [
+        " + ".join(f"({weight:.17e}) * {offset}" for weight, offset in zip(row, offsets))
+        for row in precision
+    ]
     return F.array(*(F.expr(f"{offset} * ({pull})") for offset, pull in zip(offsets, pulls)))
 
 

@@ -53,6 +53,8 @@ USER_FILE_LINES = Table("inbox", "user_file_lines", _FILE_LINE)
 
 # Bronze: the feeds as the shop exports them.
 
+# The first line of every order file.
+ORDER_HEADER = "InvoiceNo,ProductID,Quantity,InvoiceDate,UnitPrice,CustomerID,Country"
 ORDER_FIELDS = [
     "invoiceno",
     "productid",

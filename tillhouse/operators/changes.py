@@ -52,7 +52,8 @@ def replace_days(
     """
     sightings = arrivals.select(*LINE_IDENTITY, "ingestion_date")
     if stored is not None:
-        earlier = stored.select(*LINE_IDENTITY, F.explode("ingestion_dates").alias("ingestion_date"))
+        each_day = F.explode("ingestion_dates").alias("ingestion_date")
+        earlier = stored.select(*LINE_IDENTITY, each_day)
         sightings = sightings.unionByName(earlier.where(~F.col("ingestion_date").isin(list(days))))
     yielded_by = F.array_sort(F.collect_set("ingestion_date")).alias("ingestion_dates")
     return _silver_rows(sightings.groupBy(LINE_IDENTITY).agg(yielded_by))
@@ -97,7 +98,8 @@ def row_changes(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     null keys included, are a ``delete`` or an ``insert``. The key need not be unique.
     """
     is_new = F.col("is_new")
-    sides = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+    sides = old.withColumn("is_new", F.lit(False))
+    sides = sides.unionByName(new.withColumn("is_new", F.lit(True)))
     on_both = (F.bool_or(is_new) != F.bool_and(is_new)).alias("on_both")
     compared = sides.groupBy(old.columns).agg(on_both, F.bool_or(is_new).alias("is_new"))
     changed = compared.where(~F.col("on_both")).drop("on_both")

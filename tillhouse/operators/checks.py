@@ -1,20 +1,27 @@
-"""Quality checks of the silver and gold tables. They measure what they are given and fix nothing."""
+"""Quality checks of the silver and gold tables. They only measure, and fix nothing."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import money_sum, rounded_sum
-from tillhouse.functions.rules import rejection_rules
+from tillhouse.functions.rules import rejection_reason, rejection_rules
 from tillhouse.functions.sales import is_credit_note, is_known
 from tillhouse.model import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT
-from tillhouse.operators.cleaning import filter_ingested, type_orders
+from tillhouse.operators.cleaning import complete_lines, filter_ingested, type_orders
 from tillhouse.operators.orphans import FOREIGN_KEYS, for_key, orphan_totals
-from tillhouse.operators.summaries import labeled_totals, named, stack, stack_labeled, sum_or_zero
+from tillhouse.operators.summaries import (
+    labeled_structs,
+    labeled_totals,
+    named,
+    stack,
+    stack_labeled,
+    sum_or_zero,
+)
 
 # The rules that no silver line may break.
 RESIDUAL_RULES = ("zero_price", "sign_conflict", "null_date", "null_quantity")
@@ -24,6 +31,8 @@ KEY_CHECKS = {
     DIM_PRODUCT.name: "duplicate_product_keys",
     DIM_CUSTOMER.name: "duplicate_customer_keys",
 }
+# The check of each foreign key in silver.
+ORPHAN_CHECKS = {"product_id": "orphan_products", "customer_id": "orphan_customers"}
 MUST_BE_ZERO = (*RESIDUAL_RULES, "unflagged_returns", *KEY_CHECKS.values())
 
 
@@ -49,7 +58,7 @@ def check_row_counts(orders_raw: DataFrame, orders_clean: DataFrame) -> DataFram
 
 
 def check_residual_anomalies(orders_raw: DataFrame, orders_clean: DataFrame) -> DataFrame:
-    """The offenders of each cleaning rule before cleaning and after it, when none should be left."""
+    """Each rule's offenders before cleaning and after it, when none should be left."""
     layers = {"raw_count": type_orders(filter_ingested(orders_raw)), "clean_count": orders_clean}
     before, after = (
         labeled_totals(rows, "rule_name", {rule: {layer: n} for rule, n in _offenders().items()})
@@ -69,16 +78,11 @@ def check_country_domain(orders_clean: DataFrame) -> DataFrame:
     return orders_clean.groupBy("country").agg(F.count("*").alias("line_count")).orderBy("country")
 
 
-def check_orphan_lines(
-    orders_clean: DataFrame, products_clean: DataFrame, users_clean: DataFrame
-) -> DataFrame:
-    """The numbers of silver lines without a known product and without a known customer."""
-    orphans = orphan_totals(orders_clean, products_clean, users_clean, {"lines": F.count("*")})
-    counts = {
-        "orphan_products": sum_or_zero(for_key("product_id", "lines")),
-        "orphan_customers": sum_or_zero(for_key("customer_id", "lines")),
-    }
-    return _measured(orphans, counts)
+def check_orphan_lines(orders_clean: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+    """The number of silver lines whose key is null or absent from its parent table."""
+    per_id = orders_clean.groupBy(key).count()
+    orphans = per_id.join(parent.select(key).distinct(), key, "left_anti")
+    return _measured(orphans, {ORPHAN_CHECKS[key]: sum_or_zero("count")})
 
 
 def check_unknown_member_impact(fact: DataFrame) -> DataFrame:
@@ -112,6 +116,37 @@ def check_primary_keys(
     return stack_labeled("table_name", repeated)
 
 
+def check_fact_joins(
+    fact: DataFrame, dim_date: DataFrame, dim_product: DataFrame, dim_customer: DataFrame
+) -> DataFrame:
+    """For each key of the fact, the lines and revenue that joining its dimension loses or adds.
+
+    A key that the dimension lacks loses its lines, and a key that it repeats multiplies them, in
+    every report and dashboard that joins the two.
+    """
+    dimensions = {"date_id": dim_date, "product_id": dim_product, "customer_id": dim_customer}
+    values = {key: {"key_value": F.col(key).cast("bigint")} for key in dimensions}
+    member = ["key_name", "key_value"]
+    sales = (
+        fact.select("line_amount", F.inline(labeled_structs("key_name", values)))
+        .groupBy(member)
+        .agg(F.count("*").alias("lines"), money_sum().alias("revenue"))
+    )
+    members = {key: rows.select(named(values[key])) for key, rows in dimensions.items()}
+    matches = stack_labeled("key_name", members).groupBy(member).count()
+
+    def effect(key: str, name: str, times: Column) -> dict[str, Column]:
+        revenue = rounded_sum(for_key(key, "revenue") * times)
+        return {
+            f"{name}_lines": sum_or_zero(for_key(key, "lines") * times),
+            f"{name}_revenue": F.coalesce(revenue, F.lit(0.0)),
+        }
+
+    lost, added = F.when(F.col("count").isNull(), 1), F.col("count") - 1
+    cases = {key: effect(key, "lost", lost) | effect(key, "added", added) for key in dimensions}
+    return labeled_totals(sales.join(matches, member, "left"), "key_name", cases)
+
+
 def check_total_revenue(fact: DataFrame) -> DataFrame:
     """The control total that the reports must add up to."""
     return _measured(fact, {"total_revenue": rounded_sum()})
@@ -130,7 +165,8 @@ def check_silver(
             check_row_counts(orders_raw, orders_clean),
             _measured(orders_clean, leftovers),
             check_return_flag(orders_clean),
-            check_orphan_lines(orders_clean, products_clean, users_clean),
+            check_orphan_lines(orders_clean, products_clean, "product_id"),
+            check_orphan_lines(orders_clean, users_clean, "customer_id"),
         ]
     )
 
@@ -189,6 +225,35 @@ def reconcile_layers(
     )
 
 
+def cleaning_funnel(orders_raw: DataFrame, orders_clean: DataFrame, fact: DataFrame) -> DataFrame:
+    """The rows and amount that are left after each step from bronze to gold, in order.
+
+    The steps are the rejection rules, the merging of repeats in silver, and the merging in gold of
+    lines that differed only in an unknown id. A row without a readable amount adds none.
+    """
+
+    def left(step: int, kept: Column | None = None) -> dict[str, Column]:
+        kept = F.lit(True) if kept is None else kept
+        amount = F.coalesce(rounded_sum(F.when(kept, F.col("line_amount"))), F.lit(0.0))
+        return {"step": F.lit(step), "rows_left": F.count_if(kept), "amount_left": amount}
+
+    rules, reason = list(rejection_rules()), F.col("reason")
+    judged = complete_lines(type_orders(orders_raw)).withColumn("reason", rejection_reason())
+    by_rule = {
+        rule: left(step, reason.isNull() | reason.isin(rules[step:]))
+        for step, rule in enumerate(["landed", *rules])
+    }
+    steps = stack(
+        [
+            labeled_totals(judged, "step_name", by_rule),
+            labeled_totals(orders_clean, "step_name", {"repeated_line": left(len(rules) + 1)}),
+            labeled_totals(fact, "step_name", {"merged_orphan": left(len(rules) + 2)}),
+        ]
+    )
+    dropped = F.lag("rows_left").over(Window.orderBy("step")) - F.col("rows_left")
+    return steps.withColumn("rows_dropped", F.coalesce(dropped, F.lit(0))).orderBy("step")
+
+
 def require_same_sales(orders_clean: DataFrame, fact: DataFrame) -> None:
     """Raise ``ReconciliationError`` unless the fact has silver's lines, units and revenue."""
     totals = {

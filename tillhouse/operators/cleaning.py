@@ -1,7 +1,4 @@
-"""Bronze to silver: type each feed, standardize it, and drop unusable rows and repeats.
-
-The order operators take streams as well as tables.
-"""
+"""Bronze to silver: type each feed, standardize it, and drop unusable rows and repeats."""
 
 from __future__ import annotations
 
@@ -9,9 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import safe_cast
-from tillhouse.functions.rules import rejection_reason
-from tillhouse.functions.sales import discounted_price, flag_return, line_amount, normalize_country
+from tillhouse.functions.rules import RULE_VALUES, rejection_reason
+from tillhouse.functions.sales import (
+    country_spelling,
+    discounted_price,
+    flag_return,
+    line_amount,
+    normalize_country,
+)
 from tillhouse.model import ORDERS_CLEAN, ORDERS_RAW, PRODUCTS_CLEAN, UNKNOWN, USERS_CLEAN
+from tillhouse.operators.joins import join_lookup
+from tillhouse.operators.sizing import spread_if_small
 
 # Each typed column of an order line, and the raw column it is read from.
 TYPED_FROM = {
@@ -23,16 +28,8 @@ TYPED_FROM = {
 }
 # What makes two order lines the same. The amount and the return flag follow from these.
 LINE_IDENTITY = ["invoiceno", *TYPED_FROM, "country"]
-# The alias table is kept by hand and becomes part of the query plan.
-MAX_ALIASES = 1_000
-
-
-def load_aliases(country_aliases: DataFrame) -> dict[str, str]:
-    """The accepted country spellings with their codes."""
-    listed = country_aliases.select("spelling", "country_code").take(MAX_ALIASES + 1)
-    if len(listed) > MAX_ALIASES:
-        raise ValueError(f"the country alias table may have at most {MAX_ALIASES} rows")
-    return dict(listed)
+# Up to this many country aliases become part of the query plan; more are joined.
+INLINE_ALIASES = 100
 
 
 def filter_ingested(orders_raw: DataFrame) -> DataFrame:
@@ -46,24 +43,37 @@ def type_orders(orders_raw: DataFrame) -> DataFrame:
         name: safe_cast(F.col(source), ORDERS_CLEAN.fields[name])
         for name, source in TYPED_FROM.items()
     }
-    typed = orders_raw.withColumns({"raw": F.struct(*ORDERS_RAW.columns), **values})
+    rows = spread_if_small(orders_raw, "invoiceno", "productid")
+    typed = rows.withColumns({"raw": F.struct(*ORDERS_RAW.columns), **values})
     return typed.select(*LINE_IDENTITY, "ingestion_date", "raw")
 
 
-def evaluated_once(rows: DataFrame) -> DataFrame:
-    """The same rows, in a form that later filters are not pushed through.
+def evaluated_once(rows: DataFrame, *columns: str) -> DataFrame:
+    """The same rows, in a form that later filters on the columns are not pushed through.
 
-    Spark pushes a filter below a projection by copying the projected expressions into it. For a
-    filter that keeps nearly every row, that doubles the cost of parsing and saves nothing.
+    Spark pushes a filter below a projection by copying the projected expressions into it, so each
+    mention of a parsed value in a rule would parse its text again.
     """
-    return rows.select(F.inline(F.array(F.struct(*rows.columns))))
+    others = [name for name in rows.columns if name not in columns]
+    return rows.select(*others, F.inline(F.array(F.struct(*columns))))
+
+
+def standardize_countries(rows: DataFrame, country_aliases: DataFrame) -> DataFrame:
+    """Replace the text in ``country`` by the code of its spelling, or by ``UNKNOWN``."""
+    aliases = country_aliases.select("spelling", "country_code")
+    listed = aliases.take(INLINE_ALIASES + 1)
+    if len(listed) <= INLINE_ALIASES:
+        return rows.withColumn("country", normalize_country(F.col("country"), dict(listed)))
+    spelled = rows.withColumn("spelling", country_spelling(F.col("country")))
+    coded = join_lookup(spelled, aliases, "spelling").fillna({"country_code": UNKNOWN})
+    return coded.withColumn("country", F.col("country_code")).select(rows.columns)
 
 
 def judge_orders(orders_raw: DataFrame, country_aliases: DataFrame) -> DataFrame:
     """Every ingested row, typed and with a country code, and whether it is ``accepted``."""
-    country = normalize_country(F.col("country"), load_aliases(country_aliases))
-    typed = type_orders(filter_ingested(orders_raw)).drop("raw").withColumn("country", country)
-    return evaluated_once(typed).withColumn("accepted", rejection_reason().isNull())
+    typed = evaluated_once(type_orders(filter_ingested(orders_raw)).drop("raw"), *RULE_VALUES)
+    judged = typed.withColumn("accepted", rejection_reason().isNull())
+    return standardize_countries(judged, country_aliases)
 
 
 def accepted_orders(orders_raw: DataFrame, country_aliases: DataFrame) -> DataFrame:
@@ -73,8 +83,8 @@ def accepted_orders(orders_raw: DataFrame, country_aliases: DataFrame) -> DataFr
 
 def rejected_orders(orders_raw: DataFrame) -> DataFrame:
     """Every unusable row exactly as given, repeats included, with the first rule it breaks."""
-    judged = type_orders(orders_raw).select("raw.*", rejection_reason().alias("reason"))
-    return judged.where(F.col("reason").isNotNull())
+    typed = evaluated_once(type_orders(orders_raw), *RULE_VALUES)
+    return typed.select("raw.*", rejection_reason().alias("reason")).dropna(subset="reason")
 
 
 def complete_lines(lines: DataFrame) -> DataFrame:

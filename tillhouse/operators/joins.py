@@ -1,22 +1,14 @@
-"""Joins of many rows to a lookup table that stay balanced when a few keys hold most rows."""
+"""Joins that stay balanced when a few keys hold most rows."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A stream cannot be measured in advance, so each of its keys is spread over this many tasks.
-STREAM_SPREAD = 8
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows, sized from their files, are within the session's broadcast threshold."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(size) <= limit
+from tillhouse.operators.sizing import fits_broadcast
 
 
 def join_lookup(
@@ -37,13 +29,10 @@ def join_lookup(
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    if rows.isStreaming:
-        rows, lookup = (side.withColumn("_spread", F.lit(STREAM_SPREAD)) for side in (rows, lookup))
-    else:
-        spreads = hot_key_spreads(rows if keys_from is None else keys_from, keys)
-        if not spreads:
-            return rows.join(lookup, keys, how)
-        rows, lookup = (_with_spread(side, keys, spreads) for side in (rows, lookup))
+    spreads = hot_key_spreads(rows if keys_from is None else keys_from, keys)
+    if not spreads:
+        return rows.join(lookup, keys, how)
+    rows, lookup = (_with_spread(side, keys, spreads) for side in (rows, lookup))
     # A task that is run again has the same number, so it salts its rows as it did before.
     salted = rows.withColumn("_salt", F.spark_partition_id() % F.col("_spread"))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_spread") - 1)))
@@ -62,8 +51,24 @@ def hot_key_spreads(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     return {key: math.ceil(count / share) for key, count in heaviest.items() if count > share}
 
 
-def _with_spread(rows: DataFrame, keys: Sequence[str], spreads: dict[int, int]) -> DataFrame:
-    hot = rows.sparkSession.createDataFrame(list(spreads.items()), "_key_hash bigint, _spread int")
+def _with_spread(rows: DataFrame, keys: Sequence[str], spreads: Mapping[int, int]) -> DataFrame:
+    values = ", ".join(f"({key_hash}L, {spread})" for key_hash, spread in spreads.items())
+    hot = rows.sparkSession.sql(f"VALUES {values} AS hot (_key_hash, _spread)")
     marked = rows.withColumn("_key_hash", F.xxhash64(*keys))
     marked = marked.join(F.broadcast(hot), "_key_hash", "left")
     return marked.drop("_key_hash").fillna({"_spread": 1})
+
+
+def unseen_rows(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows that ``stored`` lacks, nulls counting as equal. Neither side may hold repeats.
+
+    When the hashes of the rows fit a broadcast, they sift ``stored`` where it lies, and only the
+    stored rows that share a hash are shuffled to be compared in full.
+    """
+    stored = stored.select(rows.columns)
+    row_hash = F.xxhash64(*rows.columns)
+    hashes = rows.select(row_hash.alias("_row_hash"))
+    if fits_broadcast(hashes):
+        stored = stored.join(F.broadcast(hashes), row_hash == F.col("_row_hash"), "left_semi")
+    same = [F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in rows.columns]
+    return rows.alias("new").join(stored.alias("old"), same, "left_anti")

@@ -9,10 +9,17 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import rounded_sum
 from tillhouse.operators.summaries import labeled_structs, named, stack_labeled
+from tillhouse.sources.scratch import materialize
 
 FOREIGN_KEYS = ("product_id", "customer_id")
 
 
+def known_ids(products: DataFrame, customers: DataFrame) -> dict[str, DataFrame]:
+    """For each foreign key, the distinct ids that its parent table holds."""
+    parents = zip(FOREIGN_KEYS, (products, customers))
+    return {key: parent.select(key).dropna().distinct() for key, parent in parents}
+
+
 def orphan_totals(
     lines: DataFrame, products: DataFrame, customers: DataFrame, measures: Mapping[str, Column]
 ) -> DataFrame:
@@ -23,14 +30,21 @@ def orphan_totals(
     """
     used = labeled_structs("key_name", {key: {"missing_id": F.col(key)} for key in FOREIGN_KEYS})
     per_id = lines.select("*", F.inline(used)).groupBy("key_name", "missing_id")
-    listed = {
-        key: parent.select(F.col(key).alias("missing_id")).distinct()
-        for key, parent in zip(FOREIGN_KEYS, (products, customers))
-    }
+    listed = {key: ids.toDF("missing_id") for key, ids in known_ids(products, customers).items()}
     known = stack_labeled("key_name", listed)
     return per_id.agg(*named(measures)).join(known, ["key_name", "missing_id"], "left_anti")
 
 
+def missing_ids(
+    lines: DataFrame, products: DataFrame, customers: DataFrame
+) -> dict[str, DataFrame]:
+    """For each foreign key, the distinct ids that the lines use and its parent table lacks."""
+    missing = materialize(orphan_totals(lines, products, customers, {"lines": F.count("*")}))
+    return {
+        key: missing.select(for_key(key, "missing_id").alias(key)).dropna() for key in FOREIGN_KEYS
+    }
+
+
 def for_key(key: str, measure: str) -> Column:
     """A measure of ``orphan_totals`` on the rows of one foreign key, and null on the others."""
     return F.when(F.col("key_name") == key, F.col(measure))

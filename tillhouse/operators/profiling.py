@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import money_sum, rounded_sum
 from tillhouse.functions.parsing import is_blank, is_day_first, parse_mixed_date, safe_cast
 from tillhouse.functions.rules import rejection_reason, rejection_rules
 from tillhouse.functions.sales import line_amount
+from tillhouse.model import ORDER_FIELDS, ORDER_HEADER
 from tillhouse.operators.cleaning import LINE_IDENTITY, evaluated_once, judge_orders, type_orders
 from tillhouse.operators.orphans import FOREIGN_KEYS, for_key, orphan_totals
 from tillhouse.operators.summaries import labeled_totals, named, sum_or_zero
@@ -55,7 +56,7 @@ def profile_anomalies(orders_raw: DataFrame) -> DataFrame:
         }
         for name, met in anomalies.items()
     }
-    typed = evaluated_once(type_orders(orders_raw).select("invoiceno", "quantity", "unit_price"))
+    typed = evaluated_once(type_orders(orders_raw), "quantity", "unit_price")
     return labeled_totals(typed.where(F.greatest(*anomalies.values())), "rule_name", cases)
 
 
@@ -142,9 +143,12 @@ def profile_rule_overlap(
 ) -> DataFrame:
     """How many of each key's raw orphan rows break each cleaning rule, and any of them."""
     rules = {**rejection_rules(), "any": rejection_reason().isNotNull()}
-    per_id = {"orphan_lines": F.count("*"), **{name: F.count_if(met) for name, met in rules.items()}}
+    breaking = {name: F.count_if(met) for name, met in rules.items()}
+    per_id = {"orphan_lines": F.count("*"), **breaking}
     orphans = orphan_totals(type_orders(orders_raw), products, customers, per_id)
-    cases = {key: {name: sum_or_zero(for_key(key, name)) for name in per_id} for key in FOREIGN_KEYS}
+    cases = {
+        key: {name: sum_or_zero(for_key(key, name)) for name in per_id} for key in FOREIGN_KEYS
+    }
     return (
         labeled_totals(orphans, "key_name", cases)
         .unpivot(["key_name", "orphan_lines"], list(rules), "rule_name", "rejected_lines")
@@ -152,6 +156,35 @@ def profile_rule_overlap(
     )
 
 
+def profile_order_uploads(order_file_lines: DataFrame) -> DataFrame:
+    """For each upload of order files, the broken lines that the forgiving scan would pass over.
+
+    A short line was probably cut off. An overlong one has a comma in a value, such as a decimal
+    comma, which shifts its later fields. ``upload_no`` counts a day's uploads from 1.
+    """
+    text, is_header = F.col("line_text"), F.col("line_no") == 1
+    is_data = ~is_header & ~is_blank(text)
+    fields = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(","))) + 1
+    faults = {
+        "file_count": is_header,
+        "data_lines": is_data,
+        "blank_lines": ~is_header & is_blank(text),
+        "short_lines": is_data & (fields < len(ORDER_FIELDS)),
+        "overlong_lines": is_data & (fields > len(ORDER_FIELDS)),
+        "repeated_headers": is_data & (text == ORDER_HEADER),
+    }
+    uploads = order_file_lines.groupBy("ingestion_date", "uploaded_at").agg(
+        *(F.count_if(met).alias(name) for name, met in faults.items())
+    )
+    in_order = Window.partitionBy("ingestion_date").orderBy("uploaded_at")
+    return uploads.select(
+        "ingestion_date",
+        F.row_number().over(in_order).alias("upload_no"),
+        F.lead("uploaded_at").over(in_order).isNotNull().alias("superseded"),
+        *faults,
+    )
+
+
 def profile_ingestion_days(orders_raw: DataFrame, country_aliases: DataFrame) -> DataFrame:
     """What each ingestion day brought: rejected rows, repeats, new lines and late new lines.
 

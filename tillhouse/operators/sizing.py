@@ -1,0 +1,33 @@
+"""Choices that depend on how large some rows are. Sizes come from file listings, not from a job."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+# Spark gives a task at least 4 MiB of a file, so input up to this size occupies only a few cores.
+SMALL_INPUT_BYTES = 16 * 2**20
+# Less input than this is not worth a task of its own.
+TASK_BYTES = 256 * 2**10
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's size for the rows, as ``explain("cost")`` prints it."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows are within the session's broadcast threshold."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= limit
+
+
+def spread_if_small(rows: DataFrame, *keys: str) -> DataFrame:
+    """Share a small file's rows among the cores ahead of costly parsing.
+
+    Larger input is split well by the scan itself, and is returned as it is, without a shuffle.
+    """
+    if rows.isStreaming or (size := estimated_bytes(rows)) > SMALL_INPUT_BYTES:
+        return rows
+    tasks = min(size // TASK_BYTES, rows.sparkSession.sparkContext.defaultParallelism)
+    scan_tasks = max(len(rows.inputFiles()), 1)
+    return rows.repartition(tasks, *keys) if tasks > 2 * scan_tasks else rows

@@ -66,7 +66,7 @@ def approx_monthly_distincts(sketches: DataFrame) -> DataFrame:
 
 
 def approx_basket_quantiles(fact: DataFrame) -> DataFrame:
-    """Per country, the number of baskets and the median, 90th and 99th percentile of their totals."""
+    """Per country, the number of baskets and the 50th, 90th and 99th percentile of their value."""
     levels = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     quantiles = F.percentile_approx("total", list(levels.values()), QUANTILE_ACCURACY)
     baskets = fact.groupBy("country", "invoiceno").agg(rounded_sum().alias("total"))
@@ -83,23 +83,23 @@ def approx_frequent_keys(orders_raw: DataFrame, share: float = 0.01) -> DataFram
     """
     if share < 10 / TRACKED_KEYS:
         raise ValueError(f"shares below {10 / TRACKED_KEYS} are too fine for the sketch")
-    cut = 0.75 * share
-    parts = (
+    sketches = {
+        key: F.expr(f"approx_top_k_accumulate({key}, {TRACKED_KEYS})") for key in FOREIGN_KEYS
+    }
+    merged = f"approx_top_k_combine(sketch, {TRACKED_KEYS})"
+    top = F.expr(f"approx_top_k_estimate({merged}, {int(2 / share)})")
+    frequent = F.col("approx_rows") >= 0.75 * share * F.col("rows")
+    return (
         type_orders(orders_raw)
         .select(*FOREIGN_KEYS)
         .withColumn("group", _merge_group())
         .groupBy("group")
-        .agg(
-            F.count("*").alias("rows"),
-            *(F.expr(f"approx_top_k_accumulate({key}, {TRACKED_KEYS}) AS {key}") for key in FOREIGN_KEYS),
-        )
-    )
-    top = f"approx_top_k_estimate(approx_top_k_combine({{}}, {TRACKED_KEYS}), {int(2 / share)})"
-    cases = {key: {"rows": F.sum("rows"), "top": F.expr(top.format(key))} for key in FOREIGN_KEYS}
-    return (
-        labeled_totals(parts, "key_name", cases)
+        .agg(F.count("*").alias("rows"), *named(sketches))
+        .unpivot("rows", list(FOREIGN_KEYS), "key_name", "sketch")
+        .groupBy("key_name")
+        .agg(F.sum("rows").alias("rows"), top.alias("top"))
         .select("key_name", "rows", F.inline("top").alias("key_value", "approx_rows"))
-        .where(F.col("key_value").isNotNull() & (F.col("approx_rows") >= cut * F.col("rows")))
+        .where(F.col("key_value").isNotNull() & frequent)
         .drop("rows")
     )
 
@@ -108,7 +108,8 @@ def approx_column_cardinality(rows: DataFrame) -> DataFrame:
     """Per column, the exact number of non-null values and an estimate of the distinct ones."""
     counts = {f"{name}_count": F.count(name) for name in rows.columns}
     sketches = {f"{name}_sketch": _distinct_sketch(F.col(name)) for name in rows.columns}
-    parts = rows.withColumn("_group", _merge_group()).groupBy("_group").agg(*named(counts | sketches))
+    groups = rows.withColumn("_group", _merge_group()).groupBy("_group")
+    parts = groups.agg(*named(counts | sketches))
     cases = {
         name: {
             "filled_count": sum_or_zero(f"{name}_count"),

@@ -16,7 +16,10 @@ from tillhouse.model import (
     UNKNOWN,
     UNKNOWN_KEY,
 )
+from tillhouse.operators.cleaning import LINE_IDENTITY, accepted_orders, complete_lines
 from tillhouse.operators.joins import join_lookup
+from tillhouse.operators.orphans import FOREIGN_KEYS, known_ids, missing_ids
+from tillhouse.operators.sizing import fits_broadcast
 from tillhouse.operators.summaries import named
 
 # The placeholder members as reports show them. Columns that are left out are null.
@@ -39,7 +42,7 @@ UNKNOWN_CUSTOMER = {
 
 def add_unknown_member(dimension: DataFrame, values: Mapping[str, object]) -> DataFrame:
     """Append one placeholder row, typed like the dimension."""
-    member = {field.name: F.lit(values.get(field.name)).cast(field.dataType) for field in dimension.schema}
+    member = {name: F.lit(values.get(name)).cast(kind) for name, kind in dimension.dtypes}
     return dimension.unionByName(dimension.sparkSession.range(0, 1, 1, 1).select(named(member)))
 
 
@@ -63,21 +66,28 @@ def build_dim_customer(users_clean: DataFrame) -> DataFrame:
 def match_foreign_keys(lines: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Set to null each ``product_id`` and ``customer_id`` that its parent table lacks.
 
-    No line is added or dropped, whatever repeated or null ids the parents hold.
+    No line is added or dropped, whatever repeated or null ids the parents hold. When the known ids
+    are too many to broadcast, the lines are looked up among the missing ids instead. Those are far
+    fewer, so the lines are as a rule still not shuffled.
     """
+    listed = known_ids(products, customers)
+    matches = F.col("_listed").isNotNull()
+    if not all(map(fits_broadcast, listed.values())):
+        listed, matches = missing_ids(lines, products, customers), ~matches
     matched = lines
-    for key, parent in {"product_id": products, "customer_id": customers}.items():
-        ids = parent.select(key).dropna().distinct().withColumn("_found", F.lit(True))
-        matched = join_lookup(matched, ids, key, keys_from=lines)
-        matched = matched.withColumn(key, F.when(F.col("_found"), F.col(key))).drop("_found")
+    for key, ids in listed.items():
+        matched = join_lookup(matched, ids.withColumn("_listed", F.lit(True)), key, keys_from=lines)
+        matched = matched.withColumn(key, F.when(matches, F.col(key))).drop("_listed")
     return matched
 
 
 def resolve_foreign_keys(lines: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
-    """One fact row per order line, with missing and unknown ids attached to the unknown member."""
-    matched = match_foreign_keys(lines, products, customers)
-    attached = matched.fillna(UNKNOWN_KEY, ["product_id", "customer_id"])
-    return attached.withColumn("date_id", date_key(F.col("invoice_date"))).select(FACT_SALES.columns)
+    """Attach the lines with a missing or unknown id to the unknown member."""
+    return match_foreign_keys(lines, products, customers).fillna(UNKNOWN_KEY, FOREIGN_KEYS)
+
+
+def _fact_rows(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("date_id", date_key(F.col("invoice_date"))).select(FACT_SALES.columns)
 
 
 def build_fact_sales(
@@ -89,14 +99,25 @@ def build_fact_sales(
     Silver lines are distinct already, so only those attached to an unknown member are compared
     and the rest, nearly all of them, skip that shuffle.
     """
-    fact = resolve_foreign_keys(orders_clean, products, customers)
+    fact = _fact_rows(resolve_foreign_keys(orders_clean, products, customers))
     if not dedup:
         return fact
     # One test over both keys is not pushed into the joins, so the two branches share them.
-    orphan = F.array_contains(F.array("product_id", "customer_id"), UNKNOWN_KEY)
+    orphan = F.array_contains(F.array(*FOREIGN_KEYS), UNKNOWN_KEY)
     return fact.where(~orphan).unionByName(fact.where(orphan).distinct())
 
 
+def fact_from_raw(
+    orders_raw: DataFrame, country_aliases: DataFrame, products: DataFrame, customers: DataFrame
+) -> DataFrame:
+    """The rows of ``build_fact_sales`` without a silver table in between.
+
+    Ids are resolved first, so that one shuffle does for both of the steps that drop repeats.
+    """
+    lines = resolve_foreign_keys(accepted_orders(orders_raw, country_aliases), products, customers)
+    return _fact_rows(complete_lines(lines.select(LINE_IDENTITY).distinct()))
+
+
 def star_join(
     fact: DataFrame, dim_date: DataFrame, dim_product: DataFrame, dim_customer: DataFrame
 ) -> DataFrame:

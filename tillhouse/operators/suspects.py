@@ -1,4 +1,4 @@
-"""Values that pass the cleaning rules but are probably wrong, found so that someone can fix them."""
+"""Values that pass the cleaning rules but are probably wrong, listed for someone to fix."""
 
 from __future__ import annotations
 
@@ -6,19 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.sales import country_spelling
-from tillhouse.operators.cleaning import load_aliases
 from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.ranking import running_totals
 from tillhouse.sources.scratch import materialize
 
+# Every unlisted spelling is compared with every alias, which suits only a table kept by hand.
+MAX_ALIASES = 10_000
+
 
 def median_prices(lines: DataFrame) -> DataFrame:
     """The exact lower median of each product's unit prices, one per line."""
     histogram = lines.groupBy("product_id", "unit_price").count()
     counted = running_totals(histogram, ["unit_price"], {"lines": F.col("count")}, ["product_id"])
-    middle = F.ceil(F.col("total_lines") / 2)
-    holds_middle = middle.between(F.col("running_lines") - F.col("count") + 1, F.col("running_lines"))
-    return counted.where(holds_middle).select("product_id", F.col("unit_price").alias("median_price"))
+    middle, last = F.ceil(F.col("total_lines") / 2), F.col("running_lines")
+    medians = counted.where(middle.between(last - F.col("count") + 1, last))
+    return medians.select("product_id", F.col("unit_price").alias("median_price"))
 
 
 def flag_price_outliers(orders_clean: DataFrame, factor: float = 4.0) -> DataFrame:
@@ -37,7 +39,9 @@ def suggest_country_aliases(
     orders_raw: DataFrame, country_aliases: DataFrame, max_distance: int = 2
 ) -> DataFrame:
     """Each unlisted country spelling, with the nearest alias if that is a few edits away."""
-    aliases = load_aliases(country_aliases)
+    aliases = dict(country_aliases.select("spelling", "country_code").take(MAX_ALIASES + 1))
+    if len(aliases) > MAX_ALIASES:
+        raise ValueError(f"cannot compare spellings with more than {MAX_ALIASES} aliases")
     unlisted = (
         orders_raw.select(country_spelling(F.col("country")).alias("raw_spelling"))
         .where(~F.col("raw_spelling").isin("", *aliases))

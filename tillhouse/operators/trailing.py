@@ -35,7 +35,10 @@ def rolling_revenue_by_country(fact: DataFrame, months: int = 3) -> DataFrame:
     stays = (
         visits.withColumn("until", F.least(next_visit, window_exit(day, months)))
         .groupBy("country", "day", "until")
-        .agg(money_sum(revenue).alias("revenue"), F.count_if(is_known("customer_id")).alias("heads"))
+        .agg(
+            money_sum(revenue).alias("revenue"),
+            F.count_if(is_known("customer_id")).alias("heads"),
+        )
     )
 
     def move(date: Column, amount: Column, heads: Column, is_sale: bool = False) -> Column:

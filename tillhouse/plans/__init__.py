@@ -1,9 +1,9 @@
 """Jobs: operators wired to feeds and a lake.
 
 Every job is a function ``(spark, data_dir, root=None, ...) -> DataFrame``. ``data_dir`` holds the
-feeds as ``<table>.parquet``, and ``root`` is the lake. Silver and gold tables that the lake holds
-are read from it; the others are derived from the feeds. Without a root, whatever a job stores goes
-to a throwaway lake in the cluster's checkpoint folder.
+feeds, either as ``<table>.parquet`` or as a lake's bronze zone, and ``root`` is the lake. Silver
+and gold tables that the lake holds are read from it; the others are derived from the feeds. Without
+a root, whatever a job stores goes to a throwaway lake in the cluster's checkpoint folder.
 """
 
 from datetime import date

@@ -99,7 +99,7 @@ def replace_order_days(
 
 
 def upsert_products(lake: Lake, products_raw: DataFrame) -> None:
-    """Upsert a catalog snapshot into the keyed product dimension, which keeps withdrawn products."""
+    """Upsert a catalog snapshot into the keyed product dimension, keeping withdrawn products."""
     snapshot = changes.one_row_per_product(cleaning.clean_products(products_raw))
     lake.update(KEYED_PRODUCTS, lambda stored: changes.upsert(stored, snapshot, "product_id"))
 

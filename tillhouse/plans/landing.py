@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.countries import default_aliases
 from tillhouse.model import (
+    COUNTRY_ALIASES,
     MALFORMED_PRODUCTS,
     MALFORMED_USERS,
     ORDER_FILE_LINES,
@@ -18,51 +23,60 @@ from tillhouse.model import (
 )
 from tillhouse.operators.summaries import stack_labeled
 from tillhouse.plans.refresh import refresh, stored_tables, table_summary
-from tillhouse.plans.warehouse import Warehouse
-from tillhouse.sources import order_files, snapshots
-from tillhouse.sources.feeds import Feed
+from tillhouse.plans.warehouse import RECIPES, Warehouse
+from tillhouse.session import side_by_side
+from tillhouse.sources import files, order_files, snapshots
+from tillhouse.sources.feeds import TEXT_SCANS, Feed, parquet_path
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.uploads import Uploads
 
 # Every order file ever delivered, superseded uploads included.
 ORDER_ARCHIVE = Table("bronze", "order_archive", ORDERS_RAW.fields, ORDERS_RAW.partition_by)
-# The table of delivered lines from which each snapshot feed is landed.
-SNAPSHOT_LINES = {PRODUCTS_RAW: PRODUCT_FILE_LINES, USERS_RAW: USER_FILE_LINES}
+# For each raw table: the table of its delivered lines, its delivered file, and its catalog name.
+FILE_LINES = {
+    ORDERS_RAW: ORDER_FILE_LINES,
+    PRODUCTS_RAW: PRODUCT_FILE_LINES,
+    USERS_RAW: USER_FILE_LINES,
+}
+FILE_NAMES = {ORDERS_RAW: "orders.csv", PRODUCTS_RAW: "products.jsonl", USERS_RAW: "users.jsonl"}
 CATALOG_NAMES = {
     ORDERS_RAW: "bronze_orders",
     PRODUCTS_RAW: "bronze_products",
     USERS_RAW: "bronze_users",
 }
-
-
-def bronze_feeds(lake: Lake) -> dict[Table, Feed]:
-    """The three raw tables as the landed files give them."""
-    scans = {
-        ORDERS_RAW: order_files.scan_orders_csv,
-        PRODUCTS_RAW: snapshots.scan_products_jsonl,
-        USERS_RAW: snapshots.scan_users_jsonl,
-    }
-    return {table: Feed(lake.path(table), scan) for table, scan in scans.items()}
+# The feeds that come as whole snapshots, and where their malformed lines are kept.
+SNAPSHOTS = {PRODUCTS_RAW: MALFORMED_PRODUCTS, USERS_RAW: MALFORMED_USERS}
 
 
 def declare_bronze(lake: Lake) -> dict[str, DataFrame]:
     """Drop and declare the three bronze names over the landed files; return what each reads."""
     order_files.declare_orders(lake.spark, CATALOG_NAMES[ORDERS_RAW], lake.path(ORDERS_RAW))
-    for table in SNAPSHOT_LINES:
+    for table in SNAPSHOTS:
         snapshots.declare_snapshot(lake.spark, CATALOG_NAMES[table], lake.path(table), table.fields)
     return {name: lake.spark.table(name) for name in CATALOG_NAMES.values()}
 
 
-def _land_latest_snapshot(warehouse: Warehouse, table: Table) -> str:
-    path = warehouse.lake.path(table)
-    snapshots.land_snapshot(Uploads(warehouse.read(SNAPSHOT_LINES[table])).latest(), path)
-    return path
+def declare_lake(lake: Lake) -> None:
+    """Name a lake's bronze, silver and gold tables in a session whose catalog lacks them."""
+    if all(files.exists(lake.spark, lake.path(table)) for table in CATALOG_NAMES):
+        declare_bronze(lake)
+    for table in filter(lake.holds, RECIPES):
+        lake.register(table)
+
+
+def _land_latest(warehouse: Warehouse, table: Table) -> None:
+    land = snapshots.land_snapshot if table in SNAPSHOTS else order_files.land_partition
+    land(Uploads(warehouse.read(FILE_LINES[table])).latest(), warehouse.lake.path(table))
+
 
+def _set_malformed_aside(lake: Lake, table: Table) -> None:
+    lake.replace(SNAPSHOTS[table], snapshots.malformed_lines(lake.spark, lake.path(table)))
 
-def _scan_snapshot(warehouse: Warehouse, table: Table, side_output: Table) -> DataFrame:
-    path = _land_latest_snapshot(warehouse, table)
-    warehouse.lake.replace(side_output, snapshots.malformed_lines(warehouse.spark, path))
-    return bronze_feeds(warehouse.lake)[table].read(warehouse.spark)
+
+def _scan_snapshot(warehouse: Warehouse, table: Table) -> DataFrame:
+    _land_latest(warehouse, table)
+    _set_malformed_aside(warehouse.lake, table)
+    return TEXT_SCANS[table](warehouse.spark, warehouse.lake.path(table))
 
 
 def land_partition(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -77,13 +91,15 @@ def land_partition(spark: SparkSession, data_dir: str, root: str | None = None)
 def land_snapshot(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Land product and customer uploads in turn, each replacing its feed; return what remains."""
     warehouse = Warehouse(spark, data_dir, root)
-    landed = {}
-    for feed, table in {"products": PRODUCTS_RAW, "users": USERS_RAW}.items():
+
+    def land(table: Table) -> DataFrame:
         path = warehouse.lake.path(table)
-        for _, lines in Uploads(warehouse.read(SNAPSHOT_LINES[table])).in_turn():
+        for _, lines in Uploads(warehouse.read(FILE_LINES[table])).in_turn():
             snapshots.land_snapshot(lines, path)
-        landed[feed] = snapshots.landed_lines(spark, path)
-    return stack_labeled("feed", landed)
+        return snapshots.landed_lines(spark, path)
+
+    products, users = side_by_side(spark, land, [PRODUCTS_RAW, USERS_RAW])
+    return stack_labeled("feed", {"products": products, "users": users})
 
 
 def scan_orders_csv(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -96,12 +112,12 @@ def scan_orders_csv(spark: SparkSession, data_dir: str, root: str | None = None)
 
 def scan_products_jsonl(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Land and read the latest product catalog, setting its malformed lines aside."""
-    return _scan_snapshot(Warehouse(spark, data_dir, root), PRODUCTS_RAW, MALFORMED_PRODUCTS)
+    return _scan_snapshot(Warehouse(spark, data_dir, root), PRODUCTS_RAW)
 
 
 def scan_users_jsonl(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Land and read the latest customer accounts, setting their malformed lines aside."""
-    return _scan_snapshot(Warehouse(spark, data_dir, root), USERS_RAW, MALFORMED_USERS)
+    return _scan_snapshot(Warehouse(spark, data_dir, root), USERS_RAW)
 
 
 def register_bronze_tables(
@@ -114,8 +130,7 @@ def register_bronze_tables(
     newest = F.col("ingestion_date").isin(uploads.slots[-1:])
 
     order_files.land_partition(uploads.latest().where(~newest), path)
-    for table in SNAPSHOT_LINES:
-        _land_latest_snapshot(warehouse, table)
+    side_by_side(spark, partial(_land_latest, warehouse), SNAPSHOTS)
     declare_bronze(warehouse.lake)
     order_files.land_partition(uploads.latest().where(newest), path)
 
@@ -132,10 +147,38 @@ def register_bronze_tables(
 def load_lake_from_files(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Take the latest uploads through bronze, silver and gold into ten named tables."""
     warehouse = Warehouse(spark, data_dir, root)
-    orders = Uploads(warehouse.read(ORDER_FILE_LINES)).latest()
-    order_files.land_partition(orders, warehouse.lake.path(ORDERS_RAW))
-    for table in SNAPSHOT_LINES:
-        _land_latest_snapshot(warehouse, table)
+    side_by_side(spark, partial(_land_latest, warehouse), FILE_LINES)
     bronze = declare_bronze(warehouse.lake)
-    refresh(warehouse.with_feeds(bronze_feeds(warehouse.lake)))
+    landed = {table: Feed(warehouse.lake.path(table), scan) for table, scan in TEXT_SCANS.items()}
+    refresh(warehouse.with_feeds(landed))
+    return table_summary(bronze | stored_tables(warehouse))
+
+
+def import_delivery(
+    spark: SparkSession, data_dir: str, root: str | None = None, day: date | None = None
+) -> DataFrame:
+    """Land a folder's orders.csv, products.jsonl and users.jsonl, and rebuild what they affect.
+
+    The orders are filed under ``day``, by default today. After a lake's first delivery any of the
+    three may be absent, which leaves that feed as it is.
+    """
+    lake = Lake(spark, root)
+    sources = {table: f"{data_dir}/{name}" for table, name in FILE_NAMES.items()}
+    delivered = {table: path for table, path in sources.items() if files.exists(spark, path)}
+    for table, path in sources.items():
+        if not delivered or (table not in delivered and not files.exists(spark, lake.path(table))):
+            raise FileNotFoundError(f"the delivery lacks {path}")
+
+    for table, path in delivered.items():
+        if table in SNAPSHOTS:
+            snapshots.land_snapshot(spark.read.text(path).toDF("line_text"), lake.path(table))
+            _set_malformed_aside(lake, table)
+        else:
+            order_files.land_order_files(spark, path, lake.path(table), day or date.today())
+    aliases = parquet_path(lake.bronze, COUNTRY_ALIASES)
+    default_aliases(spark).write.parquet(aliases, mode="ignore")
+
+    bronze = declare_bronze(lake)
+    warehouse = Warehouse(spark, lake.bronze, lake.root)
+    refresh(warehouse, resume=True)
     return table_summary(bronze | stored_tables(warehouse))

@@ -1,4 +1,4 @@
-"""Jobs that fit a model to the lake and return what it says about each customer, product or sale."""
+"""Jobs that fit a model and return what it says about each customer, product or sale."""
 
 from __future__ import annotations
 

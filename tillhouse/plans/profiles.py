@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.model import (
     COUNTRY_ALIASES,
     ORDER_FIELDS,
+    ORDER_FILE_LINES,
     ORDERS_CLEAN,
     ORDERS_RAW,
     PRODUCTS_CLEAN,
@@ -84,6 +85,11 @@ def profile_rule_overlap(spark: SparkSession, data_dir: str, root: str | None =
     return profiling.profile_rule_overlap(*tables)
 
 
+def profile_order_uploads(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Count the blank, short and overlong lines and the stray headers of each order upload."""
+    return profiling.profile_order_uploads(Warehouse(spark, data_dir, root).read(ORDER_FILE_LINES))
+
+
 def profile_ingestion_days(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:

@@ -6,9 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.model import (
     COUNTRY_ALIASES,
-    DIM_CUSTOMER,
-    DIM_DATE,
-    DIM_PRODUCT,
     FACT_SALES,
     ORDERS_CLEAN,
     ORDERS_RAW,
@@ -16,20 +13,61 @@ from tillhouse.model import (
     USERS_CLEAN,
 )
 from tillhouse.operators import checks, orphans, suspects
-from tillhouse.plans.warehouse import Warehouse
-
-SILVER = (ORDERS_CLEAN, PRODUCTS_CLEAN, USERS_CLEAN)
-DIMENSIONS = (DIM_DATE, DIM_PRODUCT, DIM_CUSTOMER)
+from tillhouse.plans.warehouse import DIMENSIONS, SILVER, Warehouse
 
 
 def run_quality_checks(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Run all sixteen checks: volumes, leftover anomalies, orphans, keys and the control total."""
     warehouse = Warehouse(spark, data_dir, root)
-    silver = checks.check_silver(warehouse.read(ORDERS_RAW), *map(warehouse.stored, SILVER))
-    gold = checks.check_gold(*map(warehouse.stored, (FACT_SALES, *DIMENSIONS)))
+    silver = checks.check_silver(warehouse.read(ORDERS_RAW), *warehouse.stored_all(*SILVER))
+    gold = checks.check_gold(*warehouse.stored_all(FACT_SALES, *DIMENSIONS))
     return silver.unionByName(gold)
 
 
+def check_row_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Count the order rows before and after cleaning."""
+    layers = Warehouse(spark, data_dir, root).read_all(ORDERS_RAW, ORDERS_CLEAN)
+    return checks.check_row_counts(*layers)
+
+
+def check_return_flag(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Count the credit note lines that are not marked as returns; there should be none."""
+    return checks.check_return_flag(Warehouse(spark, data_dir, root).read(ORDERS_CLEAN))
+
+
+def check_orphan_products(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Count the cleaned lines whose product is missing or not in the catalog."""
+    orders, products = Warehouse(spark, data_dir, root).read_all(ORDERS_CLEAN, PRODUCTS_CLEAN)
+    return checks.check_orphan_lines(orders, products, "product_id")
+
+
+def check_orphan_customers(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
+    """Count the cleaned lines of guests and of customers without an account."""
+    orders, customers = Warehouse(spark, data_dir, root).read_all(ORDERS_CLEAN, USERS_CLEAN)
+    return checks.check_orphan_lines(orders, customers, "customer_id")
+
+
+def check_total_revenue(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Give the control total of the fact, which the monthly report must add up to."""
+    return checks.check_total_revenue(Warehouse(spark, data_dir, root).read(FACT_SALES))
+
+
+def check_fact_joins(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Show how many lines, and how much revenue, a join to each dimension loses or adds."""
+    warehouse = Warehouse(spark, data_dir, root)
+    warehouse.stored(ORDERS_CLEAN)
+    return checks.check_fact_joins(*warehouse.read_all(FACT_SALES, *DIMENSIONS))
+
+
+def cleaning_funnel(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Account for every raw order row: what each step from bronze to gold drops and leaves."""
+    warehouse = Warehouse(spark, data_dir, root)
+    warehouse.stored(ORDERS_CLEAN)
+    return checks.cleaning_funnel(*warehouse.read_all(ORDERS_RAW, ORDERS_CLEAN, FACT_SALES))
+
+
 def check_residual_anomalies(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:

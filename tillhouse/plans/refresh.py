@@ -7,7 +7,8 @@ damaged table, and one whose input has changed, therefore all count as unfinishe
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from itertools import compress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,39 +25,44 @@ from tillhouse.model import (
     Table,
 )
 from tillhouse.operators.summaries import stack_labeled
-from tillhouse.plans.warehouse import RECIPES, Warehouse
+from tillhouse.plans.warehouse import DIMENSIONS, RECIPES, SILVER, Warehouse
+from tillhouse.session import side_by_side
 from tillhouse.sources import files
 
 BUILD_RECORD = "_build.json"
+# The tables of a stage are built side by side, from those of earlier stages.
+STAGES = (SILVER, DIMENSIONS, (FACT_SALES,))
 
 
-def refresh(warehouse: Warehouse, resume: bool = False, through: Table = FACT_SALES) -> list[Table]:
-    """Build and register the tables in order, up to ``through``; return those that were written.
+def refresh(
+    warehouse: Warehouse, resume: bool = False, stages: Sequence[Sequence[Table]] = STAGES
+) -> list[Table]:
+    """Build and register the tables stage by stage; return those that were written.
 
-    With ``resume``, complete tables keep their files. The first failure ends the run.
+    With ``resume``, complete tables keep their files. No stage begins after a failure.
     """
     spark, lake = warehouse.spark, warehouse.lake
     digests: dict[Table, str] = {}
 
     def digest(table: Table) -> str:
-        if table not in digests:
-            path = lake.path(table) if table in RECIPES else warehouse.feed(table).path
-            digests[table] = files.listing_digest(spark, path)
-        return digests[table]
+        return digests.get(table) or files.listing_digest(spark, warehouse.path(table))
 
-    written = []
-    for table, recipe in RECIPES.items():
+    def bring_up_to_date(table: Table) -> bool:
         record_path = f"{lake.path(table)}/{BUILD_RECORD}"
-        inputs = {source.name: digest(source) for source in recipe.inputs}
+        inputs = {source.name: digest(source) for source in RECIPES[table].inputs}
         record = files.read_record(spark, record_path) if resume else {}
-        if not record or record != {"inputs": inputs, "files": digest(table)}:
+        stale = record.get("inputs") != inputs or record["files"] != digest(table)
+        if stale:
             warehouse.build(table)
-            digests.pop(table, None)
-            files.write_record(spark, record_path, {"inputs": inputs, "files": digest(table)})
-            written.append(table)
+            record = {"inputs": inputs, "files": digest(table)}
+            files.write_record(spark, record_path, record)
+        digests[table] = record["files"]
         lake.register(table)
-        if table == through:
-            break
+        return stale
+
+    written: list[Table] = []
+    for stage in stages:
+        written.extend(compress(stage, side_by_side(spark, bring_up_to_date, stage)))
     return written
 
 
@@ -87,7 +93,7 @@ def refresh_lake(
 def resume_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Rehearse a restart: stop a rebuild midway, resume it, and report which tables were redone."""
     stopped = Warehouse(spark, data_dir, root)
-    refresh(stopped, through=DIM_DATE)
+    refresh(stopped, stages=[SILVER, [DIM_DATE]])
     # The worst moment to stop: a table has its files but not yet its build record.
     stopped.build(DIM_PRODUCT)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from tillhouse.operators import reports
 from tillhouse.operators.summaries import stack_labeled
 from tillhouse.plans import REPORT_DATE
 from tillhouse.plans.warehouse import Warehouse
+from tillhouse.session import side_by_side
 from tillhouse.sources.exports import export_csv, read_export
 
 
@@ -74,20 +76,21 @@ def export_reports(
 ) -> DataFrame:
     """Export all six reports from one stored star schema, and summarize the files as read back."""
     warehouse = Warehouse(spark, data_dir, root)
-    for table in (DIM_PRODUCT, DIM_CUSTOMER, FACT_SALES):
-        warehouse.stored(table)
+    warehouse.stored_all(FACT_SALES, DIM_PRODUCT, DIM_CUSTOMER)
+    root = warehouse.lake.root
+    jobs = {
+        "revenue_by_country": partial(revenue_by_country, as_of=as_of),
+        "top_products": top_products,
+        "monthly_trend": monthly_trend,
+        "average_basket": average_basket,
+        "top_customers": top_customers,
+        "orphan_impact": orphan_impact,
+    }
 
-    def exported(job: Callable[..., DataFrame], amount: str = "revenue", **parameters) -> DataFrame:
-        schema = job(spark, data_dir, warehouse.lake.root, **parameters).schema
-        records = read_export(spark, export_path(warehouse.lake.root, job.__name__), schema)
+    def export(name: str) -> DataFrame:
+        report = jobs[name](spark, data_dir, root)
+        records = read_export(spark, export_path(root, name), report.schema)
+        amount = "revenue" if "revenue" in report.columns else "avg_basket"
         return records.agg(F.count("*").alias("row_count"), F.sum(amount).alias("amount"))
 
-    summaries = {
-        "revenue_by_country": exported(revenue_by_country, as_of=as_of),
-        "top_products": exported(top_products),
-        "monthly_trend": exported(monthly_trend),
-        "average_basket": exported(average_basket, amount="avg_basket"),
-        "top_customers": exported(top_customers),
-        "orphan_impact": exported(orphan_impact),
-    }
-    return stack_labeled("report", summaries)
+    return stack_labeled("report", dict(zip(jobs, side_by_side(spark, export, jobs))))

@@ -7,4 +7,4 @@ SELECT
   count(*) FILTER (price <= 0) AS bad_prices,
   count(*) FILTER (discountpercentage IS NULL) AS null_discounts,
   count(*) FILTER (discountpercentage NOT BETWEEN 0 AND 100) AS bad_discounts
-FROM (SELECT id, price, discountpercentage, count(*) OVER (PARTITION BY id) AS copies FROM products_raw)
+FROM (SELECT *, count(*) OVER (PARTITION BY id) AS copies FROM products_raw)

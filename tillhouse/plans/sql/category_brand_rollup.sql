@@ -1,5 +1,6 @@
 SELECT
-  CASE grouping(category, brand) WHEN 0 THEN 'brand' WHEN 1 THEN 'category' ELSE 'total' END AS grain,
+  CASE grouping(category, brand) WHEN 0 THEN 'brand' WHEN 1 THEN 'category' ELSE 'total' END
+    AS grain,
   ifnull(category, 'ALL') AS category,
   ifnull(brand, 'ALL') AS brand,
   sum(quantity)::BIGINT AS units,

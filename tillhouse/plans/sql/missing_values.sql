@@ -6,6 +6,11 @@ WITH cells AS (
   UNION ALL SELECT 'users_raw', * FROM (SELECT COLUMNS(*)::VARCHAR FROM users_raw)
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
 ),
+columns AS (
+  SELECT 'orders_raw' AS table_name, column_name FROM (DESCRIBE orders_raw)
+  UNION ALL SELECT 'products_raw', column_name FROM (DESCRIBE products_raw)
+  UNION ALL SELECT 'users_raw', column_name FROM (DESCRIBE users_raw)
+),
 readable AS (
   SELECT * FROM (
     SELECT
@@ -17,9 +22,11 @@ readable AS (
 SELECT
   table_name,
   column_name,
-  count(*) AS row_count,
-  count(*) FILTER (cell IS NULL) AS null_count,
+  count(cells.column_name) AS row_count,
+  row_count - count(cell) AS null_count,
   count(*) FILTER (trim(cell, ' ') = '') AS blank_count,
   ifnull(row_count - null_count - blank_count - readable_count, 0) AS unreadable_count
-FROM cells LEFT JOIN readable USING (column_name)
+FROM columns
+LEFT JOIN cells USING (table_name, column_name)
+LEFT JOIN readable USING (column_name)
 GROUP BY table_name, column_name, readable_count

@@ -7,7 +7,8 @@ WITH layers AS (
 )
 SELECT
   rule_name, count(*) FILTER (is_raw) AS raw_count, count(*) FILTER (NOT is_raw) AS clean_count
-FROM (VALUES ('zero_price'), ('sign_conflict'), ('null_date'), ('null_quantity')) AS rules (rule_name)
+FROM (VALUES ('zero_price'), ('sign_conflict'), ('null_date'), ('null_quantity'))
+  AS rules (rule_name)
 LEFT JOIN layers ON CASE rule_name
   WHEN 'zero_price' THEN unit_price = 0
   WHEN 'sign_conflict' THEN unit_price < 0 AND units > 0

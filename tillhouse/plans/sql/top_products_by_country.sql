@@ -1,4 +1,6 @@
-SELECT *, rank() OVER (PARTITION BY country, month_id ORDER BY revenue DESC)::INTEGER AS revenue_rank
+SELECT
+  *,
+  rank() OVER (PARTITION BY country, month_id ORDER BY revenue DESC)::INTEGER AS revenue_rank
 FROM (
   SELECT
     country, month_id, product_id,

@@ -17,7 +17,9 @@ SELECT
     ELSE 'updated'
   END AS status
 FROM snapshots
-WINDOW same_values AS (PARTITION BY product_id, title, category, known_brand, price, discounted_price)
+WINDOW same_values AS (
+  PARTITION BY product_id, title, category, known_brand, price, discounted_price
+)
 QUALIFY is_next = max(is_next) OVER (PARTITION BY product_id)
 UNION ALL BY NAME
 SELECT

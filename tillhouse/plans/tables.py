@@ -22,7 +22,7 @@ from tillhouse.model import (
     USERS_CLEAN,
 )
 from tillhouse.operators import checks, cleaning, star
-from tillhouse.plans.warehouse import Warehouse
+from tillhouse.plans.warehouse import DIMENSIONS, Warehouse
 
 
 def clean_orders(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -104,7 +104,7 @@ def partition_fact_by_month(
 def star_join(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Publish one wide table of the fact joined to all three dimensions, for dashboards."""
     warehouse = Warehouse(spark, data_dir, root)
-    warehouse.stored(ORDERS_CLEAN)
-    dimensions = map(warehouse.stored, (DIM_DATE, DIM_PRODUCT, DIM_CUSTOMER))
-    wide = star.star_join(warehouse.read(FACT_SALES), *dimensions)
+    warehouse.stored_all(ORDERS_CLEAN, DIM_PRODUCT, DIM_CUSTOMER)
+    warehouse.stored(DIM_DATE)
+    wide = star.star_join(*warehouse.read_all(FACT_SALES, *DIMENSIONS))
     return warehouse.lake.replace(SALES_WIDE, wide)

@@ -22,7 +22,8 @@ from tillhouse.model import (
     Table,
 )
 from tillhouse.operators import cleaning, star
-from tillhouse.sources.feeds import Feed, parquet_feed
+from tillhouse.session import side_by_side
+from tillhouse.sources.feeds import Feed, find_feed
 from tillhouse.sources.lake import Lake
 
 
@@ -33,7 +34,8 @@ class Recipe(NamedTuple):
     inputs: tuple[Table, ...]
 
 
-# Every table comes after its inputs.
+SILVER = (ORDERS_CLEAN, PRODUCTS_CLEAN, USERS_CLEAN)
+DIMENSIONS = (DIM_DATE, DIM_PRODUCT, DIM_CUSTOMER)
 RECIPES = {
     ORDERS_CLEAN: Recipe(cleaning.clean_orders, (ORDERS_RAW, COUNTRY_ALIASES)),
     PRODUCTS_CLEAN: Recipe(cleaning.clean_products, (PRODUCTS_RAW,)),
@@ -41,8 +43,11 @@ RECIPES = {
     DIM_DATE: Recipe(star.build_dim_date, (ORDERS_CLEAN,)),
     DIM_PRODUCT: Recipe(star.build_dim_product, (PRODUCTS_CLEAN,)),
     DIM_CUSTOMER: Recipe(star.build_dim_customer, (USERS_CLEAN,)),
-    FACT_SALES: Recipe(star.build_fact_sales, (ORDERS_CLEAN, PRODUCTS_CLEAN, USERS_CLEAN)),
+    FACT_SALES: Recipe(star.build_fact_sales, SILVER),
 }
+FACT_FROM_RAW = Recipe(
+    star.fact_from_raw, (ORDERS_RAW, COUNTRY_ALIASES, PRODUCTS_CLEAN, USERS_CLEAN)
+)
 
 
 class Warehouse:
@@ -69,7 +74,11 @@ class Warehouse:
 
     def feed(self, table: Table) -> Feed:
         """Where an input table lies."""
-        return self._feeds.get(table) or parquet_feed(self._data_dir, table)
+        return self._feeds.get(table) or find_feed(self.spark, self._data_dir, table)
+
+    def path(self, table: Table) -> str:
+        """Where the files of a feed, or of a silver or gold table, lie."""
+        return self.lake.path(table) if table in RECIPES else self.feed(table).path
 
     def read(self, table: Table) -> DataFrame:
         """A feed, or a silver or gold table: as stored if the lake holds it, or else as a plan."""
@@ -82,7 +91,8 @@ class Warehouse:
 
     def derive(self, table: Table) -> DataFrame:
         """The plan that computes a table from its inputs."""
-        operator, inputs = RECIPES[table]
+        skips_silver = table == FACT_SALES and not self.lake.holds(ORDERS_CLEAN)
+        operator, inputs = FACT_FROM_RAW if skips_silver else RECIPES[table]
         return operator(*self.read_all(*inputs))
 
     def build(self, table: Table) -> DataFrame:
@@ -92,3 +102,7 @@ class Warehouse:
     def stored(self, table: Table) -> DataFrame:
         """A table as stored, built first only if the lake lacks it. For jobs that read it twice."""
         return self.lake.read(table) if self.lake.holds(table) else self.build(table)
+
+    def stored_all(self, *tables: Table) -> list[DataFrame]:
+        """Several tables as ``stored`` gives them. None may be an input of another."""
+        return side_by_side(self.spark, self.stored, tables)

@@ -1,12 +1,18 @@
-"""Spark sessions for the command line, and settings that hold for one block of work."""
+"""Sessions, settings that hold for one block of work, and independent steps run side by side."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 
 def open_session(
     name: str, master: str | None = None, settings: Mapping[str, str] | None = None
@@ -32,3 +38,16 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def side_by_side(
+    spark: SparkSession, step: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Run a step for a few items at once, so that small ones do not leave the cluster idle.
+
+    If a step fails, its error is raised as soon as those beside it have ended.
+    """
+    with ThreadPoolExecutor() as pool:
+        # Each thread needs its own copy of the caller's job group and scheduler pool.
+        runs = [pool.submit(inheritable_thread_target(spark)(step), item) for item in items]
+    return [run.result() for run in runs]

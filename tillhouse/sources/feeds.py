@@ -7,7 +7,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.model import Table
+from tillhouse.model import ORDERS_RAW, PRODUCTS_RAW, USERS_RAW, Table
+from tillhouse.sources import files, order_files, snapshots
+
+# How each raw table is read from the text files of a bronze zone.
+TEXT_SCANS = {
+    ORDERS_RAW: order_files.scan_orders_csv,
+    PRODUCTS_RAW: snapshots.scan_products_jsonl,
+    USERS_RAW: snapshots.scan_users_jsonl,
+}
 
 
 @dataclass(frozen=True)
@@ -21,9 +29,18 @@ class Feed:
         return self.scan(spark, self.path)
 
 
-def parquet_feed(data_dir: str, table: Table) -> Feed:
-    """The file or folder ``<data_dir>/<table>.parquet``, read with the table's declared schema."""
-    return Feed(
-        f"{data_dir}/{table.name}.parquet",
-        lambda spark, path: spark.read.schema(table.schema).parquet(path),
-    )
+def parquet_path(data_dir: str, table: Table) -> str:
+    return f"{data_dir}/{table.name}.parquet"
+
+
+def find_feed(spark: SparkSession, data_dir: str, table: Table) -> Feed:
+    """``<data_dir>/<table>.parquet`` or, failing that, the landed files in ``<data_dir>/<table>``.
+
+    Either is read with the table's declared schema.
+    """
+    parquet, landed = parquet_path(data_dir, table), f"{data_dir}/{table.name}"
+    if files.exists(spark, parquet):
+        return Feed(parquet, lambda session, path: session.read.schema(table.schema).parquet(path))
+    if table in TEXT_SCANS and files.exists(spark, landed):
+        return Feed(landed, TEXT_SCANS[table])
+    raise FileNotFoundError(f"there is no feed {table.name} in {data_dir}")

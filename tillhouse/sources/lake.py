@@ -22,6 +22,11 @@ class Lake:
         self.spark = spark
         self.root = root.rstrip("/") if root else scratch_path(spark, "lake")
 
+    @property
+    def bronze(self) -> str:
+        """The folder of the landed feeds, which jobs can take as their ``data_dir``."""
+        return f"{self.root}/bronze"
+
     def path(self, table: Table) -> str:
         return f"{self.root}/{table.zone}/{table.name}"
 
@@ -29,6 +34,10 @@ class Lake:
         """Whether a write of the table has been committed."""
         return files.exists(self.spark, f"{self.path(table)}/_SUCCESS")
 
+    def create(self, table: Table) -> None:
+        """Make a table that was never written readable, as an empty one."""
+        files.make_folder(self.spark, self.path(table))
+
     def read(self, table: Table, partitions: Sequence[int] | None = None) -> DataFrame:
         """The stored rows; with ``partitions``, only those partitions' files are opened."""
         rows = self.spark.read.schema(table.schema).parquet(self.path(table))
@@ -51,9 +60,13 @@ class Lake:
         """Write the table anew, whatever it held before, and return the rows as stored."""
         if self._pending_update(table):
             self._note_update(table, {})
-        _writer(table, rows, "static").save(self.path(table))
+        self._overwrite(table, rows, "static")
         return self.read(table)
 
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Add rows to the table as new files."""
+        _writer(table, rows).mode("append").save(self.path(table))
+
     def replace_partitions(self, table: Table, rows: DataFrame, partitions: Sequence[int]) -> None:
         """Write the named partitions anew from their share of the rows, leaving all others alone.
 
@@ -61,7 +74,7 @@ class Lake:
         """
         key = table.partition_by
         rows = rows.where(F.col(key).isin(list(partitions)))
-        _writer(table, rows, "dynamic").save(self.path(table))
+        self._overwrite(table, rows, "dynamic")
         written = rows.agg(F.collect_set(key)).first()[0]
         for emptied in set(partitions) - set(written):
             self.write_partition(table, rows.limit(0), emptied)
@@ -92,17 +105,22 @@ class Lake:
         self.recover(table)
 
     def recover(self, table: Table) -> None:
-        """Complete the table's pending update, if it has one."""
+        """Make the table safe to build on: create it if need be, and complete a pending update."""
+        self.create(table)
         pending = self._pending_update(table)
         if not pending:
             return
         rows = self.spark.read.schema(table.schema).parquet(f"{self._update_folder(table)}/rows")
         if pending["partitions"] is None:
-            _writer(table, rows, "static").save(self.path(table))
+            self._overwrite(table, rows, "static")
         else:
             self.replace_partitions(table, rows, pending["partitions"])
         self._note_update(table, {})
 
+    def _overwrite(self, table: Table, rows: DataFrame, extent: str) -> None:
+        writer = _writer(table, rows).mode("overwrite").option("partitionOverwriteMode", extent)
+        writer.save(self.path(table))
+
     def _update_folder(self, table: Table) -> str:
         return f"{self.root}/updates/{table.zone}/{table.name}"
 
@@ -113,7 +131,9 @@ class Lake:
         files.write_record(self.spark, f"{self._update_folder(table)}/pending.json", pending)
 
 
-def _writer(table: Table, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
-    writer = rows.select(table.columns).write.format("parquet").mode("overwrite")
-    writer = writer.options(compression="snappy", partitionOverwriteMode=overwrite_mode)
-    return writer.partitionBy(table.partition_by) if table.partition_by else writer
+def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
+    rows, key = rows.select(table.columns), table.partition_by
+    # Without a rebalance every task would leave a small file in every partition. With it, small
+    # partitions get one file each and large ones are split over as many tasks as they need.
+    writer = rows.hint("rebalance", key).write.partitionBy(key) if key else rows.write
+    return writer.format("parquet").option("compression", "snappy")

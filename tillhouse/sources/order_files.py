@@ -1,62 +1,90 @@
-"""Order files: comma-separated text without quoting, in ``ingestion_date=YYYY-MM-DD`` folders."""
+"""Order files: comma-separated text without quoting, in ``ingestion_date=YYYY-MM-DD`` folders.
+
+Spark's CSV source looks after each file's header, but reads and writes the lines whole. They are
+split afterwards, because its own tokenizer fails on a line with too many commas.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tillhouse.functions.parsing import is_blank
-from tillhouse.model import ORDER_FIELDS, ORDERS_RAW
+from tillhouse.model import ORDER_FIELDS, ORDER_HEADER
 from tillhouse.sources import catalog
 
-# The first line of every order file.
-HEADER = "InvoiceNo,ProductID,Quantity,InvoiceDate,UnitPrice,CustomerID,Country"
-
-# Spark always has a quote, an escape and a comment character. No line can contain a line break,
-# so choosing that for all three makes every other character an ordinary one.
-_UNQUOTED = {"header": "true", "quote": "\n", "escape": "\n", "comment": "\n"}
-_WHOLE_LINES = {
-    **_UNQUOTED,
-    "sep": "\n",
+_SCHEMA = "line_text string, ingestion_date string"
+# Spark always has a separator and a quote, an escape and a comment character. No line can contain
+# a line break, so choosing one for each makes every other character an ordinary one.
+_WHOLE_LINES = {"header": "true", "sep": "\r", "quote": "\n", "escape": "\n", "comment": "\n"}
+_UNCHANGED = {
+    **_WHOLE_LINES,
     "lineSep": "\n",
     "escapeQuotes": "false",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-_COLUMNS = [*(f"coalesce({name}, '') AS {name}" for name in ORDER_FIELDS), "ingestion_date"]
+# Two selections that turn a line into its columns, as SQL so that a catalog view can use them too.
+_SPLIT = [f"split(line_text, ',', {len(ORDER_FIELDS) + 1}) AS fields", "ingestion_date"]
+_COLUMNS = [
+    *(f"coalesce(get(fields, {index}), '') AS {name}" for index, name in enumerate(ORDER_FIELDS)),
+    "ingestion_date",
+]
+
+
+def _text_columns(lines: DataFrame) -> DataFrame:
+    return lines.selectExpr(*_SPLIT).selectExpr(*_COLUMNS)
 
 
-def land_partition(file_lines: DataFrame, path: str, replace: bool = True) -> None:
-    """Write delivered lines unchanged under their ingestion dates, leaving other dates alone.
+def _read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    # Spark warns about every file whose header differs from the name of the column.
+    schema = _SCHEMA.replace("line_text", f"`{ORDER_HEADER}`")
+    lines = reader.schema(schema).options(**_WHOLE_LINES).csv(path)
+    return lines.withColumnRenamed(ORDER_HEADER, "line_text")
 
-    The lines replace what those dates held, or are added to it. Nothing is shuffled: each task
-    writes its share of a delivered file as a file of its own, under a header of its own.
+
+def land_partition(file_lines: DataFrame, path: str) -> None:
+    """Write delivered lines unchanged in place of what their ingestion dates held.
+
+    Other dates are left alone. Nothing is shuffled: each task writes its share of a delivered file
+    as a file of its own, under a header of its own.
     """
-    lines = file_lines.where(F.col("line_no") != 1)
+    # The writer skips a null line but still makes its file, so an upload that consists of nothing
+    # but a header empties its day.
+    data_line = F.when(F.col("line_no") != 1, F.col("line_text"))
     (
-        lines.select(F.col("line_text").alias(HEADER), "ingestion_date")
+        file_lines.select(data_line.alias(ORDER_HEADER), "ingestion_date")
         .write.partitionBy("ingestion_date")
-        .mode("overwrite" if replace else "append")
-        .options(partitionOverwriteMode="dynamic", **_WHOLE_LINES)
-        .csv(path)
+        .options(partitionOverwriteMode="dynamic", **_UNCHANGED)
+        .csv(path, mode="overwrite")
     )
 
 
+def land_order_files(spark: SparkSession, source: str, path: str, day: date) -> None:
+    """Copy the data lines of a CSV file, or of a folder of them, in place of what the day held."""
+    lines = spark.read.schema(f"`{ORDER_HEADER}` string").options(**_WHOLE_LINES).csv(source)
+    folder = f"{path}/ingestion_date={day.isoformat()}"
+    lines.write.options(**_UNCHANGED).csv(folder, mode="overwrite")
+
+
 def landed_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The data lines that ``land_partition`` wrote, character for character."""
-    lines = spark.read.schema("line_text string, ingestion_date string").text(path)
+    """The data lines that were landed, character for character."""
+    lines = spark.read.schema(_SCHEMA).text(path)
     text = F.col("line_text")
     # Header text further down a file is a data line, so each file gives up only one such line.
     repeated_headers = (
-        lines.where(text == HEADER)
+        lines.where(text == ORDER_HEADER)
         .groupBy("_metadata.file_path", "ingestion_date", "line_text")
         .count()
-        .select("ingestion_date", "line_text", F.explode(F.sequence(F.lit(1), "count")).alias("nth"))
+        .withColumn("nth", F.explode(F.sequence(F.lit(1), "count")))
         .where(F.col("nth") > 1)
-        .drop("nth")
+        .select("ingestion_date", "line_text")
     )
-    return repeated_headers.unionByName(lines.where((text != HEADER) & ~is_blank(text)))
+    return repeated_headers.unionByName(lines.where((text != ORDER_HEADER) & ~is_blank(text)))
 
 
 def scan_orders_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -65,28 +93,24 @@ def scan_orders_csv(spark: SparkSession, path: str) -> DataFrame:
     Missing fields are empty and surplus ones are ignored, so no line fails the scan. Headers and
     lines of nothing but white space give no row.
     """
-    return spark.read.schema(ORDERS_RAW.schema).options(**_UNQUOTED).csv(path).selectExpr(*_COLUMNS)
+    return _text_columns(_read_lines(spark.read, path))
 
 
 def watch_orders_csv(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """The rows of ``scan_orders_csv`` as a stream, file by file as they land."""
-    reader = spark.readStream.schema(ORDERS_RAW.schema).options(**_UNQUOTED, **options)
-    return reader.csv(path).selectExpr(*_COLUMNS)
+    return _text_columns(_read_lines(spark.readStream.options(**options), path))
 
 
 def declare_orders(spark: SparkSession, name: str, path: str) -> None:
     """Make the rows of ``scan_orders_csv`` queryable by name, on top of ``<name>_files``."""
     source = f"{name}_files"
     catalog.register_external_table(
-        spark, source, path, ORDERS_RAW.schema, "csv", _UNQUOTED, ORDERS_RAW.partition_by
+        spark, source, path, _SCHEMA, "csv", _WHOLE_LINES, "ingestion_date"
     )
-    catalog.register_view(spark, name, _COLUMNS, source)
+    catalog.register_view(spark, name, _COLUMNS, f"(SELECT {', '.join(_SPLIT)} FROM {source})")
 
 
 def split_order_lines(file_lines: DataFrame) -> DataFrame:
     """The rows that delivered lines would give once landed and scanned, without writing files."""
-    text = F.col("line_text")
-    lines = file_lines.where((F.col("line_no") != 1) & ~is_blank(text))
-    fields = (F.get("fields", index).alias(name) for index, name in enumerate(ORDER_FIELDS))
-    split = lines.withColumn("fields", F.split(text, ",", len(ORDER_FIELDS) + 1))
-    return split.select(*fields, "ingestion_date").selectExpr(*_COLUMNS)
+    is_data = (F.col("line_no") != 1) & ~is_blank(F.col("line_text"))
+    return _text_columns(file_lines.where(is_data))

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
@@ -12,6 +15,8 @@ from tillhouse.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a local session may do without naming one."""
@@ -27,14 +32,24 @@ def shared_folder(spark: SparkSession) -> str:
 
 @cache
 def _run_folder(spark: SparkSession, shared: str) -> str:
-    path = f"{shared.rstrip('/')}/tillhouse-{uuid4().hex}"
-    files.make_temporary_folder(spark, path)
-    return path
+    return files.TemporaryFolder(spark, shared).path
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path inside this run's own folder, which is removed when the application ends."""
-    return f"{_run_folder(spark, shared_folder(spark))}/{purpose}-{uuid4().hex}"
+    folder = _block_folder.get() or _run_folder(spark, shared_folder(spark))
+    return f"{folder}/{purpose}-{uuid4().hex}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables of a ``with`` block at its end, for applications that run on."""
+    with closing(files.TemporaryFolder(spark, shared_folder(spark))) as folder:
+        outer = _block_folder.set(folder.path)
+        try:
+            yield
+        finally:
+            _block_folder.reset(outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.json_objects import objects_in_line, typed_objects
 from tillhouse.functions.parsing import is_blank
 from tillhouse.model import PRODUCTS_RAW, USERS_RAW, Fields
+from tillhouse.operators.sizing import spread_if_small
 from tillhouse.sources import catalog
 
 _LINES = "line_text string"
@@ -38,7 +39,8 @@ def scan_jsonl(spark: SparkSession, path: str, fields: Fields) -> DataFrame:
     Keys match the declared fields ignoring case, and unknown keys are ignored. A value that does
     not fit its field's type is null and leaves the rest of its line as it is.
     """
-    return spark.read.schema(_LINES).text(path).selectExpr(_records(fields))
+    lines = spread_if_small(spark.read.schema(_LINES).text(path), "line_text")
+    return lines.selectExpr(_records(fields))
 
 
 def scan_products_jsonl(spark: SparkSession, path: str) -> DataFrame:

@@ -20,9 +20,9 @@ class Uploads:
         self._lines = file_lines
         dated = "ingestion_date" in file_lines.columns
         self._slot = F.col("ingestion_date") if dated else F.lit("")
-        listed = file_lines.select(self._slot.alias("slot"), F.unix_micros("uploaded_at")).distinct()
+        listed = file_lines.select(self._slot.alias("slot"), F.unix_micros("uploaded_at"))
         self._arrivals: dict[str, list[int]] = {}
-        for slot, arrival in sorted(listed.collect()):
+        for slot, arrival in sorted(listed.distinct().collect()):
             self._arrivals.setdefault(slot, []).append(arrival)
 
     @property

@@ -1,6 +1,11 @@
 """The silver and gold work as Structured Streaming queries that keep the ``live`` zone current.
 
 A copy of a line may come months after the line, and a line may be dated decades ahead, so no
-watermark could drop state without losing or doubling sales. The queries keep their state instead,
-in RocksDB on the executors' disks, which makes a batch cost what it holds and not what came before.
+watermark could drop state without losing or doubling sales. Rather than hold every line ever seen
+as state, the queries work in two hops:
+
+* Each batch of raw rows is cleaned by the batch operators, compared with the stored lines of its
+  own invoice days, and only the unseen lines are appended. So repeating a batch does no harm.
+* Totals follow the silver table as a stream of their own, in which each line comes exactly once.
+  Their state has one entry per row of the result.
 """

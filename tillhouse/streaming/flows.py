@@ -1,91 +1,102 @@
-"""The streaming queries. Each flow takes a stream of raw order rows and starts its queries."""
+"""The streaming queries. Some take raw order rows; the others follow the silver table."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.functions.dates import date_of_key, month_key, month_of_key
 from tillhouse.functions.money import rounded_sum
 from tillhouse.functions.sales import is_known, is_returned
-from tillhouse.model import DIM_DATE, FACT_SALES, ORDERS_CLEAN, REJECTED_ORDERS, UNKNOWN, Table
+from tillhouse.model import ORDERS_CLEAN, UNKNOWN, Table
 from tillhouse.operators import cleaning, star
-from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.ranking import top_k
 from tillhouse.operators.summaries import named
-from tillhouse.streaming.sinks import KeyedTable, Sinks
-
-LIVE_ORDERS = Table("live", ORDERS_CLEAN.name, ORDERS_CLEAN.fields)
-LIVE_REJECTS = Table("live", REJECTED_ORDERS.name, REJECTED_ORDERS.fields)
-LIVE_FACT = Table("live", FACT_SALES.name, FACT_SALES.fields)
-LIVE_CALENDAR = Table("live", DIM_DATE.name, DIM_DATE.fields)
-DAILY_REVENUE = Table(
-    "live",
-    "daily_revenue",
-    {
-        "invoice_date": "date",
-        "country": "string",
-        "line_count": "bigint",
-        "units": "bigint",
-        "revenue": "double",
-    },
-)
-BASKETS = KeyedTable(
-    Table(
-        "live",
-        "baskets",
-        {
-            "country": "string",
-            "invoiceno": "string",
-            "line_count": "bigint",
-            "amount": "double",
-            "first_date": "date",
-            "last_date": "date",
-            "has_return": "boolean",
-        },
-    ),
-    keys=("country", "invoiceno"),
-)
-QUALITY_COUNTS = Table(
-    "live",
-    "quality_counts",
-    {
-        "ingestion_date": "string",
-        "raw_rows": "bigint",
-        "rejected_rows": "bigint",
-        "unknown_country_rows": "bigint",
-        "orphan_product_rows": "bigint",
-        "orphan_customer_rows": "bigint",
-    },
-)
-LEADERBOARD = Table(
-    "live", "leaderboard", {"customer_id": "bigint", "revenue": "double", "place": "int"}
+from tillhouse.sources.lake import Lake
+from tillhouse.sources.scratch import materialize
+from tillhouse.streaming.sinks import Sinks
+from tillhouse.streaming.tables import (
+    BASKETS,
+    DAILY_REVENUE,
+    LEADERBOARD,
+    LIVE_CALENDAR,
+    LIVE_FACT,
+    LIVE_ORDERS,
+    LIVE_REJECTS,
+    QUALITY_COUNTS,
+    add_counts,
+    insert_unseen,
 )
 
-Queries = Iterator[StreamingQuery]
 
+def clean_orders(
+    sinks: Sinks, orders: DataFrame, aliases: DataFrame, table: Table = LIVE_ORDERS
+) -> StreamingQuery:
+    """Append each new clean line to the silver table."""
+
+    def write(batch: DataFrame, _: int) -> None:
+        lines = cleaning.clean_orders(batch, aliases)
+        lines = materialize(lines.withColumn("month_id", month_key(F.col("invoice_date"))))
+        insert_unseen(sinks.lake, table, lines, "invoice_date")
 
-def clean_orders(sinks: Sinks, orders: DataFrame, aliases: DataFrame) -> Queries:
-    """Append each new clean line to the silver table, and each rejected row to the quarantine."""
-    yield sinks.append(LIVE_ORDERS, cleaning.clean_orders(orders, aliases))
-    yield sinks.append(LIVE_REJECTS, cleaning.rejected_orders(orders))
+    return sinks.each_batch(table, orders, write)
+
+
+def rejected_orders(sinks: Sinks, orders: DataFrame) -> StreamingQuery:
+    """Append each rejected row, with its reason, to the quarantine."""
+    return sinks.append(LIVE_REJECTS, cleaning.rejected_orders(orders))
 
 
 def fact_sales(
     sinks: Sinks, orders: DataFrame, aliases: DataFrame, products: DataFrame, customers: DataFrame
-) -> Queries:
-    """Append each new line to the fact, and each unseen date to the calendar."""
-    lines = cleaning.complete_lines(cleaning.accepted_orders(orders, aliases))
-    yield sinks.append(LIVE_FACT, star.resolve_foreign_keys(lines, products, customers).distinct())
-    yield sinks.append(LIVE_CALENDAR, star.build_dim_date(lines))
+) -> StreamingQuery:
+    """Append each unseen date to the calendar, and then each new line to the fact."""
+    lake = sinks.lake
+
+    def write(batch: DataFrame, _: int) -> None:
+        sales = star.fact_from_raw(batch, aliases, products, customers)
+        sales = materialize(sales.withColumn("month_id", month_of_key(F.col("date_id"))))
+        days = star.build_dim_date(sales.withColumn("invoice_date", date_of_key(F.col("date_id"))))
+        lake.append(LIVE_CALENDAR, days.join(lake.read(LIVE_CALENDAR), "date_id", "left_anti"))
+        insert_unseen(lake, LIVE_FACT, sales, "date_id")
+
+    lake.create(LIVE_CALENDAR)
+    return sinks.each_batch(LIVE_FACT, orders, write)
+
 
+def quality_counts(
+    sinks: Sinks, orders: DataFrame, aliases: DataFrame, products: DataFrame, customers: DataFrame
+) -> StreamingQuery:
+    """Count each ingestion day's rejects, and the faults of its accepted rows, repeats included."""
+    accepted = F.col("accepted")
+    measures = {
+        "raw_rows": F.count("*"),
+        "rejected_rows": F.count_if(~accepted),
+        "unknown_country_rows": F.count_if(accepted & (F.col("country") == UNKNOWN)),
+        "orphan_product_rows": F.count_if(accepted & F.col("product_id").isNull()),
+        "orphan_customer_rows": F.count_if(accepted & F.col("customer_id").isNull()),
+    }
 
-def daily_revenue(sinks: Sinks, orders: DataFrame, aliases: DataFrame) -> Queries:
-    """Keep the totals of each invoice day and country; a late line corrects its own day."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = star.match_foreign_keys(cleaning.judge_orders(batch, aliases), products, customers)
+        counts = rows.groupBy("ingestion_date").agg(*named(measures))
+        add_counts(sinks.lake, QUALITY_COUNTS, counts, "ingestion_date", batch_id)
+
+    return sinks.each_batch(QUALITY_COUNTS, orders, write)
+
+
+def silver_lines(lake: Lake) -> DataFrame:
+    """The live silver table as a stream, in which each line comes once."""
+    lake.create(LIVE_ORDERS)
+    reader = lake.spark.readStream.schema(ORDERS_CLEAN.schema).option("recursiveFileLookup", True)
+    return reader.parquet(lake.path(LIVE_ORDERS))
+
+
+def daily_revenue(sinks: Sinks) -> StreamingQuery:
+    """Publish the totals of each invoice day and country; a late line corrects its own day."""
     totals = (
-        cleaning.clean_orders(orders, aliases)
+        silver_lines(sinks.lake)
         .groupBy("invoice_date", "country")
         .agg(
             F.count("*").alias("line_count"),
@@ -93,13 +104,18 @@ def daily_revenue(sinks: Sinks, orders: DataFrame, aliases: DataFrame) -> Querie
             rounded_sum().alias("revenue"),
         )
     )
-    yield sinks.publish(DAILY_REVENUE, totals)
 
+    def write(days: DataFrame, _: int) -> None:
+        # The calendar and the country codes bound the table, so one file holds it.
+        sinks.lake.replace(DAILY_REVENUE, days.repartition(1))
 
-def basket_totals(sinks: Sinks, orders: DataFrame, aliases: DataFrame) -> Queries:
-    """Keep the totals of each basket, which stays open for late lines and returns."""
+    return sinks.each_batch(DAILY_REVENUE, totals, write, "complete")
+
+
+def basket_totals(sinks: Sinks) -> StreamingQuery:
+    """Upsert the totals of each basket, which stays open for late lines and returns."""
     totals = (
-        cleaning.clean_orders(orders, aliases)
+        silver_lines(sinks.lake)
         .groupBy(*BASKETS.keys)
         .agg(
             F.count("*").alias("line_count"),
@@ -109,35 +125,26 @@ def basket_totals(sinks: Sinks, orders: DataFrame, aliases: DataFrame) -> Querie
             F.bool_or(is_returned()).alias("has_return"),
         )
     )
-    yield sinks.upsert(BASKETS, totals)
 
+    def write(changed: DataFrame, batch_id: int) -> None:
+        BASKETS.upsert(sinks.lake, changed, batch_id)
 
-def quality_counts(
-    sinks: Sinks, orders: DataFrame, aliases: DataFrame, products: DataFrame, customers: DataFrame
-) -> Queries:
-    """Count each ingestion day's rejects, and the faults of its accepted rows, repeats included."""
-    accepted = F.col("accepted")
-    counts = {
-        "raw_rows": F.count("*"),
-        "rejected_rows": F.count_if(~accepted),
-        "unknown_country_rows": F.count_if(accepted & (F.col("country") == UNKNOWN)),
-        "orphan_product_rows": F.count_if(accepted & F.col("product_id").isNull()),
-        "orphan_customer_rows": F.count_if(accepted & F.col("customer_id").isNull()),
-    }
-    rows = star.match_foreign_keys(cleaning.judge_orders(orders, aliases), products, customers)
-    yield sinks.publish(QUALITY_COUNTS, rows.groupBy("ingestion_date").agg(*named(counts)))
+    return sinks.each_batch(BASKETS.table, totals, write, "update")
 
 
-def top_customers(
-    sinks: Sinks, orders: DataFrame, aliases: DataFrame, customers: DataFrame, k: int = 5
-) -> Queries:
+def top_customers(sinks: Sinks, customers: DataFrame, k: int = 5) -> StreamingQuery:
     """Publish the k known customers with the highest net revenue.
 
     Returns lower a total, so anyone may enter the board: every customer's total is kept as state.
     """
-    known = customers.select("customer_id").where(is_known("customer_id")).distinct()
-    lines = join_lookup(cleaning.clean_orders(orders, aliases), known, "customer_id", "left_semi")
+    lines = silver_lines(sinks.lake).where(is_known("customer_id"))
     totals = lines.groupBy("customer_id").agg(rounded_sum().alias("revenue"))
-    place = F.expr("row_number() OVER (ORDER BY revenue DESC, customer_id)")
-    board = top_k(totals, F.col("revenue"), k, ["customer_id"])
-    yield sinks.publish(LEADERBOARD, board, lambda best: best.withColumn("place", place))
+    place = F.row_number().over(Window.orderBy(F.desc("revenue"), "customer_id"))
+
+    def write(everyone: DataFrame, _: int) -> None:
+        accounts = customers.select("customer_id").distinct()
+        known = everyone.join(accounts, "customer_id", "left_semi")
+        board = top_k(known, F.col("revenue"), k, ["customer_id"])
+        sinks.lake.replace(LEADERBOARD, board.withColumn("place", place))
+
+    return sinks.each_batch(LEADERBOARD, totals, write, "complete")

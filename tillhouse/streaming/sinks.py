@@ -1,62 +1,25 @@
-"""Three ways for a stream to maintain a lake table. Each may repeat a batch without harm."""
+"""Start streaming queries that write to a lake, and wait for them."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse.model import Table
 from tillhouse.session import session_settings
 from tillhouse.sources.lake import Lake
+from tillhouse.sources.scratch import temporary_scratch
 
+# State lives in RocksDB on the executors' disks, so its size is not limited by their memory.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-_FOLDED = -1
-
-
-@dataclass(frozen=True)
-class KeyedTable:
-    """A table with one row per key that is too large to rewrite for every batch.
-
-    A batch writes only the rows it changed, to one of ``slots`` partitions that are used in turn,
-    and the row of a key's latest batch counts. When the last slot has been filled, all of them are
-    folded into the main partition and can be used again.
-    """
-
-    table: Table
-    keys: tuple[str, ...]
-    slots: int = 64
-
-    @property
-    def _versions(self) -> Table:
-        fields = {**self.table.fields, "batch_id": "bigint", "slot": "int"}
-        return Table(self.table.zone, self.table.name, fields, partition_by="slot")
-
-    def upsert(self, lake: Lake, rows: DataFrame, batch_id: int) -> None:
-        """Insert or update the rows of one batch."""
-        slot = batch_id % self.slots
-        stamped = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        lake.write_partition(self._versions, stamped, slot)
-        if slot == self.slots - 1:
-            lake.update(self._versions, lambda _: self._latest(lake), [_FOLDED])
-
-    def read(self, lake: Lake) -> DataFrame:
-        """The current row of every key."""
-        return self._latest(lake).select(self.table.columns)
-
-    def _latest(self, lake: Lake) -> DataFrame:
-        values = [name for name in self.table.columns if name not in self.keys]
-        latest = F.max_by(F.struct("batch_id", *values), "batch_id").alias("latest")
-        rows = lake.read(self._versions).groupBy(*self.keys).agg(latest)
-        return rows.select(*self.keys, "latest.*", F.lit(_FOLDED).alias("slot"))
 
 
 class Sinks:
@@ -68,41 +31,34 @@ class Sinks:
 
     def __init__(self, lake: Lake, interval: str | None = None):
         self.lake = lake
-        self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        self.interval = interval
 
     def append(self, table: Table, rows: DataFrame) -> StreamingQuery:
-        """Add each row to the table exactly once."""
+        """Add each row to the table exactly once, repeats included."""
         writer = rows.select(table.columns).writeStream.format("parquet")
         return self._start(table, writer.options(path=self.lake.path(table), compression="snappy"))
 
-    def publish(
+    def each_batch(
         self,
         table: Table,
-        result: DataFrame,
-        finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        rows: DataFrame,
+        write: Callable[[DataFrame, int], None],
+        mode: str = "append",
     ) -> StreamingQuery:
-        """Replace the table with the whole of a small aggregate after each batch.
-
-        ``finish`` may add what a stream cannot compute itself, such as a rank.
-        """
-
-        def write(rows: DataFrame, _: int) -> None:
-            self.lake.replace(table, finish(rows).repartition(1))
-
-        return self._start(table, result.writeStream.outputMode("complete").foreachBatch(write))
-
-    def upsert(self, target: KeyedTable, result: DataFrame) -> StreamingQuery:
-        """Upsert the rows of a large aggregate that each batch changes."""
+        """Maintain a table by calling ``write`` with each batch and its number, at least once."""
 
-        def write(rows: DataFrame, batch_id: int) -> None:
-            target.upsert(self.lake, rows, batch_id)
+        def write_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with temporary_scratch(self.lake.spark):
+                write(batch, batch_id)
 
-        return self._start(target.table, result.writeStream.outputMode("update").foreachBatch(write))
+        self.lake.create(table)
+        return self._start(table, rows.writeStream.outputMode(mode).foreachBatch(write_and_tidy))
 
     def _start(self, table: Table, writer: DataStreamWriter) -> StreamingQuery:
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         progress = f"{self.lake.root}/progress/{table.name}"
         with session_settings(self.lake.spark, STATE_ON_DISK):
-            return writer.option("checkpointLocation", progress).trigger(**self._trigger).start()
+            return writer.option("checkpointLocation", progress).trigger(**trigger).start()
 
 
 def await_all(queries: Iterable[StreamingQuery]) -> None:
