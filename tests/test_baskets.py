@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, permutations
 
 import pytest
 
@@ -10,6 +10,8 @@ from tests.support import assert_rows, frame, sale
 from tillhouse.model import FACT_SALES
 from tillhouse.operators import baskets
 
+PAIR_COLUMNS = ["product_id", "partner_id", "pair_count"]
+
 
 def random_baskets(seed: int, sizes: list[int], products: int) -> dict[str, list[int]]:
     chance = random.Random(seed)
@@ -41,21 +43,22 @@ def test_pairs_are_counted_exactly_across_masks_and_tiles(spark, min_count):
         "invoiceno string, product_id bigint",
         [(number, product) for number, products in contents.items() for product in products],
     )
-    pairs = baskets.frequent_pairs(members, min_count, tile_size=4).selectExpr(
-        "least(rarer.product_id, commoner.product_id)",
-        "greatest(rarer.product_id, commoner.product_id)",
-        "pair_count",
-    )
-    counts = count_sets(contents, 2)
-    assert_rows(pairs, [(*pair, count) for pair, count in counts.items() if count >= min_count])
+    pairs = baskets.Baskets(members, tile_size=4).frequent_pairs(min_count)
+    expected = [
+        (*ordered, count)
+        for pair, count in count_sets(contents, 2).items()
+        for ordered in permutations(pair)
+        if count >= min_count
+    ]
+    assert_rows(pairs.select(PAIR_COLUMNS), expected)
 
 
 def test_a_huge_basket_counts_without_its_pairs_being_listed(spark):
     huge = spark.range(300_000).selectExpr("'huge' AS invoiceno", "id AS product_id")
     small = [(number, product) for number in "ab" for product in (5, 9)]
     members = huge.union(frame(spark, "invoiceno string, product_id bigint", small))
-    pairs = baskets.frequent_pairs(members, min_count=3)
-    assert_rows(pairs.select("rarer.product_id", "commoner.product_id", "pair_count"), [(5, 9, 3)])
+    pairs = baskets.Baskets(members).frequent_pairs(min_count=3)
+    assert_rows(pairs.select(PAIR_COLUMNS), [(5, 9, 3), (9, 5, 3)])
 
 
 def test_each_product_gets_its_most_frequent_partners(spark):

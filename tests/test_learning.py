@@ -11,12 +11,14 @@ from tests.support import assert_rows, frame, in_duckdb, rows_of, sale, values_o
 from tillhouse.definitions import definition
 from tillhouse.functions.sales import is_known, is_purchase
 from tillhouse.jobs import JOBS
+from tillhouse.learning import recommendations
 from tillhouse.learning.categories import classify_product_category
 from tillhouse.learning.demand import forecast_product_demand
 from tillhouse.learning.recommendations import recommend_products
 from tillhouse.learning.return_risk import predict_returns
 from tillhouse.learning.unusual_invoices import detect_unusual_invoices
 from tillhouse.model import DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES, PRODUCTS_RAW
+from tillhouse.operators.baskets import products_bought_together
 from tillhouse.plans import models
 
 MODEL_JOBS = [name for name, job in JOBS.items() if job.__module__ == models.__name__]
@@ -134,6 +136,40 @@ def test_suggestions_are_new_and_beat_best_sellers_on_later_purchases(built):
     assert len(suggested & later) > len(best_sellers & later)
 
 
+def test_the_shelves_give_the_same_suggestions_as_scoring_every_product(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "BLOCK_SIZE", 4)
+    chance = random.Random(9)
+    category = {product: "abc"[product % 3] for product in range(40)}
+    buyers = [*[0] * 25, *range(1, 20), *range(1, 10)]
+    sales = [
+        sale(invoiceno=str(number), customer_id=customer, product_id=product)
+        for number, customer in enumerate(buyers)
+        for product in chance.choices(range(38), [1 / (n + 2) for n in range(38)], k=4)
+    ]
+    fact = frame(spark, FACT_SALES, [*sales, sale(customer_id=-1), sale(product_id=-1)])
+    products = frame(spark, DIM_PRODUCT, [(key, "", kind) for key, kind in category.items()])
+    customers = frame(spark, DIM_CUSTOMER, [(customer,) for customer in [None, 0, *range(-1, 21)]])
+
+    bought = {(line["customer_id"], line["product_id"]) for line in sales}
+    weight = {product: sum(p == product for _, p in bought) or 0.5 for product in category}
+    partners = rows_of(products_bought_together(fact), "product_id", "partner_id", "confidence")
+    prior, bonus = recommendations.PRIOR_PRODUCTS, recommendations.PARTNER_WEIGHT
+
+    def score(owned: set, product: int) -> float:
+        shelf = {other for other in category if category[other] == category[product]}
+        appeal = len(owned & shelf) * weight[product] / sum(weight[other] for other in shelf)
+        appeal += prior * weight[product] / sum(weight.values())
+        appeal += bonus * sum(c for own, other, c in partners if own in owned and other == product)
+        return appeal / (len(owned) + prior)
+
+    expected = []
+    for customer in range(21):
+        owned = {product for buyer, product in bought if buyer == customer}
+        scores = sorted((score(owned, p) for p in set(category) - owned), reverse=True)
+        expected += [(customer, place, best) for place, best in enumerate(scores[:3], 1)]
+    assert_rows(recommend_products(fact, products, customers, k=3).drop("product_id"), expected)
+
+
 def test_planted_invoices_are_flagged_for_the_right_reason(spark):
     chance = random.Random(8)
     sales = [

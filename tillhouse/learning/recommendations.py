@@ -11,7 +11,9 @@ customer's own purchases on the shelf of each category they buy from, and on the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.sales import is_known, is_purchase
@@ -19,51 +21,51 @@ from tillhouse.operators.baskets import products_bought_together
 from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.products import product_categories
 from tillhouse.operators.ranking import running_totals, top_k_per_group
+from tillhouse.session import shuffle_tasks
 from tillhouse.sources.scratch import materialize
 
 # The number of own products at which a customer's taste counts as much as the shop's.
 PRIOR_PRODUCTS = 10
 # The weight of a co-purchase confidence, against a product's share of its category.
 PARTNER_WEIGHT = 0.1
-_OFFER = ["product_id", "category", "category_share", "shop_share"]
+# The places on a shelf are listed in blocks of this many, which spread over the cluster.
+BLOCK_SIZE = 10_000
 
 
 def recommend_products(
     fact: DataFrame, dim_product: DataFrame, dim_customer: DataFrame, k: int = 10
 ) -> DataFrame:
     """Each known customer's k best products not yet bought, with their ``place`` and ``score``."""
+    pair = ["customer_id", "product_id"]
     catalog = product_categories(dim_product).where(is_known("product_id"))
-    purchases = fact.where(is_purchase() & is_known("customer_id"))
-    bought = purchases.select("customer_id", "product_id").distinct()
-    bought = materialize(join_lookup(bought, catalog, "product_id", "inner", keys_from=purchases))
+    purchases = fact.where(is_purchase() & is_known("customer_id")).select(pair)
+    bought = materialize(join_lookup(purchases, catalog, "product_id", "inner").distinct())
     products = materialize(_popularity(catalog, bought))
-
-    tastes = bought.groupBy("customer_id", "category").agg(F.count("*").alias("taste"))
-    customers = (
-        dim_customer.select("customer_id")
-        .where(is_known("customer_id"))
-        .distinct()
-        .join(bought.groupBy("customer_id").agg(F.count("*").alias("owned")), "customer_id", "left")
-        .fillna({"owned": 0})
-    )
-    offers = _shelf_offers(products, tastes, customers, k)
-    offers = offers.unionByName(_partner_offers(products, bought, fact))
-    appeal = (
-        F.coalesce("taste", F.lit(0)) * F.col("category_share")
-        + PRIOR_PRODUCTS * F.col("shop_share")
-        + PARTNER_WEIGHT * F.col("confidence")
-    )
+    tastes = materialize(bought.groupBy("customer_id", "category").agg(F.count("*").alias("taste")))
+    accounts = dim_customer.select("customer_id").where(is_known("customer_id")).distinct()
+    owned = tastes.groupBy("customer_id").agg(F.sum("taste").alias("owned"))
+    customers = materialize(accounts.join(owned, "customer_id", "left").fillna({"owned": 0}))
+
+    # An offer from the shop-wide shelf comes without the customer's taste for its category. If it
+    # is good enough for that to matter, the category's own shelf offers it too.
+    offers = [
+        _browse(tastes, F.col("taste") + k, products, "category", "category_position"),
+        _browse(customers, F.col("owned") + k, products, "shop_position"),
+        _partner_offers(fact, bought, products, tastes),
+        bought.withColumn("is_bought", F.lit(True)),
+    ]
+    on_shelf = F.col("taste") * F.col("category_share") + PRIOR_PRODUCTS * F.col("shop_share")
+    appeal = F.max(on_shelf) + PARTNER_WEIGHT * F.sum("confidence")
     scored = (
-        offers.repartition("customer_id", "category")
-        .groupBy("customer_id", *_OFFER)
-        .agg(F.sum("confidence").alias("confidence"))
-        .join(tastes, ["customer_id", "category"], "left")
-        .select("customer_id", "product_id", appeal.alias("appeal"))
-        .join(bought, ["customer_id", "product_id"], "left_anti")
+        reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), offers)
+        .fillna(0, ["taste", "confidence"])
+        .groupBy(pair)
+        .agg(F.when(F.count("is_bought") == 0, appeal).alias("appeal"))
+        .dropna()
     )
     best = top_k_per_group(scored, ["customer_id"], [F.desc("appeal"), "product_id"], k)
     score = F.col("appeal") / (F.col("owned") + PRIOR_PRODUCTS)
-    return best.join(customers, "customer_id").select("customer_id", "product_id", "place", score.alias("score"))
+    return best.join(customers, "customer_id").select(*pair, "place", score.alias("score"))
 
 
 def _popularity(catalog: DataFrame, bought: DataFrame) -> DataFrame:
@@ -81,23 +83,25 @@ def _popularity(catalog: DataFrame, bought: DataFrame) -> DataFrame:
     return products
 
 
-def _shelf_offers(products: DataFrame, tastes: DataFrame, customers: DataFrame, k: int) -> DataFrame:
-    """The top of each shelf that a customer visits, deep enough to hold k products new to them."""
-
-    def browse(visits: DataFrame, owned: str, *shelf: str) -> DataFrame:
-        places = visits.withColumn(shelf[-1], F.explode(F.sequence(F.lit(1), F.col(owned) + k)))
-        return join_lookup(places, products, shelf, "inner").select("customer_id", *_OFFER)
-
-    in_categories = browse(tastes, "taste", "category", "category_position")
-    in_shop = browse(customers, "owned", "shop_position")
-    return in_categories.unionByName(in_shop).withColumn("confidence", F.lit(0.0))
+def _browse(visits: DataFrame, depth: Column, products: DataFrame, *shelf: str) -> DataFrame:
+    """Pair each visit with the products in the first ``depth`` places of its shelf."""
+    start = F.col("_start")
+    places = (
+        visits.withColumn("_start", F.explode(F.sequence(F.lit(1), depth, F.lit(BLOCK_SIZE))))
+        .repartition(shuffle_tasks(visits.sparkSession), "customer_id", start)
+        .withColumn(shelf[-1], F.explode(F.sequence(start, F.least(depth, start + BLOCK_SIZE - 1))))
+    )
+    return join_lookup(places.drop("_start"), products, shelf, "inner")
 
 
-def _partner_offers(products: DataFrame, bought: DataFrame, fact: DataFrame) -> DataFrame:
+def _partner_offers(
+    fact: DataFrame, bought: DataFrame, products: DataFrame, tastes: DataFrame
+) -> DataFrame:
     """The products often ordered with each product that a customer has bought."""
     pairs = products_bought_together(fact).select(
         F.col("product_id").alias("own_id"), F.col("partner_id").alias("product_id"), "confidence"
     )
     partners = materialize(join_lookup(pairs, products, "product_id", "inner", keys_from=bought))
     own = bought.select("customer_id", F.col("product_id").alias("own_id"))
-    return join_lookup(own, partners, "own_id", "inner").select("customer_id", *_OFFER, "confidence")
+    offers = join_lookup(own, partners, "own_id", "inner")
+    return join_lookup(offers, tastes, ["customer_id", "category"], keys_from=bought)

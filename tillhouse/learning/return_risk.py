@@ -1,13 +1,17 @@
 """The chance that a purchase is sent back, by logistic regression over past return rates.
 
 The features are the price and the return rates of the purchase's category, product and customer. A
-rate over few purchases is pulled towards a broader one. A training purchase only sees rates from the
-folds it is not in; its own outcome would otherwise leak into its features.
+rate over few purchases is pulled towards a broader one. A training purchase only sees rates from
+the folds it is not in; its own outcome would otherwise leak into its features.
+
+For the fit, all training purchases are counted on a grid of feature values. The solver's passes
+then cover the occupied grid points, whose number hardly grows with the sales.
 """
 
 from __future__ import annotations
 
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -18,11 +22,14 @@ from tillhouse.functions.dates import date_of_key
 from tillhouse.functions.sales import is_known, is_purchase, is_returned
 from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.products import product_categories
+from tillhouse.session import side_by_side
 from tillhouse.sources.scratch import materialize
 
 FOLDS = 5
 # The number of purchases at which a rate counts as much as the broader rate it is pulled towards.
 PRIOR_PURCHASES = 30
+RATED_BY = ("category", "product_id", "customer_id")
+GRID_STEP = 0.125
 
 
 def labeled_purchases(fact: DataFrame, within_days: int) -> DataFrame:
@@ -45,50 +52,60 @@ def predict_returns(
     fact: DataFrame, dim_product: DataFrame, first_day: date, last_day: date, within_days: int = 30
 ) -> DataFrame:
     """Score the purchases of a period, learning only from outcomes settled before it began."""
-    categories = product_categories(dim_product)
-    purchases = materialize(
-        join_lookup(labeled_purchases(fact, within_days), categories, "product_id", keys_from=fact)
-    )
     # The model is fitted on the eve of the period, from return windows that closed before that day.
     settled = F.date_add("sale_date", within_days) < first_day - timedelta(days=1)
-    fold = F.pmod(F.xxhash64("customer_id", "sale_date"), FOLDS)
-    training = purchases.where(settled).withColumn("fold", fold)
-    scored = purchases.where(F.col("sale_date").between(first_day, last_day))
-    scored = scored.withColumn("fold", F.lit(FOLDS))
+    fold = F.when(settled, F.pmod(F.xxhash64("customer_id", "sale_date"), FOLDS)).otherwise(FOLDS)
+    needed = labeled_purchases(fact, within_days).where(
+        settled | F.col("sale_date").between(first_day, last_day)
+    )
+    filed = join_lookup(needed, product_categories(dim_product), "product_id", keys_from=fact)
+    purchases = materialize(filed.withColumn("fold", fold))
+    training, scored = purchases.where(settled), purchases.where(~settled)
     result = ["customer_id", "product_id", "sale_date", "was_returned"]
 
     count, returned = training.agg(F.count("*"), F.count_if("was_returned")).first()
     overall = (returned + 1) / (count + 2)
     if returned in (0, count):
         return scored.select(*result, F.lit(overall).alias("return_score"))
-    tallies = {key: _tallies(training, key) for key in ("category", "product_id", "customer_id")}
-    model = LogisticRegression(regParam=1e-4, tol=1e-5).fit(_features(training, tallies, overall))
-    score = vector_to_array("probability")[1].alias("return_score")
-    return model.transform(_features(scored, tallies, overall)).select(*result, score)
+    tallies = side_by_side(fact.sparkSession, partial(_tallies, training), RATED_BY)
+    point = F.array(*(F.rint(feature / GRID_STEP) * GRID_STEP for feature in _features(overall)))
+    label = F.col("was_returned").cast("double").alias("label")
+    grid = _with_tallies(training, tallies).groupBy(point.alias("point"), label).count()
+    solver = LogisticRegression(weightCol="count", regParam=1e-4, tol=1e-5)
+    model = solver.fit(materialize(grid).withColumn("features", array_to_vector("point")))
+
+    features = array_to_vector(F.array(_features(overall)))
+    predictions = model.transform(_with_tallies(scored, tallies).withColumn("features", features))
+    return predictions.select(*result, vector_to_array("probability")[1].alias("return_score"))
 
 
 def _tallies(training: DataFrame, key: str) -> DataFrame:
     """Per key, the purchases and returns outside each fold; the last entry leaves none out."""
-    outside = [F.col("fold") != fold for fold in range(FOLDS + 1)]
-    tallies = (
-        F.struct(F.count_if(rows).alias("bought"), F.count_if(rows & F.col("was_returned")).alias("back"))
-        for rows in outside
-    )
-    return materialize(training.groupBy(key).agg(F.array(*tallies).alias(f"{key}_tallies")))
 
+    def outside(fold: int) -> Column:
+        counts = F.col("fold") != fold
+        back = F.count_if(counts & F.col("was_returned"))
+        return F.struct(F.count_if(counts).alias("bought"), back.alias("back"))
+
+    tallies = F.array(*map(outside, range(FOLDS + 1)))
+    return materialize(training.groupBy(key).agg(tallies.alias(f"{key}_tallies")))
 
-def _features(purchases: DataFrame, tallies: dict[str, DataFrame], overall: float) -> DataFrame:
-    def rate(key: str, broader: Column) -> Column:
-        tally = F.col(f"{key}_tallies")[F.col("fold")]
-        pulled = (tally["back"] + PRIOR_PURCHASES * broader) / (tally["bought"] + PRIOR_PURCHASES)
-        return F.coalesce(pulled, broader)
 
+def _with_tallies(purchases: DataFrame, tallies: list[DataFrame]) -> DataFrame:
     rows = purchases
-    for key, table in tallies.items():
+    for key, table in zip(RATED_BY, tallies):
         rows = join_lookup(rows, table, key, keys_from=purchases)
+    return rows
+
+
+def _features(overall: float) -> list[Column]:
+    """The log-odds of the three return rates, and the logarithm of the price."""
+
+    def rate(key: str, broader: Column) -> Column:
+        tally = F.col(f"{key}_tallies")[F.col("fold")]
+        back, bought = (F.coalesce(tally[name], F.lit(0)) for name in ("back", "bought"))
+        return (back + PRIOR_PURCHASES * broader) / (bought + PRIOR_PURCHASES)
+
     of_category = rate("category", F.lit(overall))
     rates = [of_category, rate("product_id", of_category), rate("customer_id", F.lit(overall))]
-    features = F.array(*(F.log(rate / (1 - rate)) for rate in rates), F.log1p(F.abs("price")))
-    return rows.withColumns(
-        {"features": array_to_vector(features), "label": F.col("was_returned").cast("double")}
-    )
+    return [*(F.log(rate / (1 - rate)) for rate in rates), F.log1p(F.abs("price"))]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 # The dimension member that takes sales whose product or customer is missing or unknown.
 UNKNOWN_KEY = -1
@@ -23,12 +23,16 @@ def to_ddl(fields: Fields) -> str:
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, the zone of the lake it belongs to, and its layout."""
+    """A table's name, the zone of the lake it belongs to, and its layout.
+
+    Each file is ordered by ``sort_by``, so that a filter on it skips most of the file's pages.
+    """
 
     zone: str
     name: str
     fields: Fields = field(compare=False, repr=False)
     partition_by: str | None = None
+    sort_by: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -38,6 +42,11 @@ class Table:
     def schema(self) -> str:
         return to_ddl(self.fields)
 
+    def by_month(self, zone: str, name: str, **more_fields: str) -> Table:
+        """A table of the same lines that is partitioned by their ``month_id``."""
+        fields = {**self.fields, **more_fields, "month_id": "int"}
+        return Table(zone, name, fields, partition_by="month_id", sort_by=self.sort_by)
+
 
 # Delivered files, one row per line of text.
 
@@ -153,6 +162,7 @@ ORDERS_CLEAN = Table(
         "is_return": "boolean",
         "invoice_date": "date",
     },
+    sort_by="invoice_date",
 )
 PRODUCTS_CLEAN = Table(
     "silver",
@@ -226,11 +236,10 @@ FACT_SALES = Table(
         "line_amount": "double",
         "is_return": "boolean",
     },
+    sort_by="date_id",
 )
-FACT_SALES_LOSSLESS = Table("gold", "fact_sales_lossless", FACT_SALES.fields)
-FACT_SALES_BY_MONTH = Table(
-    "gold", "fact_sales_by_month", {**FACT_SALES.fields, "month_id": "int"}, partition_by="month_id"
-)
+FACT_SALES_LOSSLESS = replace(FACT_SALES, name="fact_sales_lossless")
+FACT_SALES_BY_MONTH = FACT_SALES.by_month("gold", "fact_sales_by_month")
 SALES_WIDE = Table(
     "gold",
     "sales_wide",

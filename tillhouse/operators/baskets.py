@@ -16,13 +16,13 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.sales import is_known, is_purchase
 from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.ranking import top_k, top_k_per_group
-from tillhouse.operators.summaries import stack
+from tillhouse.operators.summaries import stack, sum_or_zero
 from tillhouse.sources.scratch import materialize
 
 # A basket with more products than this is wide, and is cut into tiles of about this many.
@@ -30,66 +30,73 @@ TILE_SIZE = 64
 MASK_BITS = 63
 
 
-def basket_members(fact: DataFrame) -> DataFrame:
-    """One row per invoice number and known product bought on it."""
-    bought = fact.where(is_purchase() & is_known("product_id") & (F.col("invoiceno") != ""))
-    return bought.select("invoiceno", "product_id").distinct()
-
-
-def product_supports(members: DataFrame, min_count: int) -> DataFrame:
-    """The products that are in at least ``min_count`` baskets, and in how many."""
-    supports = members.groupBy("product_id").agg(F.count("*").alias("support"))
-    return supports.where(F.col("support") >= min_count)
-
-
-def frequent_pairs(members: DataFrame, min_count: int, tile_size: int = TILE_SIZE) -> DataFrame:
-    """The pairs of products that share at least ``min_count`` baskets, with their ``pair_count``.
-
-    Each pair comes once, as two structs of ``support`` and ``product_id``, ``rarer`` and
-    ``commoner``, of which the first is the lesser. ``members`` is read several times.
-    """
-    wide = materialize(_wide_baskets(members, tile_size))
-    placed = join_lookup(members, wide, "invoiceno").fillna({"tiles": 1, "bit": 0})
-    products = materialize(
-        placed.groupBy("product_id")
-        .agg(F.count("*").alias("support"), F.bit_or("bit").alias("mask"))
-        .where(F.col("support") >= min_count)
-    )
-    bit, mask = F.col("bit"), F.col("mask")
-    proposes = (bit == 0) | (F.bit_count(mask.bitwiseAND(bit - 1)) >= min_count - 1)
-    proposing = join_lookup(placed, products, "product_id", "inner", keys_from=members)
-
-    shared_bits = F.bit_count(F.col("rarer.mask").bitwiseAND(F.col("commoner.mask")))
-    sides = ["rarer.support", "rarer.product_id", "commoner.support", "commoner.product_id"]
-    # A basket with a bit only proposes pairs; it is counted through the masks.
-    counted = (
-        _pairs_by_cell(proposing.where(proposes))
-        .groupBy(*(F.col(side).alias(side.replace(".", "_")) for side in sides))
-        .agg((F.count_if(bit == 0) + F.max(shared_bits)).alias("pair_count"))
-        .where(F.col("pair_count") >= min_count)
-    )
-    return counted.select(_product("rarer"), _product("commoner"), "pair_count")
-
-
-def _product(side: str) -> Column:
-    fields = (F.col(f"{side}_{name}").alias(name) for name in ("support", "product_id"))
-    return F.struct(*fields).alias(side)
+class Baskets:
+    """Distinct pairs of ``invoiceno`` and ``product_id``, stored for several passes over them."""
 
+    def __init__(self, members: DataFrame, tile_size: int = TILE_SIZE):
+        self.members = materialize(members)
+        self._tile_size = tile_size
+        sizes = self.members.groupBy("invoiceno").count()
+        # Wide baskets keep a row each. All others share one, which only counts them.
+        wide_number = F.when(F.col("count") > tile_size, F.col("invoiceno")).alias("invoiceno")
+        census = materialize(
+            sizes.groupBy(wide_number).agg(F.max("count").alias("size"), F.count("*").alias("n"))
+        )
+        self.count: int = census.agg(sum_or_zero("n")).first()[0]
+        self._wide = census.dropna()
+
+    @classmethod
+    def of_sales(cls, fact: DataFrame) -> Baskets:
+        """The known products bought on each numbered invoice."""
+        bought = fact.where(is_purchase() & is_known("product_id") & (F.col("invoiceno") != ""))
+        return cls(bought.select("invoiceno", "product_id").distinct())
+
+    def frequent_pairs(self, min_count: int) -> DataFrame:
+        """Each ``product_id`` and ``partner_id`` that share at least ``min_count`` baskets.
+
+        A pair comes in both orders, with its ``pair_count`` and with the numbers of baskets that
+        hold either product, ``support`` and ``partner_support``.
+        """
+        placed = join_lookup(self.members, self._layout(), "invoiceno")
+        placed = placed.fillna({"tiles": 1, "bit": 0})
+        products = materialize(
+            placed.groupBy("product_id")
+            .agg(F.count("*").alias("support"), F.bit_or("bit").alias("mask"))
+            .where(F.col("support") >= min_count)
+        )
+        bit, mask = F.col("bit"), F.col("mask")
+        proposes = (bit == 0) | (F.bit_count(mask.bitwiseAND(bit - 1)) >= min_count - 1)
+        masked = join_lookup(placed, products, "product_id", "inner", keys_from=self.members)
+        # A basket with a bit only proposes pairs; it is counted through the masks.
+        pairs = materialize(
+            _pairs_by_cell(masked.where(proposes))
+            .groupBy("lesser", "greater")
+            .agg((F.count_if(bit == 0) + F.max("shared_bits")).alias("pair_count"))
+            .where(F.col("pair_count") >= min_count)
+        )
 
-def _wide_baskets(members: DataFrame, tile_size: int) -> DataFrame:
-    """Each wide basket's number of ``tiles``; the widest also get a ``bit``, lowest first."""
-    wide = members.groupBy("invoiceno").count().where(F.col("count") > tile_size)
-    place = F.row_number().over(Window.orderBy(F.desc("count"), "invoiceno"))
-    widest = top_k(wide, F.col("count"), MASK_BITS, ["invoiceno"]).withColumn("place", place)
-    bits = widest.selectExpr("invoiceno", "shiftleft(1L, place - 1) AS bit")
-    tiles = F.ceil(F.col("count") / tile_size).cast("int").alias("tiles")
-    return wide.join(bits, "invoiceno", "left").select("invoiceno", tiles, "bit")
+        orders = "stack(2, lesser, greater, greater, lesser) AS (product_id, partner_id)"
+        ordered = pairs.selectExpr(orders, "pair_count")
+        supports = products.select("product_id", "support")
+        partners = supports.toDF("partner_id", "partner_support")
+        supported = join_lookup(ordered, supports, "product_id", "inner")
+        return join_lookup(supported, partners, "partner_id", "inner", keys_from=ordered)
+
+    def _layout(self) -> DataFrame:
+        """Each wide basket's number of ``tiles``; the widest also get a ``bit``, lowest first."""
+        widest = top_k(self._wide, F.col("size"), MASK_BITS, ["invoiceno"]).collect()
+        numbers = F.lit([basket.invoiceno for basket in widest]).cast("array<string>")
+        return self._wide.withColumn("place", F.array_position(numbers, F.col("invoiceno"))).select(
+            "invoiceno",
+            F.ceil(F.col("size") / self._tile_size).cast("int").alias("tiles"),
+            F.expr("if(place > 0, shiftleft(1L, int(place) - 1), 0)").alias("bit"),
+        )
 
 
 def _pairs_by_cell(members: DataFrame) -> DataFrame:
     """Pair products within cells. A cell holds two tiles of a basket, or one tile on its own."""
     tile, other = F.col("tile"), F.col("other")
-    product = F.struct("support", "product_id", "mask")
+    product = F.struct("product_id", "mask")
     cells = (
         members.withColumn("tile", F.pmod(F.xxhash64("product_id"), F.col("tiles")))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
@@ -98,40 +105,37 @@ def _pairs_by_cell(members: DataFrame) -> DataFrame:
         .groupBy("invoiceno", "low", "high", "bit")
         .agg(
             F.collect_list(F.when(tile <= other, product)).alias("lows"),
-            F.collect_list(F.when(tile >= other, product)).alias("highs"),
+            F.collect_list(F.when(tile > other, product)).alias("highs"),
         )
     )
-    one, two = F.col("one"), F.col("two")
+    one, two, two_tiles = F.col("one"), F.col("two"), F.col("low") < F.col("high")
     return (
-        cells.withColumn("one", F.explode("lows"))
-        .withColumn("two", F.explode("highs"))
-        .where((F.col("low") < F.col("high")) | (one < two))
-        .select(F.least(one, two).alias("rarer"), F.greatest(one, two).alias("commoner"), "bit")
+        cells.withColumn("partners", F.when(two_tiles, F.col("highs")).otherwise(F.col("lows")))
+        .select("*", F.inline("lows").alias("one", "one_mask"))
+        .select("*", F.inline("partners").alias("two", "two_mask"))
+        .where(two_tiles | (one < two))
+        .select(
+            F.least(one, two).alias("lesser"),
+            F.greatest(one, two).alias("greater"),
+            F.bit_count(F.col("one_mask").bitwiseAND(F.col("two_mask"))).alias("shared_bits"),
+            "bit",
+        )
     )
 
 
 def products_bought_together(fact: DataFrame, k: int = 5, min_count: int = 3) -> DataFrame:
     """Each product's k most frequent partners, with the confidence and lift of each pairing."""
-    members = materialize(basket_members(fact))
-    baskets = members.select("invoiceno").distinct().count()
-    both_ways = F.array(
-        F.struct(F.col("rarer").alias("product"), F.col("commoner").alias("partner")),
-        F.struct(F.col("commoner").alias("product"), F.col("rarer").alias("partner")),
+    baskets = Baskets.of_sales(fact)
+    pairs = baskets.frequent_pairs(min_count)
+    confidence = F.col("pair_count") / F.col("support")
+    return top_k_per_group(pairs, ["product_id"], [F.desc("pair_count"), "partner_id"], k).select(
+        "product_id",
+        "partner_id",
+        "place",
+        "pair_count",
+        confidence.alias("confidence"),
+        (confidence * baskets.count / F.col("partner_support")).alias("lift"),
     )
-    confidence = F.col("pair_count") / F.col("product.support")
-    partners = (
-        frequent_pairs(members, min_count)
-        .select(F.inline(both_ways), "pair_count")
-        .select(
-            "product.product_id",
-            F.col("partner.product_id").alias("partner_id"),
-            "pair_count",
-            confidence.alias("confidence"),
-            (confidence * baskets / F.col("partner.support")).alias("lift"),
-        )
-    )
-    best = top_k_per_group(partners, ["product_id"], [F.desc("pair_count"), "partner_id"], k)
-    return best.select("product_id", "partner_id", "place", "pair_count", "confidence", "lift")
 
 
 def frequent_product_sets(
@@ -142,13 +146,13 @@ def frequent_product_sets(
     Sets grow by one product per pass, from their rarest product to their commonest, and only along
     frequent pairs. A best seller therefore ends many sets but is the start of few.
     """
-    members = materialize(basket_members(fact))
-    baskets = members.select("invoiceno").distinct().count()
-    needed = max(min_count, math.ceil(baskets * min_share))
+    baskets = Baskets.of_sales(fact)
+    members = baskets.members
+    needed = max(min_count, math.ceil(baskets.count * min_share))
     steps = materialize(
-        frequent_pairs(members, needed).select(
-            F.col("rarer.product_id").alias("last"), "commoner.product_id", "pair_count"
-        )
+        baskets.frequent_pairs(needed)
+        .where(F.array("support", "product_id") < F.array("partner_support", "partner_id"))
+        .selectExpr("product_id AS last", "partner_id AS product_id", "pair_count")
     )
     pair = F.array("last", "product_id").alias("products")
     levels = [steps.select(pair, F.col("pair_count").alias("basket_count"))]
@@ -168,6 +172,10 @@ def frequent_product_sets(
     )
 
 
+def _last() -> Column:
+    return F.element_at("products", -1)
+
+
 def _all_but_last() -> Column:
     return F.slice("products", 1, F.size("products") - 1)
 
@@ -175,15 +183,18 @@ def _all_but_last() -> Column:
 def _candidates(frequent: DataFrame, steps: DataFrame) -> DataFrame:
     """The sets one product larger that are frequent without their last or their first product."""
     sets = frequent.select("products")
-    extended = join_lookup(sets.withColumn("last", F.element_at("products", -1)), steps, "last", "inner")
-    extended = extended.select(F.array_append("products", F.col("product_id")).alias("products"))
-    rest = F.slice("products", 2, F.size("products") - 1)
-    return join_lookup(extended.withColumn("rest", rest), sets.toDF("rest"), "rest", "left_semi").drop("rest")
+    extended = (
+        join_lookup(sets.withColumn("last", _last()), steps, "last", "inner")
+        .select(F.array_append("products", F.col("product_id")).alias("products"))
+        .withColumn("rest", F.slice("products", 2, F.size("products") - 1))
+    )
+    return join_lookup(extended, sets.toDF("rest"), "rest", "left_semi").drop("rest")
 
 
 def _holders_of(sets: DataFrame, stem_holders: DataFrame, members: DataFrame) -> DataFrame:
     """The baskets that hold each set, from those that hold all but its last product."""
-    steps = sets.select(_all_but_last().alias("stem"), F.element_at("products", -1).alias("product_id"), "products")
-    hopeful = join_lookup(stem_holders.withColumnRenamed("products", "stem"), steps, "stem", "inner")
+    steps = sets.select(_all_but_last().alias("stem"), _last().alias("product_id"), "products")
+    hopeful = join_lookup(stem_holders.toDF("invoiceno", "stem"), steps, "stem", "inner")
     wanted = join_lookup(members, steps.select("product_id").distinct(), "product_id", "left_semi")
-    return hopeful.join(wanted, ["invoiceno", "product_id"], "left_semi").select("invoiceno", "products")
+    holders = hopeful.join(wanted, ["invoiceno", "product_id"], "left_semi")
+    return holders.select("invoiceno", "products")

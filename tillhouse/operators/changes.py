@@ -56,7 +56,8 @@ def replace_days(
         earlier = stored.select(*LINE_IDENTITY, each_day)
         sightings = sightings.unionByName(earlier.where(~F.col("ingestion_date").isin(list(days))))
     yielded_by = F.array_sort(F.collect_set("ingestion_date")).alias("ingestion_dates")
-    return _silver_rows(sightings.groupBy(LINE_IDENTITY).agg(yielded_by))
+    lines = sightings.groupBy(LINE_IDENTITY).agg(yielded_by)
+    return _silver_rows(lines.withColumn("last_ingestion_date", F.array_max("ingestion_dates")))
 
 
 def one_row_per_product(products_clean: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from tillhouse.functions.sales import dated_between, is_known, is_purchase
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.ranking import running_totals
+from tillhouse.operators.sizing import with_real_size
 from tillhouse.operators.summaries import labeled_structs
 from tillhouse.sources.scratch import materialize
 
@@ -104,7 +105,7 @@ def link_duplicate_customers(users_raw: DataFrame) -> DataFrame:
         .where(F.col("least") < F.col("greatest"))
         .drop("greatest")
     )
-    links = join_lookup(contacts, materialize(shared), ["kind", "contact"], "inner")
+    links = join_lookup(contacts, with_real_size(shared), ["kind", "contact"], "inner")
     roots = connected_components(links.select("id", "least")).toDF("customer_id", "group_id")
     sizes = roots.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
 

@@ -5,10 +5,14 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.sizing import fits_broadcast
+from tillhouse.session import shuffle_tasks
+
+# Salts land on tasks at random, so a task's share of a hot key is cut into this many of them.
+SALTS_PER_TASK = 4
 
 
 def join_lookup(
@@ -33,22 +37,32 @@ def join_lookup(
     if not spreads:
         return rows.join(lookup, keys, how)
     rows, lookup = (_with_spread(side, keys, spreads) for side in (rows, lookup))
-    # A task that is run again has the same number, so it salts its rows as it did before.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % F.col("_spread"))
+    salted = rows.withColumn("_salt", F.pmod(_repeatable_hash(rows), "_spread").cast("int"))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_spread") - 1)))
     return salted.drop("_spread").join(copied.drop("_spread"), [*keys, "_salt"], how).drop("_salt")
 
 
 def hot_key_spreads(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """For each key with more rows than one shuffle task's share: its hash, and the tasks it needs.
+    """For each key with more rows than one shuffle task's share: its hash, and the salts it needs.
 
     There are fewer such keys than tasks, however large the table is.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(rows.sparkSession)
     counts = rows.select(F.xxhash64(*keys).alias("key_hash")).rollup("key_hash").count()
     heaviest = dict(counts.orderBy(F.desc("count"), "key_hash").limit(tasks + 1).collect())
     share = heaviest.pop(None, 0) / tasks
-    return {key: math.ceil(count / share) for key, count in heaviest.items() if count > share}
+    hot = {key: count / share for key, count in heaviest.items() if count > share}
+    return {key: math.ceil(SALTS_PER_TASK * shares) for key, shares in hot.items()}
+
+
+def _repeatable_hash(rows: DataFrame) -> Column:
+    """A number that scatters rows, copies included, and is the same when a lost task runs again.
+
+    A random salt would lose or double rows in that case, and so might one made from computed
+    doubles, whose last digits depend on the order of a sum.
+    """
+    exact = [name for name, kind in rows.dtypes if kind in ("int", "bigint", "date")]
+    return F.xxhash64(F.spark_partition_id(), *exact)
 
 
 def _with_spread(rows: DataFrame, keys: Sequence[str], spreads: Mapping[int, int]) -> DataFrame:

@@ -1,9 +1,10 @@
 """The six business reports. Revenue is net: returns count with their sign.
 
 Each report sums the fact before it meets a dimension wherever it can, so a dominant customer or
-product reaches a join as a single row. Where a dimension repeats an id, that id's lines count once
-per dimension row, as they would in a plain join. Windows without a partition only ever see a
-finished report: its months, its four orphan classes or its top entries.
+product reaches a join as a single row. Every key of the fact is in its dimension, so no join is
+made just to confirm that. Where a dimension repeats an id, that id's lines count once per dimension
+row, as they would in a plain join. Windows without a partition only ever see a finished report:
+its months, its four orphan classes or its top entries.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from tillhouse.functions.money import money_sum, percent_of, whole_cents
 from tillhouse.functions.sales import classify_orphans, in_trailing_months, is_known
 from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.ranking import rank_by, top_k
+from tillhouse.operators.sizing import with_real_size
 from tillhouse.sources.scratch import materialize
 
 
@@ -115,23 +117,17 @@ def share_of_total(groups: DataFrame, measure: str) -> DataFrame:
 
 def orphan_impact(fact: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Lines, units and revenue with an unknown customer, an unknown product, both or neither."""
-    customer_copies = dim_customer.groupBy("customer_id").agg(F.count("*").alias("copies"))
-    product_copies = dim_product.groupBy("product_id").agg(F.count("*").alias("copies"))
-    weighted = [
-        F.sum(F.col("line_count") * F.col("copies")).alias("line_count"),
-        F.sum(F.col("units") * F.col("copies")).alias("units"),
-        money_sum(F.col("revenue") * F.col("copies")).alias("revenue"),
-    ]
-    lines = fact.withColumns(
-        {"line_count": F.lit(1), "units": F.col("quantity"), "revenue": F.col("line_amount")}
-    )
-    category = classify_orphans(F.col("customer_known"), is_known("product_id"))
-    classes = (
-        join_lookup(lines, customer_copies, "customer_id", "inner")
-        .groupBy("product_id", is_known("customer_id").alias("customer_known"))
-        .agg(*weighted)
-        .join(product_copies, "product_id")
-        .groupBy(category.alias("category"))
-        .agg(*weighted)
+    lines = fact.withColumn("times", F.lit(1))
+    # Only the few ids that a dimension repeats change how often a line counts.
+    for key, dimension in {"customer_id": dim_customer, "product_id": dim_product}.items():
+        repeated = dimension.groupBy(key).count().where(F.col("count") > 1)
+        lines = join_lookup(lines, with_real_size(repeated), key, keys_from=fact)
+        lines = lines.withColumn("times", F.expr("times * coalesce(count, 1)")).drop("count")
+    times = F.col("times")
+    category = classify_orphans(is_known("customer_id"), is_known("product_id"))
+    classes = lines.groupBy(category.alias("category")).agg(
+        F.sum(times).alias("line_count"),
+        F.sum(F.col("quantity") * times).alias("units"),
+        money_sum(F.col("line_amount") * times).alias("revenue"),
     )
     return share_of_total(classes, "revenue").orderBy(F.desc("revenue"), "category")

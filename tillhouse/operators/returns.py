@@ -9,8 +9,8 @@ from tillhouse.functions.dates import date_of_key
 from tillhouse.functions.money import rounded_sum
 from tillhouse.functions.sales import is_known, is_purchase, is_returned
 from tillhouse.operators.joins import join_lookup
+from tillhouse.operators.sizing import with_real_size
 from tillhouse.operators.summaries import sum_or_zero
-from tillhouse.sources.scratch import materialize
 
 
 def product_return_rates(fact: DataFrame) -> DataFrame:
@@ -33,15 +33,17 @@ def product_return_rates(fact: DataFrame) -> DataFrame:
 def match_returns_to_sales(fact: DataFrame) -> DataFrame:
     """Link each return line to that customer's latest purchase of the product up to its day.
 
-    This is an as-of join. Each customer and product has a timeline of one row per day, along which
-    the latest sale is carried forward, so the calendar bounds a timeline and no return is ever
-    paired with more than one sale.
+    This is an as-of join. Each customer and product with a return has a timeline of one row per
+    day, along which the latest sale is carried forward, so the calendar bounds a timeline and no
+    return is ever paired with more than one sale.
     """
     pair, day = ["customer_id", "product_id"], ["customer_id", "product_id", "date_id"]
     known = fact.where(is_known("customer_id") & is_known("product_id"))
     returns = known.where(is_returned())
 
-    timeline = known.groupBy(*day).agg(
+    returned_pairs = with_real_size(returns.select(pair).distinct())
+    concerned = join_lookup(known, returned_pairs, pair, "left_semi")
+    timeline = concerned.groupBy(*day).agg(
         F.bool_or(is_returned()).alias("returned"),
         F.bool_or(is_purchase()).alias("bought"),
         F.max(F.when(is_purchase(), F.col("invoiceno"))).alias("sale_invoiceno"),
@@ -51,7 +53,7 @@ def match_returns_to_sales(fact: DataFrame) -> DataFrame:
     matches = timeline.withColumn("sale", latest).where("returned").select(*day, "sale.*")
 
     return_date, sale_date = date_of_key(F.col("date_id")), date_of_key(F.col("sale_key"))
-    return join_lookup(returns, materialize(matches), day).select(
+    return join_lookup(returns, with_real_size(matches), day).select(
         "invoiceno",
         *pair,
         "quantity",

@@ -1,9 +1,11 @@
-"""Choices that depend on how large some rows are. Sizes come from file listings, not from a job."""
+"""Choices that depend on how large some rows are. Sizes are those of their files."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tillhouse.sources.scratch import materialize
+
 # Spark gives a task at least 4 MiB of a file, so input up to this size occupies only a few cores.
 SMALL_INPUT_BYTES = 16 * 2**20
 # Less input than this is not worth a task of its own.
@@ -21,13 +23,21 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
-def spread_if_small(rows: DataFrame, *keys: str) -> DataFrame:
-    """Share a small file's rows among the cores ahead of costly parsing.
+def with_real_size(lookup: DataFrame) -> DataFrame:
+    """A lookup that is written out first if it seems too large to broadcast.
+
+    The planner does not know how much a filter or a grouping removes; the files will show it.
+    """
+    return lookup if fits_broadcast(lookup) else materialize(lookup)
+
+
+def spread_if_small(scan: DataFrame, key: str) -> DataFrame:
+    """Share a small file's rows among the cores, ahead of costly parsing.
 
     Larger input is split well by the scan itself, and is returned as it is, without a shuffle.
     """
-    if rows.isStreaming or (size := estimated_bytes(rows)) > SMALL_INPUT_BYTES:
-        return rows
-    tasks = min(size // TASK_BYTES, rows.sparkSession.sparkContext.defaultParallelism)
-    scan_tasks = max(len(rows.inputFiles()), 1)
-    return rows.repartition(tasks, *keys) if tasks > 2 * scan_tasks else rows
+    size = estimated_bytes(scan)
+    if size > SMALL_INPUT_BYTES:
+        return scan
+    tasks = min(size // TASK_BYTES, scan.sparkSession.sparkContext.defaultParallelism)
+    return scan.repartition(tasks, key) if tasks > 2 * len(scan.inputFiles()) else scan

@@ -49,8 +49,13 @@ def suggest_country_aliases(
         .agg(F.count("*").alias("row_count"))
     )
     listed = F.array(*(F.struct(F.lit(text), F.lit(code)) for text, code in aliases.items()))
-    compared = F.transform(
+    # Texts are at least as far apart as their lengths, which settles long notes without comparing.
+    of_like_length = F.filter(
         listed.cast("array<struct<spelling string, code string>>"),
+        lambda alias: F.abs(F.length(alias["spelling"]) - F.length("raw_spelling")) <= max_distance,
+    )
+    compared = F.transform(
+        of_like_length,
         lambda alias: F.struct(
             F.levenshtein("raw_spelling", alias["spelling"]).alias("distance"),
             alias["spelling"].alias("nearest_spelling"),

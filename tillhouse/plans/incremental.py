@@ -37,22 +37,11 @@ from tillhouse.sources.order_files import split_order_lines
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.uploads import Uploads
 
-MERGED_ORDERS = Table(
-    "silver",
-    "orders_merged",
-    {
-        **ORDERS_CLEAN.fields,
-        "first_ingestion_date": "string",
-        "last_ingestion_date": "string",
-        "month_id": "int",
-    },
-    partition_by="month_id",
+MERGED_ORDERS = ORDERS_CLEAN.by_month(
+    "silver", "orders_merged", first_ingestion_date="string", last_ingestion_date="string"
 )
-CURRENT_ORDERS = Table(
-    "silver",
-    "orders_current",
-    {**ORDERS_CLEAN.fields, "ingestion_dates": "array<string>", "month_id": "int"},
-    partition_by="month_id",
+CURRENT_ORDERS = ORDERS_CLEAN.by_month(
+    "silver", "orders_current", ingestion_dates="array<string>", last_ingestion_date="string"
 )
 KEYED_PRODUCTS = Table("gold", "dim_product_keyed", {**DIM_PRODUCT.fields, "status": "string"})
 SYNCED_CUSTOMERS = Table("gold", "dim_customer_synced", DIM_CUSTOMER.fields)
@@ -93,7 +82,9 @@ def replace_order_days(
     lake.recover(CURRENT_ORDERS)
     arrivals = materialize(cleaning.accepted_orders(orders_raw, country_aliases))
     from_days = F.exists("ingestion_dates", lambda day: day.isin(list(days)))
-    superseded = lake.read(CURRENT_ORDERS).where(from_days)
+    # Implied by the exact test, but it lets the scan skip the files of earlier days.
+    recent = F.col("last_ingestion_date") >= min(days)
+    superseded = lake.read(CURRENT_ORDERS).where(recent & from_days)
     months = _months_of(arrivals.select("invoice_date").union(superseded.select("invoice_date")))
     lake.update(CURRENT_ORDERS, lambda stored: changes.replace_days(arrivals, stored, days), months)
 

@@ -14,7 +14,7 @@ from tillhouse.plans.warehouse import Warehouse
 
 def category_brand_rollup(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Total the sales per brand within category, with category subtotals and a grand total."""
-    tables = Warehouse(spark, data_dir, root).read_all(FACT_SALES, DIM_PRODUCT)
+    tables = Warehouse(spark, data_dir, root).fact_with(DIM_PRODUCT)
     return products.category_brand_rollup(*tables)
 
 
@@ -52,7 +52,7 @@ def product_abc_classes(spark: SparkSession, data_dir: str, root: str | None = N
 
 def price_realization(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Compare what was paid for each product with its catalog price and its discounted price."""
-    tables = Warehouse(spark, data_dir, root).read_all(FACT_SALES, DIM_PRODUCT)
+    tables = Warehouse(spark, data_dir, root).fact_with(DIM_PRODUCT)
     return products.price_realization(*tables)
 
 

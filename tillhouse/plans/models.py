@@ -43,7 +43,7 @@ def predict_returns(
     last_day: date = date(2026, 5, 31),
 ) -> DataFrame:
     """Learn from past returns how likely each purchase of a period is to be sent back."""
-    tables = Warehouse(spark, data_dir, root).read_all(FACT_SALES, DIM_PRODUCT)
+    tables = Warehouse(spark, data_dir, root).fact_with(DIM_PRODUCT)
     return return_risk.predict_returns(*tables, first_day, last_day)
 
 
@@ -67,5 +67,5 @@ def detect_unusual_invoices(
     spark: SparkSession, data_dir: str, root: str | None = None, max_distance: float = 7.0
 ) -> DataFrame:
     """Learn what normal invoices look like, and flag those with an odd combination of traits."""
-    tables = Warehouse(spark, data_dir, root).read_all(FACT_SALES, DIM_PRODUCT)
+    tables = Warehouse(spark, data_dir, root).fact_with(DIM_PRODUCT)
     return unusual_invoices.detect_unusual_invoices(*tables, max_distance)

@@ -22,6 +22,7 @@ from tillhouse.model import (
     Table,
 )
 from tillhouse.operators import cleaning, star
+from tillhouse.operators.sizing import fits_broadcast
 from tillhouse.session import side_by_side
 from tillhouse.sources.feeds import Feed, find_feed
 from tillhouse.sources.lake import Lake
@@ -89,6 +90,16 @@ class Warehouse:
     def read_all(self, *tables: Table) -> list[DataFrame]:
         return [self.read(table) for table in tables]
 
+    def fact_with(self, *dimensions: Table) -> list[DataFrame]:
+        """The fact and some dimensions, for a job that joins them line by line.
+
+        A join to a dimension that is too large to broadcast first reads the fact for its hot keys.
+        The fact is then stored, so that it is derived only once.
+        """
+        lookups = self.read_all(*dimensions)
+        fetch = self.read if all(map(fits_broadcast, lookups)) else self.stored
+        return [fetch(FACT_SALES), *lookups]
+
     def derive(self, table: Table) -> DataFrame:
         """The plan that computes a table from its inputs."""
         skips_silver = table == FACT_SALES and not self.lake.holds(ORDERS_CLEAN)

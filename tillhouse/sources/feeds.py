@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.model import ORDERS_RAW, PRODUCTS_RAW, USERS_RAW, Table
+from tillhouse.operators.sizing import spread_if_small
 from tillhouse.sources import files, order_files, snapshots
 
 # How each raw table is read from the text files of a bronze zone.
@@ -33,6 +35,12 @@ def parquet_path(data_dir: str, table: Table) -> str:
     return f"{data_dir}/{table.name}.parquet"
 
 
+def _scan_parquet(table: Table, spark: SparkSession, path: str) -> DataFrame:
+    rows = spark.read.schema(table.schema).parquet(path)
+    # Only the orders are text that has yet to be parsed.
+    return spread_if_small(rows, "_metadata.row_index") if table == ORDERS_RAW else rows
+
+
 def find_feed(spark: SparkSession, data_dir: str, table: Table) -> Feed:
     """``<data_dir>/<table>.parquet`` or, failing that, the landed files in ``<data_dir>/<table>``.
 
@@ -40,7 +48,7 @@ def find_feed(spark: SparkSession, data_dir: str, table: Table) -> Feed:
     """
     parquet, landed = parquet_path(data_dir, table), f"{data_dir}/{table.name}"
     if files.exists(spark, parquet):
-        return Feed(parquet, lambda session, path: session.read.schema(table.schema).parquet(path))
+        return Feed(parquet, partial(_scan_parquet, table))
     if table in TEXT_SCANS and files.exists(spark, landed):
         return Feed(landed, TEXT_SCANS[table])
     raise FileNotFoundError(f"there is no feed {table.name} in {data_dir}")

@@ -39,11 +39,13 @@ class Lake:
         files.make_folder(self.spark, self.path(table))
 
     def read(self, table: Table, partitions: Sequence[int] | None = None) -> DataFrame:
-        """The stored rows; with ``partitions``, only those partitions' files are opened."""
-        rows = self.spark.read.schema(table.schema).parquet(self.path(table))
+        """The stored rows; with ``partitions``, only those are listed and opened."""
+        reader = self.spark.read.schema(table.schema).format("parquet")
         if partitions is None:
-            return rows
-        return rows.where(F.col(table.partition_by).isin(list(partitions)))
+            return reader.load(self.path(table))
+        folders = (self._partition_path(table, partition) for partition in partitions)
+        present = [folder for folder in folders if files.exists(self.spark, folder)]
+        return reader.load(present, basePath=self.path(table))
 
     def register(self, table: Table) -> None:
         """Make the table queryable by name in the session's current database."""
@@ -81,9 +83,8 @@ class Lake:
 
     def write_partition(self, table: Table, rows: DataFrame, partition: int) -> None:
         """Make the rows the whole content of one partition."""
-        key = table.partition_by
-        values = rows.select([name for name in table.columns if name != key])
-        path = f"{self.path(table)}/{key}={partition:d}"
+        values = rows.select([name for name in table.columns if name != table.partition_by])
+        path = self._partition_path(table, partition)
         values.write.parquet(path, mode="overwrite", compression="snappy")
 
     def update(
@@ -117,6 +118,9 @@ class Lake:
             self.replace_partitions(table, rows, pending["partitions"])
         self._note_update(table, {})
 
+    def _partition_path(self, table: Table, partition: int) -> str:
+        return f"{self.path(table)}/{table.partition_by}={partition:d}"
+
     def _overwrite(self, table: Table, rows: DataFrame, extent: str) -> None:
         writer = _writer(table, rows).mode("overwrite").option("partitionOverwriteMode", extent)
         writer.save(self.path(table))
@@ -132,8 +136,13 @@ class Lake:
 
 
 def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
-    rows, key = rows.select(table.columns), table.partition_by
-    # Without a rebalance every task would leave a small file in every partition. With it, small
-    # partitions get one file each and large ones are split over as many tasks as they need.
-    writer = rows.hint("rebalance", key).write.partitionBy(key) if key else rows.write
-    return writer.format("parquet").option("compression", "snappy")
+    rows = rows.select(table.columns)
+    folders = [table.partition_by] if table.partition_by else []
+    if folders:
+        # Without this every task would leave a small file in every partition. With it, small
+        # partitions get one file each and large ones are split over as many tasks as they need.
+        rows = rows.hint("rebalance", *folders)
+    if table.sort_by:
+        rows = rows.sortWithinPartitions(*folders, table.sort_by)
+    writer = rows.write.format("parquet").option("compression", "snappy")
+    return writer.partitionBy(folders) if folders else writer

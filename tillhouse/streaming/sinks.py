@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse.model import Table
-from tillhouse.session import session_settings
+from tillhouse.session import is_local, session_settings, shuffle_tasks
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.scratch import temporary_scratch
 
@@ -22,6 +22,15 @@ STATE_ON_DISK = {
 }
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    # A query opens a store per shuffle partition, and keeps their number for good. A cluster may
+    # grow into those it asks for; one machine has no use for more than it has cores.
+    if not is_local(spark):
+        return STATE_ON_DISK
+    stores = min(shuffle_tasks(spark), spark.sparkContext.defaultParallelism)
+    return {**STATE_ON_DISK, "spark.sql.shuffle.partitions": str(stores)}
+
+
 class Sinks:
     """Starts queries that write to a lake and save their progress in its ``progress`` folder.
 
@@ -57,7 +66,7 @@ class Sinks:
     def _start(self, table: Table, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         progress = f"{self.lake.root}/progress/{table.name}"
-        with session_settings(self.lake.spark, STATE_ON_DISK):
+        with session_settings(self.lake.spark, _state_settings(self.lake.spark)):
             return writer.option("checkpointLocation", progress).trigger(**trigger).start()
 
 

@@ -11,11 +11,10 @@ from tillhouse.model import DIM_DATE, FACT_SALES, ORDERS_CLEAN, REJECTED_ORDERS,
 from tillhouse.operators.joins import unseen_rows
 from tillhouse.sources.lake import Lake
 
-_MONTH = {"month_id": "int"}
-LIVE_ORDERS = Table("live", "orders_clean", {**ORDERS_CLEAN.fields, **_MONTH}, "month_id")
-FILED_ORDERS = Table("live", "orders_from_files", LIVE_ORDERS.fields, "month_id")
+LIVE_ORDERS = ORDERS_CLEAN.by_month("live", "orders_clean")
+FILED_ORDERS = ORDERS_CLEAN.by_month("live", "orders_from_files")
 LIVE_REJECTS = Table("live", "rejected_orders", REJECTED_ORDERS.fields)
-LIVE_FACT = Table("live", "fact_sales", {**FACT_SALES.fields, **_MONTH}, "month_id")
+LIVE_FACT = FACT_SALES.by_month("live", "fact_sales")
 LIVE_CALENDAR = Table("live", "dim_date", DIM_DATE.fields)
 DAILY_REVENUE = Table(
     "live",
