@@ -31,6 +31,7 @@ DEFINED_AS = {
     "run_quality_checks": "quality_checks",
     "check_row_counts": "order_row_counts",
     "check_return_flag": "unflagged_returns",
+    "check_return_signs": "return_signs",
     "check_orphan_products": "orphan_product_count",
     "check_orphan_customers": "orphan_customer_count",
     "check_total_revenue": "total_revenue",
@@ -44,6 +45,7 @@ DEFINED_AS = {
     "flag_price_outliers": "price_outliers",
     "suggest_country_aliases": "alias_suggestions",
     "profile_missing": "missing_values",
+    "profile_unreadable_values": "unreadable_patterns",
     "profile_anomalies": "raw_anomalies",
     "profile_date_formats": "date_formats",
     "profile_duplicates": "repeated_invoice_lines",

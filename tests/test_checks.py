@@ -68,6 +68,11 @@ def test_a_lost_line_or_cent_fails_the_reconciliation(spark, sales):
         checks.require_same_sales(silver, frame(spark, FACT_SALES, sales))
 
 
+def test_amounts_that_overflow_do_not_fail_the_reconciliation(spark):
+    lines = [line(quantity=units, unit_price=1e308) for units in (2, -2)]
+    checks.require_same_sales(frame(spark, ORDERS_CLEAN, lines), frame(spark, FACT_SALES, lines))
+
+
 def test_outliers_lie_strictly_beyond_a_multiple_of_the_lower_median(spark):
     prices = [0.99, 1.0, 4.0, 5.0, 16.0, 16.01]
     ignored = [line(unit_price=-99.0), line(product_id=None), line(product_id=2, unit_price=1e9)]

@@ -6,28 +6,35 @@ from tillhouse.operators import changes, cleaning, star
 from tillhouse.plans import incremental
 
 
-def test_a_merge_inserts_new_lines_and_widens_known_ones(spark, lake, aliases):
+def test_a_merge_inserts_new_lines_and_widens_known_ones(spark, lake, aliases, either_join):
+    def merge(day: str, *rows: dict) -> list[int]:
+        raw = frame(spark, ORDERS_RAW, [row | {"ingestion_date": day} for row in rows])
+        return incremental.merge_orders(lake, raw, aliases)
+
+    folder = lake.path(incremental.MERGED_ORDERS)
     guest = order(invoiceno=None, customerid=None)
-    history = [guest, order(invoiceno="april", invoicedate="2026-04-30")]
-    incremental.merge_orders(lake, frame(spark, ORDERS_RAW, history), aliases)
-    april = f"{lake.path(incremental.MERGED_ORDERS)}/month_id=202604"
-    before = data_files(april)
+    merge("2026-05-04", guest, order(invoiceno="april", invoicedate="2026-04-30"))
+    history, april = data_files(folder), data_files(f"{folder}/month_id=202604")
 
     arrivals = [guest, guest | {"quantity": "3"}, order(invoiceno="old", invoicedate="1970-01-01")]
-    day = frame(spark, ORDERS_RAW, [row | {"ingestion_date": "2026-06-01"} for row in arrivals])
+    assert merge("2026-06-01", *arrivals) == [197001, 202605]
+    merged_once = data_files(folder)
+    assert merge("2026-06-01", *arrivals) == [197001, 202605]
+    assert history.items() < merged_once.items() == data_files(folder).items()
+
+    merge("2026-05-03", guest)
     for _ in range(2):
-        assert incremental.merge_orders(lake, day, aliases) == [197001, 202605]
-        merged = lake.read(incremental.MERGED_ORDERS)
+        incremental.fold_order_updates(lake)
         assert_rows(
-            merged.select("invoiceno", "quantity", "first_ingestion_date", "last_ingestion_date"),
+            lake.read(incremental.MERGED_ORDERS).select("invoiceno", "quantity", *changes.SPAN),
             [
                 ("april", 2, "2026-05-04", "2026-05-04"),
-                (None, 2, "2026-05-04", "2026-06-01"),
+                (None, 2, "2026-05-03", "2026-06-01"),
                 (None, 3, "2026-06-01", "2026-06-01"),
                 ("old", 2, "2026-06-01", "2026-06-01"),
             ],
         )
-    assert data_files(april) == before
+    assert data_files(f"{folder}/month_id=202604") == april
 
 
 def test_a_withdrawn_line_goes_unless_another_day_still_has_it(spark, lake, aliases):

@@ -87,6 +87,12 @@ def test_trailing_windows_agree_with_summing_each_one(spark):
     assert_rows(trailing.rolling_revenue_by_country(frame(spark, FACT_SALES, sales)), expected)
 
 
+def test_an_absurd_amount_leaves_later_windows_exact(spark):
+    sales = [sale(date_id=20260101, unit_price=1e30), sale(date_id=20260301), sale()]
+    history = trailing.rolling_revenue_by_country(frame(spark, FACT_SALES, sales))
+    assert rows_of(history.where("full_date = '2026-05-03'"), "trailing_revenue") == [(20.0,)]
+
+
 def test_a_return_is_matched_to_the_latest_purchase_up_to_its_day(spark):
     purchases = [("1", 20260502), (None, 20260504), ("2", 20260504), ("3", 20260509)]
     sales = [sale(invoiceno=number, date_id=day) for number, day in purchases]

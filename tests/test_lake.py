@@ -49,6 +49,13 @@ def test_rewriting_months_leaves_the_others_untouched(spark, lake):
     assert data_files(f"{lake.path(MONTHLY)}/month_id=202604") == april
 
 
+def test_an_append_does_not_publish_what_a_killed_one_left_behind(spark, lake):
+    leftover = f"{lake.path(PLAIN)}/_temporary/0/task_202607010000_0001_m_000000"
+    frame(spark, PLAIN, ROWS).write.parquet(leftover)
+    lake.append(PLAIN, frame(spark, PLAIN, ROWS))
+    assert_rows(lake.read(PLAIN), ROWS)
+
+
 def test_an_update_that_fails_while_computing_changes_nothing(spark, lake):
     lake.replace(PLAIN, frame(spark, PLAIN, ROWS))
     with pytest.raises(Exception, match="on purpose"):

@@ -16,6 +16,7 @@ from tillhouse.learning.categories import classify_product_category
 from tillhouse.learning.demand import forecast_product_demand
 from tillhouse.learning.recommendations import recommend_products
 from tillhouse.learning.return_risk import predict_returns
+from tillhouse.learning.segments import segment_customers
 from tillhouse.learning.unusual_invoices import detect_unusual_invoices
 from tillhouse.model import DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES, PRODUCTS_RAW
 from tillhouse.operators.baskets import products_bought_together
@@ -39,6 +40,14 @@ def test_segments_are_tight_and_ordered_by_revenue(spark, medium_dir, built):
     assert list(means[:, 2]) == sorted(means[:, 2])
 
 
+def test_equal_customers_share_a_segment_and_overflowed_revenue_gets_one(spark):
+    rows = [(3, 1, 9.0), (3, 1, 9.0), (3, 0, -4.0), (3, 1, float("inf")), (3, 2, float("nan"))]
+    activity = frame(spark, "recency_days int, order_count bigint, revenue double", rows)
+    found = rows_of(segment_customers(activity), "revenue", "segment")
+    assert len(found) == 5 and all(0 <= segment < 5 for _, segment in found)
+    assert len({segment for revenue, segment in found if revenue == 9.0}) == 1
+
+
 def test_the_forecast_beats_repeating_the_last_period_without_seeing_the_next(built):
     fact = built.read(FACT_SALES)
     forecast = forecast_product_demand(fact, CUTOFF)

@@ -104,6 +104,14 @@ def test_a_batch_that_stops_half_written_is_neither_lost_nor_doubled(
     assert rows_of(lake.read(tables.DAILY_REVENUE), "line_count", "units") == [(4, 10)]
 
 
+def test_copies_are_recognized_at_the_ends_of_the_calendar(lake, inbox, aliases):
+    rows = [order(invoicedate=day) for day in ("0001-01-01", "1582-10-10", "9999-12-31")]
+    for delivery in (rows, [order(quantity="n/a")], rows):
+        inbox.deliver(delivery)
+    jobs.run_flows(Sinks(lake), inbox.stream, [partial(flows.clean_orders, aliases=aliases)])
+    assert lake.read(tables.LIVE_ORDERS).count() == 3
+
+
 def test_a_return_lets_a_customer_without_new_lines_onto_a_running_board(
     spark, lake, inbox, aliases
 ):

@@ -8,18 +8,19 @@ currency), at the speed of a double sum and without the overflow errors of a dec
 
 from __future__ import annotations
 
-from pyspark.sql import Column, WindowSpec
+import sys
+
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STEPS_PER_CENT = 1_000_000
 
 
-def _sum_in_cents(amount: Column | str, over: WindowSpec | None = None) -> Column:
+def _sum_in_cents(amount: Column | str) -> Column:
     scaled = (F.col(amount) if isinstance(amount, str) else amount) * 100
     whole = F.rint(scaled)
     steps = F.rint(F.nanvl(scaled - whole, F.lit(0.0)) * _STEPS_PER_CENT)
-    cents, rest = (F.sum(part).over(over) if over else F.sum(part) for part in (whole, steps))
-    return cents + rest / _STEPS_PER_CENT
+    return F.sum(whole) + F.sum(steps) / _STEPS_PER_CENT
 
 
 def money_sum(amount: Column | str = "line_amount") -> Column:
@@ -27,9 +28,14 @@ def money_sum(amount: Column | str = "line_amount") -> Column:
     return _sum_in_cents(amount) / 100
 
 
-def rounded_sum(amount: Column | str = "line_amount", over: WindowSpec | None = None) -> Column:
-    """Aggregate, of a group or over a window: the sum rounded to cents; null without amounts."""
-    return F.round(_sum_in_cents(amount, over)) / 100
+def rounded_sum(amount: Column | str = "line_amount") -> Column:
+    """Aggregate: the sum rounded to cents; null without any amounts."""
+    return F.round(_sum_in_cents(amount)) / 100
+
+
+def at_most_finite(amount: Column) -> Column:
+    """An amount that a model can take: the largest double in place of one that has overflowed."""
+    return F.least(amount, F.lit(sys.float_info.max))
 
 
 def whole_cents(amount: Column) -> Column:

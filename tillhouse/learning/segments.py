@@ -9,6 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.money import at_most_finite
 from tillhouse.sources.scratch import materialize
 
 
@@ -29,7 +30,7 @@ def segment_customers(activity: DataFrame, segments: int = 5, seed: int = 7) ->
     coordinates = [
         F.col("recency_days"),
         F.log1p("order_count"),
-        F.log1p(F.greatest("revenue", F.lit(0.0))),
+        F.log1p(at_most_finite(F.greatest("revenue", F.lit(0.0)))),
     ]
     point = array_to_vector(F.array(standardized(activity, coordinates)))
     points = activity.withColumn("point", point)

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import rounded_sum
+from tillhouse.functions.money import at_most_finite, rounded_sum
 from tillhouse.functions.sales import is_known, is_returned
 from tillhouse.operators.joins import join_lookup
 from tillhouse.sources.scratch import materialize
@@ -59,7 +59,7 @@ def _invoices(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
     prices = dim_product.groupBy("product_id").agg(F.max("catalog_price").alias("catalog_price"))
     quantity = F.log1p(F.abs(F.col("quantity").cast("double")))
     gap = F.abs(F.log(F.abs("unit_price")) - F.log("catalog_price"))
-    gross = F.least(F.sum(F.abs("line_amount")), F.lit(np.finfo(float).max))
+    gross = at_most_finite(F.sum(F.abs("line_amount")))
     return (
         join_lookup(fact.where(F.col("invoiceno") != ""), prices, "product_id")
         .groupBy("invoiceno", "customer_id", "country")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_key
@@ -12,9 +12,10 @@ from tillhouse.functions.money import rounded_sum
 from tillhouse.functions.sales import is_known
 from tillhouse.model import DIM_PRODUCT
 from tillhouse.operators.cleaning import LINE_IDENTITY, complete_lines
-from tillhouse.operators.joins import join_lookup
+from tillhouse.operators.joins import join_lookup, sift
 from tillhouse.operators.star import UNKNOWN_PRODUCT, add_unknown_member
 
+SPAN = ("first_ingestion_date", "last_ingestion_date")
 # Of a product's rows in one snapshot, the greatest by these columns stands for it.
 PRODUCT_PRECEDENCE = ["catalog_price", "discounted_price", "title", "category", "brand"]
 
@@ -23,23 +24,41 @@ def _silver_rows(lines: DataFrame) -> DataFrame:
     return complete_lines(lines).withColumn("month_id", month_key(F.col("invoice_date")))
 
 
-def merge_lines(arrivals: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """Silver lines with the first and last day each landed.
+def _span(condition: Column | None = None) -> list[Column]:
+    """Aggregate: the earliest first and the latest last ingestion date, of all or of some rows."""
+    # As dates these fit a hash aggregate; as text they would force a sort.
+    days = [F.col(name).cast("date") for name in SPAN]
+    first, last = days if condition is None else (F.when(condition, day) for day in days)
+    return [F.min(first).cast("string").alias(SPAN[0]), F.max(last).cast("string").alias(SPAN[1])]
+
+
+def fold_spans(versions: DataFrame) -> DataFrame:
+    """One row per line, with the first and last day on which any version of it landed."""
+    folded = versions.groupBy(LINE_IDENTITY).agg(*_span())
+    return _silver_rows(folded).withColumn("is_update", F.lit(False))
+
+
+def line_spans(accepted: DataFrame) -> DataFrame:
+    """Silver lines from accepted order rows, with the first and last day each landed."""
+    return fold_spans(accepted.withColumns(dict.fromkeys(SPAN, F.col("ingestion_date"))))
 
-    ``arrivals`` are accepted order rows. An unseen line is inserted; a stored one only has its
-    ingestion dates widened.
+
+def inserts_and_updates(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
+    """What ``line_spans`` of new rows change in the stored ones.
+
+    An unseen line is an insert. A stored line whose ingestion dates widen is returned with the new
+    dates and ``is_update``. Any other line changes nothing, and gives no row.
     """
-    first, last = "first_ingestion_date", "last_ingestion_date"
-    spans = arrivals.withColumns(dict.fromkeys([first, last], F.col("ingestion_date")))
-    spans = spans.select(*LINE_IDENTITY, first, last)
-    if stored is not None:
-        spans = spans.unionByName(stored.select(spans.columns))
-    # As dates these fit a hash aggregate; as text they would force a sort.
-    merged = spans.groupBy(LINE_IDENTITY).agg(
-        F.min(F.col(first).cast("date")).cast("string").alias(first),
-        F.max(F.col(last).cast("date")).cast("string").alias(last),
+    known = sift(stored, arrivals, LINE_IDENTITY).withColumn("is_stored", F.lit(True))
+    before = F.col("before")
+    changed = (
+        arrivals.unionByName(known, allowMissingColumns=True)
+        .groupBy(LINE_IDENTITY)
+        .agg(*_span(), F.struct(*_span(F.col("is_stored"))).alias("before"))
+        .where(F.struct(*SPAN) != before)
+        .withColumn("is_update", before[SPAN[0]].isNotNull())
     )
-    return _silver_rows(merged)
+    return _silver_rows(changed.drop("before"))
 
 
 def replace_days(

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
@@ -73,6 +72,21 @@ def check_return_flag(orders_clean: DataFrame) -> DataFrame:
     return _measured(orders_clean.where(unflagged), {"unflagged_returns": F.count("*")})
 
 
+def check_return_signs(orders_clean: DataFrame) -> DataFrame:
+    """The return lines by how they are written, with the amount that each way adds to revenue.
+
+    Reports sum signed amounts, so a credit note with a positive quantity, or a negative quantity at
+    a negative price, raises revenue although goods came back.
+    """
+    written = {
+        "credit_note": is_credit_note(F.col("invoiceno")).eqNullSafe(True),
+        "negative_quantity": F.col("quantity") < 0,
+        "negative_price": F.col("unit_price") < 0,
+    }
+    ways = orders_clean.where("is_return").groupBy(named(written))
+    return ways.agg(F.count("*").alias("line_count"), rounded_sum().alias("amount"))
+
+
 def check_country_domain(orders_clean: DataFrame) -> DataFrame:
     """The country codes that occur, in ascending order, with their numbers of lines."""
     return orders_clean.groupBy("country").agg(F.count("*").alias("line_count")).orderBy("country")
@@ -259,12 +273,13 @@ def require_same_sales(orders_clean: DataFrame, fact: DataFrame) -> None:
     totals = {
         "lines": F.count("*"),
         "units": sum_or_zero("quantity"),
-        "revenue": F.coalesce(rounded_sum(), F.lit(0.0)),
+        "revenue": rounded_sum(),
+        "checksum": F.sum(F.xxhash64("line_amount").cast("decimal(38, 0)")),
     }
     layers = {"silver": orders_clean.agg(*named(totals)), "gold": fact.agg(*named(totals))}
     found = {row.layer: row for row in stack_labeled("layer", layers).collect()}
     silver, gold = found["silver"], found["gold"]
-    # The tolerance is below a cent up to ten trillion, and covers sums too large to be exact.
-    same_revenue = math.isclose(silver.revenue, gold.revenue, rel_tol=1e-15)
+    # The checksum of the amounts settles revenues that are too large to be summed exactly.
+    same_revenue = silver.revenue == gold.revenue or silver.checksum == gold.checksum
     if (silver.lines, silver.units) != (gold.lines, gold.units) or not same_revenue:
         raise ReconciliationError(f"the fact differs from its source: {gold} against {silver}")

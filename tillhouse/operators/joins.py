@@ -27,12 +27,15 @@ def join_lookup(
     A lookup that fits is broadcast. A larger one is shuffled, with the rows of every hot key
     salted over several tasks and its lookup rows copied to each. Adaptive execution cannot be left
     to do that: it does not split a join one side of which has just been aggregated on the key.
+    Rows that are few enough to broadcast cannot overload a task, and are not searched for hot keys.
 
     ``keys_from`` is a cheaper frame with the same mix of keys, on which to find the hot ones.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
+    if fits_broadcast(rows):
+        return rows.join(lookup, keys, how)
     spreads = hot_key_spreads(rows if keys_from is None else keys_from, keys)
     if not spreads:
         return rows.join(lookup, keys, how)
@@ -73,16 +76,20 @@ def _with_spread(rows: DataFrame, keys: Sequence[str], spreads: Mapping[int, int
     return marked.drop("_key_hash").fillna({"_spread": 1})
 
 
-def unseen_rows(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """The rows that ``stored`` lacks, nulls counting as equal. Neither side may hold repeats.
+def sift(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Leave out stored rows whose keys none of the rows has, if that can be told without a shuffle.
 
-    When the hashes of the rows fit a broadcast, they sift ``stored`` where it lies, and only the
-    stored rows that share a hash are shuffled to be compared in full.
+    It can when the hashes of those keys fit a broadcast. No stored row that matches is left out.
     """
-    stored = stored.select(rows.columns)
-    row_hash = F.xxhash64(*rows.columns)
-    hashes = rows.select(row_hash.alias("_row_hash"))
-    if fits_broadcast(hashes):
-        stored = stored.join(F.broadcast(hashes), row_hash == F.col("_row_hash"), "left_semi")
+    key_hash = F.xxhash64(*keys)
+    hashes = rows.select(key_hash.alias("_key_hash"))
+    if not fits_broadcast(hashes):
+        return stored
+    return stored.join(F.broadcast(hashes), key_hash == F.col("_key_hash"), "left_semi")
+
+
+def unseen_rows(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows that ``stored`` lacks, nulls counting as equal. Neither side may hold repeats."""
+    similar = sift(stored.select(rows.columns), rows, rows.columns)
     same = [F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in rows.columns]
-    return rows.alias("new").join(stored.alias("old"), same, "left_anti")
+    return rows.alias("new").join(similar.alias("old"), same, "left_anti")

@@ -14,7 +14,11 @@ from tillhouse.functions.sales import line_amount
 from tillhouse.model import ORDER_FIELDS, ORDER_HEADER
 from tillhouse.operators.cleaning import LINE_IDENTITY, evaluated_once, judge_orders, type_orders
 from tillhouse.operators.orphans import FOREIGN_KEYS, for_key, orphan_totals
-from tillhouse.operators.summaries import labeled_totals, named, sum_or_zero
+from tillhouse.operators.summaries import labeled_structs, labeled_totals, named, sum_or_zero
+
+
+def _is_unreadable(text: Column, kind: str) -> Column:
+    return ~is_blank(text) & safe_cast(text, kind).isNull()
 
 
 def profile_missing(rows: DataFrame, read_as: Mapping[str, str] | None = None) -> DataFrame:
@@ -31,14 +35,31 @@ def profile_missing(rows: DataFrame, read_as: Mapping[str, str] | None = None) -
             "unreadable_count": none,
         }
         if name in read_as:
-            unreadable = ~is_blank(value) & safe_cast(value, read_as[name]).isNull()
-            found["unreadable_count"] = F.count_if(unreadable)
+            found["unreadable_count"] = F.count_if(_is_unreadable(value, read_as[name]))
         return found
 
     cases = {name: counts(name, kind) for name, kind in rows.dtypes}
     return labeled_totals(rows, "column_name", cases)
 
 
+def profile_unreadable_values(rows: DataFrame, read_as: Mapping[str, str]) -> DataFrame:
+    """Group each column's unreadable values by their ``pattern``, with a count and an example.
+
+    In a pattern, each digit is a 9 and each run of letters an a, so ``$5.00`` becomes ``$9.99``.
+    """
+    cases = {
+        name: {"value": F.when(_is_unreadable(F.col(name), kind), F.col(name))}
+        for name, kind in read_as.items()
+    }
+    pattern = F.regexp_replace(F.regexp_replace("value", r"\p{L}+", "a"), "[0-9]", "9")
+    return (
+        rows.select(F.inline(labeled_structs("column_name", cases)))
+        .dropna()
+        .groupBy("column_name", pattern.alias("pattern"))
+        .agg(F.count("*").alias("row_count"), F.min("value").alias("example"))
+    )
+
+
 def profile_anomalies(orders_raw: DataFrame) -> DataFrame:
     """For each price and quantity anomaly: its lines, their invoices and their quantity range."""
     quantity, rules = F.col("quantity"), rejection_rules()

@@ -40,7 +40,7 @@ def _member_totals(fact: DataFrame, dimension: DataFrame, key: str, *labels: str
         .agg(money_sum().alias("revenue"), F.sum("quantity").alias("quantity"))
     )
     members = dimension.groupBy(key, *labels).agg(F.count("*").alias("copies"))
-    return members.join(totals, key).select(
+    return join_lookup(members, totals, key, "inner", keys_from=dimension).select(
         key,
         *labels,
         (F.col("revenue") * F.col("copies")).alias("revenue"),

@@ -21,53 +21,41 @@ def window_exit(day: Column, months: int) -> Column:
 def rolling_revenue_by_country(fact: DataFrame, months: int = 3) -> DataFrame:
     """For each country and sales day: revenue, and trailing revenue and distinct known customers.
 
-    A customer's day enters the window on its date and leaves it at ``window_exit``, or, as a head
-    to count, when the same customer's next day takes over. Running sums of these entries and exits
-    are exact, and both windows below hold at most one row per calendar day.
+    A customer enters the count on a day of theirs, and leaves it at that day's ``window_exit`` or
+    when their next day takes over. A running sum of these entries and exits is the exact number of
+    distinct customers. Every window below holds at most one row per calendar day.
     """
-    day, revenue = F.col("day"), F.col("revenue")
-    visits = (
+    day = F.col("full_date")
+    next_visit = F.lead(day).over(Window.partitionBy("country", "customer_id").orderBy(day))
+    stays = (
         fact.groupBy("country", "customer_id", "date_id")
         .agg(money_sum().alias("revenue"))
-        .withColumn("day", date_of_key(F.col("date_id")))
+        .withColumn("full_date", date_of_key(F.col("date_id")))
+        .withColumn("until", F.least(next_visit, window_exit(day, months)))
+        .withColumn("heads", is_known("customer_id").cast("int"))
     )
-    next_visit = F.lead(day).over(Window.partitionBy("country", "customer_id").orderBy(day))
-    stays = (
-        visits.withColumn("until", F.least(next_visit, window_exit(day, months)))
-        .groupBy("country", "day", "until")
-        .agg(
-            money_sum(revenue).alias("revenue"),
-            F.count_if(is_known("customer_id")).alias("heads"),
-        )
+    entry_and_exit = "stack(2, full_date, revenue, heads, until, NULL, -heads)"
+    by_day = Window.partitionBy("country").orderBy(F.unix_date(day))
+    days = (
+        stays.selectExpr("country", f"{entry_and_exit} AS (full_date, revenue, heads)")
+        .groupBy("country", day)
+        .agg(money_sum("revenue").alias("revenue"), F.sum("heads").alias("heads"))
+        .withColumn("trailing_customers", F.sum("heads").over(by_day))
+        .dropna(subset="revenue")
     )
 
-    def move(date: Column, amount: Column, heads: Column, is_sale: bool = False) -> Column:
-        return F.struct(
-            date.alias("full_date"),
-            amount.alias("amount"),
-            heads.alias("heads"),
-            F.lit(is_sale).alias("is_sale"),
-        )
-
-    moves = F.array(
-        move(day, revenue, F.col("heads"), is_sale=True),
-        move(F.col("until"), F.lit(0.0), -F.col("heads")),
-        move(window_exit(day, months), -revenue, F.lit(0)),
-    )
-    changes = (
-        stays.select("country", F.inline(moves))
-        .groupBy("country", "full_date")
+    # Revenue is summed anew from the days of each window. In a running sum, one absurd amount would
+    # take the cents of all later days with it.
+    earlier, amount = F.col("earlier"), F.col("amount")
+    nearby = F.collect_list(F.struct(day.alias("earlier"), F.col("revenue").alias("amount")))
+    return (
+        days.withColumn("nearby", nearby.over(by_day.rangeBetween(-31 * months, 0)))
+        .select("country", day, "trailing_customers", F.inline("nearby"))
+        .where(earlier >= F.add_months(day, -months))
+        .groupBy("country", day)
         .agg(
-            rounded_sum(F.when(F.col("is_sale"), F.col("amount"))).alias("day_revenue"),
-            money_sum("amount").alias("amount"),
-            F.sum("heads").alias("heads"),
+            rounded_sum(F.when(earlier == day, amount)).alias("day_revenue"),
+            rounded_sum(amount).alias("trailing_revenue"),
+            F.max("trailing_customers").alias("trailing_customers"),
         )
     )
-    so_far = Window.partitionBy("country").orderBy("full_date")
-    return changes.select(
-        "country",
-        "full_date",
-        "day_revenue",
-        rounded_sum("amount", over=so_far).alias("trailing_revenue"),
-        F.sum("heads").over(so_far).alias("trailing_customers"),
-    ).dropna(subset="day_revenue")

@@ -37,8 +37,9 @@ from tillhouse.sources.order_files import split_order_lines
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.uploads import Uploads
 
+# Each line has one row that is no update, and these rows are the silver orders.
 MERGED_ORDERS = ORDERS_CLEAN.by_month(
-    "silver", "orders_merged", first_ingestion_date="string", last_ingestion_date="string"
+    "silver", "orders_merged", **dict.fromkeys(changes.SPAN, "string"), is_update="boolean"
 )
 CURRENT_ORDERS = ORDERS_CLEAN.by_month(
     "silver", "orders_current", ingestion_dates="array<string>", last_ingestion_date="string"
@@ -68,11 +69,24 @@ def _months_of(lines: DataFrame) -> list[int]:
 
 
 def merge_orders(lake: Lake, orders_raw: DataFrame, country_aliases: DataFrame) -> list[int]:
-    """Merge newly ingested raw rows into the merged orders; return the months they touched."""
-    arrivals = materialize(cleaning.accepted_orders(orders_raw, country_aliases))
-    months = _months_of(arrivals)
-    lake.update(MERGED_ORDERS, lambda stored: changes.merge_lines(arrivals, stored), months)
-    return months
+    """Merge newly ingested raw rows into the merged orders; return the months they touched.
+
+    A few lines are sent again after months, and updating them in place would rewrite all those
+    months every day. So both inserts and updates are appended, and no stored file changes.
+    """
+    lake.recover(MERGED_ORDERS)
+    accepted = cleaning.accepted_orders(orders_raw, country_aliases)
+    arrivals = materialize(changes.line_spans(accepted))
+    stored = lake.read_days_of(MERGED_ORDERS, arrivals)
+    lake.append(MERGED_ORDERS, changes.inserts_and_updates(arrivals, stored))
+    return _months_of(arrivals)
+
+
+def fold_order_updates(lake: Lake) -> None:
+    """Rewrite the months of the merged orders that hold updates, leaving one row per line."""
+    lake.recover(MERGED_ORDERS)
+    if months := _months_of(lake.read(MERGED_ORDERS).where("is_update")):
+        lake.update(MERGED_ORDERS, changes.fold_spans, months)
 
 
 def replace_order_days(
@@ -107,7 +121,7 @@ def sync_customers(lake: Lake, users_raw: DataFrame) -> DataFrame:
 
 def restate_months(lake: Lake, months: Sequence[int]) -> None:
     """Upsert the monthly revenue of some months from the merged orders."""
-    totals = changes.monthly_totals(lake.read(MERGED_ORDERS, months))
+    totals = changes.monthly_totals(lake.read(MERGED_ORDERS, months).where(~F.col("is_update")))
 
     def upsert(stored: DataFrame) -> DataFrame:
         others = stored.where(~F.col("month_id").isin(list(months)))
@@ -127,10 +141,11 @@ def merge_new_order_days(
     days = sorted(row.ingestion_date for row in newest.take(new_days))
 
     history = cleaning.accepted_orders(orders.where(~day.isin(days)), aliases)
-    warehouse.lake.replace(MERGED_ORDERS, changes.merge_lines(history))
+    warehouse.lake.replace(MERGED_ORDERS, changes.line_spans(history))
     for landed in [*days, *days[:1]]:
         merge_orders(warehouse.lake, orders.where(day == landed), aliases)
-    return warehouse.lake.read(MERGED_ORDERS).drop("month_id")
+    fold_order_updates(warehouse.lake)
+    return warehouse.lake.read(MERGED_ORDERS).drop("is_update", "month_id")
 
 
 def replay_replaced_days(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -173,7 +188,7 @@ def restate_monthly_revenue(
     in_time = F.col("ingestion_date") <= closed_on.isoformat()
 
     history = cleaning.accepted_orders(orders.where(in_time), aliases)
-    closed_lines = lake.replace(MERGED_ORDERS, changes.merge_lines(history))
+    closed_lines = lake.replace(MERGED_ORDERS, changes.line_spans(history))
     lake.replace(MONTHLY_REVENUE, changes.close_totals(changes.monthly_totals(closed_lines)))
     restate_months(lake, merge_orders(lake, orders.where(~in_time), aliases))
     return lake.read(MONTHLY_REVENUE)

@@ -20,18 +20,28 @@ from tillhouse.operators.cleaning import TYPED_FROM
 from tillhouse.operators.summaries import stack_labeled
 from tillhouse.plans.warehouse import Warehouse
 
+# The type as which cleaning reads each raw order column.
+ORDER_TYPES = {source: ORDERS_CLEAN.fields[name] for name, source in TYPED_FROM.items()}
+
 
 def profile_missing(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Count the null, blank and unreadable values in every column of the three feeds."""
     warehouse = Warehouse(spark, data_dir, root)
-    order_types = {source: ORDERS_CLEAN.fields[name] for name, source in TYPED_FROM.items()}
     profiles = {
         table.name: profiling.profile_missing(warehouse.read(table), read_as)
-        for table, read_as in {ORDERS_RAW: order_types, PRODUCTS_RAW: {}, USERS_RAW: {}}.items()
+        for table, read_as in {ORDERS_RAW: ORDER_TYPES, PRODUCTS_RAW: {}, USERS_RAW: {}}.items()
     }
     return stack_labeled("table_name", profiles)
 
 
+def profile_unreadable_values(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
+    """Show what the unreadable order values look like, to find formats worth learning to read."""
+    orders = Warehouse(spark, data_dir, root).read(ORDERS_RAW)
+    return profiling.profile_unreadable_values(orders, ORDER_TYPES)
+
+
 def profile_anomalies(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Size each price and quantity anomaly, and show over how many invoices it is spread."""
     return profiling.profile_anomalies(Warehouse(spark, data_dir, root).read(ORDERS_RAW))

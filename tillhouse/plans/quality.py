@@ -35,6 +35,11 @@ def check_return_flag(spark: SparkSession, data_dir: str, root: str | None = Non
     return checks.check_return_flag(Warehouse(spark, data_dir, root).read(ORDERS_CLEAN))
 
 
+def check_return_signs(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Total the returns by how they are written, to reveal those that raise revenue."""
+    return checks.check_return_signs(Warehouse(spark, data_dir, root).read(ORDERS_CLEAN))
+
+
 def check_orphan_products(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Count the cleaned lines whose product is missing or not in the catalog."""
     orders, products = Warehouse(spark, data_dir, root).read_all(ORDERS_CLEAN, PRODUCTS_CLEAN)

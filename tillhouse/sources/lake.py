@@ -11,6 +11,9 @@ from tillhouse.model import Table
 from tillhouse.sources import catalog, files
 from tillhouse.sources.scratch import scratch_path
 
+# Spark shifts some earlier dates when it pushes a filter down, and would overlook their rows.
+FIRST_GREGORIAN_MONTH = 158211
+
 
 class Lake:
     """The stored tables of one shop. Each table may have one writer at a time.
@@ -47,6 +50,17 @@ class Lake:
         present = [folder for folder in folders if files.exists(self.spark, folder)]
         return reader.load(present, basePath=self.path(table))
 
+    def read_days_of(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Of a table stored by month, the lines of at least those days that the rows have."""
+        day = table.sort_by
+        texts = F.collect_set(day).cast("array<string>")
+        months, days = rows.agg(F.collect_set(table.partition_by), texts).first()
+        stored = self.read(table, months)
+        if not days or min(months) < FIRST_GREGORIAN_MONTH:
+            return stored
+        listed = ", ".join(f"CAST('{text}' AS {table.fields[day]})" for text in days)
+        return stored.where(f"{day} IN ({listed})")
+
     def register(self, table: Table) -> None:
         """Make the table queryable by name in the session's current database."""
         catalog.register_external_table(
@@ -66,8 +80,11 @@ class Lake:
         return self.read(table)
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to the table as new files."""
-        _writer(table, rows).mode("append").save(self.path(table))
+        """Add rows to the table as new files. A run that stops midway may have added some."""
+        # Each task publishes its own files. By default they would wait for the end of the job, and
+        # those of a killed job would be published by the next one, on top of its own.
+        committer = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+        _writer(table, rows).mode("append").options(**committer).save(self.path(table))
 
     def replace_partitions(self, table: Table, rows: DataFrame, partitions: Sequence[int]) -> None:
         """Write the named partitions anew from their share of the rows, leaving all others alone.

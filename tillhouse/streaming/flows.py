@@ -38,7 +38,7 @@ def clean_orders(
     def write(batch: DataFrame, _: int) -> None:
         lines = cleaning.clean_orders(batch, aliases)
         lines = materialize(lines.withColumn("month_id", month_key(F.col("invoice_date"))))
-        insert_unseen(sinks.lake, table, lines, "invoice_date")
+        insert_unseen(sinks.lake, table, lines)
 
     return sinks.each_batch(table, orders, write)
 
@@ -59,7 +59,7 @@ def fact_sales(
         sales = materialize(sales.withColumn("month_id", month_of_key(F.col("date_id"))))
         days = star.build_dim_date(sales.withColumn("invoice_date", date_of_key(F.col("date_id"))))
         lake.append(LIVE_CALENDAR, days.join(lake.read(LIVE_CALENDAR), "date_id", "left_anti"))
-        insert_unseen(lake, LIVE_FACT, sales, "date_id")
+        insert_unseen(lake, LIVE_FACT, sales)
 
     lake.create(LIVE_CALENDAR)
     return sinks.each_batch(LIVE_FACT, orders, write)

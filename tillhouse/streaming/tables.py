@@ -46,16 +46,14 @@ LEADERBOARD = Table(
 _FOLDED = -1
 
 
-def insert_unseen(lake: Lake, table: Table, rows: DataFrame, day: str) -> None:
-    """Append those of some distinct rows that a table partitioned by month lacks.
+def insert_unseen(lake: Lake, table: Table, rows: DataFrame) -> None:
+    """Append those of some distinct rows that a table stored by month lacks.
 
     Only the months and days that the rows have are read. Files are only ever added, and a batch
     that stopped halfway adds just the rest when it is repeated, so the table can be followed as a
     stream. The rows are read several times.
     """
-    months, days = rows.agg(F.collect_set(table.partition_by), F.collect_set(day)).first()
-    stored = lake.read(table, months).where(F.col(day).isin(days))
-    lake.append(table, unseen_rows(rows, stored))
+    lake.append(table, unseen_rows(rows, lake.read_days_of(table, rows)))
 
 
 def add_counts(lake: Lake, table: Table, counts: DataFrame, key: str, batch_id: int) -> None:
