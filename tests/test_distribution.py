@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, frame, plan_of, rows_of, values_of
 from tillhouse.operators.joins import hot_key_spreads, join_lookup, unseen_rows
 from tillhouse.operators.ranking import running_totals, top_k_per_group
-from tillhouse.operators.sizing import SMALL_INPUT_BYTES, spread_if_small
 from tillhouse.session import session_settings
+from tillhouse.sources.sizing import SMALL_INPUT_BYTES, spread_if_small
 
 
 def skewed(spark, hot, count=3000, tasks=30):

@@ -15,7 +15,7 @@ from tillhouse.model import (
     USERS_CLEAN,
 )
 from tillhouse.operators import cleaning, star
-from tillhouse.operators.sizing import fits_broadcast
+from tillhouse.sources.sizing import fits_broadcast
 
 KEYS = ("product_id", "customer_id")
 

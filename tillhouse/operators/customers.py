@@ -14,9 +14,9 @@ from tillhouse.functions.sales import dated_between, is_known, is_purchase
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.ranking import running_totals
-from tillhouse.operators.sizing import with_real_size
 from tillhouse.operators.summaries import labeled_structs
 from tillhouse.sources.scratch import materialize
+from tillhouse.sources.sizing import with_real_size
 
 
 def customer_activity(fact: DataFrame, as_of: date) -> DataFrame:

@@ -8,8 +8,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.sizing import fits_broadcast
 from tillhouse.session import shuffle_tasks
+from tillhouse.sources.sizing import fits_broadcast
 
 # Salts land on tasks at random, so a task's share of a hot key is cut into this many of them.
 SALTS_PER_TASK = 4

@@ -43,9 +43,9 @@ def running_totals(
 ) -> DataFrame:
     """Add ``running_<name>`` and ``total_<name>`` for each weight, within each group.
 
-    The running sum includes the row itself, and ``order`` must leave no ties. The sorted rows are
-    cut into slices of even size. Each slice is summed on its own, and then raised by the subtotals
-    of the slices before it.
+    The running sum includes the row itself. ``order`` must leave no ties, and ``group`` hold no
+    nulls. The sorted rows are cut into slices of even size. Each slice is summed on its own, and
+    then raised by the subtotals of the slices before it.
     """
     sliced = rows.withColumns({f"_{name}": weight for name, weight in weights.items()})
     sliced = sliced.repartitionByRange(*group, *order).withColumn("_slice", F.spark_partition_id())

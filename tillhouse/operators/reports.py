@@ -19,8 +19,8 @@ from tillhouse.functions.money import money_sum, percent_of, whole_cents
 from tillhouse.functions.sales import classify_orphans, in_trailing_months, is_known
 from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.ranking import rank_by, top_k
-from tillhouse.operators.sizing import with_real_size
 from tillhouse.sources.scratch import materialize
+from tillhouse.sources.sizing import with_real_size
 
 
 def revenue_by_country(fact: DataFrame, months: int = 3, as_of: date | None = None) -> DataFrame:

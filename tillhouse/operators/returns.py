@@ -9,8 +9,8 @@ from tillhouse.functions.dates import date_of_key
 from tillhouse.functions.money import rounded_sum
 from tillhouse.functions.sales import is_known, is_purchase, is_returned
 from tillhouse.operators.joins import join_lookup
-from tillhouse.operators.sizing import with_real_size
 from tillhouse.operators.summaries import sum_or_zero
+from tillhouse.sources.sizing import with_real_size
 
 
 def product_return_rates(fact: DataFrame) -> DataFrame:

@@ -19,8 +19,8 @@ from tillhouse.model import (
 from tillhouse.operators.cleaning import LINE_IDENTITY, accepted_orders, complete_lines
 from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.orphans import FOREIGN_KEYS, known_ids, missing_ids
-from tillhouse.operators.sizing import fits_broadcast
 from tillhouse.operators.summaries import named
+from tillhouse.sources.sizing import fits_broadcast
 
 # The placeholder members as reports show them. Columns that are left out are null.
 UNKNOWN_PRODUCT = {

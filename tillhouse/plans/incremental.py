@@ -133,7 +133,10 @@ def restate_months(lake: Lake, months: Sequence[int]) -> None:
 def merge_new_order_days(
     spark: SparkSession, data_dir: str, root: str | None = None, new_days: int = 3
 ) -> DataFrame:
-    """Load the order history, merge the newest days one by one, then merge the first once more."""
+    """Load the order history, merge the newest days one by one, then merge the first once more.
+
+    The repeated day shows that a merge is safe to run again. Updates are folded in at the end.
+    """
     warehouse = Warehouse(spark, data_dir, root)
     orders, aliases = warehouse.read_all(ORDERS_RAW, COUNTRY_ALIASES)
     day = F.col("ingestion_date")

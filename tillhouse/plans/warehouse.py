@@ -22,10 +22,10 @@ from tillhouse.model import (
     Table,
 )
 from tillhouse.operators import cleaning, star
-from tillhouse.operators.sizing import fits_broadcast
 from tillhouse.session import side_by_side
 from tillhouse.sources.feeds import Feed, find_feed
 from tillhouse.sources.lake import Lake
+from tillhouse.sources.sizing import fits_broadcast
 
 
 class Recipe(NamedTuple):

@@ -17,7 +17,7 @@ Result = TypeVar("Result")
 def open_session(
     name: str, master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Get a session. Results depend on none of its settings, so any other session does as well."""
+    """Get a session. The jobs need no special settings, so any other session does as well."""
     builder = SparkSession.builder.appName(name).config("spark.ui.enabled", "false")
     if master:
         builder = builder.master(master)

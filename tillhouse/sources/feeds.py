@@ -9,8 +9,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.model import ORDERS_RAW, PRODUCTS_RAW, USERS_RAW, Table
-from tillhouse.operators.sizing import spread_if_small
 from tillhouse.sources import files, order_files, snapshots
+from tillhouse.sources.sizing import spread_if_small
 
 # How each raw table is read from the text files of a bronze zone.
 TEXT_SCANS = {

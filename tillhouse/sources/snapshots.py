@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.json_objects import objects_in_line, typed_objects
 from tillhouse.functions.parsing import is_blank
 from tillhouse.model import PRODUCTS_RAW, USERS_RAW, Fields
-from tillhouse.operators.sizing import spread_if_small
 from tillhouse.sources import catalog
+from tillhouse.sources.sizing import spread_if_small
 
 _LINES = "line_text string"
 
