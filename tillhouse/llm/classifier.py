@@ -26,6 +26,7 @@ from tillhouse.session import session_settings
 from tillhouse.sources.scratch import materialize, temporary_scratch
 
 _FEATURE = np.dtype([("bucket", np.int32), ("count", np.int32)])
+_END_BUCKET, _DOUBLED_BUCKET = 0, 1
 # Knuth's multiplier for hashing 32-bit numbers.
 _MULTIPLIER = np.uint32(2654435761)
 
@@ -63,10 +64,12 @@ def features(texts: pa.Array, settings: Settings) -> Iterator[tuple[np.ndarray,
     """For each kind of feature: the bucket of every occurrence, and the offset of each text."""
     words, drop = Words(texts), 64 - settings.bucket_bits
     # One feature for the end of a text keeps the mean defined, and tells how short the text is.
-    yield np.zeros(len(texts), np.int64), np.arange(len(texts) + 1)
+    yield np.full(len(texts), _END_BUCKET), np.arange(len(texts) + 1)
     yield (words.hashes >> np.uint64(drop)).view(np.int64), words.offsets
-    pairs, _, offsets = words.windows(2)
-    yield (pairs >> np.uint64(drop)).view(np.int64), offsets
+    # All doubled words are one feature, so that what is learned of some holds for the others.
+    pairs, firsts, offsets = words.windows(2)
+    doubled = words.hashes[firsts] == words.hashes[firsts + 1]
+    yield np.where(doubled, _DOUBLED_BUCKET, (pairs >> np.uint64(drop)).view(np.int64)), offsets
 
     # A space stands for either end of a word, and may be only the first or last of an n-gram.
     spaced = np.where(is_space(words.data), np.uint8(0x20), words.data)

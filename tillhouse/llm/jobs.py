@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import bpe, classifier, licenses, mixing, quality_rules, token_files
+from tillhouse.llm import (
+    bpe,
+    classifier,
+    embeddings,
+    jaccard,
+    language_model,
+    licenses,
+    mixing,
+    quality_rules,
+    substrings,
+    token_files,
+)
 from tillhouse.llm.vocabularies import vocabulary_path
 from tillhouse.sources.scratch import scratch_path
 
@@ -41,6 +52,11 @@ def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *(measure.__name__ for measure in report), base_failed, "kept")
 
 
+def link_similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's near duplicates under its label, at a cosine of 0.98, and whether it stays."""
+    return embeddings.near_duplicates(read_table(spark, data_dir, "embeddings"), cosine=0.98)
+
+
 def token_digests() -> list[Column]:
     """What shows at a glance whether two runs gave the same ``ids`` and ``decoded`` text."""
     return [
@@ -65,6 +81,13 @@ def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     return scanned.select("doc_id", "licenses", "license_terms", "license_sentences")
 
 
+def link_similar_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of those that share nine tenths of their three-word shingles."""
+    docs = read_table(spark, data_dir, "documents")
+    linked = jaccard.jaccard_join(docs, shingle_words=3, threshold=0.9)
+    return linked.select("doc_id", "n_shingles", "component_id", "n_links", "kept")
+
+
 def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being good, by a model that saw no label of the held-out fifth."""
     docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(0, 5)
@@ -77,6 +100,29 @@ def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words repeat 20 earlier ones, and a digest of the other words."""
+    cut = substrings.remove_repeats(read_table(spark, data_dir, "documents"), min_words=20)
+    single_spaced = F.trim(F.regexp_replace("kept_text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    digest = F.sha2(F.coalesce(single_spaced, F.lit("")), 256)
+    return cut.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
+
+
+def score_fluency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability by a language model of six sevenths of the corpus."""
+    docs = read_table(spark, data_dir, "documents")
+    return language_model.score_documents(docs, training=~_in_fold(2, 7)).select(
+        "doc_id",
+        (~F.col("trained")).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        F.col("unigram_score").alias("base_score"),
+        "score",
+        "perplexity",
+    )
+
+
 def plan_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words go into a mix that is as large as the corpus."""
     plan = mixing.plan_mix(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS)

@@ -6,16 +6,22 @@ for every word therefore send one compressed packet of records to each destinati
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import itertools
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from enum import IntEnum
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import offsets_of, opens_run
-from tillhouse.llm.tasks import Columns
+from tillhouse.llm.arrays import opens_run
+from tillhouse.llm.tasks import Columns, map_groups
+from tillhouse.session import shuffle_tasks
 
 PACKETS = "kind int, sender long, receiver long, content binary"
 
@@ -31,30 +37,33 @@ def records(layout: np.dtype, *fields: np.ndarray) -> np.ndarray:
     return result
 
 
-def _planes(rows: np.ndarray) -> Iterator[np.ndarray]:
-    """Views of each field's bytes, in the order in which they compress best.
-
-    Unsigned 64-bit fields are hashes, which recur only as a whole. Other fields are small numbers,
-    whose high bytes are alike: all their first bytes come first, then their second bytes.
-    """
+def _fields(rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each field's values, and a view of their bytes with a column for each byte."""
     table = rows.view(np.uint8).reshape(len(rows), rows.itemsize)
-    for kind, start in (rows.dtype.fields or {"": (rows.dtype, 0)}).values():
-        field = table[:, start : start + kind.itemsize]
-        yield field if kind == np.uint64 else field.T
+    for name, (kind, start) in (rows.dtype.fields or {...: (rows.dtype, 0)}).items():
+        yield rows[name], table[:, start : start + kind.itemsize]
 
 
 def pack(rows: np.ndarray) -> bytes:
-    """Compress an array of numbers or records."""
-    planes = _planes(np.ascontiguousarray(rows))
-    return _compressor.compress(b"".join(plane.tobytes() for plane in planes))
+    """Compress an array of numbers or records.
+
+    Each field is stored as all its first bytes, then all its second bytes, as far as any is not 0.
+    """
+    parts = []
+    for values, table in _fields(np.ascontiguousarray(rows)):
+        width = (int(values.view(f"u{values.itemsize}").max(initial=0)).bit_length() + 7) // 8
+        parts += [bytes([width]), table[:, :width].T.tobytes()]
+    return len(rows).to_bytes(4, "little") + _compressor.compress(b"".join(parts))
 
 
 def unpack(content: bytes, layout: np.dtype | type) -> np.ndarray:
     """The array that ``pack`` was given."""
-    data = np.frombuffer(_decompressor.decompress(content), np.uint8)
-    rows = np.empty(len(data) // np.dtype(layout).itemsize, layout)
-    for plane in _planes(rows):
-        plane[:], data = data[: plane.size].reshape(plane.shape), data[plane.size :]
+    rows = np.zeros(int.from_bytes(content[:4], "little"), layout)
+    data = np.frombuffer(_decompressor.decompress(content[4:]), np.uint8)
+    for _, table in _fields(rows):
+        width, data = int(data[0]), data[1:]
+        for byte in range(width):
+            table[:, byte], data = data[: len(rows)], data[len(rows) :]
     return rows
 
 
@@ -103,7 +112,25 @@ class Inbox:
         order = np.argsort(senders)
         parts = [unpack(own["content"][at].as_py(), layout) for at in order]
         sizes = np.array([len(part) for part in parts], np.int64)
-        rows = np.empty(sizes.sum(), layout)
-        for part, start in zip(parts, offsets_of(sizes)):
-            rows[start : start + len(part)] = part
-        return rows, np.repeat(senders[order], sizes)
+        rows = np.concatenate([np.empty(0, np.uint8), *(part.view(np.uint8) for part in parts)])
+        return rows.view(layout), np.repeat(senders[order], sizes)
+
+
+def block_numbers() -> Iterator[int]:
+    """Numbers for the blocks of rows that this task makes, which no other task of it will use."""
+    return itertools.count(TaskContext.get().partitionId() << 24)
+
+
+def of_kind(packets: DataFrame, *kinds: IntEnum) -> DataFrame:
+    """The packets of some kinds."""
+    return packets.where(F.col("kind").isin(*map(int, kinds)))
+
+
+def deliver(
+    packets: Sequence[DataFrame], step: Callable[[Inbox], Iterable[Columns]], schema: str = PACKETS
+) -> DataFrame:
+    """Shuffle packets to their receivers, and let ``step`` make rows of what each one gets."""
+    together = reduce(DataFrame.unionByName, packets)
+    # Packets stand for far more work than their size shows, so their partitions are not merged.
+    spread = together.repartition(shuffle_tasks(together.sparkSession), "receiver")
+    return map_groups(spread, ["receiver"], lambda group: step(Inbox(group)), schema)

@@ -79,7 +79,7 @@ def n_capitals(texts: Texts) -> np.ndarray:
     return texts.count_bytes(bytes(range(ord("A"), ord("Z") + 1)))
 
 
-def n_letter_bytes(texts: Texts) -> np.ndarray:
+def n_letters(texts: Texts) -> np.ndarray:
     """ASCII letters, and characters beyond ASCII, nearly all of which are letters too."""
     return texts[n_capitals] + texts.count_bytes(bytes([*range(0x61, 0x7B), *range(0xC0, 0x100)]))
 
@@ -127,8 +127,8 @@ DEFAULT_RULES = (
     Rule("many_symbols", lambda t: 100 * t[n_symbols] > 25 * t[n_words]),
     Rule("short_words", lambda t: t[word_chars] < 2 * t[n_words]),
     Rule("long_words", lambda t: t[word_chars] > 15 * t[n_words]),
-    Rule("few_letters", lambda t: 100 * t[n_letter_bytes] < 50 * t[word_chars]),
-    Rule("mostly_capitals", lambda t: 100 * t[n_capitals] > 50 * t[n_letter_bytes]),
+    Rule("few_letters", lambda t: 100 * t[n_letters] < 50 * t[word_chars]),
+    Rule("mostly_capitals", lambda t: 100 * t[n_capitals] > 50 * t[n_letters]),
 )
 
 

@@ -22,6 +22,10 @@ Columns = Mapping[str, Sequence | np.ndarray | pa.Array]
 
 # Text that a task works on at once. The arrays made from it are some tens of times as large.
 SLICE_BYTES = 2**20
+# Text whose words are counted together before a shuffle.
+BLOCK_BYTES = 10 * 2**20
+# What a row counts for besides its text, so that a block of empty texts is bounded too.
+_ROW_BYTES = 16
 
 STEP_SETTINGS = {
     # Every step ends in a written table, after which nothing can need its shuffle files.
@@ -30,9 +34,11 @@ STEP_SETTINGS = {
     # differently when it runs again, everything that read its first output must run again too.
     "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
     "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
-    # Rows of packed arrays are wide, so they are read and passed on in small batches.
+    # Rows of packed arrays are wide, so they are stored, read and passed on in small batches.
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    "parquet.block.size": str(16 * 2**20),
+    "parquet.page.size.row.check.min": "2",
 }
 
 
@@ -58,6 +64,29 @@ def slice_bounds(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     return zip(cuts, cuts[1:])
 
 
+def _sizes(values: pa.Array) -> np.ndarray:
+    """The length of each text or list. A struct is as long as its first field."""
+    if pa.types.is_struct(values.type):
+        return _sizes(values.field(0))
+    measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+    return measure(values).fill_null(0).to_numpy()
+
+
+def text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    """Cut rows into slices by the size of their ``text``, and gather the slices into blocks."""
+    block, filled = [], 0
+    for batch in batches:
+        sizes = _sizes(batch["text"]) + _ROW_BYTES
+        for start, end in slice_bounds(sizes, SLICE_BYTES):
+            block.append(batch.slice(start, end - start))
+            filled += sizes[start:end].sum()
+            if filled >= BLOCK_BYTES:
+                yield block
+                block, filled = [], 0
+    if block:
+        yield block
+
+
 def with_computed(
     rows: DataFrame,
     source: Column,
@@ -65,7 +94,7 @@ def with_computed(
     schema: str,
     slice_size: int = SLICE_BYTES,
 ) -> DataFrame:
-    """Add the columns that ``compute`` makes of slices of a text or array column.
+    """Add the columns that ``compute`` makes of slices of a text, array or struct column.
 
     Only ``source`` goes to Python. Other columns stay as they are, unless a new one has their name.
     """
@@ -73,8 +102,7 @@ def with_computed(
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for values in batches:
-            measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
-            for start, end in slice_bounds(measure(values).fill_null(0).to_numpy(), slice_size):
+            for start, end in slice_bounds(_sizes(values), slice_size):
                 yield _batch(compute(values[start:end]), fields).to_struct_array()
 
     # The mark keeps the optimizer from calling the function once more for a later filter.

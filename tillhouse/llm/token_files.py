@@ -117,8 +117,7 @@ def write_token_files(
             )
             code.write.parquet(f"{path}/code")
             segments = _encode_segments(tokens, HuffmanCode(lengths), block_size, segment_size)
-            # Small row groups let a reader skip to a range, and bound what it holds in memory.
-            segments.write.option("parquet.block.size", 8 * 2**20).parquet(f"{path}/segments")
+            segments.write.parquet(f"{path}/segments")
             _shard_starts(_segments(spark, path)).write.parquet(f"{path}/shards")
 
 
