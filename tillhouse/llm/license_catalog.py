@@ -21,7 +21,9 @@ TERMS = (
 )
 
 # Every licence sentence holds one of these, so a text without any need not be cut into sentences.
-CUES = "(?i)licen[cs]|right|permi|warrant|redistribut|liable|domain|commons|cc[ -]?(?:by|0)|©"
+CUES = (
+    "(?i)licen[cs]|right|permi|distribut|provided|under|subject|govern|endorse|liable|domain|gpl|©"
+)
 
 # Variants in a normalized sentence, and what replaces them.
 SPELLINGS = {
