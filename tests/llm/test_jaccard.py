@@ -48,7 +48,7 @@ def test_links_and_components_equal_brute_force(spark, request, width, percent,
     assert Counter(rows_of(found, "doc_id", "n_shingles")) == Counter(zip(ids, map(len, sets)))
 
 
-@pytest.mark.parametrize("least", map(Fraction, ["1/10", "1/2", "4/5", "9/10", "1"]))
+@pytest.mark.parametrize("least", [Fraction(tenths, 10) for tenths in (1, 5, 8, 9, 10)])
 def test_the_filters_lose_no_pair_at_the_threshold(least):
     chance = np.random.default_rng(0)
     for union in range(1, 700):

@@ -49,7 +49,8 @@ def test_tables_are_drawn_by_their_law():
     assert np.bincount(tables[2:]) / 40_000 == pytest.approx(table_law(6, 1.5, 0.6), abs=0.01)
 
 
-@pytest.mark.parametrize("discount, weight", itertools.product([0.3, 0.9], [0.5, 30, 1000, 1e6]))
+@pytest.mark.parametrize("discount", [0.3, 0.9])
+@pytest.mark.parametrize("weight", [0.5, 30, 1000, 1e6])
 def test_the_approximation_for_many_customers_is_close(discount, weight):
     law, tables = table_law(400, weight, discount), np.arange(401)
     (mean,), (variance,) = table_moments(np.array([400]), np.array([weight]), discount)
