@@ -18,7 +18,7 @@ from tillhouse.llm.transducer import StreamDecoder, Transducer, parse_ranks
 from tillhouse.llm.vocabularies import vocabulary_path
 
 BYTES = [bytes([byte]) for byte in range(256)]
-TRICKY = st.text(" \t\n\r\x0b\x1c\x85\xa0   　'stdlmrve19.!éà…日🙂", max_size=40)
+TRICKY = st.text(" \t\n\r\x0b\x1c\x85\xa0   　'stdlmrveZ19.,!éà…日🙂", max_size=40)
 
 
 @pytest.fixture(scope="module")
@@ -96,28 +96,30 @@ def test_ranks_that_no_merge_list_explains_are_refused():
 @settings(max_examples=500, deadline=None, derandomize=True)
 @given(st.lists(st.lists(st.sampled_from(b"a\x80\x8f\x90\x9f\xa0\xbf\xc0\xc3\xe0\xe2\xed\xf0\xf4\xff"))))
 def test_a_stream_decodes_alike_wherever_it_is_cut(chunks):
-    decoder = StreamDecoder(BYTES)
+    decoder = StreamDecoder(bytes)
     streamed = "".join(map(decoder.feed, chunks)) + decoder.finish()
     assert streamed == b"".join(map(bytes, chunks)).decode(errors="replace")
 
 
 def test_a_character_comes_out_with_its_last_byte():
-    decoder = StreamDecoder(BYTES)
+    decoder = StreamDecoder(bytes)
     assert [decoder.feed([byte]) for byte in "a🙂é".encode()] == ["a", "", "", "", "🙂", "", "é"]
 
 
-def test_a_full_memo_keeps_its_first_pieces_and_still_encodes_the_others():
+@pytest.mark.parametrize("slot_bits, pool_size, asked_again", [(16, 999, 2), (1, 999, 4), (16, 1, 6)])
+def test_the_memo_is_right_however_little_it_remembers(slot_bits, pool_size, asked_again):
     asked = []
 
     def tokenize(pieces):
-        asked.extend(pieces)
+        asked.append(pieces)
         return np.array([len(piece) for piece in pieces]), np.ones(len(pieces), int)
 
-    memo = PieceMemo(tokenize, max_bytes=4)
+    memo = PieceMemo(tokenize, slot_bits, pool_size)
+    texts = pa.array(["a bb bb\0 bb", None, "a", f"a, {'x' * 30} {'x' * 31}"])
     for _ in range(2):
-        ids, offsets = memo.encode(pa.array(["a bb ccc bb", None, "a"]))
-        assert (ids.tolist(), offsets.tolist()) == ([1, 3, 4, 3, 1], [0, 4, 4, 5])
-    assert asked == ["a", " bb", " ccc", " ccc"]
+        ids, offsets = memo.encode(texts)
+        assert (ids.tolist(), offsets.tolist()) == ([1, 3, 4, 3, 1, 1, 1, 31, 32], [0, 4, 4, 5, 9])
+    assert list(map(len, asked)) == [6, asked_again]
 
 
 def test_odd_long_and_repeated_rows_with_clashing_columns(spark, ranks_path, expected):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 
@@ -9,6 +11,8 @@ import pyarrow as pa
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
+_LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
+
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """Map 64-bit numbers one to one onto numbers that look random."""
@@ -70,6 +74,13 @@ def covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.cumsum(depth[:size]) > 0
 
 
+def eight_byte_reader(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function from starts and sizes to the first eight bytes of each such span, as a number."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    eight_at = np.ndarray(len(data), "<u8", padded, strides=(1,))
+    return lambda starts, sizes: eight_at[starts] & _LOW_BYTES.take(sizes, mode="clip")
+
+
 def lists_of(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The runs of ``values`` as an Arrow array of lists."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))

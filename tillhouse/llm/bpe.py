@@ -6,7 +6,7 @@ transducer, which it keeps from task to task.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cached_property, lru_cache
 
 import numpy as np
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import lists_of, offsets_of
-from tillhouse.llm.pieces import LOOKUP_BYTES, PieceMemo
+from tillhouse.llm.pieces import PieceMemo
 from tillhouse.llm.tasks import Columns, with_computed
 from tillhouse.llm.transducer import StreamDecoder, Transducer, parse_ranks
 from tillhouse.llm.vocabularies import ship_vocabulary
@@ -35,9 +35,10 @@ class Codec:
         self._ranks = parse_ranks(rank_file)
         self._memo = PieceMemo(self._tokenize)
         self._unknown = max(self._ranks.values()) + 1
-        self._spellings = ["\N{REPLACEMENT CHARACTER}".encode()] * (self._unknown + 1)
+        spellings = ["\N{REPLACEMENT CHARACTER}".encode()] * (self._unknown + 1)
         for token, rank in self._ranks.items():
-            self._spellings[rank] = token
+            spellings[rank] = token
+        self._spellings = pa.array(spellings, pa.binary())
 
     @cached_property
     def _transducer(self) -> Transducer:
@@ -60,16 +61,20 @@ class Codec:
         ids = lists.flatten().fill_null(-1).to_numpy()
         ids = np.where((ids < 0) | (ids > self._unknown), self._unknown, ids)
         offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy()).tolist()
-        decoder = StreamDecoder(self._spellings)
+        decoder = StreamDecoder(self.spell)
 
         def text_of(own: np.ndarray) -> str:
-            starts = range(0, len(own), _IDS_AT_ONCE)
-            parts = [decoder.feed(own[at : at + _IDS_AT_ONCE].tolist()) for at in starts]
-            return "".join(parts) + decoder.finish()
+            parts = (own[at : at + _IDS_AT_ONCE] for at in range(0, len(own), _IDS_AT_ONCE))
+            return "".join(map(decoder.feed, parts)) + decoder.finish()
 
         texts = (text_of(ids[start:end]) for start, end in zip(offsets, offsets[1:]))
         return pa.array(texts, pa.string(), size=len(lists))
 
+    def spell(self, ids: Sequence[int]) -> bytes:
+        """The bytes that some ids stand for."""
+        spelled = self._spellings.take(pa.array(ids, pa.int32()))
+        return spelled.buffers()[2][: spelled.total_values_length].to_pybytes()
+
 
 @lru_cache(maxsize=1)
 def _codec(rank_file: bytes) -> Codec:
@@ -84,9 +89,7 @@ def _with_codec(
     schema: str,
 ) -> DataFrame:
     rank_file = ship_vocabulary(rows.sparkSession, ranks_path)
-    return with_computed(
-        rows, source, lambda values: compute(_codec(rank_file.value), values), schema, LOOKUP_BYTES
-    )
+    return with_computed(rows, source, lambda some: compute(_codec(rank_file.value), some), schema)
 
 
 def encode(docs: DataFrame, ranks_path: str) -> DataFrame:

@@ -1,84 +1,101 @@
 """Tokenizing each distinct piece of text once.
 
-The split pattern of byte-level BPE never lets a token run from another character into white space.
-A text can therefore be cut there and its pieces tokenized apart, and most pieces are words that
-the worker has met before.
+The split pattern of byte-level BPE never lets a token run from another character into white space,
+nor from a letter into a full stop or a comma. A text can therefore be cut there and its pieces
+tokenized apart, and most pieces are words that the worker has met before.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 
-from tillhouse.llm.arrays import bytes_of, content_of, offsets_of, ranges
-from tillhouse.llm.tasks import slice_bounds
+from tillhouse.llm.arrays import (
+    GOLDEN,
+    bytes_of,
+    content_of,
+    eight_byte_reader,
+    offsets_of,
+    ranges,
+    scramble,
+)
 from tillhouse.llm.words import is_space
 
-# Text to look up at once. Every lookup hashes the known pieces again, so it should be large.
-LOOKUP_BYTES = 12 * 2**20
-_NEW_BYTES_AT_ONCE = 2**17
-_PIECES_AT_ONCE = 2**17
+_KEY_WORDS = 3
+_KEY_BYTES = 8 * _KEY_WORDS
 
 # From pieces to their token ids laid end to end, and the number of ids of each.
 Tokenize = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
 
 
 def piece_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """Cut UTF-8 at the ends of texts, and before ASCII white space that follows no white space."""
+    """Cut UTF-8 at the ends of texts, and wherever the bytes alone show that a token ends."""
     space = is_space(data)
     is_cut = np.zeros(len(data) + 1, bool)
     np.greater(space[1:], space[:-1], out=is_cut[1 : len(data)])
     # White space beyond ASCII has two bytes and starts with C2, or three and with E1, E2 or E3.
     is_cut[2:][data[:-1] == 0xC2] = False
     is_cut[3:][data[:-2] - np.uint8(0xE1) <= 2] = False
+    stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+    is_cut[stops] = (data[stops - 1] | 0x20) - np.uint8(ord("a")) < 26
     is_cut[text_offsets] = True
     return np.flatnonzero(is_cut)
 
 
 class PieceMemo:
-    """Tokenizes texts piece by piece, and remembers the ids of up to ``max_bytes`` of pieces."""
+    """Tokenizes texts piece by piece, and remembers recent pieces in a table of fixed size.
 
-    def __init__(self, tokenize: Tokenize, max_bytes: int = 10 * 2**20):
+    A piece has one possible slot, which holds its very bytes and where its ids lie in a pool. Pieces
+    too long for a slot are not remembered. When the pool is full, everything is forgotten.
+    """
+
+    def __init__(self, tokenize: Tokenize, slot_bits: int = 21, pool_size: int = 2**23):
         self._tokenize = tokenize
-        self._max_bytes = max_bytes
-        self._pieces = pa.array([], pa.binary())
-        self._ids = np.empty(0, np.int32)
-        self._sizes = np.empty(0, np.int32)
+        self._slot_bits = slot_bits
+        self._slots = np.zeros((2**slot_bits, _KEY_WORDS + 1), np.uint64)
+        self._pool, self._pooled = np.empty(pool_size, np.int32), 0
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of valid UTF-8 texts laid end to end, and the offset of each text in them."""
         data, text_offsets = content_of(texts)
+        # No text has more tokens than bytes.
+        if self._pooled + len(data) > len(self._pool):
+            self._slots.fill(0)
+            self._pool, self._pooled = np.empty(max(len(self._pool), len(data)), np.int32), 0
         cuts = piece_offsets(data, text_offsets)
-        first_pieces, pieces = np.searchsorted(cuts, text_offsets), bytes_of(data, cuts)
-        numbers = self._numbers_of(pieces)
-        sizes, starts = self._sizes[numbers], offsets_of(self._sizes)
-        offsets = offsets_of(sizes)
-        ids = np.empty(offsets[-1], np.int32)
-        for first in range(0, len(numbers), _PIECES_AT_ONCE):
-            some = slice(first, min(first + _PIECES_AT_ONCE, len(numbers)))
-            known = ranges(starts[numbers[some]], sizes[some])
-            ids[offsets[some.start] : offsets[some.stop]] = self._ids[known]
-        self._forget_latest(starts)
-        return ids, offsets[first_pieces]
-
-    def _numbers_of(self, pieces: pa.Array) -> np.ndarray:
-        """The place of each piece among the known ones, to which the new ones are first added."""
-        numbered = pa.chunked_array([self._pieces, pieces]).dictionary_encode()
-        if not len(pieces):
-            return np.empty(0, np.int32)
-        latest = numbered.chunks[-1]
-        new = latest.dictionary[len(self._pieces) :].cast(pa.string())
-        runs = slice_bounds(np.diff(content_of(new)[1]), _NEW_BYTES_AT_ONCE)
-        found = [self._tokenize(new[start:end].to_pylist()) for start, end in runs]
-        self._ids = np.concatenate([self._ids, *(ids for ids, _ in found)], dtype=np.int32)
-        self._sizes = np.concatenate([self._sizes, *(sizes for _, sizes in found)], dtype=np.int32)
-        self._pieces = latest.dictionary
-        return latest.indices.to_numpy()
-
-    def _forget_latest(self, starts: np.ndarray) -> None:
-        """Keep the pieces that were met first: the frequent ones are among them."""
-        count = np.searchsorted(content_of(self._pieces)[1], self._max_bytes, "right") - 1
-        self._pieces, self._sizes = self._pieces[:count], self._sizes[:count]
-        self._ids = self._ids[: starts[count]]
+        keys = _keys(data, cuts)
+        hashes = reduce(lambda mixed, word: scramble(mixed * GOLDEN + word), keys)
+        slots = (hashes >> np.uint64(64 - self._slot_bits)).view(np.int64)
+        *held, places = self._slots.take(slots, axis=0).T
+        missed = np.flatnonzero(reduce(np.logical_or, map(np.not_equal, held, keys)))
+        if len(missed):
+            new = bytes_of(data, cuts).take(missed).dictionary_encode()
+            places[missed] = self._add_to_pool(new.dictionary)[new.indices]
+            short = missed[cuts[missed + 1] - cuts[missed] < _KEY_BYTES]
+            self._slots[slots[short]] = np.column_stack([part[short] for part in (*keys, places)])
+        starts, sizes = places.view(np.int64) >> 32, places.view(np.int64) & 0xFFFFFFFF
+        first_pieces = np.searchsorted(cuts, text_offsets)
+        return self._pool.take(ranges(starts, sizes)), offsets_of(sizes)[first_pieces]
+
+    def _add_to_pool(self, pieces: pa.Array) -> np.ndarray:
+        """Tokenize pieces. Gives where each one's ids start in the high half, and how many below."""
+        ids, sizes = self._tokenize(pieces.cast(pa.string()).to_pylist())
+        offsets = self._pooled + offsets_of(sizes)
+        self._pool[self._pooled : offsets[-1]], self._pooled = ids, offsets[-1]
+        return offsets[:-1] << 32 | sizes
+
+
+def _keys(data: np.ndarray, cuts: np.ndarray) -> list[np.ndarray]:
+    """Each piece's leading bytes, filled up with zeros and ending in its length, as 64-bit words."""
+    sizes = np.minimum(np.diff(cuts), _KEY_BYTES)
+    read, spelled = eight_byte_reader(data), np.minimum(sizes, _KEY_BYTES - 1)
+    keys = [read(cuts[:-1], spelled)]
+    for done in range(8, _KEY_BYTES, 8):
+        longer = np.flatnonzero(spelled > done)
+        keys.append(np.zeros(len(sizes), np.uint64))
+        keys[-1][longer] = read(cuts[longer] + done, spelled[longer] - done)
+    keys[-1] |= sizes.view(np.uint64) << np.uint64(56)
+    return keys

@@ -88,11 +88,7 @@ def text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBat
 
 
 def with_computed(
-    rows: DataFrame,
-    source: Column,
-    compute: Callable[[pa.Array], Columns],
-    schema: str,
-    slice_size: int = SLICE_BYTES,
+    rows: DataFrame, source: Column, compute: Callable[[pa.Array], Columns], schema: str
 ) -> DataFrame:
     """Add the columns that ``compute`` makes of slices of a text, array or struct column.
 
@@ -102,7 +98,7 @@ def with_computed(
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for values in batches:
-            for start, end in slice_bounds(_sizes(values), slice_size):
+            for start, end in slice_bounds(_sizes(values), SLICE_BYTES):
                 yield _batch(compute(values[start:end]), fields).to_struct_array()
 
     # The mark keeps the optimizer from calling the function once more for a later filter.

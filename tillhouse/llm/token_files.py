@@ -11,6 +11,7 @@ A token folder holds three Parquet tables, which Spark commits safely on any fil
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -25,7 +26,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 from tillhouse.llm.arrays import bytes_of, offsets_of
 from tillhouse.llm.huffman import HuffmanCode, code_lengths
 from tillhouse.llm.packets import pack, unpack
-from tillhouse.llm.pieces import LOOKUP_BYTES, PieceMemo
+from tillhouse.llm.pieces import PieceMemo
 from tillhouse.llm.tasks import STEP_SETTINGS, Columns, map_batches, slice_bounds, with_computed
 from tillhouse.llm.vocabularies import ship_vocabulary
 from tillhouse.operators.joins import join_lookup
@@ -78,8 +79,8 @@ def _splits_at_spaces(tokenizer: Tokenizer) -> bool:
         and splitter.use_regex
         and not splitter.add_prefix_space
         and all(tokenizer.token_to_id(byte) is not None for byte in splitter.alphabet())
-        and not any(token.lstrip or token.rstrip for token in added)
-        and all("!" <= character <= "~" for token in added for character in token.content)
+        and not any(token.lstrip or token.rstrip or token.single_word for token in added)
+        and not any(re.search(r"[\s.,]", token.content) for token in added)
     )
 
 
@@ -96,7 +97,7 @@ def write_token_files(
     special_as_text: bool = False,
     max_code_length: int = 20,
     block_size: int = 128,
-    segment_size: int = 2**16,
+    segment_size: int = 2**18,
 ) -> None:
     """Tokenize every whole text, append ``end_id``, and write the ids to a new token folder.
 
@@ -122,35 +123,29 @@ def write_token_files(
 
 
 def _tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, special_as_text: bool) -> DataFrame:
+    """Each document's packed ``ids``. The first of each slice also has the counts of the slice."""
     definition = ship_vocabulary(docs.sparkSession, tokenizer_path)
 
     def compute(texts: pa.Array) -> Columns:
         ids, offsets = _encoder(definition.value, special_as_text).encode(texts)
         ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
-        return {"n_tokens": sizes, "ids": list(map(pack, np.split(ids, np.cumsum(sizes)[:-1])))}
+        counts, others = np.bincount(ids), [None] * (len(texts) - 1)
+        return {
+            "n_tokens": sizes,
+            "ids": list(map(pack, np.split(ids, np.cumsum(sizes)[:-1]))),
+            "used": [np.flatnonzero(counts), *others],
+            "counts": [counts[counts > 0], *others],
+        }
 
     rows = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
-    schema = "n_tokens long, ids binary"
-    return with_computed(rows, F.make_valid_utf8("text"), compute, schema, LOOKUP_BYTES).drop("text")
-
-
-def _unpack_ids(batch: pa.RecordBatch) -> np.ndarray:
-    return np.concatenate([unpack(ids, np.int32) for ids in batch["ids"].to_pylist()])
+    schema = "n_tokens long, ids binary, used array<long>, counts array<long>"
+    return with_computed(rows, F.make_valid_utf8("text"), compute, schema).drop("text")
 
 
 def _count_ids(tokens: DataFrame) -> np.ndarray:
     """How often each id occurs in the corpus. No more rows are collected than there are ids."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        totals = np.zeros(0, np.int64)
-        for batch in batches:
-            counts = np.bincount(_unpack_ids(batch), minlength=len(totals))
-            counts[: len(totals)] += totals
-            totals = counts
-        yield {"id": np.flatnonzero(totals), "count": totals[totals > 0]}
-
-    partial = map_batches(tokens.select("ids"), count, "id long, count long")
-    ids, totals = (column.to_numpy() for column in partial.groupBy("id").sum("count").toArrow())
+    partial = tokens.select(F.inline(F.arrays_zip("used", "counts")))
+    ids, totals = (column.to_numpy() for column in partial.groupBy("used").sum("counts").toArrow())
     counts = np.zeros(ids.max(initial=0) + 1, np.int64)
     counts[ids] = totals
     return counts
@@ -164,7 +159,7 @@ def _encode_segments(
         for batch in batches:
             for start, end in slice_bounds(batch["n_tokens"].to_numpy(), segment_size):
                 members = batch.slice(start, end - start)
-                ids = _unpack_ids(members)
+                ids = np.concatenate([unpack(own, np.int32) for own in members["ids"].to_pylist()])
                 bits, checkpoints = code.encode(ids, block_size)
                 yield {
                     "shard": [TaskContext.get().partitionId()],

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import base64
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 Tokens = tuple[int, ...]
 
@@ -148,13 +148,13 @@ class StreamDecoder:
     Bytes that form no character become U+FFFD, wherever the stream happens to be cut.
     """
 
-    def __init__(self, spellings: Sequence[bytes]):
-        self._spellings = spellings
+    def __init__(self, spell: Callable[[Sequence[int]], bytes]):
+        self._spell = spell
         self._held = b""
 
-    def feed(self, ids: Iterable[int]) -> str:
+    def feed(self, ids: Sequence[int]) -> str:
         """The characters that these ids complete."""
-        data = self._held + b"".join(map(self._spellings.__getitem__, ids))
+        data = self._held + self._spell(ids)
         complete = len(data) - unfinished_bytes(data)
         self._held = data[complete:]
         return data[:complete].decode(errors="replace")

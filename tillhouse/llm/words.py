@@ -11,13 +11,12 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import GOLDEN, content_of, offsets_of, ranges, scramble
+from tillhouse.llm.arrays import GOLDEN, content_of, eight_byte_reader, offsets_of, ranges, scramble
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 # Words up to this many bytes are hashed together, eight bytes at a time; longer ones one by one.
 _SHORT_WORD = 32
-_LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def word_count(text: Column | str) -> Column:
@@ -48,18 +47,12 @@ class Words:
     @cached_property
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
-        sizes = self.ends - self.starts
-        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
-        eight_at = np.ndarray(len(self.data), "<u8", padded, strides=(1,))
-
-        def chunk(words: np.ndarray | slice, done: int) -> np.ndarray:
-            rest = np.minimum(sizes[words] - done, 8)
-            return eight_at[self.starts[words] + done] & _LOW_BYTES[rest]
-
-        hashes = scramble(sizes.view(np.uint64) * GOLDEN ^ chunk(slice(None), 0))
+        starts, sizes, read = self.starts, self.ends - self.starts, eight_byte_reader(self.data)
+        hashes = scramble(sizes.view(np.uint64) * GOLDEN ^ read(starts, sizes))
         longer = np.flatnonzero(sizes > 8)
         for done in range(8, _SHORT_WORD, 8):
-            hashes[longer] = scramble(hashes[longer] ^ chunk(longer, done))
+            further = read(starts[longer] + done, sizes[longer] - done)
+            hashes[longer] = scramble(hashes[longer] ^ further)
             longer = longer[sizes[longer] > done + 8]
         for word in longer:
             hashes[word] = xxhash.xxh3_64_intdigest(self.data[self.starts[word] : self.ends[word]])
