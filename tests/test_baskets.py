@@ -36,7 +36,7 @@ def count_sets(contents: dict[str, list[int]], size: int) -> Counter:
 
 
 @pytest.mark.parametrize("min_count", [1, 3, 12])
-def test_pairs_are_counted_exactly_across_masks_and_tiles(spark, min_count):
+def test_pairs_are_counted_exactly_across_skips_and_tiles(spark, min_count):
     contents = random_baskets(min_count, [60, 55, 40, *[9] * 90, *[3] * 200, 1], products=60)
     members = frame(
         spark,
@@ -61,6 +61,16 @@ def test_a_huge_basket_counts_without_its_pairs_being_listed(spark):
     assert_rows(pairs.select(PAIR_COLUMNS), [(5, 9, 3), (9, 5, 3)])
 
 
+def test_hundreds_of_wide_baskets_count_without_their_pairs_being_listed(spark):
+    wide = [(f"w{item // 200}-{copy}", item) for item in range(40_000) for copy in range(2)]
+    small = [(f"s{item // 200}", item) for item in range(40_000) if item % 200 < 2]
+    members = baskets.Baskets(frame(spark, "invoiceno string, product_id bigint", wide + small))
+    *_, listed = members.propose_pairs(min_count=3)
+    assert listed.count() == 200
+    expected = [(item + a, item + 1 - a, 3) for item in range(0, 40_000, 200) for a in range(2)]
+    assert_rows(members.frequent_pairs(min_count=3).select(PAIR_COLUMNS), expected)
+
+
 def test_each_product_gets_its_most_frequent_partners(spark):
     contents = random_baskets(4, [80, 70, *[4] * 150, 1], products=80)
     support, pairs = count_sets(contents, 1), count_sets(contents, 2)

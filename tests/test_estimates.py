@@ -70,3 +70,14 @@ def test_column_cardinality(spark, data_dir):
         for name, values in columns.items()
     ]
     assert rows_of(estimates.approx_column_cardinality(spark, data_dir)) == expected
+
+
+@pytest.mark.parametrize("share", [1e-4, 1e-7])
+def test_no_share_is_too_fine(spark, odd_dir, share):
+    orders = in_duckdb(odd_dir, definition("typed_orders"))
+    exact = {
+        (key, entry["values"], entry["counts"])
+        for key in ("product_id", "customer_id")
+        for entry in orders[key].drop_null().value_counts().to_pylist()
+    }
+    assert set(rows_of(estimates.approx_frequent_keys(spark, odd_dir, share=share))) == exact

@@ -93,6 +93,11 @@ def test_sums_keep_fractions_of_a_cent_and_round_halves_away_from_zero(spark):
     ]
 
 
+def test_an_unrounded_sum_keeps_even_the_tiniest_amount(spark):
+    (total,) = frame(spark, "line_amount double", [(1e-9,), (2e-12,)]).agg(money_sum()).first()
+    assert math.isclose(total, 1.002e-9)
+
+
 def test_a_percentage_of_less_than_a_cent_is_null(spark):
     rows = frame(spark, "part double, whole double", [(1.0, 16.0), (1.0, -16.0), (1.0, 0.004)])
     percentages = rows.select(percent_of(F.col("part"), F.col("whole")))

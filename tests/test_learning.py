@@ -1,7 +1,7 @@
 """The models: accurate on held-out data, blind to what they predict, and defined on odd input."""
 
 import random
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -60,6 +60,19 @@ def test_the_forecast_beats_repeating_the_last_period_without_seeing_the_next(bu
     assert_rows(blind.drop("actual_units"), forecast.drop("actual_units"))
 
 
+def test_bulk_products_old_history_and_a_quiet_last_period_are_all_forecast(spark):
+    def sold(product: int, units: int, period: int) -> dict:
+        day = CUTOFF - timedelta(days=28 * period)
+        return sale(product_id=product, quantity=units, date_id=int(f"{day:%Y%m%d}"))
+
+    sales = [sold(product, 1, period) for product in range(200) for period in range(1, 7)]
+    sales += [*(sold(500, 500, period) for period in range(1, 7)), sold(501, 9, 30), sold(502, 9, 40)]
+    forecast = forecast_product_demand(frame(spark, FACT_SALES, sales), CUTOFF)
+    units = dict(rows_of(forecast, "product_id", "forecast_units"))
+    assert (units[0], units[500]) == pytest.approx((1, 500), rel=0.01)
+    assert units[501] > units[502] > 0
+
+
 def test_the_forecast_is_set_beside_the_real_units(spark, odd_dir):
     statement = f"""
         SELECT
@@ -201,6 +214,22 @@ def test_planted_invoices_are_flagged_for_the_right_reason(spark):
     assert reasons["mispriced"] == "price_against_catalog" and "quantity" in reasons["bulk"]
 
 
+def test_a_whole_invoice_is_flagged_for_an_odd_combination_of_ordinary_traits(spark):
+    def lines(number: str, product: int, units: int) -> list[dict]:
+        line = sale(invoiceno=number, product_id=product, quantity=units, unit_price=2.0**product)
+        return [line, line | {"customer_id": -1}, line | {"country": "UNKNOWN"}]
+
+    # Cheap products sell in bulk and dear ones singly; nobody buys just a few cheap ones.
+    sales = [line for n in range(900) for line in lines(str(n), n % 9, 2 ** (8 - n % 9))]
+    sales += [line for n in range(900, 1200) for line in lines(str(n), n % 9, 2 ** (8 - n % 9)) * 20]
+    catalog = [{"product_id": product, "catalog_price": 2.0**product} for product in range(9)]
+    fact = frame(spark, FACT_SALES, sales + lines("odd", 2, 4) * 20)
+    scored = detect_unusual_invoices(fact, frame(spark, DIM_PRODUCT, catalog))
+    assert scored.count() == 1201
+    columns = ["invoiceno", "customer_id", "country", "line_count", "only_in_combination"]
+    assert rows_of(scored.where("is_unusual"), *columns) == [("odd", 1, "FR", 60, True)]
+
+
 @pytest.mark.parametrize(
     "name, learned",
     [

@@ -3,7 +3,8 @@
 A plain sum of doubles drifts with the order of its terms, which can swap two entries of a ranking
 or make a stream disagree with a rebuild. Here each amount is split into whole cents and millionths
 of a cent. Both parts are whole numbers, which doubles add exactly up to 2**53 (ninety trillion in
-currency), at the speed of a double sum and without the overflow errors of a decimal one.
+currency), at the speed of a double sum and without the overflow errors of a decimal one. What is
+finer still, which no real price has, is added as it is.
 """
 
 from __future__ import annotations
@@ -14,13 +15,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STEPS_PER_CENT = 1_000_000
+# A part of an amount that is smaller than this is the rounding error of its double.
+_NOISE = 1e-14
 
 
 def _sum_in_cents(amount: Column | str) -> Column:
     scaled = (F.col(amount) if isinstance(amount, str) else amount) * 100
     whole = F.rint(scaled)
-    steps = F.rint(F.nanvl(scaled - whole, F.lit(0.0)) * _STEPS_PER_CENT)
-    return F.sum(whole) + F.sum(steps) / _STEPS_PER_CENT
+    fraction = F.nanvl(scaled - whole, F.lit(0.0))
+    steps = F.rint(fraction * _STEPS_PER_CENT)
+    rest = fraction - steps / _STEPS_PER_CENT
+    finer = F.when(F.abs(rest) > F.abs(scaled) * _NOISE, rest).otherwise(0.0)
+    return F.sum(whole) + F.sum(steps) / _STEPS_PER_CENT + F.sum(finer)
 
 
 def money_sum(amount: Column | str = "line_amount") -> Column:

@@ -1,14 +1,14 @@
 """A forecast of each product's units for the period after a cutoff.
 
 Most products sell too rarely for their own last period to say much, while the shop as a whole is
-steady from one period to the next. So the forecast is the shop's latest volume, divided among the
-products by their shares of a long history in which older periods weigh less. How fast they fade is
-chosen by forecasting the last period before the cutoff from the ones before it.
+steady from one period to the next. So the forecast is the shop's recent volume, divided among the
+products by their shares of the whole history, in which older periods weigh less. How fast they fade
+is chosen by forecasting the last period with sales from the ones before it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -19,58 +19,60 @@ from tillhouse.functions.sales import is_known, is_purchase
 from tillhouse.operators.summaries import sum_or_zero
 from tillhouse.sources.scratch import materialize
 
-# Periods older than this many weigh as much as the oldest of them.
-HISTORY_PERIODS = 26
-# The weights of a period, relative to the one after it, that are tried.
+# The weights of a period in a product's share, relative to the one after it, that are tried.
 DECAYS = (0.6, 0.8, 0.9, 0.97)
-# A quantity this many standard deviations above the mean, in logarithms, counts as only that much.
-SPIKE_DEVIATIONS = 4
+# The same for the shop's volume, which has little noise and can follow the seasons closely.
+VOLUME_DECAY = 0.3
 
 
 def forecast_product_demand(fact: DataFrame, cutoff: date, days: int = 28) -> DataFrame:
     """The next period's actual, repeated and forecast units of each product sold by the cutoff."""
     # Period 0 ends on the cutoff, period 1 is the one before it, and period -1 is to be forecast.
-    period, quantity = F.col("period"), F.col("quantity")
+    period = F.col("period")
     age = F.floor(F.datediff(F.lit(cutoff), date_of_key(F.col("date_id"))) / days)
-    purchases = materialize(
-        fact.where(is_purchase() & is_known("product_id")).select(
-            "product_id", "quantity", F.least(age, F.lit(HISTORY_PERIODS - 1)).alias("period")
-        )
+    sold = materialize(
+        fact.where(is_purchase() & is_known("product_id"))
+        .groupBy("product_id", age.alias("period"))
+        .agg(F.sum("quantity").alias("units"))
     )
-    size = F.log(quantity)
-    spike = F.ceil(F.exp(F.avg(size) + SPIKE_DEVIATIONS * F.stddev_pop(size)))
-    typical = F.least(quantity, F.lit(purchases.where(period >= 0).agg(spike).first()[0]))
-
-    def units_in(number: int, units: str) -> Column:
-        return sum_or_zero(F.when(period == number, F.col(units)))
-
-    history = [f"typical_{number}" for number in range(HISTORY_PERIODS)]
-    series = materialize(
-        purchases.groupBy("product_id", "period")
-        .agg(F.sum(quantity).alias("units"), F.sum(typical).alias("typical"))
-        .groupBy("product_id")
+    # The calendar bounds the number of periods.
+    volumes = dict(sold.where(period >= 0).groupBy(period).sum("units").collect())
+    return (
+        sold.groupBy("product_id")
         .agg(
             (F.max(period) >= 0).alias("has_history"),
-            units_in(-1, "units").alias("actual_units"),
-            units_in(0, "units").alias("naive_units"),
-            *(units_in(number, "typical").alias(name) for number, name in enumerate(history)),
+            _units_in(-1).alias("actual_units"),
+            _units_in(0).alias("naive_units"),
+            _project(volumes, _best_decay(sold, volumes)).alias("forecast_units"),
         )
         .where("has_history")
+        .drop("has_history")
     )
-    volumes = list(series.agg(*map(sum_or_zero, history)).first())
-    trials = (_project(history[1:], volumes[1:], decay) for decay in DECAYS)
-    errors = series.agg(*(sum_or_zero(F.abs(trial - F.col(history[0]))) for trial in trials))
-    _, decay = min(zip(errors.first(), DECAYS))
-    forecast = _project(history, volumes, decay).alias("forecast_units")
-    return series.select("product_id", "actual_units", "naive_units", forecast)
-
-
-def _project(history: Sequence[str], volumes: Sequence[int], decay: float) -> Column:
-    """A product's faded share of the history, latest period first, times the latest volume."""
-    faded_volume = sum(decay**age * volume for age, volume in enumerate(volumes))
-    terms = [
-        F.col(name) * (decay**age * volumes[0] / faded_volume)
-        for age, name in enumerate(history)
-        if volumes[age]
-    ]
-    return sum(terms, F.lit(0.0))
+
+
+def _units_in(period: int) -> Column:
+    return sum_or_zero(F.when(F.col("period") == period, F.col("units")))
+
+
+def _best_decay(sold: DataFrame, volumes: Mapping[int, int]) -> float:
+    latest = min(volumes, default=0)
+    earlier = {period: volume for period, volume in volumes.items() if period > latest}
+    misses = F.array(*(F.abs(_project(earlier, decay) - _units_in(latest)) for decay in DECAYS))
+    trials = sold.groupBy("product_id").agg(misses.alias("misses"))
+    errors = trials.agg(*(sum_or_zero(F.col("misses")[trial]) for trial in range(len(DECAYS))))
+    return min(zip(errors.first(), DECAYS))[1]
+
+
+def _project(volumes: Mapping[int, int], decay: float) -> Column:
+    """Aggregate: a product's faded share of some periods' volumes, times their smoothed volume."""
+    if not volumes:
+        return F.lit(0.0)
+    latest = min(volumes)
+
+    def faded(rate: float) -> float:
+        return sum(rate ** (period - latest) * volume for period, volume in sorted(volumes.items()))
+
+    volume = faded(VOLUME_DECAY) / sum(VOLUME_DECAY ** (period - latest) for period in volumes)
+    age = F.col("period") - latest
+    own = sum_or_zero(F.when(age >= 0, F.pow(F.lit(decay), age) * F.col("units")))
+    return own * (volume / faded(decay))

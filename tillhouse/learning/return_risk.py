@@ -3,9 +3,6 @@
 The features are the price and the return rates of the purchase's category, product and customer. A
 rate over few purchases is pulled towards a broader one. A training purchase only sees rates from
 the folds it is not in; its own outcome would otherwise leak into its features.
-
-For the fit, all training purchases are counted on a grid of feature values. The solver's passes
-then cover the occupied grid points, whose number hardly grows with the sales.
 """
 
 from __future__ import annotations
@@ -29,7 +26,6 @@ FOLDS = 5
 # The number of purchases at which a rate counts as much as the broader rate it is pulled towards.
 PRIOR_PURCHASES = 30
 RATED_BY = ("category", "product_id", "customer_id")
-GRID_STEP = 0.125
 
 
 def labeled_purchases(fact: DataFrame, within_days: int) -> DataFrame:
@@ -68,13 +64,13 @@ def predict_returns(
     if returned in (0, count):
         return scored.select(*result, F.lit(overall).alias("return_score"))
     tallies = side_by_side(fact.sparkSession, partial(_tallies, training), RATED_BY)
-    point = F.array(*(F.rint(feature / GRID_STEP) * GRID_STEP for feature in _features(overall)))
+    values = F.array(_features(overall))
     label = F.col("was_returned").cast("double").alias("label")
-    grid = _with_tallies(training, tallies).groupBy(point.alias("point"), label).count()
-    solver = LogisticRegression(weightCol="count", regParam=1e-4, tol=1e-5)
-    model = solver.fit(materialize(grid).withColumn("features", array_to_vector("point")))
+    examples = materialize(_with_tallies(training, tallies).select(values.alias("values"), label))
+    solver = LogisticRegression(regParam=1e-4, tol=1e-5)
+    model = solver.fit(examples.withColumn("features", array_to_vector("values")))
 
-    features = array_to_vector(F.array(_features(overall)))
+    features = array_to_vector(values)
     predictions = model.transform(_with_tallies(scored, tallies).withColumn("features", features))
     return predictions.select(*result, vector_to_array("probability")[1].alias("return_score"))
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import at_most_finite, rounded_sum
 from tillhouse.functions.sales import is_known, is_returned
+from tillhouse.model import UNKNOWN, UNKNOWN_KEY
 from tillhouse.operators.joins import join_lookup
 from tillhouse.sources.scratch import materialize
 
@@ -30,6 +31,8 @@ TRAITS = (
 )
 # Invoices farther out than this are left out of the second fit.
 NORMAL_DISTANCE = 5.0
+# A trait within so many standard deviations of its mean is ordinary, taken alone.
+ORDINARY_DEVIATIONS = 3.0
 # Added to every variance, so that a trait which hardly varies does not make any wobble an outlier.
 VARIANCE_FLOOR = 0.02
 
@@ -37,10 +40,13 @@ VARIANCE_FLOOR = 0.02
 def detect_unusual_invoices(
     fact: DataFrame, dim_product: DataFrame, max_distance: float = 7.0
 ) -> DataFrame:
-    """Score every numbered invoice, and flag those beyond ``max_distance`` with a main reason."""
+    """Score every numbered invoice, and flag those beyond ``max_distance`` with a main reason.
+
+    ``only_in_combination`` marks the flagged ones that no rule on a single trait would find.
+    """
     invoices = materialize(_with_traits(materialize(_invoices(fact, dim_product))))
-    first_fit = _contributions(invoices)
-    contributions = _contributions(invoices.where(_distance(first_fit) <= NORMAL_DISTANCE))
+    first_fit, _ = _fit(invoices)
+    contributions, ordinary = _fit(invoices.where(_distance(first_fit) <= NORMAL_DISTANCE))
 
     parts = F.col("parts")
     largest = F.array_position(parts, F.array_max(parts)).cast("int")
@@ -50,26 +56,34 @@ def detect_unusual_invoices(
         invoices.withColumn("parts", contributions)
         .withColumn("anomaly_score", _distance(parts))
         .withColumns({"is_unusual": unusual, "main_reason": F.when(unusual, main_trait)})
+        .withColumn("only_in_combination", unusual & ordinary)
         .drop("traits", "parts")
     )
 
 
 def _invoices(fact: DataFrame, dim_product: DataFrame) -> DataFrame:
-    """One row per invoice number, customer and country. Sizes are in logarithms."""
+    """One row per invoice number, which a dirty id or country on some of its lines does not split.
+
+    Sizes are in logarithms. The gap to the catalog is a mean, as one wrong price has its own rule.
+    """
     prices = dim_product.groupBy("product_id").agg(F.max("catalog_price").alias("catalog_price"))
     quantity = F.log1p(F.abs(F.col("quantity").cast("double")))
     gap = F.abs(F.log(F.abs("unit_price")) - F.log("catalog_price"))
+    customer = F.max(F.when(is_known("customer_id"), F.col("customer_id")))
+    country = F.max(F.nullif(F.col("country"), F.lit(UNKNOWN)))
     gross = at_most_finite(F.sum(F.abs("line_amount")))
     return (
         join_lookup(fact.where(F.col("invoiceno") != ""), prices, "product_id")
-        .groupBy("invoiceno", "customer_id", "country")
+        .groupBy("invoiceno")
         .agg(
+            F.coalesce(customer, F.lit(UNKNOWN_KEY)).alias("customer_id"),
+            F.coalesce(country, F.lit(UNKNOWN)).alias("country"),
             F.count("*").alias("line_count"),
             rounded_sum().alias("amount"),
             F.avg(quantity).alias("typical_quantity"),
             F.max(quantity).alias("largest_quantity"),
             F.avg(F.log1p(F.abs("unit_price"))).alias("price_level"),
-            F.coalesce(F.max(gap), F.lit(0.0)).alias("price_against_catalog"),
+            F.coalesce(F.avg(gap), F.lit(0.0)).alias("price_against_catalog"),
             F.log1p(gross).alias("gross_amount"),
             F.avg(is_returned().cast("int")).alias("returned_share"),
         )
@@ -86,19 +100,19 @@ def _with_traits(invoices: DataFrame) -> DataFrame:
     rows = join_lookup(invoices, habits, "customer_id")
     rows = join_lookup(rows, destinations, ["customer_id", "country"], keys_from=invoices)
 
-    others = F.col("others")
+    others, placed = F.col("others"), F.col("country") != UNKNOWN
     derived = {
         "line_count": F.log("line_count"),
         "amount_for_customer": F.col("gross_amount") - F.col("amounts") / (others + 1),
-        "country_for_customer": F.log((others + 1) / F.col("sent_here")),
+        "country_for_customer": F.when(placed, F.log((others + 1) / F.col("sent_here"))),
     }
     traits = (F.coalesce(derived.get(name, F.col(name)), F.lit(0.0)) for name in TRAITS)
     described = rows.withColumn("traits", F.array(*traits))
     return described.select("invoiceno", "customer_id", "country", "line_count", "amount", "traits")
 
 
-def _contributions(normal: DataFrame) -> Column:
-    """Fit the Gaussian. Returns each trait's part of a row's squared distance, as an array."""
+def _fit(normal: DataFrame) -> tuple[Column, Column]:
+    """Fit the Gaussian. Gives each trait's part of a squared distance, and if all are ordinary."""
     size = len(TRAITS)
     rows, columns = np.triu_indices(size)
     means = ", ".join(f"avg(traits[{i}])" for i in range(size))
@@ -108,13 +122,17 @@ def _contributions(normal: DataFrame) -> Column:
 
     moments = np.empty((size, size))
     moments[rows, columns] = moments[columns, rows] = upper
-    precision = np.linalg.inv(moments - np.outer(mean, mean) + VARIANCE_FLOOR * np.eye(size))
+    covariance = moments - np.outer(mean, mean) + VARIANCE_FLOOR * np.eye(size)
+    precision = np.linalg.inv(covariance)
     offsets = [f"(traits[{i}] - ({value:.17e}))" for i, value in enumerate(mean)]
     pulls = [
         " + ".join(f"({weight:.17e}) * {offset}" for weight, offset in zip(row, offsets))
         for row in precision
     ]
-    return F.array(*(F.expr(f"{offset} * ({pull})") for offset, pull in zip(offsets, pulls)))
+    parts = F.array(*(F.expr(f"{offset} * ({pull})") for offset, pull in zip(offsets, pulls)))
+    limits = ORDINARY_DEVIATIONS * np.sqrt(covariance.diagonal())
+    within = (f"abs({offset}) <= {limit:.17e}" for offset, limit in zip(offsets, limits))
+    return parts, F.expr(" AND ".join(within))
 
 
 def _distance(contributions: Column) -> Column:

@@ -4,10 +4,9 @@ A basket is the set of known products bought on one invoice. It is kept as one r
 never as a whole. Three things keep the pairs of a huge basket from being listed:
 
 * Products in too few baskets to be part of a result are dropped first.
-* The widest baskets become bits of a mask on each product, so that the number of them two products
-  share is a bit count. A pair that needs n common baskets cannot owe them all to the n - 1 widest
-  baskets of either product, so those need not propose it (prefix filtering, as in Chaudhuri, Ganti
-  and Kaushik, 2006).
+* A pair that needs n common baskets cannot owe them all to the n - 1 widest baskets of either
+  product, so those need not propose it (prefix filtering, as in Chaudhuri, Ganti and Kaushik, 2006).
+  Each product skips such baskets of its own, and the pairs it is proposed for are looked up in them.
 * What remains of a basket is cut into cells of bounded size, which spread over the cluster.
 """
 
@@ -16,18 +15,18 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.sales import is_known, is_purchase
 from tillhouse.operators.joins import join_lookup
-from tillhouse.operators.ranking import top_k, top_k_per_group
+from tillhouse.operators.ranking import top_k_per_group
 from tillhouse.operators.summaries import stack, sum_or_zero
 from tillhouse.sources.scratch import materialize
 
 # A basket with more products than this is wide, and is cut into tiles of about this many.
 TILE_SIZE = 64
-MASK_BITS = 63
+_PAIR = ("lesser", "greater")
 
 
 class Baskets:
@@ -43,7 +42,7 @@ class Baskets:
             sizes.groupBy(wide_number).agg(F.max("count").alias("size"), F.count("*").alias("n"))
         )
         self.count: int = census.agg(sum_or_zero("n")).first()[0]
-        self._wide = census.dropna()
+        self._wide = census.dropna().drop("n")
 
     @classmethod
     def of_sales(cls, fact: DataFrame) -> Baskets:
@@ -57,23 +56,17 @@ class Baskets:
         A pair comes in both orders, with its ``pair_count`` and with the numbers of baskets that
         hold either product, ``support`` and ``partner_support``.
         """
-        placed = join_lookup(self.members, self._layout(), "invoiceno")
-        placed = placed.fillna({"tiles": 1, "bit": 0})
-        products = materialize(
-            placed.groupBy("product_id")
-            .agg(F.count("*").alias("support"), F.bit_or("bit").alias("mask"))
-            .where(F.col("support") >= min_count)
-        )
-        bit, mask = F.col("bit"), F.col("mask")
-        proposes = (bit == 0) | (F.bit_count(mask.bitwiseAND(bit - 1)) >= min_count - 1)
-        masked = join_lookup(placed, products, "product_id", "inner", keys_from=self.members)
-        # A basket with a bit only proposes pairs; it is counted through the masks.
-        pairs = materialize(
-            _pairs_by_cell(masked.where(proposes))
-            .groupBy("lesser", "greater")
-            .agg((F.count_if(bit == 0) + F.max("shared_bits")).alias("pair_count"))
-            .where(F.col("pair_count") >= min_count)
+        products, skipped, listed = self.propose_pairs(min_count)
+        count = F.col("pair_count")
+        proposed = listed.groupBy(*_PAIR).agg(
+            F.count("*").alias("pair_count"), F.max("skips").alias("skips")
         )
+        pairs = materialize(proposed.where(count + F.col("skips") >= min_count))
+        if not skipped.isEmpty():
+            unlisted = self._shared_skips(pairs.where(F.col("skips") > 0), skipped)
+            both = pairs.drop("skips").unionByName(unlisted.withColumn("pair_count", F.lit(1)))
+            totals = both.groupBy(*_PAIR).agg(F.sum(count).alias("pair_count"))
+            pairs = materialize(totals.where(count >= min_count))
 
         orders = "stack(2, lesser, greater, greater, lesser) AS (product_id, partner_id)"
         ordered = pairs.selectExpr(orders, "pair_count")
@@ -82,27 +75,54 @@ class Baskets:
         supported = join_lookup(ordered, supports, "product_id", "inner")
         return join_lookup(supported, partners, "partner_id", "inner", keys_from=ordered)
 
-    def _layout(self) -> DataFrame:
-        """Each wide basket's number of ``tiles``; the widest also get a ``bit``, lowest first."""
-        widest = top_k(self._wide, F.col("size"), MASK_BITS, ["invoiceno"]).collect()
-        numbers = F.lit([basket.invoiceno for basket in widest]).cast("array<string>")
-        return self._wide.withColumn("place", F.array_position(numbers, F.col("invoiceno"))).select(
-            "invoiceno",
-            F.ceil(F.col("size") / self._tile_size).cast("int").alias("tiles"),
-            F.expr("if(place > 0, shiftleft(1L, int(place) - 1), 0)").alias("bit"),
+    def propose_pairs(self, min_count: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The products in enough baskets, the baskets that they skip, and the pairs in the others.
+
+        Skipping a basket saves a pair for each of its products, and costs a lookup for each product
+        of the baskets that are not skipped. So a product skips only those wider than all these.
+        """
+        size = F.col("size")
+        sized = join_lookup(self.members, self._wide, "invoiceno").fillna({"size": self._tile_size})
+        products = materialize(
+            sized.groupBy("product_id")
+            .agg(F.count("*").alias("support"), F.sum(size).alias("reach"))
+            .where(F.col("support") >= min_count)
         )
+        in_wide = sized.where(size > self._tile_size)
+        widest = top_k_per_group(in_wide, ["product_id"], [size.desc(), "invoiceno"], min_count - 1)
+        rest = F.col("reach") - F.sum(size).over(Window.partitionBy("product_id"))
+        weighed = widest.join(products, "product_id").withColumn("rest", rest)
+        skipped = materialize(weighed.where(size > F.col("rest")).select("product_id", "invoiceno"))
+
+        skips = skipped.groupBy("product_id").agg(F.collect_list("invoiceno").alias("skipped"))
+        frequent = materialize(products.select("product_id").join(skips, "product_id", "left"))
+        members = join_lookup(sized, frequent, "product_id", "inner", keys_from=self.members)
+        proposing = members.where(~F.array_contains("skipped", F.col("invoiceno")).eqNullSafe(True))
+        layout = {
+            "tiles": F.ceil(size / self._tile_size).cast("int"),
+            "skips": F.coalesce(F.array_size("skipped"), F.lit(0)),
+        }
+        return products, skipped, _pairs_by_cell(proposing.withColumns(layout))
+
+    def _shared_skips(self, pairs: DataFrame, skipped: DataFrame) -> DataFrame:
+        """A pair once for each basket that holds both products and that one of them skipped."""
+        sides = "stack(2, lesser, greater, greater, lesser) AS (skipper, product_id)"
+        by_skipper = skipped.withColumnRenamed("product_id", "skipper")
+        lookups = join_lookup(pairs.selectExpr(*_PAIR, sides), by_skipper, "skipper", "inner")
+        found = lookups.join(self.members, ["invoiceno", "product_id"], "left_semi")
+        return found.select(*_PAIR, "invoiceno").distinct().drop("invoiceno")
 
 
 def _pairs_by_cell(members: DataFrame) -> DataFrame:
     """Pair products within cells. A cell holds two tiles of a basket, or one tile on its own."""
     tile, other = F.col("tile"), F.col("other")
-    product = F.struct("product_id", "mask")
+    product = F.struct("product_id", "skips")
     cells = (
         members.withColumn("tile", F.pmod(F.xxhash64("product_id"), F.col("tiles")))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         .withColumns({"low": F.least(tile, other), "high": F.greatest(tile, other)})
         .repartition("invoiceno", "low", "high")
-        .groupBy("invoiceno", "low", "high", "bit")
+        .groupBy("invoiceno", "low", "high")
         .agg(
             F.collect_list(F.when(tile <= other, product)).alias("lows"),
             F.collect_list(F.when(tile > other, product)).alias("highs"),
@@ -111,14 +131,13 @@ def _pairs_by_cell(members: DataFrame) -> DataFrame:
     one, two, two_tiles = F.col("one"), F.col("two"), F.col("low") < F.col("high")
     return (
         cells.withColumn("partners", F.when(two_tiles, F.col("highs")).otherwise(F.col("lows")))
-        .select("*", F.inline("lows").alias("one", "one_mask"))
-        .select("*", F.inline("partners").alias("two", "two_mask"))
+        .select("*", F.inline("lows").alias("one", "one_skips"))
+        .select("*", F.inline("partners").alias("two", "two_skips"))
         .where(two_tiles | (one < two))
         .select(
             F.least(one, two).alias("lesser"),
             F.greatest(one, two).alias("greater"),
-            F.bit_count(F.col("one_mask").bitwiseAND(F.col("two_mask"))).alias("shared_bits"),
-            "bit",
+            (F.col("one_skips") + F.col("two_skips")).alias("skips"),
         )
     )
 
@@ -159,6 +178,8 @@ def frequent_product_sets(
 
     holders = members.select("invoiceno", F.array("product_id").alias("products"))
     while not (candidates := materialize(_candidates(levels[-1], steps))).isEmpty():
+        used = candidates.select(F.explode("products").alias("product_id")).distinct()
+        members = materialize(join_lookup(members, used, "product_id", "left_semi"))
         stems = candidates.select(_all_but_last().alias("products")).distinct()
         holders = materialize(_holders_of(stems, holders, members))
         counted = _holders_of(candidates, holders, members).groupBy("products").count()

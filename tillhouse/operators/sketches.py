@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ HLL_BITS = 14
 QUANTILE_ACCURACY = 2_000
 # With this many counters, a key's estimated rows are off by less than 0.1% of all rows.
 TRACKED_KEYS = 4_000
+# The most counters that Spark gives one sketch.
+MOST_TRACKED_KEYS = 1_000_000
 # The sketches of all tasks are first merged in this many groups, so that no task merges them all.
 MERGE_GROUPS = 256
 
@@ -79,14 +83,16 @@ def approx_basket_quantiles(fact: DataFrame) -> DataFrame:
 def approx_frequent_keys(orders_raw: DataFrame, share: float = 0.01) -> DataFrame:
     """The product and customer ids on at least ``share`` of the raw rows, with estimated counts.
 
-    Ids a little below that share may be listed too, but none below half of it.
+    Ids a little below that share may be listed too, but none below half of it. The sketch grows with
+    the fineness of the share, and for one that is finer than any sketch the ids are counted exactly.
     """
-    if share < 10 / TRACKED_KEYS:
-        raise ValueError(f"shares below {10 / TRACKED_KEYS} are too fine for the sketch")
-    sketches = {
-        key: F.expr(f"approx_top_k_accumulate({key}, {TRACKED_KEYS})") for key in FOREIGN_KEYS
-    }
-    merged = f"approx_top_k_combine(sketch, {TRACKED_KEYS})"
+    tracked = max(TRACKED_KEYS, math.ceil(20 / share))
+    if tracked > MOST_TRACKED_KEYS:
+        ids = type_orders(orders_raw).unpivot([], list(FOREIGN_KEYS), "key_name", "key_value")
+        counts = ids.dropna().groupBy(ids.columns).agg(F.count("*").alias("approx_rows"))
+        return counts.where(F.col("approx_rows") >= share * orders_raw.count())
+    sketches = {key: F.expr(f"approx_top_k_accumulate({key}, {tracked})") for key in FOREIGN_KEYS}
+    merged = f"approx_top_k_combine(sketch, {tracked})"
     top = F.expr(f"approx_top_k_estimate({merged}, {int(2 / share)})")
     frequent = F.col("approx_rows") >= 0.75 * share * F.col("rows")
     return (

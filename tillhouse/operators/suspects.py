@@ -10,9 +10,6 @@ from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.ranking import running_totals
 from tillhouse.sources.scratch import materialize
 
-# Every unlisted spelling is compared with every alias, which suits only a table kept by hand.
-MAX_ALIASES = 10_000
-
 
 def median_prices(lines: DataFrame) -> DataFrame:
     """The exact lower median of each product's unit prices, one per line."""
@@ -39,30 +36,24 @@ def suggest_country_aliases(
     orders_raw: DataFrame, country_aliases: DataFrame, max_distance: int = 2
 ) -> DataFrame:
     """Each unlisted country spelling, with the nearest alias if that is a few edits away."""
-    aliases = dict(country_aliases.select("spelling", "country_code").take(MAX_ALIASES + 1))
-    if len(aliases) > MAX_ALIASES:
-        raise ValueError(f"cannot compare spellings with more than {MAX_ALIASES} aliases")
-    unlisted = (
-        orders_raw.select(country_spelling(F.col("country")).alias("raw_spelling"))
-        .where(~F.col("raw_spelling").isin("", *aliases))
-        .groupBy("raw_spelling")
+    raw, alias = F.col("raw_spelling"), F.col("spelling")
+    unlisted = materialize(
+        orders_raw.groupBy(country_spelling(F.col("country")).alias("raw_spelling"))
         .agg(F.count("*").alias("row_count"))
+        .where(raw != "")
+        .join(country_aliases, raw == alias, "left_anti")
     )
-    listed = F.array(*(F.struct(F.lit(text), F.lit(code)) for text, code in aliases.items()))
     # Texts are at least as far apart as their lengths, which settles long notes without comparing.
-    of_like_length = F.filter(
-        listed.cast("array<struct<spelling string, code string>>"),
-        lambda alias: F.abs(F.length(alias["spelling"]) - F.length("raw_spelling")) <= max_distance,
-    )
-    compared = F.transform(
-        of_like_length,
-        lambda alias: F.struct(
-            F.levenshtein("raw_spelling", alias["spelling"]).alias("distance"),
-            alias["spelling"].alias("nearest_spelling"),
-            alias["code"].alias("country_code"),
-        ),
+    lengths = F.sequence(F.length(alias) - max_distance, F.length(alias) + max_distance)
+    by_length = country_aliases.select(alias, "country_code", F.explode(lengths).alias("length"))
+    match = F.struct("distance", alias.alias("nearest_spelling"), "country_code")
+    nearest = (
+        join_lookup(unlisted.select(raw, F.length(raw).alias("length")), by_length, "length", "inner")
+        .withColumn("distance", F.levenshtein(raw, alias))
+        .where(F.col("distance") <= max_distance)
+        .groupBy(raw)
+        .agg(F.min(match).alias("best"))
     )
-    nearest = F.array_min(F.filter(compared, lambda match: match["distance"] <= max_distance))
-    return unlisted.withColumn("best", nearest).select(
+    return unlisted.join(nearest, "raw_spelling", "left").select(
         "raw_spelling", "row_count", "best.nearest_spelling", "best.country_code", "best.distance"
     )
