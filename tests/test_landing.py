@@ -12,6 +12,7 @@ from tillhouse.sources import catalog, order_files, snapshots
 
 MONDAY, TUESDAY = "2026-06-29", "2026-06-30"
 AWKWARD_LINES = [*ODD_ORDER_LINES, '""', '"a,b",c', "\\", "a\0b,c", "é,🎁", "x," * 30_000, "1", "1"]
+AWKWARD_LINES += ["\t", " \t ", "\x01\x1f"]
 
 
 def upload(spark, day: str, lines: list[str]):
@@ -97,6 +98,21 @@ def test_a_snapshot_replaces_the_one_before(spark, tmp_path):
     assert_rows(snapshots.landed_lines(spark, path), [(line,) for line in lines])
 
 
+def test_a_byte_order_mark_survives_at_the_start_of_a_snapshot(spark, tmp_path):
+    path = snapshot(spark, tmp_path, ["\ufeff{}"])
+    assert_rows(snapshots.landed_lines(spark, path), [("\ufeff{}",)])
+
+
+def test_a_temporary_view_does_not_get_in_the_way_of_a_declaration(spark, tmp_path):
+    path = snapshot(spark, tmp_path, ['{"id": 7}'])
+    for name in ("shadowed", "shadowed_files"):
+        spark.range(3).createOrReplaceTempView(name)
+    for _ in range(2):
+        snapshots.declare_snapshot(spark, "shadowed", path, {"id": "bigint"})
+    assert values_of(spark.table(catalog.full_name(spark, "shadowed")), "id") == [7]
+    assert spark.table("shadowed").count() == 3
+
+
 def test_keys_match_in_any_case_at_every_level(spark, tmp_path):
     line = (
         '{"extra": {"id": 9}, "COMPANY": {"Address": {"coordinates": {"LAT": 1.5, "lng": "n/a"},'
@@ -124,6 +140,7 @@ def test_lines_that_are_not_one_whole_object_are_set_aside(spark, tmp_path):
     malformed = [
         *('{"id": 1', '{"id": 1} and more', '{"id": 1}{"id": 2}', '{"id": 1},{"id": 2}'),
         *('[{"id": 1}]', "{'id': 1}", '{"id": NaN}', "null", "7", '"text"', "timeout"),
+        *('{"id":1},{"id":2}]', '{"id":3},null] trailing text'),
     ]
     path = snapshot(spark, tmp_path, [*malformed, "", "  ", "{}", ' {"id": 3} '])
     assert_rows(snapshots.scan_products_jsonl(spark, path).select("id"), [(None,), (3,)])

@@ -17,10 +17,14 @@ def objects_in_line(line: str) -> str:
     """An array that holds the line's object as a map, and is empty if the line is anything else.
 
     Spark stops reading after a first value. Enclosing the line in a list, ahead of a closing
-    element, makes it read to the end, so that text after the object is noticed.
+    element, makes it read to the end, so that text after the object is noticed. That element holds
+    a hash of the line, so a line that closes the list itself cannot imitate it.
     """
-    values = f"from_json('[' || {line} || ',null]', 'array<map<string,string>>', {_STANDARD_JSON})"
-    single = f"filter(array({values}), found -> size(found) = 2 AND get(found, 0) IS NOT NULL)"
+    seal = f"string(xxhash64({line}))"
+    listed = f"""'[' || {line} || ',{{"' || {seal} || '":0}}]'"""
+    values = f"from_json({listed}, 'array<map<string,string>>', {_STANDARD_JSON})"
+    sealed = f"get(found, 0) IS NOT NULL AND array_contains(map_keys(get(found, 1)), {seal})"
+    single = f"filter(array({values}), found -> {sealed})"
     return f"transform({single}, found -> found[0])"
 
 

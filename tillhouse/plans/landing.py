@@ -25,7 +25,7 @@ from tillhouse.operators.summaries import stack_labeled
 from tillhouse.plans.refresh import refresh, stored_tables, table_summary
 from tillhouse.plans.warehouse import RECIPES, Warehouse
 from tillhouse.session import side_by_side
-from tillhouse.sources import files, order_files, snapshots
+from tillhouse.sources import catalog, files, order_files, snapshots
 from tillhouse.sources.feeds import TEXT_SCANS, Feed, parquet_path
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.uploads import Uploads
@@ -53,7 +53,8 @@ def declare_bronze(lake: Lake) -> dict[str, DataFrame]:
     order_files.declare_orders(lake.spark, CATALOG_NAMES[ORDERS_RAW], lake.path(ORDERS_RAW))
     for table in SNAPSHOTS:
         snapshots.declare_snapshot(lake.spark, CATALOG_NAMES[table], lake.path(table), table.fields)
-    return {name: lake.spark.table(name) for name in CATALOG_NAMES.values()}
+    names = CATALOG_NAMES.values()
+    return {name: lake.spark.table(catalog.full_name(lake.spark, name)) for name in names}
 
 
 def declare_lake(lake: Lake) -> None:
@@ -147,7 +148,13 @@ def register_bronze_tables(
 def load_lake_from_files(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Take the latest uploads through bronze, silver and gold into ten named tables."""
     warehouse = Warehouse(spark, data_dir, root)
-    side_by_side(spark, partial(_land_latest, warehouse), FILE_LINES)
+
+    def land(table: Table) -> None:
+        _land_latest(warehouse, table)
+        if table in SNAPSHOTS:
+            _set_malformed_aside(warehouse.lake, table)
+
+    side_by_side(spark, land, FILE_LINES)
     bronze = declare_bronze(warehouse.lake)
     landed = {table: Feed(warehouse.lake.path(table), scan) for table, scan in TEXT_SCANS.items()}
     refresh(warehouse.with_feeds(landed))

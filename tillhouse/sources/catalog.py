@@ -13,8 +13,14 @@ def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def full_name(spark: SparkSession, name: str) -> str:
+    """A name in the current database, spelled so that no temporary view can stand in for it."""
+    return f"`{spark.catalog.currentDatabase()}`.`{name}`"
+
+
 def drop_name(spark: SparkSession, name: str) -> None:
     """Forget a view or an external table. A managed table would lose its data, so it is refused."""
+    name = full_name(spark, name)
     if not spark.catalog.tableExists(name):
         return
     kind = spark.catalog.getTable(name).tableType
@@ -33,7 +39,7 @@ def register_external_table(
     partition_by: str | None = None,
 ) -> None:
     """Declare a table over the files at a path, in place of any earlier table of that name."""
-    clauses = [f"CREATE TABLE {name} ({schema}) USING {file_format}"]
+    clauses = [f"CREATE TABLE {full_name(spark, name)} ({schema}) USING {file_format}"]
     if options:
         pairs = ", ".join(f"{key} {_literal(value)}" for key, value in options.items())
         clauses.append(f"OPTIONS ({pairs})")
@@ -48,10 +54,10 @@ def register_external_table(
 
 def discover_partitions(spark: SparkSession, name: str) -> None:
     """Make every partition folder of a table visible, including those landed since its creation."""
-    spark.catalog.recoverPartitions(name)
+    spark.catalog.recoverPartitions(full_name(spark, name))
 
 
 def register_view(spark: SparkSession, name: str, columns: Sequence[str], source: str) -> None:
     """Declare a view that selects SQL expressions from a table."""
     drop_name(spark, name)
-    spark.sql(f"CREATE VIEW {name} AS SELECT {', '.join(columns)} FROM {source}")
+    spark.sql(f"CREATE VIEW {full_name(spark, name)} AS SELECT {', '.join(columns)} FROM {source}")

@@ -1,11 +1,13 @@
 """Order files: comma-separated text without quoting, in ``ingestion_date=YYYY-MM-DD`` folders.
 
 Spark's CSV source looks after each file's header, but reads and writes the lines whole. They are
-split afterwards, because its own tokenizer fails on a line with too many commas.
+split afterwards, because its own tokenizer fails on a line with too many commas. It passes over
+lines of nothing but tabs and control characters, so the text source is asked for those.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -28,6 +30,7 @@ _UNCHANGED = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+_PASSED_OVER = r"line_text < '!' AND trim(line_text) != '' AND line_text RLIKE r'^[\x00-\x20]++\z'"
 # Two selections that turn a line into its columns, as SQL so that a catalog view can use them too.
 _SPLIT = [f"split(line_text, ',', {len(ORDER_FIELDS) + 1}) AS fields", "ingestion_date"]
 _COLUMNS = [
@@ -40,11 +43,14 @@ def _text_columns(lines: DataFrame) -> DataFrame:
     return lines.selectExpr(*_SPLIT).selectExpr(*_COLUMNS)
 
 
-def _read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+def _read_lines(
+    reader: Callable[[], DataFrameReader | DataStreamReader], path: str, schema: str = _SCHEMA
+) -> DataFrame:
     # Spark warns about every file whose header differs from the name of the column.
-    schema = _SCHEMA.replace("line_text", f"`{ORDER_HEADER}`")
-    lines = reader.schema(schema).options(**_WHOLE_LINES).csv(path)
-    return lines.withColumnRenamed(ORDER_HEADER, "line_text")
+    headed = schema.replace("line_text", f"`{ORDER_HEADER}`")
+    lines = reader().schema(headed).options(**_WHOLE_LINES).csv(path)
+    passed_over = reader().schema(schema).text(path).where(_PASSED_OVER)
+    return lines.withColumnRenamed(ORDER_HEADER, "line_text").unionByName(passed_over)
 
 
 def land_partition(file_lines: DataFrame, path: str) -> None:
@@ -66,7 +72,7 @@ def land_partition(file_lines: DataFrame, path: str) -> None:
 
 def land_order_files(spark: SparkSession, source: str, path: str, day: date) -> None:
     """Copy the data lines of a CSV file, or of a folder of them, in place of what the day held."""
-    lines = spark.read.schema(f"`{ORDER_HEADER}` string").options(**_WHOLE_LINES).csv(source)
+    lines = _read_lines(lambda: spark.read, source, "line_text string").toDF(ORDER_HEADER)
     folder = f"{path}/ingestion_date={day.isoformat()}"
     lines.write.options(**_UNCHANGED).csv(folder, mode="overwrite")
 
@@ -91,23 +97,27 @@ def scan_orders_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read order files as seven text columns by position, plus the date of their folder.
 
     Missing fields are empty and surplus ones are ignored, so no line fails the scan. Headers and
-    lines of nothing but white space give no row.
+    lines that are empty or only spaces give no row.
     """
-    return _text_columns(_read_lines(spark.read, path))
+    return _text_columns(_read_lines(lambda: spark.read, path))
 
 
 def watch_orders_csv(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """The rows of ``scan_orders_csv`` as a stream, file by file as they land."""
-    return _text_columns(_read_lines(spark.readStream.options(**options), path))
+    return _text_columns(_read_lines(lambda: spark.readStream.options(**options), path))
 
 
 def declare_orders(spark: SparkSession, name: str, path: str) -> None:
     """Make the rows of ``scan_orders_csv`` queryable by name, on top of ``<name>_files``."""
-    source = f"{name}_files"
-    catalog.register_external_table(
-        spark, source, path, _SCHEMA, "csv", _WHOLE_LINES, "ingestion_date"
-    )
-    catalog.register_view(spark, name, _COLUMNS, f"(SELECT {', '.join(_SPLIT)} FROM {source})")
+    selections = []
+    for source, kind, options, wanted in (
+        (f"{name}_files", "csv", _WHOLE_LINES, "true"),
+        (f"{name}_text", "text", {}, _PASSED_OVER),
+    ):
+        catalog.register_external_table(spark, source, path, _SCHEMA, kind, options, "ingestion_date")
+        table = catalog.full_name(spark, source)
+        selections.append(f"SELECT {', '.join(_SPLIT)} FROM {table} WHERE {wanted}")
+    catalog.register_view(spark, name, _COLUMNS, f"({' UNION ALL '.join(selections)})")
 
 
 def split_order_lines(file_lines: DataFrame) -> DataFrame:

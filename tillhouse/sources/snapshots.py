@@ -20,7 +20,9 @@ def _records(fields: Fields) -> str:
 
 def land_snapshot(file_lines: DataFrame, path: str) -> None:
     """Write delivered lines unchanged, in place of the whole previous snapshot."""
-    file_lines.select("line_text").write.mode("overwrite").text(path)
+    # Readers drop a byte order mark at the start of a file, so a blank line goes ahead of one.
+    guarded = F.regexp_replace("line_text", r"\A(?=\uFEFF)", "\n")
+    file_lines.select(guarded).write.mode("overwrite").text(path)
 
 
 def landed_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -57,4 +59,4 @@ def declare_snapshot(spark: SparkSession, name: str, path: str, fields: Fields)
     """Make the rows of ``scan_jsonl`` queryable by name, on top of ``<name>_files``."""
     source = f"{name}_files"
     catalog.register_external_table(spark, source, path, _LINES, "text")
-    catalog.register_view(spark, name, [_records(fields)], source)
+    catalog.register_view(spark, name, [_records(fields)], catalog.full_name(spark, source))

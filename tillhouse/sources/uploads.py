@@ -1,17 +1,21 @@
 """Tell apart the uploads in a table of delivered lines.
 
 An upload is all lines with one ``uploaded_at`` in one slot, and it supersedes that slot's earlier
-uploads. Order lines have a slot per ingestion date; a snapshot feed is a single slot. Only the
-list of uploads leaves the cluster, and it is no longer than the list of delivered files.
+uploads. Order lines have a slot per ingestion date; a snapshot feed is a single slot. Uploads are
+ranked in the cluster, and what leaves it at a time is one upload for each slot.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from functools import cached_property
+from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.sources.scratch import materialize
+
 
 class Uploads:
     """The uploads of one feed, in order of arrival."""
@@ -20,31 +24,35 @@ class Uploads:
         self._lines = file_lines
         dated = "ingestion_date" in file_lines.columns
         self._slot = F.col("ingestion_date") if dated else F.lit("")
-        listed = file_lines.select(self._slot.alias("slot"), F.unix_micros("uploaded_at"))
-        self._arrivals: dict[str, list[int]] = {}
-        for slot, arrival in sorted(listed.distinct().collect()):
-            self._arrivals.setdefault(slot, []).append(arrival)
+        arrival = F.unix_micros("uploaded_at").alias("arrival")
+        self._uploads = file_lines.select(self._slot.alias("slot"), arrival).distinct()
+
+    @cached_property
+    def _latest(self) -> dict[str, int]:
+        return dict(sorted(self._uploads.groupBy("slot").max("arrival").collect()))
 
     @property
     def slots(self) -> list[str]:
         """The slots that have an upload, in ascending order."""
-        return list(self._arrivals)
+        return list(self._latest)
 
     def latest(self) -> DataFrame:
         """The lines of each slot's latest upload."""
-        return self._lines_of({slot: times[-1] for slot, times in self._arrivals.items()})
+        return self._lines_of(self._latest)
 
-    def in_turn(self) -> list[tuple[list[str], DataFrame]]:
+    def in_turn(self) -> Iterator[tuple[list[str], DataFrame]]:
         """The slots and lines of all first uploads, then of all second uploads, and so on.
 
         Slots do not affect each other, so one Spark job can handle a whole turn. There is always
         a first turn, if only an empty one.
         """
-        turns = []
-        for turn in range(max(map(len, self._arrivals.values()), default=1)):
-            due = {slot: times[turn] for slot, times in self._arrivals.items() if turn < len(times)}
-            turns.append((list(due), self._lines_of(due)))
-        return turns
+        place = F.row_number().over(Window.partitionBy("slot").orderBy("arrival"))
+        ranked = materialize(self._uploads.withColumn("turn", place))
+        for turn in count(1):
+            due = dict(sorted(ranked.where(F.col("turn") == turn).drop("turn").collect()))
+            if not due and turn > 1:
+                return
+            yield list(due), self._lines_of(due)
 
     def _lines_of(self, arrivals: Mapping[str, int]) -> DataFrame:
         upload = F.concat_ws("@", self._slot, F.unix_micros("uploaded_at"))
