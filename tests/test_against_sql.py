@@ -60,6 +60,12 @@ DEFINED_AS = {
     "upsert_dim_product": "upserted_products",
     "sync_dim_customer": "customer_changes",
     "restate_monthly_revenue": "restated_revenue",
+    "advance_lake_by_day": "daily_progress",
+    "recover_quarantined_orders": "recovered_orders",
+    "refresh_after_rule_change": "rule_change_runs",
+    "build_keyed_dim_customer": "keyed_customers",
+    "complete_invoice_lines": "completed_lines",
+    "explain_revenue_change": "revenue_effects",
     "match_returns_to_sales": "matched_returns",
     "products_bought_together": "product_partners",
     "stream_clean_orders": "orders_clean",
@@ -80,6 +86,12 @@ FROM_OTHER_FEEDS = {
     "refresh_after_new_snapshots": definition(
         "fact_sales", products_raw="products_next", users_raw="users_next"
     ),
+    "publish_reconciled_reports": definition(
+        "report_rows",
+        fact_sales="fact_sales_lossless",
+        dim_product="keyed_products",
+        dim_customer="keyed_customers",
+    ),
     "replay_replaced_days": definition("orders_clean", orders_raw="latest_orders"),
     "stream_order_files": definition("orders_clean", orders_raw="scanned_orders"),
 }
@@ -92,7 +104,7 @@ def jobs_of(*modules: str) -> list[str]:
     return [name for name in names if name not in WITHOUT_SQL]
 
 
-WRITERS = jobs_of("landing", "refresh", "tables", "incremental")
+WRITERS = jobs_of("landing", "refresh", "tables", "reconciled", "daily", "incremental")
 STREAMS = jobs_of("streaming.jobs")
 READERS = jobs_of("reports", "quality", "profiles", "insights")
 
@@ -129,6 +141,9 @@ def test_job_on_odd_skewed_feeds_without_broadcasts(spark, odd_dir, no_broadcast
         "reconcile_layers",
         "cleaning_funnel",
         "merge_new_order_days",
+        "advance_lake_by_day",
+        "recover_quarantined_orders",
+        "explain_revenue_change",
         "category_brand_rollup",
         "stream_daily_revenue",
         *jobs_of("profiles"),

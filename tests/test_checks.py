@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import assert_rows, data_files, frame, order, rows_of, sale
 from tillhouse.model import (
+    COUNTRY_ALIASES,
     DIM_CUSTOMER,
     DIM_DATE,
     DIM_PRODUCT,
@@ -14,7 +15,7 @@ from tillhouse.model import (
     ORDERS_RAW,
 )
 from tillhouse.operators import checks, suspects
-from tillhouse.plans.quality import run_quality_checks
+from tillhouse.plans.quality import check_residual_anomalies, run_quality_checks
 
 
 def line(**changes) -> dict:
@@ -39,6 +40,24 @@ def test_every_check_with_a_verdict_fails_on_a_damaged_lake(spark, odd_dir, lake
     assert before.items() <= data_files(lake.root).items()
 
 
+def test_a_table_without_a_success_marker_is_measured_and_not_rebuilt(spark, odd_dir, lake):
+    unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+    damaged = frame(spark, ORDERS_CLEAN, [line(unit_price=0.0)])
+    damaged.write.options(**unmarked).parquet(lake.path(ORDERS_CLEAN))
+    before = data_files(lake.path(ORDERS_CLEAN))
+
+    assert ("zero_price", 1.0, False) in rows_of(run_quality_checks(spark, odd_dir, lake.root))
+    left = check_residual_anomalies(spark, odd_dir, lake.root)
+    assert rows_of(left) != rows_of(check_residual_anomalies(spark, odd_dir))
+    assert data_files(lake.path(ORDERS_CLEAN)) == before
+
+
+@pytest.mark.parametrize("keys", [[1, 2, 2], [1, None]])
+def test_a_repeated_or_null_key_is_refused(spark, keys):
+    with pytest.raises(checks.ReconciliationError, match="is no key"):
+        checks.require_unique_key(frame(spark, "id bigint", zip(keys)), "id")
+
+
 def test_a_line_with_two_unknown_ids_counts_under_both(spark):
     fact = frame(spark, FACT_SALES, [sale(), sale(product_id=-1, customer_id=-1, quantity=2)])
     impact = checks.check_unknown_member_impact(fact)
@@ -94,3 +113,10 @@ def test_the_nearest_alias_is_suggested_if_it_is_near_enough(spark, aliases):
             ("ATLANTIS", 1, None, None, None),
         ],
     )
+
+
+def test_any_number_of_aliases_can_be_searched(spark, no_broadcast):
+    aliases = frame(spark, COUNTRY_ALIASES, [(f"LAND {number}", "XX") for number in range(10_001)])
+    orders = frame(spark, ORDERS_RAW, [order(country="Lant 10000"), order(country="land 7")])
+    expected = [("LANT 10000", 1, "LAND 10000", "XX", 1)]
+    assert_rows(suspects.suggest_country_aliases(orders, aliases), expected)

@@ -7,7 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame, plan_of, rows_of, values_of
-from tillhouse.operators.joins import hot_key_spreads, join_lookup, unseen_rows
+from tillhouse.operators.joins import (
+    hot_key_spreads,
+    join_lookup,
+    mark_possibly_listed,
+    unseen_rows,
+)
 from tillhouse.operators.ranking import running_totals, top_k_per_group
 from tillhouse.session import session_settings
 from tillhouse.sources.sizing import SMALL_INPUT_BYTES, spread_if_small
@@ -46,6 +51,13 @@ def test_only_a_lookup_of_a_checked_size_is_broadcast(spark):
     assert "Broadcast" not in plan_of(join_lookup(rows, spark.range(10**10), "id"))
 
 
+def test_the_bloom_filter_marks_all_listed_keys_and_few_others(spark, no_broadcast):
+    marked = mark_possibly_listed(spark.range(100_000), spark.range(20_000), "id", "maybe")
+    counts = dict(rows_of(marked.groupBy(F.col("id") < 20_000).agg(F.count_if("maybe"))))
+    assert counts[True] == 20_000 and counts[False] < 100
+    assert "SortMergeJoin" not in plan_of(marked)
+
+
 def test_unseen_rows_treat_nulls_as_equal_and_survive_hash_collisions(spark, either_join):
     schema = "left bigint, right bigint"
     rows = frame(spark, schema, [(1, None), (None, 1), (None, None), (0, 0), (2, 2)])

@@ -1,9 +1,12 @@
 """The steps that keep stored tables current. Each is applied twice, which must change nothing."""
 
+import pytest
+
 from tests.support import assert_rows, data_files, frame, order
 from tillhouse.model import ORDERS_RAW, PRODUCTS_RAW, USERS_RAW
 from tillhouse.operators import changes, cleaning, star
 from tillhouse.plans import incremental
+from tillhouse.sources.lake import Lake
 
 
 def test_a_merge_inserts_new_lines_and_widens_known_ones(spark, lake, aliases, either_join):
@@ -51,6 +54,18 @@ def test_a_withdrawn_line_goes_unless_another_day_still_has_it(spark, lake, alia
         assert_rows(current, [("shared", ["2026-05-05"]), ("new", ["2026-05-04"])])
 
 
+def test_a_new_upload_rewrites_only_the_invoice_days_that_it_changes(spark, lake, aliases):
+    def upload(*rows):
+        incremental.replace_order_days(lake, ["2026-05-04"], frame(spark, ORDERS_RAW, rows), aliases)
+
+    unchanged = f"{lake.path(incremental.CURRENT_ORDERS)}/date_id=20260502"
+    upload(order(), order(invoicedate="2026-05-02"))
+    before = data_files(unchanged)
+    upload(order(quantity="3"), order(invoicedate="2026-05-02"))
+    assert data_files(unchanged) == before != {}
+    assert_rows(lake.read(incremental.CURRENT_ORDERS).select("quantity"), [(2,), (3,)])
+
+
 def test_an_upsert_takes_whole_rows_and_keeps_withdrawn_products(spark, lake):
     first = [(1, "Lamp"), (2, "Rug"), (3, "Mug"), (None, "No id"), (-1, "Impostor")]
     second = [(1, "Lamp"), (2, None), {"id": 4, "title": "Cheap"}, {"id": 4, "price": 1.0}]
@@ -94,6 +109,23 @@ def test_syncing_turns_the_old_dimension_into_the_new_one(spark, lake):
     assert_rows(lake.read(incremental.SYNCED_CUSTOMERS), wanted)
 
 
+def test_a_sync_that_stopped_keeps_its_change_rows(spark, lake, monkeypatch):
+    def stop(*_):
+        raise OSError("stopped on purpose")
+
+    incremental.sync_customers(lake, frame(spark, USERS_RAW, [(1, "Al")]))
+    snapshot = frame(spark, USERS_RAW, [(1, "Alf")])
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Lake, "_overwrite", stop)
+        incremental.sync_customers(lake, snapshot)
+    expected = [("Al", "update_before"), ("Alf", "update_after")]
+    assert_rows(incremental.sync_customers(lake, snapshot)["firstname", "change_kind"], expected)
+
+    incremental.sync_customers(lake, snapshot)
+    kept = lake.read(incremental.CUSTOMER_CHANGES)["firstname", "change_kind"]
+    assert_rows(kept, [*expected, ("Al", "insert"), ("Client", "insert")])
+
+
 def test_only_late_lines_restate_a_closed_month(spark, lake, aliases):
     april, may = order(invoicedate="2026-04-30"), order()
     incremental.merge_orders(lake, frame(spark, ORDERS_RAW, [april, may]), aliases)

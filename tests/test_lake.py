@@ -64,6 +64,17 @@ def test_an_update_that_fails_while_computing_changes_nothing(spark, lake):
     assert_rows(lake.read(PLAIN), ROWS)
 
 
+def test_a_rebuild_that_fails_leaves_the_old_table_and_nothing_else(spark, lake):
+    rows = frame(spark, PLAIN, ROWS)
+    lake.replace(PLAIN, rows)
+    before = data_files(lake.root)
+    with pytest.raises(Exception, match="on purpose"):
+        lake.replace(PLAIN, rows.where(F.raise_error("on purpose").cast("boolean")))
+    assert data_files(lake.root) == before
+    assert_rows(lake.replace(PLAIN, doubled(lake.read(PLAIN))), doubled(rows))
+    assert not [path for path in data_files(f"{lake.root}/updates") if path.endswith(".parquet")]
+
+
 @pytest.mark.parametrize("table, months", [(PLAIN, None), (MONTHLY, [202604, 202605, 202606])])
 def test_an_update_that_stops_while_writing_is_completed(spark, lake, monkeypatch, table, months):
     def lose_the_rows_and_stop(self, *_):
@@ -85,10 +96,11 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     assert all(urlparse(path).path.startswith(shared) for path in rows.inputFiles())
 
 
-def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch, master):
     monkeypatch.setattr(scratch, "SHARED_FOLDER_SETTING", "spark.unset.for.this.test")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
-    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    monkeypatch.setattr(spark.sparkContext, "master", master)
     with pytest.raises(RuntimeError, match="all executors share"):
         scratch.shared_folder(spark)
 

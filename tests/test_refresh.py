@@ -1,5 +1,6 @@
 """Rebuilding the lake, and resuming a rebuild."""
 
+import warnings
 from pathlib import Path
 
 import pytest
@@ -17,8 +18,8 @@ from tillhouse.model import (
     USERS_NEXT,
     USERS_RAW,
 )
-from tillhouse.plans.refresh import refresh
-from tillhouse.plans.warehouse import RECIPES, Warehouse
+from tillhouse.plans.refresh import CODED_HOME_COUNTRIES, refresh
+from tillhouse.plans.warehouse import RECIPES, OutdatedTableWarning, Warehouse
 
 
 @pytest.fixture
@@ -67,3 +68,23 @@ def test_landing_the_same_orders_on_another_day_changes_nothing(spark, warehouse
 
     assert refresh(warehouse, resume=True) == [ORDERS_CLEAN, DIM_DATE, FACT_SALES]
     assert_rows(spark.table(FACT_SALES.name), before)
+
+
+def test_a_job_says_so_when_the_lake_is_behind_its_feeds_or_rules(spark, warehouse, feeds_dir):
+    def read_fact(**changes):
+        Warehouse(spark, str(feeds_dir), warehouse.lake.root, **changes).read(FACT_SALES)
+
+    refresh(warehouse)
+    with warnings.catch_warnings():
+        warnings.simplefilter("error", OutdatedTableWarning)
+        read_fact()
+    with pytest.warns(OutdatedTableWarning, match="users_clean"):
+        read_fact(recipes={USERS_CLEAN: CODED_HOME_COUNTRIES})
+    odd_shop.write_feeds(feeds_dir, {ORDERS_RAW: []})
+    with pytest.warns(OutdatedTableWarning, match="orders_clean"):
+        read_fact()
+
+    new_version = {DIM_DATE: RECIPES[DIM_DATE]._replace(version="2")}
+    refresh(warehouse, resume=True)
+    changed = Warehouse(spark, str(feeds_dir), warehouse.lake.root, recipes=new_version)
+    assert refresh(changed, resume=True) == [DIM_DATE]

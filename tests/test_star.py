@@ -66,6 +66,19 @@ def test_lines_are_not_shuffled_even_when_the_known_ids_cannot_be_broadcast(spar
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
+def test_raw_rows_are_read_once_when_nothing_can_be_broadcast(spark, aliases, parents, no_broadcast):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    raw = frame(spark, ORDERS_RAW, [order(productid=str(number)) for number in range(50)])
+    assert star.fact_from_raw(raw.mapInArrow(counted, raw.schema), aliases, *parents).count() == 2
+    assert reads.value == 50
+
+
 def test_repeated_dimension_ids_multiply_the_wide_table(spark, either_join):
     fact = frame(spark, FACT_SALES, [sale(), sale(product_id=-1)])
     dates = star.build_dim_date(frame(spark, "invoice_date date", [(date(2026, 5, 3),)]))

@@ -1,6 +1,7 @@
 """Live tables end up like their batch counterparts, whatever the batching, order and restarts."""
 
 import random
+from datetime import datetime
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -20,6 +21,8 @@ from tests.support import (
 from tillhouse.definitions import definition
 from tillhouse.model import (
     COUNTRY_ALIASES,
+    ORDER_FILE_LINES,
+    ORDER_HEADER,
     ORDERS_RAW,
     PRODUCTS_CLEAN,
     USERS_CLEAN,
@@ -76,7 +79,7 @@ def test_all_flows_match_the_batch_results_on_shuffled_rows(spark, odd_dir, lake
         "dim_date": lake.read(tables.LIVE_CALENDAR),
         "quality_counts": lake.read(tables.QUALITY_COUNTS).drop("batch_id"),
         "daily_revenue": lake.read(tables.DAILY_REVENUE),
-        "basket_totals": tables.BASKETS.read(lake),
+        "basket_totals": tables.read_baskets(lake),
         "leaderboard": lake.read(tables.LEADERBOARD),
     }
     for name, result in results.items():
@@ -146,13 +149,48 @@ def test_counts_of_a_repeated_batch_are_added_once(spark, lake):
     assert_rows(lake.read(table).drop("batch_id"), [("monday", 5), ("tuesday", 1)])
 
 
-def test_a_keyed_table_keeps_the_latest_rows_while_it_reuses_its_slots(spark, lake):
-    table = Table("live", "keyed", {"key": "string", "value": "int"})
-    keyed = tables.KeyedTable(table, keys=("key",), slots=2)
-    batches = [[("a", 1), (None, 1), ("b", 1)], [("b", 2)], [(None, None)], [("c", 4)], [("c", 5)]]
-    for batch_id in (0, 1, 1, 2, 3, 4, 4):
-        keyed.upsert(lake, frame(spark, table, batches[batch_id]), batch_id)
-    assert_rows(keyed.read(lake), [("a", 1), ("b", 2), (None, None), ("c", 5)])
+def test_a_small_batch_adds_only_its_own_part_to_many_baskets(lake, inbox, aliases):
+    def play(*rows):
+        inbox.deliver(rows)
+        cleaning = partial(flows.clean_orders, aliases=aliases)
+        jobs.run_flows(Sinks(lake), inbox.stream, [cleaning], [flows.basket_totals])
+
+    play(*(order(invoiceno=str(number), unitprice="0.002") for number in range(500)))
+    history = data_files(lake.path(tables.BASKET_PARTS))
+    play(order(invoiceno="7", unitprice="0.002", invoicedate="2026-06-01"))
+    assert history.items() < data_files(lake.path(tables.BASKET_PARTS)).items()
+    assert rows_of(lake.read(tables.BASKET_PARTS, [1]), "invoiceno") == [("7",)]
+    basket = tables.read_baskets(lake).where("invoiceno = '7'")
+    assert rows_of(basket, "line_count", "amount") == [(2, 0.01)]
+
+
+def test_all_customers_are_ranked_again_only_when_the_contenders_run_out(spark, lake, monkeypatch):
+    monkeypatch.setattr(tables, "SPARE_CONTENDERS", 2)
+    totals, rankings = {}, []
+
+    def everyone():
+        rankings.append(len(totals))
+        return frame(spark, tables.CONTENDERS, totals.items())
+
+    batches = [{who: float(who) for who in range(50)}, {49: 0.0}, {3: 46.0}, {3: 46.0}]
+    for changes in [*batches, {48: 1.0, 47: 1.0, 46: 1.0, 50: 45.0}]:
+        totals |= changes
+        changed = frame(spark, tables.CONTENDERS, changes.items())
+        listed = dict(rows_of(tables.update_contenders(lake, changed, 2, everyone)))
+        head = sorted(totals.items(), key=lambda entry: (-entry[1], entry[0]))[: len(listed)]
+        assert listed == dict(head) and len(listed) >= 2
+    assert rankings == [50, 51]
+
+
+def test_the_files_of_one_upload_come_in_several_batches(spark, tmp_path, lake):
+    lines = [
+        (f"part{part}.csv", number, datetime(2026, 7, 1), text, "2026-07-01")
+        for part in range(6)
+        for number, text in enumerate([ORDER_HEADER, f"{part},1,1,2026-06-25,2,1,Italy", "\t"], 1)
+    ]
+    feeds = odd_shop.write_feeds(tmp_path / "feeds", {ORDER_FILE_LINES: lines, COUNTRY_ALIASES: []})
+    assert jobs.stream_order_files(spark, feeds, lake.root).count() == 6
+    assert len(data_files(f"{lake.root}/progress/orders_from_files/commits")) == jobs.PERIODS
 
 
 def test_a_history_is_played_once_and_another_is_refused(spark, odd_dir, empty_dir, lake):

@@ -60,7 +60,9 @@ def build_parser() -> argparse.ArgumentParser:
             if kind == "bool":
                 command.add_argument(option, action="store_true")
             else:
-                default = {"default": parameter.default, "help": "default: %(default)s"}
+                # A report run from the command line follows the clock.
+                usual = "today" if parameter.name == "as_of" else parameter.default
+                default = {"default": usual, "help": "default: %(default)s"}
                 command.add_argument(option, type=_READERS[kind], **default)
 
     command = commands.add_parser("sql", parents=[shared], help="Query the lake's tables by name.")

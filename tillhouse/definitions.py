@@ -22,7 +22,7 @@ def _statements() -> dict[str, str]:
 def definition(name: str, **stand_ins: str) -> str:
     """One self-contained statement that computes the named table from the feeds.
 
-    ``stand_ins`` exchange feeds for other tables, as in ``users_raw="users_next"``.
+    ``stand_ins`` exchange feeds or tables for others, as in ``users_raw="users_next"``.
     """
     exchanged = {feed: f"SELECT * FROM {table}\n" for feed, table in stand_ins.items()}
     statements = {**_statements(), **exchanged}

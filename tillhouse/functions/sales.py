@@ -67,10 +67,14 @@ def is_purchase() -> Column:
     return (F.col("quantity") > 0) & ~is_returned()
 
 
+def months_before(months: int, as_of: date | None = None) -> Column:
+    """The day so many calendar months before ``as_of``, by default today."""
+    return F.add_months(F.current_date() if as_of is None else F.lit(as_of), -months)
+
+
 def in_trailing_months(months: int, as_of: date | None = None) -> Column:
     """Whether a fact line is dated at most ``months`` before ``as_of`` (default today) or later."""
-    today = F.current_date() if as_of is None else F.lit(as_of)
-    return F.col("date_id") >= date_key(F.add_months(today, -months))
+    return F.col("date_id") >= date_key(months_before(months, as_of))
 
 
 def dated_between(first: Column | date, last: Column | date) -> Column:

@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tillhouse.plans import (
+    daily,
     estimates,
     incremental,
     insights,
@@ -15,6 +16,7 @@ from tillhouse.plans import (
     models,
     profiles,
     quality,
+    reconciled,
     refresh,
     reports,
     tables,
@@ -26,8 +28,10 @@ _MODULES = (
     refresh,
     tables,
     reports,
+    reconciled,
     quality,
     profiles,
+    daily,
     incremental,
     insights,
     estimates,

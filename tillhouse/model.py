@@ -25,7 +25,9 @@ def to_ddl(fields: Fields) -> str:
 class Table:
     """A table's name, the zone of the lake it belongs to, and its layout.
 
-    Each file is ordered by ``sort_by``, so that a filter on it skips most of the file's pages.
+    Each file is ordered by ``sort_by``, so that a filter on it skips most of the file's pages. A
+    ``partition_by`` that is none of the fields is the month of ``sort_by``, and shows only in the
+    names of the folders.
     """
 
     zone: str
@@ -42,6 +44,14 @@ class Table:
     def schema(self) -> str:
         return to_ddl(self.fields)
 
+    @property
+    def hides_partition(self) -> bool:
+        return self.partition_by is not None and self.partition_by not in self.fields
+
+    @property
+    def stored_schema(self) -> str:
+        return f"{self.schema}, {self.partition_by} int" if self.hides_partition else self.schema
+
     def by_month(self, zone: str, name: str, **more_fields: str) -> Table:
         """A table of the same lines that is partitioned by their ``month_id``."""
         fields = {**self.fields, **more_fields, "month_id": "int"}
@@ -162,8 +172,14 @@ ORDERS_CLEAN = Table(
         "is_return": "boolean",
         "invoice_date": "date",
     },
+    partition_by="month_id",
     sort_by="invoice_date",
 )
+ORDERS_COMPLETED = replace(
+    ORDERS_CLEAN,
+    name="orders_completed",
+    fields={**ORDERS_CLEAN.fields, "country_filled": "boolean", "customer_filled": "boolean"},
+)
 PRODUCTS_CLEAN = Table(
     "silver",
     "products_clean",
@@ -222,6 +238,9 @@ DIM_PRODUCT = Table(
     },
 )
 DIM_CUSTOMER = Table("gold", "dim_customer", USERS_CLEAN.fields)
+KEYED_CUSTOMERS = Table(
+    "gold", "dim_customer_keyed", {**DIM_CUSTOMER.fields, "version_count": "bigint"}
+)
 FACT_SALES = Table(
     "gold",
     "fact_sales",
@@ -236,6 +255,7 @@ FACT_SALES = Table(
         "line_amount": "double",
         "is_return": "boolean",
     },
+    partition_by="month_id",
     sort_by="date_id",
 )
 FACT_SALES_LOSSLESS = replace(FACT_SALES, name="fact_sales_lossless")

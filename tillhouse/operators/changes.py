@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import month_key
+from tillhouse.functions.dates import date_key, month_key
 from tillhouse.functions.money import rounded_sum
 from tillhouse.functions.sales import is_known
 from tillhouse.model import DIM_PRODUCT
@@ -61,22 +61,41 @@ def inserts_and_updates(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
     return _silver_rows(changed.drop("before"))
 
 
-def replace_days(
-    arrivals: DataFrame, stored: DataFrame | None = None, days: Sequence[str] = ()
-) -> DataFrame:
-    """Silver lines with the ``ingestion_dates`` whose current uploads yield each.
+def lines_with_their_days(sightings: DataFrame) -> DataFrame:
+    """Silver lines with the ``ingestion_dates`` on which each was sighted."""
+    yielded_by = F.array_sort(F.collect_set("ingestion_date")).alias("ingestion_dates")
+    lines = complete_lines(sightings.groupBy(LINE_IDENTITY).agg(yielded_by))
+    last, day = F.array_max("ingestion_dates"), date_key(F.col("invoice_date"))
+    return lines.withColumns({"last_ingestion_date": last, "date_id": day})
+
+
+def sightings_of(stored: DataFrame) -> DataFrame:
+    """A row for each stored line and each of its ingestion dates."""
+    return stored.select(*LINE_IDENTITY, F.explode("ingestion_dates").alias("ingestion_date"))
+
+
+def sighting_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The sightings on one side only, with ``is_insert``. Most of a re-upload is on both."""
+    sides = old.withColumn("is_insert", F.lit(False))
+    sides = sides.unionByName(new.withColumn("is_insert", F.lit(True)))
+    on_both = (F.bool_or("is_insert") != F.bool_and("is_insert")).alias("on_both")
+    compared = sides.groupBy(old.columns).agg(on_both, F.bool_or("is_insert").alias("is_insert"))
+    return compared.where(~F.col("on_both")).drop("on_both")
 
-    ``arrivals`` take the place of whatever ``days`` yielded before. An unseen line is inserted,
-    and a stored line that no day yields any more is deleted.
+
+def apply_sighting_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Insert and delete sightings. A line that no day yields any more goes.
+
+    Only the lines that a change may concern are regrouped; the others pass through.
     """
-    sightings = arrivals.select(*LINE_IDENTITY, "ingestion_date")
-    if stored is not None:
-        each_day = F.explode("ingestion_dates").alias("ingestion_date")
-        earlier = stored.select(*LINE_IDENTITY, each_day)
-        sightings = sightings.unionByName(earlier.where(~F.col("ingestion_date").isin(list(days))))
-    yielded_by = F.array_sort(F.collect_set("ingestion_date")).alias("ingestion_dates")
-    lines = sightings.groupBy(LINE_IDENTITY).agg(yielded_by)
-    return _silver_rows(lines.withColumn("last_ingestion_date", F.array_max("ingestion_dates")))
+    line = F.xxhash64(*LINE_IDENTITY).alias("line")
+    hashed, concerned = stored.select("*", line), changes.select(line)
+    touched = sightings_of(hashed.join(concerned, "line", "left_semi"))
+    inserted, deleted = (
+        changes.where(F.col("is_insert") == side).select(touched.columns) for side in (True, False)
+    )
+    regrouped = lines_with_their_days(touched.subtract(deleted).unionByName(inserted))
+    return hashed.join(concerned, "line", "left_anti").drop("line").unionByName(regrouped)
 
 
 def one_row_per_product(products_clean: DataFrame) -> DataFrame:

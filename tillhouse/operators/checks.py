@@ -268,6 +268,14 @@ def cleaning_funnel(orders_raw: DataFrame, orders_clean: DataFrame, fact: DataFr
     return steps.withColumn("rows_dropped", F.coalesce(dropped, F.lit(0))).orderBy("step")
 
 
+def require_unique_key(dimension: DataFrame, key: str) -> None:
+    """Fail unless the key is never null and never repeated."""
+    counts = dimension.groupBy(key).count()
+    fault = counts.where(F.col(key).isNull() | (F.col("count") > 1)).first()
+    if fault:
+        raise ReconciliationError(f"{key} is no key: {fault['count']} rows have {fault[key]}")
+
+
 def require_same_sales(orders_clean: DataFrame, fact: DataFrame) -> None:
     """Raise ``ReconciliationError`` unless the fact has silver's lines, units and revenue."""
     totals = {

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import safe_cast
@@ -36,13 +36,23 @@ def filter_ingested(orders_raw: DataFrame) -> DataFrame:
     return orders_raw.where(F.col("ingestion_date").isNotNull())
 
 
-def type_orders(orders_raw: DataFrame) -> DataFrame:
-    """Read the values of every raw row, dropping none. The row as given is kept in ``raw``."""
-    values = {
+def newest_days(orders_raw: DataFrame, count: int) -> list[str]:
+    """The latest ingestion dates, oldest first."""
+    days = filter_ingested(orders_raw).select("ingestion_date").distinct()
+    return sorted(day for (day,) in days.orderBy(F.desc("ingestion_date")).take(count))
+
+
+def typed_values() -> dict[str, Column]:
+    """The typed columns of an order line, as read from the raw ones."""
+    return {
         name: safe_cast(F.col(source), ORDERS_CLEAN.fields[name])
         for name, source in TYPED_FROM.items()
     }
-    typed = orders_raw.withColumns({"raw": F.struct(*ORDERS_RAW.columns), **values})
+
+
+def type_orders(orders_raw: DataFrame) -> DataFrame:
+    """Read the values of every raw row, dropping none. The row as given is kept in ``raw``."""
+    typed = orders_raw.withColumns({"raw": F.struct(*ORDERS_RAW.columns), **typed_values()})
     return typed.select(*LINE_IDENTITY, "ingestion_date", "raw")
 
 
@@ -120,12 +130,18 @@ def clean_products(products_raw: DataFrame) -> DataFrame:
     return flat.select(PRODUCTS_CLEAN.columns).distinct()
 
 
-def clean_users(users_raw: DataFrame) -> DataFrame:
-    """Name, email, home city and country, and employer of each account, with text unchanged."""
+def clean_users(users_raw: DataFrame, country_aliases: DataFrame | None = None) -> DataFrame:
+    """Name, email, home city and country, and employer of each account, with text unchanged.
+
+    With ``country_aliases`` the country is a code, as in the orders.
+    """
     lifted = {
         "customer_id": F.col("id"),
         "city": F.col("address.city"),
         "country": F.col("address.country"),
         "company_name": F.col("company.name"),
     }
-    return users_raw.withColumns(lifted).select(USERS_CLEAN.columns).distinct()
+    users = users_raw.withColumns(lifted).select(USERS_CLEAN.columns)
+    if country_aliases is not None:
+        users = standardize_countries(users, country_aliases)
+    return users.distinct()

@@ -13,6 +13,8 @@ from tillhouse.sources.sizing import fits_broadcast
 
 # Salts land on tasks at random, so a task's share of a hot key is cut into this many of them.
 SALTS_PER_TASK = 4
+# The 64-bit words of the bitmap by which ``mark_possibly_listed`` knows a list of any length.
+BITMAP_WORDS = 2**20
 
 
 def join_lookup(
@@ -21,6 +23,7 @@ def join_lookup(
     on: str | Sequence[str],
     how: str = "left",
     keys_from: DataFrame | None = None,
+    counted_in: str | None = None,
 ) -> DataFrame:
     """Equi-join rows to a lookup: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
@@ -29,14 +32,15 @@ def join_lookup(
     to do that: it does not split a join one side of which has just been aggregated on the key.
     Rows that are few enough to broadcast cannot overload a task, and are not searched for hot keys.
 
-    ``keys_from`` is a cheaper frame with the same mix of keys, on which to find the hot ones.
+    ``keys_from`` is a cheaper frame with the same mix of keys, on which to find the hot ones. If it
+    has counted the rows already, ``counted_in`` names the column of its counts.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
     if fits_broadcast(rows):
         return rows.join(lookup, keys, how)
-    spreads = hot_key_spreads(rows if keys_from is None else keys_from, keys)
+    spreads = hot_key_spreads(rows if keys_from is None else keys_from, keys, counted_in)
     if not spreads:
         return rows.join(lookup, keys, how)
     rows, lookup = (_with_spread(side, keys, spreads) for side in (rows, lookup))
@@ -45,13 +49,16 @@ def join_lookup(
     return salted.drop("_spread").join(copied.drop("_spread"), [*keys, "_salt"], how).drop("_salt")
 
 
-def hot_key_spreads(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+def hot_key_spreads(
+    rows: DataFrame, keys: Sequence[str], counted_in: str | None = None
+) -> dict[int, int]:
     """For each key with more rows than one shuffle task's share: its hash, and the salts it needs.
 
     There are fewer such keys than tasks, however large the table is.
     """
     tasks = shuffle_tasks(rows.sparkSession)
-    counts = rows.select(F.xxhash64(*keys).alias("key_hash")).rollup("key_hash").count()
+    count = (F.sum(counted_in) if counted_in else F.count("*")).alias("count")
+    counts = rows.withColumn("key_hash", F.xxhash64(*keys)).rollup("key_hash").agg(count)
     heaviest = dict(counts.orderBy(F.desc("count"), "key_hash").limit(tasks + 1).collect())
     share = heaviest.pop(None, 0) / tasks
     hot = {key: count / share for key, count in heaviest.items() if count > share}
@@ -76,6 +83,20 @@ def _with_spread(rows: DataFrame, keys: Sequence[str], spreads: Mapping[int, int
     return marked.drop("_key_hash").fillna({"_spread": 1})
 
 
+def mark_possibly_listed(rows: DataFrame, listed: DataFrame, key: str, name: str) -> DataFrame:
+    """Add a flag that is true for every row whose key is listed, and for few others. No shuffle.
+
+    The list is folded into a Bloom filter with one hash, whose size does not depend on its length.
+    """
+    key_hash = F.xxhash64(key)
+    place = {"_word": F.pmod(F.shiftright(key_hash, 6), BITMAP_WORDS), "_bit": F.pmod(key_hash, 64)}
+    one_bit = F.expr("shiftleft(1L, int(_bit))")
+    bitmap = listed.withColumns(place).groupBy("_word").agg(F.bit_or(one_bit).alias("_bits"))
+    marked = rows.withColumns(place).join(F.broadcast(bitmap), "_word", "left")
+    is_set = (F.col("_bits").bitwiseAND(one_bit) != 0).eqNullSafe(True)
+    return marked.select(*rows.columns, is_set.alias(name))
+
+
 def sift(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Leave out stored rows whose keys none of the rows has, if that can be told without a shuffle.
 

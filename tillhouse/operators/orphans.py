@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import rounded_sum
 from tillhouse.operators.summaries import labeled_structs, named, stack_labeled
-from tillhouse.sources.scratch import materialize
 
 FOREIGN_KEYS = ("product_id", "customer_id")
+_ID = ["key_name", "missing_id"]
 
 
 def known_ids(products: DataFrame, customers: DataFrame) -> dict[str, DataFrame]:
@@ -28,21 +28,24 @@ def orphan_totals(
     Lines are summed per id before the ids are looked up, so both keys take one scan and the join
     sees each id once, however many lines it has.
     """
+    totals = _totals_by_id(lines, measures)
+    return totals.join(_listed(known_ids(products, customers)), _ID, "left_anti")
+
+
+def id_usage(lines: DataFrame, known: Mapping[str, DataFrame]) -> DataFrame:
+    """For every id that the lines use: ``key_name``, ``id``, its ``lines`` and ``is_missing``."""
+    totals = _totals_by_id(lines, {"lines": F.count("*")})
+    looked_up = totals.join(_listed(known).withColumn("is_missing", F.lit(False)), _ID, "left")
+    return looked_up.fillna({"is_missing": True}).withColumnRenamed("missing_id", "id")
+
+
+def _totals_by_id(lines: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
     used = labeled_structs("key_name", {key: {"missing_id": F.col(key)} for key in FOREIGN_KEYS})
-    per_id = lines.select("*", F.inline(used)).groupBy("key_name", "missing_id")
-    listed = {key: ids.toDF("missing_id") for key, ids in known_ids(products, customers).items()}
-    known = stack_labeled("key_name", listed)
-    return per_id.agg(*named(measures)).join(known, ["key_name", "missing_id"], "left_anti")
-
-
-def missing_ids(
-    lines: DataFrame, products: DataFrame, customers: DataFrame
-) -> dict[str, DataFrame]:
-    """For each foreign key, the distinct ids that the lines use and its parent table lacks."""
-    missing = materialize(orphan_totals(lines, products, customers, {"lines": F.count("*")}))
-    return {
-        key: missing.select(for_key(key, "missing_id").alias(key)).dropna() for key in FOREIGN_KEYS
-    }
+    return lines.select("*", F.inline(used)).groupBy(_ID).agg(*named(measures))
+
+
+def _listed(known: Mapping[str, DataFrame]) -> DataFrame:
+    return stack_labeled("key_name", {key: ids.toDF("missing_id") for key, ids in known.items()})
 
 
 def for_key(key: str, measure: str) -> Column:

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import month_of_key
 from tillhouse.functions.money import money_sum, percent_of, whole_cents
 from tillhouse.functions.sales import classify_orphans, in_trailing_months, is_known
-from tillhouse.operators.joins import join_lookup
+from tillhouse.operators.joins import join_lookup, mark_possibly_listed
 from tillhouse.operators.ranking import rank_by, top_k
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.sizing import with_real_size
+from tillhouse.sources.sizing import fits_broadcast, with_real_size
 
 
 def revenue_by_country(fact: DataFrame, months: int = 3, as_of: date | None = None) -> DataFrame:
@@ -116,17 +116,31 @@ def share_of_total(groups: DataFrame, measure: str) -> DataFrame:
 
 
 def orphan_impact(fact: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
-    """Lines, units and revenue with an unknown customer, an unknown product, both or neither."""
-    lines = fact.withColumn("times", F.lit(1))
-    # Only the few ids that a dimension repeats change how often a line counts.
-    for key, dimension in {"customer_id": dim_customer, "product_id": dim_product}.items():
-        repeated = dimension.groupBy(key).count().where(F.col("count") > 1)
-        lines = join_lookup(lines, with_real_size(repeated), key, keys_from=fact)
-        lines = lines.withColumn("times", F.expr("times * coalesce(count, 1)")).drop("count")
-    times = F.col("times")
+    """Lines, units and revenue with an unknown customer, an unknown product, both or neither.
+
+    Only the ids that a dimension repeats change how often a line counts. If those are too many to
+    broadcast, the fact is first summed by class and by just the ids that may be among them.
+    """
+    repeated = {
+        key: with_real_size(dimension.groupBy(key).count().where(F.col("count") > 1))
+        for key, dimension in {"customer_id": dim_customer, "product_id": dim_product}.items()
+    }
     category = classify_orphans(is_known("customer_id"), is_known("product_id"))
-    classes = lines.groupBy(category.alias("category")).agg(
-        F.sum(times).alias("line_count"),
+    lines = fact.withColumns({"category": category, "lines": F.lit(1)})
+    if not all(map(fits_broadcast, repeated.values())):
+        for key, ids in repeated.items():
+            lines = mark_possibly_listed(lines, ids, key, "suspect")
+            lines = lines.withColumn(key, F.when(F.col("suspect"), F.col(key))).drop("suspect")
+        sums = [F.sum(name).alias(name) for name in ("lines", "quantity")]
+        summed = lines.groupBy("category", *repeated).agg(*sums, money_sum().alias("line_amount"))
+        lines = materialize(summed)
+
+    times, weighted = F.col("times"), lines.withColumn("times", F.lit(1))
+    for key, ids in repeated.items():
+        weighted = join_lookup(weighted, ids, key, keys_from=lines)
+        weighted = weighted.withColumn("times", times * F.coalesce("count", F.lit(1))).drop("count")
+    classes = weighted.groupBy("category").agg(
+        F.sum(F.col("lines") * times).alias("line_count"),
         F.sum(F.col("quantity") * times).alias("units"),
         money_sum(F.col("line_amount") * times).alias("revenue"),
     )

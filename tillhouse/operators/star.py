@@ -8,19 +8,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import calendar_attributes, date_key
+from tillhouse.functions.sales import is_known
 from tillhouse.model import (
     DIM_CUSTOMER,
     DIM_PRODUCT,
     FACT_SALES,
+    KEYED_CUSTOMERS,
     SALES_WIDE,
     UNKNOWN,
     UNKNOWN_KEY,
 )
 from tillhouse.operators.cleaning import LINE_IDENTITY, accepted_orders, complete_lines
 from tillhouse.operators.joins import join_lookup
-from tillhouse.operators.orphans import FOREIGN_KEYS, known_ids, missing_ids
+from tillhouse.operators.orphans import FOREIGN_KEYS, id_usage, known_ids
 from tillhouse.operators.summaries import named
-from tillhouse.sources.sizing import fits_broadcast
+from tillhouse.sources.scratch import materialize
+from tillhouse.sources.sizing import fits_broadcast, with_real_size
 
 # The placeholder members as reports show them. Columns that are left out are null.
 UNKNOWN_PRODUCT = {
@@ -38,6 +41,8 @@ UNKNOWN_CUSTOMER = {
     "country": UNKNOWN,
     "company_name": UNKNOWN,
 }
+# Of an account's differing rows, the greatest by these columns stands for it.
+CUSTOMER_PRECEDENCE = ["lastname", "firstname", "email", "city", "country", "company_name"]
 
 
 def add_unknown_member(dimension: DataFrame, values: Mapping[str, object]) -> DataFrame:
@@ -63,27 +68,47 @@ def build_dim_customer(users_clean: DataFrame) -> DataFrame:
     return add_unknown_member(users_clean.select(DIM_CUSTOMER.columns), UNKNOWN_CUSTOMER)
 
 
-def match_foreign_keys(lines: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
-    """Set to null each ``product_id`` and ``customer_id`` that its parent table lacks.
+def one_row_per_customer(users_clean: DataFrame) -> DataFrame:
+    """The customer dimension with a unique key, and how many differing rows each account had."""
+    chosen = (
+        users_clean.where(is_known("customer_id"))
+        .groupBy("customer_id")
+        .agg(F.max(F.struct(*CUSTOMER_PRECEDENCE)).alias("chosen"), F.count("*").alias("versions"))
+        .select("customer_id", "chosen.*", F.col("versions").alias("version_count"))
+    )
+    placeholder = {**UNKNOWN_CUSTOMER, "version_count": 1}
+    return add_unknown_member(chosen.select(KEYED_CUSTOMERS.columns), placeholder)
 
-    No line is added or dropped, whatever repeated or null ids the parents hold. When the known ids
-    are too many to broadcast, the lines are looked up among the missing ids instead. Those are far
-    fewer, so the lines are as a rule still not shuffled.
+
+def match_foreign_keys(
+    lines: DataFrame, known: Mapping[str, DataFrame], costly: bool = False
+) -> DataFrame:
+    """Set to null each ``product_id`` and ``customer_id`` that is not among the ``known_ids``.
+
+    No line is added or dropped. When the known ids are too many to broadcast, one pass counts the
+    lines of every id. That shows the missing ids, which are far fewer, so that the lines are as a
+    rule still not shuffled; and it shows the hot ids, in case they must be. Lines that are
+    ``costly`` to compute are stored ahead of that pass.
     """
-    listed = known_ids(products, customers)
-    matches = F.col("_listed").isNotNull()
-    if not all(map(fits_broadcast, listed.values())):
-        listed, matches = missing_ids(lines, products, customers), ~matches
-    matched = lines
+    listed, usage, matches = dict(known), {}, F.col("_listed").isNotNull()
+    if not all(map(fits_broadcast, known.values())):
+        lines = materialize(lines) if costly else lines
+        counted, matches = materialize(id_usage(lines, known)), ~matches
+        for key in known:
+            usage[key] = counted.where(F.col("key_name") == key).withColumnRenamed("id", key)
+            listed[key] = with_real_size(usage[key].where("is_missing").select(key).dropna())
     for key, ids in listed.items():
-        matched = join_lookup(matched, ids.withColumn("_listed", F.lit(True)), key, keys_from=lines)
-        matched = matched.withColumn(key, F.when(matches, F.col(key))).drop("_listed")
-    return matched
+        marks = ids.withColumn("_listed", F.lit(True))
+        counts = {"keys_from": usage[key], "counted_in": "lines"} if usage else {}
+        lines = join_lookup(lines, marks, key, **counts)
+        lines = lines.withColumn(key, F.when(matches, F.col(key))).drop("_listed")
+    return lines
 
 
 def resolve_foreign_keys(lines: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Attach the lines with a missing or unknown id to the unknown member."""
-    return match_foreign_keys(lines, products, customers).fillna(UNKNOWN_KEY, FOREIGN_KEYS)
+    matched = match_foreign_keys(lines, known_ids(products, customers))
+    return matched.fillna(UNKNOWN_KEY, FOREIGN_KEYS)
 
 
 def _fact_rows(lines: DataFrame) -> DataFrame:
@@ -110,12 +135,20 @@ def build_fact_sales(
 def fact_from_raw(
     orders_raw: DataFrame, country_aliases: DataFrame, products: DataFrame, customers: DataFrame
 ) -> DataFrame:
-    """The rows of ``build_fact_sales`` without a silver table in between.
+    """The rows of ``build_fact_sales`` without a silver table in between."""
+    return fact_of_known_ids(orders_raw, country_aliases, known_ids(products, customers))
+
+
+def fact_of_known_ids(
+    orders_raw: DataFrame, country_aliases: DataFrame, known: Mapping[str, DataFrame]
+) -> DataFrame:
+    """The fact of some raw rows, which are parsed once, given the ``known_ids``.
 
     Ids are resolved first, so that one shuffle does for both of the steps that drop repeats.
     """
-    lines = resolve_foreign_keys(accepted_orders(orders_raw, country_aliases), products, customers)
-    return _fact_rows(complete_lines(lines.select(LINE_IDENTITY).distinct()))
+    accepted = accepted_orders(orders_raw, country_aliases).select(LINE_IDENTITY)
+    lines = match_foreign_keys(accepted, known, costly=True).fillna(UNKNOWN_KEY, FOREIGN_KEYS)
+    return _fact_rows(complete_lines(lines.distinct()))
 
 
 def star_join(

@@ -4,8 +4,8 @@ The functions that take a lake are the steps to schedule: each applies one deliv
 again, whether it stopped midway or finished. The jobs below them set a table up from the history in
 the feeds and then bring it up to date with those steps.
 
-Order lines are stored by invoice month. A line's date is part of its identity, so a delivery can
-only meet stored lines of its own months, and no other month is read or written.
+Order lines are stored by invoice month or day. A line's date is part of its identity, so a delivery
+can only meet stored lines of its own days, and no other partition is written.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import month_key
+from tillhouse.functions.dates import date_key, month_key
 from tillhouse.model import (
     COUNTRY_ALIASES,
     DIM_CUSTOMER,
@@ -41,13 +41,24 @@ from tillhouse.sources.uploads import Uploads
 MERGED_ORDERS = ORDERS_CLEAN.by_month(
     "silver", "orders_merged", **dict.fromkeys(changes.SPAN, "string"), is_update="boolean"
 )
-CURRENT_ORDERS = ORDERS_CLEAN.by_month(
-    "silver", "orders_current", ingestion_dates="array<string>", last_ingestion_date="string"
+CURRENT_ORDERS = Table(
+    "silver",
+    "orders_current",
+    {
+        **ORDERS_CLEAN.fields,
+        "ingestion_dates": "array<string>",
+        "last_ingestion_date": "string",
+        "date_id": "int",
+    },
+    partition_by="date_id",
 )
 KEYED_PRODUCTS = Table("gold", "dim_product_keyed", {**DIM_PRODUCT.fields, "status": "string"})
 SYNCED_CUSTOMERS = Table("gold", "dim_customer_synced", DIM_CUSTOMER.fields)
 CUSTOMER_CHANGES = Table(
-    "gold", "dim_customer_changes", {**DIM_CUSTOMER.fields, "change_kind": "string"}
+    "gold",
+    "dim_customer_changes",
+    {**DIM_CUSTOMER.fields, "change_kind": "string", "snapshot_id": "bigint"},
+    partition_by="snapshot_id",
 )
 MONTHLY_REVENUE = Table(
     "gold",
@@ -92,15 +103,18 @@ def fold_order_updates(lake: Lake) -> None:
 def replace_order_days(
     lake: Lake, days: Sequence[str], orders_raw: DataFrame, country_aliases: DataFrame
 ) -> None:
-    """Make raw rows the only upload of their ingestion ``days`` in the current orders."""
+    """Make raw rows the only upload of their ingestion ``days`` in the current orders.
+
+    Only the invoice days in which that inserts or deletes something are rewritten.
+    """
     lake.recover(CURRENT_ORDERS)
-    arrivals = materialize(cleaning.accepted_orders(orders_raw, country_aliases))
-    from_days = F.exists("ingestion_dates", lambda day: day.isin(list(days)))
     # Implied by the exact test, but it lets the scan skip the files of earlier days.
-    recent = F.col("last_ingestion_date") >= min(days)
-    superseded = lake.read(CURRENT_ORDERS).where(recent & from_days)
-    months = _months_of(arrivals.select("invoice_date").union(superseded.select("invoice_date")))
-    lake.update(CURRENT_ORDERS, lambda stored: changes.replace_days(arrivals, stored, days), months)
+    recent = lake.read(CURRENT_ORDERS).where(F.col("last_ingestion_date") >= min(days))
+    superseded = changes.sightings_of(recent).where(F.col("ingestion_date").isin(list(days)))
+    arrivals = cleaning.accepted_orders(orders_raw, country_aliases)
+    found = materialize(changes.sighting_changes(superseded, arrivals))
+    if affected := found.agg(F.collect_set(date_key(F.col("invoice_date")))).first()[0]:
+        lake.update(CURRENT_ORDERS, lambda old: changes.apply_sighting_changes(old, found), affected)
 
 
 def upsert_products(lake: Lake, products_raw: DataFrame) -> None:
@@ -110,13 +124,24 @@ def upsert_products(lake: Lake, products_raw: DataFrame) -> None:
 
 
 def sync_customers(lake: Lake, users_raw: DataFrame) -> DataFrame:
-    """Bring the synced customer dimension in line with a snapshot; store and return the changes."""
+    """Bring the synced customer dimension in line with a snapshot; store and return the changes.
+
+    They are stored under a digest of the snapshot, beside those of earlier ones. A run that
+    completes a stopped one returns its changes, and one that finds nothing to do writes nothing.
+    """
+    was_stopped = lake.is_being_updated(SYNCED_CUSTOMERS)
     lake.recover(SYNCED_CUSTOMERS)
-    wanted = star.build_dim_customer(cleaning.clean_users(users_raw))
-    found = changes.row_changes(lake.read(SYNCED_CUSTOMERS), wanted, "customer_id")
-    noted = lake.replace(CUSTOMER_CHANGES, found)
-    lake.update(SYNCED_CUSTOMERS, lambda stored: changes.apply_row_changes(stored, noted))
-    return noted
+    lake.create(CUSTOMER_CHANGES)
+    wanted = materialize(star.build_dim_customer(cleaning.clean_users(users_raw)))
+    digest = F.shiftrightunsigned(F.bit_xor(F.xxhash64(F.to_json(F.struct("*")))), 1)
+    snapshot_id = wanted.agg(digest).first()[0]
+    found = materialize(changes.row_changes(lake.read(SYNCED_CUSTOMERS), wanted, "customer_id"))
+    if not found.isEmpty():
+        lake.write_partition(CUSTOMER_CHANGES, found, snapshot_id)
+        lake.update(SYNCED_CUSTOMERS, lambda stored: changes.apply_row_changes(stored, found))
+    elif was_stopped:
+        return lake.read(CUSTOMER_CHANGES, [snapshot_id]).drop("snapshot_id")
+    return found
 
 
 def restate_months(lake: Lake, months: Sequence[int]) -> None:
@@ -140,8 +165,7 @@ def merge_new_order_days(
     warehouse = Warehouse(spark, data_dir, root)
     orders, aliases = warehouse.read_all(ORDERS_RAW, COUNTRY_ALIASES)
     day = F.col("ingestion_date")
-    newest = cleaning.filter_ingested(orders).select(day).distinct().orderBy(day.desc())
-    days = sorted(row.ingestion_date for row in newest.take(new_days))
+    days = cleaning.newest_days(orders, new_days)
 
     history = cleaning.accepted_orders(orders.where(~day.isin(days)), aliases)
     warehouse.lake.replace(MERGED_ORDERS, changes.line_spans(history))
@@ -158,7 +182,7 @@ def replay_replaced_days(spark: SparkSession, data_dir: str, root: str | None =
     (_, first_uploads), *replacements = Uploads(warehouse.read(ORDER_FILE_LINES)).in_turn()
 
     history = cleaning.accepted_orders(split_order_lines(first_uploads), aliases)
-    warehouse.lake.replace(CURRENT_ORDERS, changes.replace_days(history))
+    warehouse.lake.replace(CURRENT_ORDERS, changes.lines_with_their_days(history))
     for days, lines in replacements:
         replace_order_days(warehouse.lake, days, split_order_lines(lines), aliases)
     return warehouse.lake.read(CURRENT_ORDERS).select(ORDERS_CLEAN.columns)

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.model import DIM_PRODUCT, FACT_SALES, PRODUCTS_CLEAN, USERS_RAW
-from tillhouse.operators import baskets, customers, products, returns, trailing
+from tillhouse.operators import baskets, customers, products, returns, trailing, variance
 from tillhouse.plans import REPORT_DATE
 from tillhouse.plans.warehouse import Warehouse
 
@@ -101,3 +101,10 @@ def frequent_product_sets(
     """Mine the sets of products, of any size, that are often ordered together."""
     fact = Warehouse(spark, data_dir, root).read(FACT_SALES)
     return baskets.frequent_product_sets(fact, min_count)
+
+
+def explain_revenue_change(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
+    """Explain each month's change in revenue by units, prices, the assortment and returns."""
+    return variance.explain_revenue_change(Warehouse(spark, data_dir, root).read(FACT_SALES))

@@ -1,8 +1,8 @@
 """Rebuild the seven silver and gold tables in one run, which can be resumed if it stops.
 
-A finished table gets a build record in its own folder, with digests of its files and of its inputs'
-files. The table is complete for as long as the record matches what is stored. A half-written or
-damaged table, and one whose input has changed, therefore all count as unfinished.
+A finished table gets a build record in its own folder, with the version of its rules and digests of
+its files and of its inputs' files. The table is complete for as long as the record matches. A
+half-written or damaged table, and one whose input or rules have changed, all count as unfinished.
 """
 
 from __future__ import annotations
@@ -15,23 +15,28 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import rounded_sum
 from tillhouse.model import (
+    COUNTRY_ALIASES,
     DIM_DATE,
     DIM_PRODUCT,
     FACT_SALES,
     PRODUCTS_NEXT,
     PRODUCTS_RAW,
+    UNKNOWN,
+    USERS_CLEAN,
     USERS_NEXT,
     USERS_RAW,
     Table,
 )
-from tillhouse.operators.summaries import stack_labeled
-from tillhouse.plans.warehouse import DIMENSIONS, RECIPES, SILVER, Warehouse
+from tillhouse.operators import cleaning
+from tillhouse.operators.summaries import stack, stack_labeled
+from tillhouse.plans.warehouse import DIMENSIONS, RECIPES, SILVER, Recipe, Warehouse
 from tillhouse.session import side_by_side
-from tillhouse.sources import files
+from tillhouse.sources.scratch import materialize
 
-BUILD_RECORD = "_build.json"
 # The tables of a stage are built side by side, from those of earlier stages.
 STAGES = (SILVER, DIMENSIONS, (FACT_SALES,))
+# The customers with their home country as a code, like the delivery country of an order.
+CODED_HOME_COUNTRIES = Recipe(cleaning.clean_users, (USERS_RAW, COUNTRY_ALIASES), "coded countries")
 
 
 def refresh(
@@ -41,37 +46,39 @@ def refresh(
 
     With ``resume``, complete tables keep their files. No stage begins after a failure.
     """
-    spark, lake = warehouse.spark, warehouse.lake
     digests: dict[Table, str] = {}
 
-    def digest(table: Table) -> str:
-        return digests.get(table) or files.listing_digest(spark, warehouse.path(table))
-
     def bring_up_to_date(table: Table) -> bool:
-        record_path = f"{lake.path(table)}/{BUILD_RECORD}"
-        inputs = {source.name: digest(source) for source in RECIPES[table].inputs}
-        record = files.read_record(spark, record_path) if resume else {}
-        stale = record.get("inputs") != inputs or record["files"] != digest(table)
+        origin = warehouse.origin(table, digests)
+        record = warehouse.record(table) if resume else {}
+        stale = not origin.items() <= record.items() or record["files"] != warehouse.digest(table)
         if stale:
-            warehouse.build(table)
-            record = {"inputs": inputs, "files": digest(table)}
-            files.write_record(spark, record_path, record)
-        digests[table] = record["files"]
-        lake.register(table)
+            warehouse.build(table, origin)
+        digests[table] = warehouse.record(table)["files"]
+        warehouse.vouch_for(table)
+        warehouse.lake.register(table)
         return stale
 
     written: list[Table] = []
     for stage in stages:
-        written.extend(compress(stage, side_by_side(spark, bring_up_to_date, stage)))
+        written.extend(compress(stage, side_by_side(warehouse.spark, bring_up_to_date, stage)))
     return written
 
 
-def table_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Each table's number of rows and, where it holds order lines, their total amount."""
+def table_summary(tables: Mapping[str, DataFrame], count_unknown: bool = False) -> DataFrame:
+    """Each table's number of rows and, where it holds order lines, their total amount.
+
+    ``count_unknown`` adds the rows with an unknown country, where a table has countries.
+    """
 
     def totals(rows: DataFrame) -> DataFrame:
         amount = rounded_sum() if "line_amount" in rows.columns else F.lit(None).cast("double")
-        return rows.agg(F.count("*").alias("row_count"), amount.alias("amount"))
+        measures = [F.count("*").alias("row_count"), amount.alias("amount")]
+        if count_unknown:
+            has_country = "country" in rows.columns
+            unknown = F.count_if(F.col("country") == UNKNOWN) if has_country else F.lit(None)
+            measures.append(unknown.cast("bigint").alias("unknown_countries"))
+        return rows.agg(*measures)
 
     return stack_labeled("table_name", {name: totals(rows) for name, rows in tables.items()})
 
@@ -95,7 +102,7 @@ def resume_refresh(spark: SparkSession, data_dir: str, root: str | None = None)
     stopped = Warehouse(spark, data_dir, root)
     refresh(stopped, stages=[SILVER, [DIM_DATE]])
     # The worst moment to stop: a table has its files but not yet its build record.
-    stopped.build(DIM_PRODUCT)
+    stopped.lake.replace(DIM_PRODUCT, stopped.derive(DIM_PRODUCT))
 
     restarted = Warehouse(spark, data_dir, stopped.lake.root)
     redone = [table.name for table in refresh(restarted, resume=True)]
@@ -113,3 +120,22 @@ def refresh_after_new_snapshots(
     # The orders have not changed, so they are not cleaned again.
     refresh(warehouse.with_feeds(snapshots), resume=True)
     return warehouse.lake.read(FACT_SALES)
+
+
+def refresh_after_rule_change(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
+    """Roll out coded home countries, and show what each of three refreshes rebuilds and leaves.
+
+    The first refresh has the usual rules and the others the new one. None is told what has changed.
+    """
+    runs = []
+    changed = {USERS_CLEAN: CODED_HOME_COUNTRIES}
+    for number, recipes in enumerate([{}, changed, changed], 1):
+        warehouse = Warehouse(spark, data_dir, root, recipes=recipes)
+        root = warehouse.lake.root
+        redone = [table.name for table in refresh(warehouse, resume=True)]
+        summary = table_summary(stored_tables(warehouse), count_unknown=True)
+        rebuilt = F.col("table_name").isin(redone).alias("rebuilt")
+        runs.append(materialize(summary.select(F.lit(number).alias("run_no"), "*", rebuilt)))
+    return stack(runs)

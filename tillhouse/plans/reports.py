@@ -9,6 +9,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import month_key
+from tillhouse.functions.sales import months_before
 from tillhouse.model import DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES, Table
 from tillhouse.operators import reports
 from tillhouse.operators.summaries import stack_labeled
@@ -16,6 +18,9 @@ from tillhouse.plans import REPORT_DATE
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import side_by_side
 from tillhouse.sources.exports import export_csv, read_export
+from tillhouse.sources.lake import Lake
+
+TRAILING_MONTHS = 3
 
 
 def export_path(root: str, report: str) -> str:
@@ -29,16 +34,42 @@ def _publish(
     return export_csv(rows, export_path(warehouse.lake.root, report.__name__))
 
 
+def publish_all(
+    lake: Lake,
+    as_of: date | None = None,
+    star: tuple[Table, Table, Table] = (FACT_SALES, DIM_PRODUCT, DIM_CUSTOMER),
+) -> dict[str, DataFrame]:
+    """Export the six reports of a stored fact and its product and customer dimensions."""
+    fact, products, customers = map(lake.read, star)
+    recent = lake.read_since(star[0], month_key(months_before(TRAILING_MONTHS, as_of)))
+    wanted = [
+        partial(reports.revenue_by_country, recent, TRAILING_MONTHS, as_of),
+        partial(reports.top_products, fact, products),
+        partial(reports.monthly_trend, fact),
+        partial(reports.average_basket, fact),
+        partial(reports.top_customers, fact, customers),
+        partial(reports.orphan_impact, fact, customers, products),
+    ]
+
+    def export(report: partial) -> tuple[str, DataFrame]:
+        name = report.func.__name__
+        return name, export_csv(report(), export_path(lake.root, name))
+
+    return dict(side_by_side(lake.spark, export, wanted))
+
+
 def revenue_by_country(
     spark: SparkSession,
     data_dir: str,
     root: str | None = None,
     as_of: date = REPORT_DATE,
-    months: int = 3,
+    months: int = TRAILING_MONTHS,
 ) -> DataFrame:
     """Report the net revenue of the last months, per delivery country and in total."""
     warehouse = Warehouse(spark, data_dir, root)
-    return _publish(warehouse, reports.revenue_by_country, months=months, as_of=as_of)
+    recent = warehouse.read(FACT_SALES, month_key(months_before(months, as_of)))
+    report = reports.revenue_by_country(recent, months, as_of)
+    return export_csv(report, export_path(warehouse.lake.root, "revenue_by_country"))
 
 
 def top_products(
@@ -78,20 +109,11 @@ def export_reports(
     """Export all six reports from one stored star schema, and summarize the files as read back."""
     warehouse = Warehouse(spark, data_dir, root)
     warehouse.stored_all(FACT_SALES, DIM_PRODUCT, DIM_CUSTOMER)
-    root = warehouse.lake.root
-    jobs = {
-        "revenue_by_country": partial(revenue_by_country, as_of=as_of),
-        "top_products": top_products,
-        "monthly_trend": monthly_trend,
-        "average_basket": average_basket,
-        "top_customers": top_customers,
-        "orphan_impact": orphan_impact,
-    }
-
-    def export(name: str) -> DataFrame:
-        report = jobs[name](spark, data_dir, root)
-        records = read_export(spark, export_path(root, name), report.schema)
+
+    def read_back(name: str, report: DataFrame) -> DataFrame:
+        records = read_export(spark, export_path(warehouse.lake.root, name), report.schema)
         amount = "revenue" if "revenue" in report.columns else "avg_basket"
         return records.agg(F.count("*").alias("row_count"), F.sum(amount).alias("amount"))
 
-    return stack_labeled("report", dict(zip(jobs, side_by_side(spark, export, jobs))))
+    published = publish_all(warehouse.lake, as_of).items()
+    return stack_labeled("report", {name: read_back(name, report) for name, report in published})

@@ -14,14 +14,16 @@ from tillhouse.model import (
     FACT_SALES,
     FACT_SALES_BY_MONTH,
     FACT_SALES_LOSSLESS,
+    KEYED_CUSTOMERS,
     ORDERS_CLEAN,
+    ORDERS_COMPLETED,
     ORDERS_RAW,
     PRODUCTS_CLEAN,
     REJECTED_ORDERS,
     SALES_WIDE,
     USERS_CLEAN,
 )
-from tillhouse.operators import checks, cleaning, star
+from tillhouse.operators import checks, cleaning, repairs, star
 from tillhouse.plans.warehouse import DIMENSIONS, Warehouse
 
 
@@ -49,6 +51,15 @@ def quarantine_rejected_orders(
     return warehouse.lake.replace(REJECTED_ORDERS, rejected)
 
 
+def complete_invoice_lines(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
+    """Fill a line's unknown country or missing customer from the rest of its invoice."""
+    warehouse = Warehouse(spark, data_dir, root)
+    completed = repairs.complete_invoice_lines(warehouse.stored(ORDERS_CLEAN))
+    return warehouse.lake.replace(ORDERS_COMPLETED, completed)
+
+
 def build_dim_date(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Build the calendar dimension from the dates that cleaned orders have."""
     return Warehouse(spark, data_dir, root).build(DIM_DATE)
@@ -64,6 +75,17 @@ def build_dim_customer(spark: SparkSession, data_dir: str, root: str | None = No
     return Warehouse(spark, data_dir, root).build(DIM_CUSTOMER)
 
 
+def build_keyed_dim_customer(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
+    """Build a customer dimension with one row per id, and show which accounts had several."""
+    warehouse = Warehouse(spark, data_dir, root)
+    customers = star.one_row_per_customer(warehouse.read(USERS_CLEAN))
+    stored = warehouse.lake.replace(KEYED_CUSTOMERS, customers)
+    checks.require_unique_key(stored, "customer_id")
+    return stored
+
+
 def build_fact_sales(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Build the sales fact, in which lines that differ only in an unknown id are one row."""
     return Warehouse(spark, data_dir, root).build(FACT_SALES)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import warnings
+from collections import ChainMap
 from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillhouse.model import (
     COUNTRY_ALIASES,
@@ -23,16 +25,27 @@ from tillhouse.model import (
 )
 from tillhouse.operators import cleaning, star
 from tillhouse.session import side_by_side
+from tillhouse.sources import files
 from tillhouse.sources.feeds import Feed, find_feed
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.sizing import fits_broadcast
 
+BUILD_RECORD = "_build.json"
+
 
 class Recipe(NamedTuple):
-    """An operator and the tables it is applied to."""
+    """An operator, the tables it is applied to, and a name for the present state of its rules.
+
+    Give it a new ``version`` whenever the operator comes to give other rows for the same input.
+    """
 
     operator: Callable[..., DataFrame]
     inputs: tuple[Table, ...]
+    version: str = "1"
+
+
+class OutdatedTableWarning(UserWarning):
+    """A job reads a stored table that no longer follows from the feeds."""
 
 
 SILVER = (ORDERS_CLEAN, PRODUCTS_CLEAN, USERS_CLEAN)
@@ -54,7 +67,8 @@ FACT_FROM_RAW = Recipe(
 class Warehouse:
     """A folder of feeds together with the lake that is built from them.
 
-    ``feeds`` names the input tables that come from somewhere else than that folder.
+    ``feeds`` names the input tables that come from somewhere else than that folder, and ``recipes``
+    the tables that are built by other rules than the usual ones.
     """
 
     def __init__(
@@ -63,15 +77,21 @@ class Warehouse:
         data_dir: str,
         root: str | None = None,
         feeds: Mapping[Table, Feed] | None = None,
+        recipes: Mapping[Table, Recipe] | None = None,
     ):
         self.spark = spark
         self.lake = Lake(spark, root)
+        self.recipes = ChainMap(dict(recipes or {}), RECIPES)
         self._data_dir = data_dir
         self._feeds = dict(feeds or {})
+        # Nothing in a throwaway lake can be older than this run.
+        self._lasting = root is not None
+        self._vouched_for: set[Table] = set()
 
     def with_feeds(self, feeds: Mapping[Table, Feed]) -> Warehouse:
         """The same lake, with some input tables exchanged."""
-        return Warehouse(self.spark, self._data_dir, self.lake.root, {**self._feeds, **feeds})
+        exchanged = {**self._feeds, **feeds}
+        return Warehouse(self.spark, self._data_dir, self.lake.root, exchanged, self.recipes)
 
     def feed(self, table: Table) -> Feed:
         """Where an input table lies."""
@@ -81,11 +101,19 @@ class Warehouse:
         """Where the files of a feed, or of a silver or gold table, lie."""
         return self.lake.path(table) if table in RECIPES else self.feed(table).path
 
-    def read(self, table: Table) -> DataFrame:
-        """A feed, or a silver or gold table: as stored if the lake holds it, or else as a plan."""
+    def read(self, table: Table, first_month: Column | None = None) -> DataFrame:
+        """A feed, or a silver or gold table: as stored if the lake holds it, or else as a plan.
+
+        The stored months before ``first_month`` are not opened.
+        """
         if table not in RECIPES:
             return self.feed(table).read(self.spark)
-        return self.lake.read(table) if self.lake.holds(table) else self.derive(table)
+        if not self.lake.holds(table):
+            return self.derive(table)
+        self._warn_if_outdated(table)
+        if first_month is None:
+            return self.lake.read(table)
+        return self.lake.read_since(table, first_month)
 
     def read_all(self, *tables: Table) -> list[DataFrame]:
         return [self.read(table) for table in tables]
@@ -102,18 +130,64 @@ class Warehouse:
 
     def derive(self, table: Table) -> DataFrame:
         """The plan that computes a table from its inputs."""
-        skips_silver = table == FACT_SALES and not self.lake.holds(ORDERS_CLEAN)
-        operator, inputs = FACT_FROM_RAW if skips_silver else RECIPES[table]
-        return operator(*self.read_all(*inputs))
+        usual_orders = all(self.recipes[own] == RECIPES[own] for own in (ORDERS_CLEAN, FACT_SALES))
+        skips_silver = table == FACT_SALES and usual_orders and not self.lake.holds(ORDERS_CLEAN)
+        recipe = FACT_FROM_RAW if skips_silver else self.recipes[table]
+        return recipe.operator(*self.read_all(*recipe.inputs))
 
-    def build(self, table: Table) -> DataFrame:
-        """Compute a table, store it in place of the old one, and return the stored rows."""
-        return self.lake.replace(table, self.derive(table))
+    def build(self, table: Table, origin: dict | None = None) -> DataFrame:
+        """Compute a table, store it in place of the old one, and return the stored rows.
+
+        If its ``origin`` is given, that is recorded. In a lasting lake a silver table's always is.
+        """
+        if origin is None and self._lasting and table in SILVER:
+            origin = self.origin(table)
+        stored = self.lake.replace(table, self.derive(table))
+        if origin is not None:
+            self.note(table, {**origin, "files": self.digest(table)})
+        self.vouch_for(table)
+        return stored
 
     def stored(self, table: Table) -> DataFrame:
-        """A table as stored, built first only if the lake lacks it. For jobs that read it twice."""
-        return self.lake.read(table) if self.lake.holds(table) else self.build(table)
+        """A table as stored, built first only if it never was. For jobs that read it twice."""
+        return self.read(table) if self.lake.holds(table) else self.build(table)
 
     def stored_all(self, *tables: Table) -> list[DataFrame]:
         """Several tables as ``stored`` gives them. None may be an input of another."""
         return side_by_side(self.spark, self.stored, tables)
+
+    def digest(self, table: Table) -> str:
+        """A text that changes with the files of a feed or a stored table."""
+        return files.listing_digest(self.spark, self.path(table))
+
+    def origin(self, table: Table, digests: Mapping[Table, str] | None = None) -> dict:
+        """The rules and input files from which the table would be built now."""
+        recipe, known = self.recipes[table], digests or {}
+        inputs = {source.name: known.get(source) or self.digest(source) for source in recipe.inputs}
+        return {"rules": recipe.version, "inputs": inputs}
+
+    def record(self, table: Table) -> dict:
+        """The ``origin`` and the ``files`` that a table was built with, as far as they are known."""
+        return files.read_record(self.spark, f"{self.path(table)}/{BUILD_RECORD}")
+
+    def note(self, table: Table, record: dict) -> None:
+        files.write_record(self.spark, f"{self.path(table)}/{BUILD_RECORD}", record)
+
+    def vouch_for(self, table: Table) -> None:
+        """Spare later reads the test of whether the table is up to date."""
+        self._vouched_for.add(table)
+
+    def _warn_if_outdated(self, table: Table) -> None:
+        """Compare the record of a table, and those of the tables behind it, with what is there."""
+        if not self._lasting or table not in RECIPES or table in self._vouched_for:
+            return
+        self.vouch_for(table)
+        record, sources = self.record(table), self.recipes[table].inputs
+        recorded = {own: self.record(own).get("files", "?") for own in sources if own in RECIPES}
+        if self.lake.is_being_updated(table):
+            warnings.warn(f"{table.name} was left half replaced; refresh the lake", OutdatedTableWarning)
+        elif "inputs" in record and not self.origin(table, recorded).items() <= record.items():
+            message = f"{table.name} was built from other input or rules; refresh the lake"
+            warnings.warn(message, OutdatedTableWarning)
+        for source in sources:
+            self._warn_if_outdated(source)

@@ -25,8 +25,8 @@ def open_session(
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether the session runs on this machine alone."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether the session runs in one process, without executors of its own."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shuffle_tasks(spark: SparkSession) -> int:

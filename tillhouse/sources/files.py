@@ -20,6 +20,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def has_data(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a folder that holds anything but hidden and bookkeeping entries."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return False
+    entries = system.listStatus(location)
+    return any(not entry.getPath().getName().startswith(("_", ".")) for entry in entries)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder, unless it exists."""
     system, location = _locate(spark, path)
@@ -27,13 +36,17 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 
 class TemporaryFolder:
-    """A new, uniquely named folder. It goes away when it is closed or the application ends."""
+    """A new, uniquely named folder, which goes away when it is closed.
+
+    Unless it is to outlast a failure, it also goes when the application ends.
+    """
 
-    def __init__(self, spark: SparkSession, parent: str):
+    def __init__(self, spark: SparkSession, parent: str, outlasts_failure: bool = False):
         self.path = f"{parent.rstrip('/')}/tillhouse-{uuid4().hex}"
         self._system, self._location = _locate(spark, self.path)
         self._system.mkdirs(self._location)
-        self._system.deleteOnExit(self._location)
+        if not outlasts_failure:
+            self._system.deleteOnExit(self._location)
 
     def close(self) -> None:
         self._system.delete(self._location, True)

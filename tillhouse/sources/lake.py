@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import month_key, month_of_key
 from tillhouse.model import Table
 from tillhouse.sources import catalog, files
 from tillhouse.sources.scratch import scratch_path
 
 # Spark shifts some earlier dates when it pushes a filter down, and would overlook their rows.
 FIRST_GREGORIAN_MONTH = 158211
+# Rows read from more files than this are so many that each task fills a file for every month.
+FEW_FILES = 256
 
 
 class Lake:
@@ -34,8 +38,13 @@ class Lake:
         return f"{self.root}/{table.zone}/{table.name}"
 
     def holds(self, table: Table) -> bool:
-        """Whether a write of the table has been committed."""
-        return files.exists(self.spark, f"{self.path(table)}/_SUCCESS")
+        """Whether the table was ever written, wholly or in part. It may lack a success marker."""
+        path = self.path(table)
+        return files.exists(self.spark, f"{path}/_SUCCESS") or files.has_data(self.spark, path)
+
+    def is_being_updated(self, table: Table) -> bool:
+        """Whether an update of the table has begun and not ended."""
+        return bool(self._pending_update(table))
 
     def create(self, table: Table) -> None:
         """Make a table that was never written readable, as an empty one."""
@@ -43,40 +52,47 @@ class Lake:
 
     def read(self, table: Table, partitions: Sequence[int] | None = None) -> DataFrame:
         """The stored rows; with ``partitions``, only those are listed and opened."""
-        reader = self.spark.read.schema(table.schema).format("parquet")
-        if partitions is None:
-            return reader.load(self.path(table))
-        folders = (self._partition_path(table, partition) for partition in partitions)
-        present = [folder for folder in folders if files.exists(self.spark, folder)]
-        return reader.load(present, basePath=self.path(table))
+        return self._scan(table, partitions).select(table.columns)
+
+    def read_since(self, table: Table, first_month: Column) -> DataFrame:
+        """Of a table stored by month, the lines of a month and of all later ones."""
+        month = F.col(table.partition_by)
+        return self._scan(table).where(month.isNull() | (month >= first_month)).select(table.columns)
 
     def read_days_of(self, table: Table, rows: DataFrame) -> DataFrame:
         """Of a table stored by month, the lines of at least those days that the rows have."""
-        day = table.sort_by
-        texts = F.collect_set(day).cast("array<string>")
-        months, days = rows.agg(F.collect_set(table.partition_by), texts).first()
-        stored = self.read(table, months)
-        if not days or min(months) < FIRST_GREGORIAN_MONTH:
-            return stored
+        day, month = table.sort_by, F.col(table.partition_by)
+        texts = F.collect_set(F.when(month >= FIRST_GREGORIAN_MONTH, F.col(day).cast("string")))
+        months, days = _with_partition(table, rows).agg(F.collect_set(month), texts).first()
+        early = [number for number in months if number < FIRST_GREGORIAN_MONTH]
+        if not days:
+            return self.read(table, early)
         listed = ", ".join(f"CAST('{text}' AS {table.fields[day]})" for text in days)
-        return stored.where(f"{day} IN ({listed})")
+        stored = self.read(table, sorted({*months} - {*early})).where(f"{day} IN ({listed})")
+        return stored.unionByName(self.read(table, early)) if early else stored
 
     def register(self, table: Table) -> None:
-        """Make the table queryable by name in the session's current database."""
+        """Make the table queryable by name in the session's current database.
+
+        If it hides its partitions, ``<name>_files`` shows them too, for queries to prune by.
+        """
+        spark = self.spark
+        source = f"{table.name}_files" if table.hides_partition else table.name
         catalog.register_external_table(
-            self.spark,
-            table.name,
-            self.path(table),
-            table.schema,
-            "parquet",
-            partition_by=table.partition_by,
+            spark, source, self.path(table), table.stored_schema, "parquet", {}, table.partition_by
         )
+        if table.hides_partition:
+            catalog.register_view(spark, table.name, table.columns, catalog.full_name(spark, source))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Write the table anew, whatever it held before, and return the rows as stored."""
-        if self._pending_update(table):
-            self._note_update(table, {})
-        self._overwrite(table, rows, "static")
+        """Write the table anew, whatever it held before, and return the rows as stored.
+
+        An existing table is replaced as ``update`` does it, so it outlives a failed computation.
+        """
+        if self.holds(table) or self.is_being_updated(table):
+            self._stage_and_apply(table, rows, None)
+        else:
+            self._overwrite(table, rows, "static")
         return self.read(table)
 
     def append(self, table: Table, rows: DataFrame) -> None:
@@ -92,7 +108,7 @@ class Lake:
         A named partition without rows ends up empty.
         """
         key = table.partition_by
-        rows = rows.where(F.col(key).isin(list(partitions)))
+        rows = _with_partition(table, rows).where(F.col(key).isin(list(partitions)))
         self._overwrite(table, rows, "dynamic")
         written = rows.agg(F.collect_set(key)).first()[0]
         for emptied in set(partitions) - set(written):
@@ -117,10 +133,7 @@ class Lake:
         is completed by ``recover``, which every update starts with.
         """
         self.recover(table)
-        changed = change(self.read(table, partitions)).select(table.columns)
-        changed.write.mode("overwrite").parquet(f"{self._update_folder(table)}/rows")
-        self._note_update(table, {"partitions": None if partitions is None else list(partitions)})
-        self.recover(table)
+        self._stage_and_apply(table, change(self.read(table, partitions)), partitions)
 
     def recover(self, table: Table) -> None:
         """Make the table safe to build on: create it if need be, and complete a pending update."""
@@ -128,34 +141,61 @@ class Lake:
         pending = self._pending_update(table)
         if not pending:
             return
-        rows = self.spark.read.schema(table.schema).parquet(f"{self._update_folder(table)}/rows")
+        rows = self.spark.read.schema(table.schema).parquet(pending["rows"])
         if pending["partitions"] is None:
             self._overwrite(table, rows, "static")
         else:
             self.replace_partitions(table, rows, pending["partitions"])
         self._note_update(table, {})
 
+    def _stage_and_apply(self, table: Table, rows: DataFrame, partitions: Sequence[int] | None) -> None:
+        staging = files.TemporaryFolder(self.spark, self._update_folder(table), outlasts_failure=True)
+        staged = files.qualified(self.spark, f"{staging.path}/rows")
+        with ExitStack() as if_computing_fails:
+            if_computing_fails.callback(staging.close)
+            rows.select(table.columns).write.parquet(staged)
+            if_computing_fails.pop_all()
+        named = None if partitions is None else list(partitions)
+        self._note_update(table, {"rows": staged, "partitions": named})
+        self.recover(table)
+        staging.close()
+
+    def _scan(self, table: Table, partitions: Sequence[int] | None = None) -> DataFrame:
+        reader = self.spark.read.schema(table.stored_schema).format("parquet")
+        if partitions is None:
+            return reader.load(self.path(table))
+        folders = (self._partition_path(table, partition) for partition in partitions)
+        present = [folder for folder in folders if files.exists(self.spark, folder)]
+        return reader.load(present, basePath=self.path(table))
+
     def _partition_path(self, table: Table, partition: int) -> str:
         return f"{self.path(table)}/{table.partition_by}={partition:d}"
 
     def _overwrite(self, table: Table, rows: DataFrame, extent: str) -> None:
-        writer = _writer(table, rows).mode("overwrite").option("partitionOverwriteMode", extent)
-        writer.save(self.path(table))
+        writer = _writer(table, rows, whole=extent == "static").mode("overwrite")
+        writer.option("partitionOverwriteMode", extent).save(self.path(table))
 
     def _update_folder(self, table: Table) -> str:
         return f"{self.root}/updates/{table.zone}/{table.name}"
 
     def _pending_update(self, table: Table) -> dict:
-        return files.read_record(self.spark, f"{self._update_folder(table)}/pending.json")
+        return files.read_record(self.spark, f"{self._update_folder(table)}/_pending.json")
 
     def _note_update(self, table: Table, pending: dict) -> None:
-        files.write_record(self.spark, f"{self._update_folder(table)}/pending.json", pending)
+        files.write_record(self.spark, f"{self._update_folder(table)}/_pending.json", pending)
+
+
+def _with_partition(table: Table, rows: DataFrame) -> DataFrame:
+    if not table.hides_partition:
+        return rows
+    month_of = month_key if table.fields[table.sort_by] == "date" else month_of_key
+    return rows.withColumn(table.partition_by, month_of(F.col(table.sort_by)))
 
 
-def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
-    rows = rows.select(table.columns)
+def _writer(table: Table, rows: DataFrame, whole: bool = False) -> DataFrameWriter:
+    rows = _with_partition(table, rows.select(table.columns))
     folders = [table.partition_by] if table.partition_by else []
-    if folders:
+    if folders and not (whole and table.hides_partition and len(rows.inputFiles()) > FEW_FILES):
         # Without this every task would leave a small file in every partition. With it, small
         # partitions get one file each and large ones are split over as many tasks as they need.
         rows = rows.hint("rebalance", *folders)

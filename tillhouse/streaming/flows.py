@@ -7,17 +7,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.dates import date_of_key, month_key, month_of_key
-from tillhouse.functions.money import rounded_sum
+from tillhouse.functions.money import money_sum, rounded_sum
 from tillhouse.functions.sales import is_known, is_returned
 from tillhouse.model import ORDERS_CLEAN, UNKNOWN, Table
 from tillhouse.operators import cleaning, star
+from tillhouse.operators.joins import sift
+from tillhouse.operators.orphans import known_ids
 from tillhouse.operators.ranking import top_k
 from tillhouse.operators.summaries import named
+from tillhouse.plans.daily import insert_unseen
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.scratch import materialize
-from tillhouse.streaming.sinks import Sinks
+from tillhouse.streaming.sinks import BATCH_LIMIT, Sinks
 from tillhouse.streaming.tables import (
-    BASKETS,
+    BASKET_PARTS,
     DAILY_REVENUE,
     LEADERBOARD,
     LIVE_CALENDAR,
@@ -26,7 +29,7 @@ from tillhouse.streaming.tables import (
     LIVE_REJECTS,
     QUALITY_COUNTS,
     add_counts,
-    insert_unseen,
+    update_contenders,
 )
 
 
@@ -48,14 +51,19 @@ def rejected_orders(sinks: Sinks, orders: DataFrame) -> StreamingQuery:
     return sinks.append(LIVE_REJECTS, cleaning.rejected_orders(orders))
 
 
+def _stored_ids(products: DataFrame, customers: DataFrame) -> dict[str, DataFrame]:
+    """The static ids, found once for all batches."""
+    return {key: materialize(ids) for key, ids in known_ids(products, customers).items()}
+
+
 def fact_sales(
     sinks: Sinks, orders: DataFrame, aliases: DataFrame, products: DataFrame, customers: DataFrame
 ) -> StreamingQuery:
     """Append each unseen date to the calendar, and then each new line to the fact."""
-    lake = sinks.lake
+    lake, known = sinks.lake, _stored_ids(products, customers)
 
     def write(batch: DataFrame, _: int) -> None:
-        sales = star.fact_from_raw(batch, aliases, products, customers)
+        sales = star.fact_of_known_ids(batch, aliases, known)
         sales = materialize(sales.withColumn("month_id", month_of_key(F.col("date_id"))))
         days = star.build_dim_date(sales.withColumn("invoice_date", date_of_key(F.col("date_id"))))
         lake.append(LIVE_CALENDAR, days.join(lake.read(LIVE_CALENDAR), "date_id", "left_anti"))
@@ -69,7 +77,7 @@ def quality_counts(
     sinks: Sinks, orders: DataFrame, aliases: DataFrame, products: DataFrame, customers: DataFrame
 ) -> StreamingQuery:
     """Count each ingestion day's rejects, and the faults of its accepted rows, repeats included."""
-    accepted = F.col("accepted")
+    accepted, known = F.col("accepted"), _stored_ids(products, customers)
     measures = {
         "raw_rows": F.count("*"),
         "rejected_rows": F.count_if(~accepted),
@@ -79,7 +87,7 @@ def quality_counts(
     }
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = star.match_foreign_keys(cleaning.judge_orders(batch, aliases), products, customers)
+        rows = star.match_foreign_keys(cleaning.judge_orders(batch, aliases), known, costly=True)
         counts = rows.groupBy("ingestion_date").agg(*named(measures))
         add_counts(sinks.lake, QUALITY_COUNTS, counts, "ingestion_date", batch_id)
 
@@ -90,7 +98,7 @@ def silver_lines(lake: Lake) -> DataFrame:
     """The live silver table as a stream, in which each line comes once."""
     lake.create(LIVE_ORDERS)
     reader = lake.spark.readStream.schema(ORDERS_CLEAN.schema).option("recursiveFileLookup", True)
-    return reader.parquet(lake.path(LIVE_ORDERS))
+    return reader.options(**BATCH_LIMIT).parquet(lake.path(LIVE_ORDERS))
 
 
 def daily_revenue(sinks: Sinks) -> StreamingQuery:
@@ -113,38 +121,46 @@ def daily_revenue(sinks: Sinks) -> StreamingQuery:
 
 
 def basket_totals(sinks: Sinks) -> StreamingQuery:
-    """Upsert the totals of each basket, which stays open for late lines and returns."""
-    totals = (
-        silver_lines(sinks.lake)
-        .groupBy(*BASKETS.keys)
-        .agg(
+    """Upsert each batch's lines into their baskets, which stay open for late lines and returns.
+
+    A basket's measures can be merged, so a batch stores only what it adds and ``read_baskets``
+    merges the parts. The query needs no state, and never reads or rewrites earlier batches.
+    """
+
+    def write(lines: DataFrame, batch_id: int) -> None:
+        parts = lines.groupBy("country", "invoiceno").agg(
             F.count("*").alias("line_count"),
-            rounded_sum().alias("amount"),
+            money_sum().alias("amount"),
             F.min("invoice_date").alias("first_date"),
             F.max("invoice_date").alias("last_date"),
             F.bool_or(is_returned()).alias("has_return"),
         )
-    )
-
-    def write(changed: DataFrame, batch_id: int) -> None:
-        BASKETS.upsert(sinks.lake, changed, batch_id)
+        sinks.lake.write_partition(BASKET_PARTS, parts.sortWithinPartitions("invoiceno"), batch_id)
 
-    return sinks.each_batch(BASKETS.table, totals, write, "update")
+    return sinks.each_batch(BASKET_PARTS, silver_lines(sinks.lake), write)
 
 
 def top_customers(sinks: Sinks, customers: DataFrame, k: int = 5) -> StreamingQuery:
     """Publish the k known customers with the highest net revenue.
 
     Returns lower a total, so anyone may enter the board: every customer's total is kept as state.
+    A batch emits only the totals that it changed, and those meet a short list of contenders.
     """
-    lines = silver_lines(sinks.lake).where(is_known("customer_id"))
-    totals = lines.groupBy("customer_id").agg(rounded_sum().alias("revenue"))
+    lake, accounts = sinks.lake, materialize(customers.select("customer_id").distinct())
     place = F.row_number().over(Window.orderBy(F.desc("revenue"), "customer_id"))
 
-    def write(everyone: DataFrame, _: int) -> None:
-        accounts = customers.select("customer_id").distinct()
-        known = everyone.join(accounts, "customer_id", "left_semi")
-        board = top_k(known, F.col("revenue"), k, ["customer_id"])
-        sinks.lake.replace(LEADERBOARD, board.withColumn("place", place))
+    def totals_of(lines: DataFrame) -> DataFrame:
+        by_customer = lines.where(is_known("customer_id")).groupBy("customer_id")
+        return by_customer.agg(rounded_sum().alias("revenue"))
+
+    def everyone() -> DataFrame:
+        return totals_of(lake.read(LIVE_ORDERS)).join(accounts, "customer_id", "left_semi")
+
+    def write(batch: DataFrame, _: int) -> None:
+        changed = materialize(batch)
+        known = changed.join(sift(accounts, changed, ["customer_id"]), "customer_id", "left_semi")
+        contenders = update_contenders(lake, known, k, everyone)
+        board = top_k(contenders, F.col("revenue"), k, ["customer_id"])
+        lake.replace(LEADERBOARD, board.withColumn("place", place))
 
-    return sinks.each_batch(LEADERBOARD, totals, write, "complete")
+    return sinks.each_batch(LEADERBOARD, totals_of(silver_lines(lake)), write, "update")

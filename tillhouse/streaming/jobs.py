@@ -25,10 +25,11 @@ from tillhouse.model import (
     USERS_CLEAN,
     Table,
 )
+from tillhouse.operators.ranking import running_totals
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.sources import files, order_files
 from tillhouse.streaming import flows, tables
-from tillhouse.streaming.sinks import Sinks, await_all
+from tillhouse.streaming.sinks import BATCH_LIMIT, Sinks, await_all
 
 PERIODS = 3
 
@@ -50,11 +51,12 @@ def run_flows(
 
 
 def by_period(rows: DataFrame, arrival: Column, periods: int = PERIODS) -> list[DataFrame]:
-    """Cut rows into consecutive ranges of their day or upload. Rows without one go first."""
-    arrivals = sorted(rows.agg(F.collect_set(arrival)).first()[0])
-    if not arrivals:
-        return [rows]
-    starts = [arrivals[len(arrivals) * period // periods] for period in range(1, periods)]
+    """Cut rows into consecutive ranges of their day or file. Rows without one go first."""
+    arrivals = rows.select(arrival.alias("arrival")).dropna().distinct()
+    ranked = running_totals(arrivals, ["arrival"], {"count": F.lit(1)})
+    place, total = F.col("running_count") - 1, F.col("total_count")
+    opening = (place == F.floor(total * period / periods) for period in range(1, periods))
+    starts = ranked.agg(*(F.min(F.when(opens, F.col("arrival"))) for opens in opening)).first()
     begun = [F.lit(True), *(arrival.isNotNull() & (arrival >= start) for start in starts)]
     return [rows.where(this & ~later) for this, later in zip(begun, [*begun[1:], F.lit(False)])]
 
@@ -83,8 +85,8 @@ def _play_history(
         rows.write.parquet(folder, mode="overwrite")
 
     for inbox in _deliveries(warehouse, ORDERS_RAW, F.col("ingestion_date"), write):
-        orders = warehouse.spark.readStream.schema(ORDERS_RAW.schema).parquet(inbox)
-        run_flows(Sinks(warehouse.lake), orders.drop("delivery"), on_raw, on_silver)
+        reader = warehouse.spark.readStream.schema(ORDERS_RAW.schema).options(**BATCH_LIMIT)
+        run_flows(Sinks(warehouse.lake), reader.parquet(inbox).drop("delivery"), on_raw, on_silver)
 
 
 def _cleaning(warehouse: Warehouse, table: Table = tables.LIVE_ORDERS) -> RawFlow:
@@ -109,7 +111,7 @@ def watch_landing_folder(
     ]
     leaderboard = partial(flows.top_customers, customers=warehouse.read(USERS_CLEAN))
     on_silver = [flows.daily_revenue, flows.basket_totals, leaderboard]
-    orders = order_files.watch_orders_csv(spark, f"{data_dir}/{ORDERS_RAW.name}")
+    orders = order_files.watch_orders_csv(spark, f"{data_dir}/{ORDERS_RAW.name}", **BATCH_LIMIT)
     run_flows(Sinks(warehouse.lake, interval), orders, on_raw, on_silver)
     return warehouse.lake.read(tables.QUALITY_COUNTS).drop("batch_id")
 
@@ -117,9 +119,9 @@ def watch_landing_folder(
 def stream_order_files(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Watch a landing folder and clean order files into a silver table as they arrive."""
     warehouse = Warehouse(spark, data_dir, root)
-    arrival = F.unix_micros("uploaded_at")
+    arrival = F.format_string("%020d %s", F.unix_micros("uploaded_at"), "file_name")
     for inbox in _deliveries(warehouse, ORDER_FILE_LINES, arrival, order_files.land_partition):
-        orders = order_files.watch_orders_csv(spark, inbox)
+        orders = order_files.watch_orders_csv(spark, inbox, **BATCH_LIMIT)
         run_flows(Sinks(warehouse.lake), orders, [_cleaning(warehouse, tables.FILED_ORDERS)])
     return warehouse.lake.read(tables.FILED_ORDERS).select(ORDERS_CLEAN.columns)
 
@@ -149,7 +151,7 @@ def stream_basket_totals(spark: SparkSession, data_dir: str, root: str | None =
     """Assemble order lines into baskets as they arrive, late lines and returns included."""
     warehouse = Warehouse(spark, data_dir, root)
     _play_history(warehouse, [_cleaning(warehouse)], [flows.basket_totals])
-    return tables.BASKETS.read(warehouse.lake)
+    return tables.read_baskets(warehouse.lake)
 
 
 def stream_quality_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -12,6 +12,8 @@ from tillhouse.session import is_local, session_settings, shuffle_tasks
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.scratch import temporary_scratch
 
+# Options of a file stream: a backlog is worked off in batches of about this size.
+BATCH_LIMIT = {"maxBytesPerTrigger": str(64 * 2**30)}
 # State lives in RocksDB on the executors' disks, so its size is not limited by their memory.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (

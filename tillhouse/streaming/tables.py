@@ -1,15 +1,17 @@
-"""The live tables, and three ways to apply a batch to one. Each may be repeated without harm."""
+"""The live tables, and ways to apply a batch to one. Each may be repeated without harm."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.money import rounded_sum
 from tillhouse.model import DIM_DATE, FACT_SALES, ORDERS_CLEAN, REJECTED_ORDERS, Table
-from tillhouse.operators.joins import unseen_rows
+from tillhouse.operators.ranking import top_k
 from tillhouse.sources.lake import Lake
+from tillhouse.sources.scratch import materialize
 
 LIVE_ORDERS = ORDERS_CLEAN.by_month("live", "orders_clean")
 FILED_ORDERS = ORDERS_CLEAN.by_month("live", "orders_from_files")
@@ -43,17 +45,25 @@ QUALITY_COUNTS = Table(
 LEADERBOARD = Table(
     "live", "leaderboard", {"customer_id": "bigint", "revenue": "double", "place": "int"}
 )
-_FOLDED = -1
-
-
-def insert_unseen(lake: Lake, table: Table, rows: DataFrame) -> None:
-    """Append those of some distinct rows that a table stored by month lacks.
-
-    Only the months and days that the rows have are read. Files are only ever added, and a batch
-    that stopped halfway adds just the rest when it is repeated, so the table can be followed as a
-    stream. The rows are read several times.
-    """
-    lake.append(table, unseen_rows(rows, lake.read_days_of(table, rows)))
+# The head of the ranking of all customers, of which the leaderboard is the head in turn.
+CONTENDERS = Table("live", "contenders", {"customer_id": "bigint", "revenue": "double"})
+SPARE_CONTENDERS = 1000
+# What each batch added to each basket.
+BASKET_PARTS = Table(
+    "live",
+    "basket_parts",
+    {
+        "country": "string",
+        "invoiceno": "string",
+        "line_count": "bigint",
+        "amount": "double",
+        "first_date": "date",
+        "last_date": "date",
+        "has_return": "boolean",
+        "batch_id": "bigint",
+    },
+    partition_by="batch_id",
+)
 
 
 def add_counts(lake: Lake, table: Table, counts: DataFrame, key: str, batch_id: int) -> None:
@@ -69,56 +79,41 @@ def add_counts(lake: Lake, table: Table, counts: DataFrame, key: str, batch_id:
     lake.update(table, add)
 
 
-@dataclass(frozen=True)
-class KeyedTable:
-    """A table with one row per key that is too large to rewrite for every batch.
-
-    A batch writes only the rows it changed, to one of ``slots`` partitions that are used in turn,
-    and the row of a key's latest batch counts. When the last slot has been filled, all of them are
-    folded into the main partition and can be used again.
+def read_baskets(lake: Lake) -> DataFrame:
+    """The current row of every basket. A filter on its key reaches the stored parts."""
+    return (
+        lake.read(BASKET_PARTS)
+        .groupBy("country", "invoiceno")
+        .agg(
+            F.sum("line_count").alias("line_count"),
+            rounded_sum("amount").alias("amount"),
+            F.min("first_date").alias("first_date"),
+            F.max("last_date").alias("last_date"),
+            F.bool_or("has_return").alias("has_return"),
+        )
+    )
+
+
+def update_contenders(
+    lake: Lake, changed: DataFrame, k: int, everyone: Callable[[], DataFrame]
+) -> DataFrame:
+    """Apply changed totals to the contenders, and return at least the first k customers.
+
+    No customer outside the list ranks above its last entry. Changed customers who do are put in,
+    and those who no longer do are left out. Only if fewer than k remain is ``everyone`` ranked anew.
     """
 
-    table: Table
-    keys: tuple[str, ...]
-    slots: int = 64
-
-    @property
-    def _versions(self) -> Table:
-        fields = {**self.table.fields, "batch_id": "bigint", "slot": "int"}
-        return Table(self.table.zone, self.table.name, fields, partition_by="slot")
-
-    def upsert(self, lake: Lake, rows: DataFrame, batch_id: int) -> None:
-        """Insert or update the rows of one batch."""
-        slot = batch_id % self.slots
-        stamped = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        lake.write_partition(self._versions, stamped, slot)
-        if slot == self.slots - 1:
-            lake.update(self._versions, lambda _: self._latest(lake), [_FOLDED])
-
-    def read(self, lake: Lake) -> DataFrame:
-        """The current row of every key."""
-        return self._latest(lake).select(self.table.columns)
-
-    def _latest(self, lake: Lake) -> DataFrame:
-        values = [name for name in self.table.columns if name not in self.keys]
-        latest = (F.max_by(name, "batch_id").alias(name) for name in [*values, "batch_id"])
-        rows = lake.read(self._versions).groupBy(*self.keys).agg(*latest)
-        return rows.withColumn("slot", F.lit(_FOLDED))
-
-
-BASKETS = KeyedTable(
-    Table(
-        "live",
-        "baskets",
-        {
-            "country": "string",
-            "invoiceno": "string",
-            "line_count": "bigint",
-            "amount": "double",
-            "first_date": "date",
-            "last_date": "date",
-            "has_return": "boolean",
-        },
-    ),
-    keys=("country", "invoiceno"),
-)
+    def head(totals: DataFrame) -> DataFrame:
+        return materialize(top_k(totals, F.col("revenue"), k + SPARE_CONTENDERS, ["customer_id"]))
+
+    def standing(customer_id: Column, revenue: Column) -> Column:
+        earlier_id = F.bitwise_not(customer_id.cast("bigint"))
+        return F.struct(revenue.alias("revenue"), earlier_id.alias("earlier_id"))
+
+    lake.recover(CONTENDERS)
+    listed = lake.read(CONTENDERS)
+    if last := listed.orderBy("revenue", F.desc("customer_id")).first():
+        current = listed.join(changed, "customer_id", "left_anti").unionByName(changed)
+        holds_on = standing(*map(F.col, CONTENDERS.columns)) >= standing(*map(F.lit, last))
+        listed = head(current.where(holds_on))
+    return lake.replace(CONTENDERS, listed if listed.count() >= k else head(everyone()))
