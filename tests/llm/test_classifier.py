@@ -46,7 +46,8 @@ def test_features_are_the_words_pairs_and_grams_of_each_text_alone():
     for text, kinds in zip(ODD_TEXTS, buckets_by_text(ODD_TEXTS)):
         words = words_of(text)
         grams = [sum(max(len(word) + 3 - size, 0) for word in words) for size in SMALL.gram_sizes]
-        assert list(map(len, kinds)) == [1, len(words), max(len(words) - 1, 0), *grams]
+        echoes = sum(len(word.encode()) for word, after in zip(words, words[1:]) if word == after)
+        assert list(map(len, kinds)) == [1, len(words), max(len(words) - 1, 0), echoes, *grams]
         assert [kinds] == buckets_by_text([text])
 
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import lists_of, run_numbers, run_sums
+from tillhouse.llm.arrays import lists_of, offsets_of, run_numbers, run_sums
 from tillhouse.llm.packets import pack, records, unpack
 from tillhouse.llm.tasks import STEP_SETTINGS, Columns, map_groups, with_computed
 from tillhouse.llm.words import Words, is_space
@@ -66,10 +66,13 @@ def features(texts: pa.Array, settings: Settings) -> Iterator[tuple[np.ndarray,
     # One feature for the end of a text keeps the mean defined, and tells how short the text is.
     yield np.full(len(texts), _END_BUCKET), np.arange(len(texts) + 1)
     yield (words.hashes >> np.uint64(drop)).view(np.int64), words.offsets
-    # All doubled words are one feature, so that what is learned of some holds for the others.
     pairs, firsts, offsets = words.windows(2)
+    yield (pairs >> np.uint64(drop)).view(np.int64), offsets
+    # All doubled words share a feature, so that what is learned of some holds for the others. It
+    # counts once for each byte, or the n-grams of a long word would drown it.
     doubled = words.hashes[firsts] == words.hashes[firsts + 1]
-    yield np.where(doubled, _DOUBLED_BUCKET, (pairs >> np.uint64(drop)).view(np.int64)), offsets
+    echoes = offsets_of(run_sums(doubled * (words.ends - words.starts)[firsts], offsets))
+    yield np.full(echoes[-1], _DOUBLED_BUCKET), echoes
 
     # A space stands for either end of a word, and may be only the first or last of an n-gram.
     spaced = np.where(is_space(words.data), np.uint8(0x20), words.data)
