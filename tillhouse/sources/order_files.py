@@ -49,10 +49,16 @@ def _read_lines(
     # Spark warns about every file whose header differs from the name of the column.
     headed = schema.replace("line_text", f"`{ORDER_HEADER}`")
     lines = reader().schema(headed).options(**_WHOLE_LINES).csv(path)
-    passed_over = reader().schema(schema).text(path).where(_PASSED_OVER)
+    passed_over = _read_text(reader(), path, schema).where(_PASSED_OVER)
     return lines.withColumnRenamed(ORDER_HEADER, "line_text").unionByName(passed_over)
 
 
+def _read_text(reader: DataFrameReader | DataStreamReader, path: str, schema: str) -> DataFrame:
+    lines = reader.schema(schema).text(path)
+    # Without a dated folder Spark would look for the date inside the files, and refuse to scan.
+    return lines if lines.isStreaming or lines.inputFiles() else lines.limit(0)
+
+
 def land_partition(file_lines: DataFrame, path: str) -> None:
     """Write delivered lines unchanged in place of what their ingestion dates held.
 
@@ -79,7 +85,7 @@ def land_order_files(spark: SparkSession, source: str, path: str, day: date) ->
 
 def landed_lines(spark: SparkSession, path: str) -> DataFrame:
     """The data lines that were landed, character for character."""
-    lines = spark.read.schema(_SCHEMA).text(path)
+    lines = _read_text(spark.read, path, _SCHEMA)
     text = F.col("line_text")
     # Header text further down a file is a data line, so each file gives up only one such line.
     repeated_headers = (
