@@ -39,13 +39,19 @@ def cut_plainly(rows, width):
 
 
 @pytest.mark.parametrize("width, group_bytes", [(20, 2**23), (20, 1500), (3, 50_000)])
-def test_removal_equals_brute_force_however_small_the_groups(spark, no_broadcast, width, group_bytes):
+def test_removal_equals_brute_force_with_any_group_size(spark, no_broadcast, width, group_bytes):
     rows = corpus()
     cut = remove_repeats(documents(spark, rows), width, group_bytes)
     found = rows_of(cut, "doc_id", "n_words", "n_removed", "kept_text")
     assert Counter((*row[:3], tuple(words_of(row[3]))) for row in found) == cut_plainly(rows, width)
 
 
+def test_a_prefix_that_holds_all_leaves_loses_none(spark):
+    rows = [(1, prose(1, 300)), (2, f"{prose(2, 50)} {prose(1, 60)}"), (3, prose(1, 100))]
+    cut = remove_repeats(documents(spark, rows))
+    assert sorted(rows_of(cut, "doc_id", "n_removed")) == [(1, 0), (2, 60), (3, 100)]
+
+
 def test_deep_nodes_are_where_whole_words_part():
     leaves = [b"a b c d ", b"a b cd ", b"a b c e ", b"a bc ", b"x y z ", b"a b c "]
     nodes = [(depth, sorted(children)) for depth, children in deep_nodes(leaves, 2)]

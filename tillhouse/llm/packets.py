@@ -7,6 +7,7 @@ for every word therefore send one compressed packet of records to each destinati
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from enum import IntEnum
 from functools import reduce
@@ -24,6 +25,12 @@ from tillhouse.llm.tasks import Columns, map_groups
 from tillhouse.session import shuffle_tasks
 
 PACKETS = "kind int, sender long, receiver long, content binary"
+# A shard gets a record for each word of at most about this much text. Less than the second amount
+# is not worth the packets that a further shard costs.
+SHARD_TEXT_BYTES = 8 * 2**20
+LEAST_SHARD_TEXT_BYTES = 2**20
+# A prime, so that the blocks of many tasks are dealt evenly over any number of receiving tasks.
+_BLOCKS_PER_TASK = 1_000_003
 
 _compressor = zstandard.ZstdCompressor(level=1)
 _decompressor = zstandard.ZstdDecompressor()
@@ -118,7 +125,15 @@ class Inbox:
 
 def block_numbers() -> Iterator[int]:
     """Numbers for the blocks of rows that this task makes, which no other task of it will use."""
-    return itertools.count(TaskContext.get().partitionId() << 24)
+    return itertools.count(TaskContext.get().partitionId() * _BLOCKS_PER_TASK)
+
+
+def shard_count(docs: DataFrame) -> int:
+    """How many shards the documents' text needs, so that every task gets the same number."""
+    tasks = shuffle_tasks(docs.sparkSession)
+    text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    needed = tasks * math.ceil(text_bytes / SHARD_TEXT_BYTES / tasks)
+    return min(needed, math.ceil(text_bytes / LEAST_SHARD_TEXT_BYTES))
 
 
 def of_kind(packets: DataFrame, *kinds: IntEnum) -> DataFrame:
@@ -131,6 +146,9 @@ def deliver(
 ) -> DataFrame:
     """Shuffle packets to their receivers, and let ``step`` make rows of what each one gets."""
     together = reduce(DataFrame.unionByName, packets)
-    # Packets stand for far more work than their size shows, so their partitions are not merged.
-    spread = together.repartition(shuffle_tasks(together.sparkSession), "receiver")
-    return map_groups(spread, ["receiver"], lambda group: step(Inbox(group)), schema)
+    # Receivers are few and equally busy. Dealt out in turn they fill the tasks evenly, which they
+    # would not by hash; nor are tasks merged, as packets mean more work than their size shows.
+    tasks = shuffle_tasks(together.sparkSession)
+    dealt = together.withColumn("task", F.pmod("receiver", F.lit(tasks)).cast("int"))
+    dealt = dealt.repartitionById(tasks, "task")
+    return map_groups(dealt, ["task", "receiver"], lambda group: step(Inbox(group)), schema)

@@ -8,14 +8,12 @@ marked as repeated, but a repeated one is never missed: callers go on to compare
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator
 from enum import IntEnum
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import number_values, offsets_of, run_sums
 from tillhouse.llm.documents import DOC, doc_key
@@ -28,18 +26,15 @@ from tillhouse.llm.packets import (
     packet,
     records,
     scatter,
+    shard_count,
 )
 from tillhouse.llm.tasks import Columns, map_batches, text_blocks
-from tillhouse.session import shuffle_tasks
 from tillhouse.sources.scratch import materialize
 
 UNIQUE, SAME_CONTEXT, MIXED_CONTEXTS = 0, 1, 2
 # A context that counts as different from every context, itself included.
 NO_CONTEXT = 0
 
-# The keys of about this much text meet in one shard.
-SHARD_TEXT_BYTES = 8 * 2**20
-
 # From texts to their 64-bit keys laid end to end, a 32-bit context for each, and keys per text.
 KeysOf = Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
@@ -55,8 +50,7 @@ def mark_repeated_keys(docs: DataFrame, keys_of: KeysOf) -> DataFrame:
 
     All occurrences of a key get the same mark, which says whether their contexts are all the same.
     """
-    text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = max(4 * shuffle_tasks(docs.sparkSession), math.ceil(text_bytes / SHARD_TEXT_BYTES))
+    shards = shard_count(docs)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for block, slices in zip(block_numbers(), text_blocks(batches)):

@@ -17,6 +17,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -131,7 +132,8 @@ def _first_copies(suffixes: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _prefix(length: int) -> Column:
-    return F.xxhash64(F.substring_index(F.col("words").cast("string"), " ", length))
+    words = F.substring_index(F.col("words").cast("string"), " ", length)
+    return F.xxhash64(F.lit(length), words)
 
 
 def _group_by_prefix(
@@ -139,26 +141,36 @@ def _group_by_prefix(
 ) -> tuple[DataFrame, DataFrame | None]:
     """Give leaves a ``group`` by a prefix that is doubled in length while too much lies below it.
 
-    Small prefixes share a group. Leaves that are crowded even at ``max_length`` are returned apart.
+    Too much is more than ``group_bytes``, or than a task's share. Small prefixes share a group.
+    Leaves that exceed ``group_bytes`` even at ``max_length`` are returned apart.
     """
-    weight = F.sum(F.length("words") + _LEAF_BYTES).alias("weight")
-    total = leaves.agg(weight).first()["weight"] or 0
-    groups = max(shuffle_tasks(leaves.sparkSession), math.ceil(total / group_bytes))
-    settled, waiting, length = [], leaves, 0
-    while waiting is not None and length < max_length:
-        length = min(max(2 * length, 1), max_length)
-        waiting = waiting.withColumn("prefix", _prefix(length))
-        sizes = waiting.groupBy("prefix").agg(weight, F.count("*").alias("leaves"))
-        too_large = (F.col("weight") > group_bytes) & (F.col("leaves") > 1)
-        crowded = materialize(sizes.where(too_large).select("prefix"))
-        if crowded.isEmpty():
-            settled.append(waiting)
-            waiting = None
-        else:
-            settled.append(join_lookup(waiting, crowded, "prefix", "left_anti"))
-            waiting = materialize(join_lookup(waiting, crowded, "prefix", "left_semi"))
-    grouped = reduce(DataFrame.unionByName, settled).withColumn("group", F.pmod("prefix", groups))
-    return grouped, waiting
+    lengths = [*(2**step for step in range((max_length - 1).bit_length())), max_length]
+    weight, tasks = F.length("words") + _LEAF_BYTES, shuffle_tasks(leaves.sparkSession)
+    total = leaves.agg(F.sum(weight)).first()[0] or 0
+    share = min(group_bytes, total // tasks)
+    limit = F.when(F.col("depth") < max_length, share).otherwise(group_bytes)
+    prefixes = F.map_from_arrays(F.lit(lengths), F.array(*map(_prefix, lengths)))
+    crowded = materialize(
+        leaves.select(weight.alias("weight"), F.explode(prefixes).alias("depth", "prefix"))
+        .groupBy("depth", "prefix")
+        .agg(((F.sum("weight") > limit) & (F.count("*") > 1)).alias("crowded"))
+        .where("crowded")
+    )
+    deepest = crowded.agg(F.max("depth")).first()[0] or 0
+
+    def marked(rows: DataFrame) -> DataFrame:
+        return join_lookup(rows, crowded.drop("depth"), "prefix")
+
+    placed, left_over = leaves.withColumn("prefix", _prefix(1)), None
+    for length, longer in pairwise(lengths):
+        if length <= deepest:
+            lengthened = F.when(F.col("crowded"), _prefix(longer)).otherwise(F.col("prefix"))
+            placed = marked(placed).withColumn("prefix", lengthened).drop("crowded")
+    if deepest == max_length:
+        placed = materialize(marked(placed))
+        placed, left_over = placed.where(F.col("crowded").isNull()), placed.where("crowded")
+    groups = max(tasks, math.ceil(total / group_bytes))
+    return placed.withColumn("group", F.pmod("prefix", groups)), left_over
 
 
 def _single_windows(leaves: DataFrame, width: int) -> DataFrame:
