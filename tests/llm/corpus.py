@@ -51,7 +51,7 @@ def edited(text: str, seed: int, edits: int) -> str:
 
 
 def documents(spark, rows) -> DataFrame:
-    """Documents from texts, or from tuples of an id, a text and perhaps a source; in three parts."""
+    """Documents in three parts, from texts or from tuples of id, text and perhaps source."""
     tuples = [row if isinstance(row, tuple) else (place, row) for place, row in enumerate(rows)]
     full = [(row[0], row[1], None, (*row, "web")[2], len(row[1] or "")) for row in tuples]
     return frame(spark, DOCUMENTS, full).repartition(3, F.xxhash64("doc_id"))

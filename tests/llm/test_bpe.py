@@ -18,6 +18,7 @@ from tillhouse.llm.transducer import StreamDecoder, Transducer, parse_ranks
 from tillhouse.llm.vocabularies import vocabulary_path
 
 BYTES = [bytes([byte]) for byte in range(256)]
+EDGE_BYTES = b"a\x80\x8f\x90\x9f\xa0\xbf\xc0\xc3\xe0\xe2\xed\xf0\xf4\xff"
 TRICKY = st.text(" \t\n\r\x0b\x1c\x85\xa0   　'stdlmrveZ19.,!éà…日🙂", max_size=40)
 
 
@@ -69,7 +70,8 @@ def test_the_transducer_merges_by_rank_even_if_it_keeps_forgetting(seed):
     ranks = {byte: rank for rank, byte in enumerate(BYTES)}
     # A made-up merge list over two letters, in which merges compete far more than in a real one.
     while len(ranks) < 300:
-        ranks.setdefault(b"".join(merged_plainly(chance.choices(b"ab", k=30), ranks)[:2]), len(ranks))
+        parts = merged_plainly(chance.choices(b"ab", k=30), ranks)
+        ranks.setdefault(b"".join(parts[:2]), len(ranks))
     transducer = Transducer(ranks, max_transitions=20)
     for _ in range(100):
         data, ids = bytes(chance.choices(b"aab", k=chance.randrange(50))), []
@@ -94,7 +96,7 @@ def test_ranks_that_no_merge_list_explains_are_refused():
 
 
 @settings(max_examples=500, deadline=None, derandomize=True)
-@given(st.lists(st.lists(st.sampled_from(b"a\x80\x8f\x90\x9f\xa0\xbf\xc0\xc3\xe0\xe2\xed\xf0\xf4\xff"))))
+@given(st.lists(st.lists(st.sampled_from(EDGE_BYTES))))
 def test_a_stream_decodes_alike_wherever_it_is_cut(chunks):
     decoder = StreamDecoder(bytes)
     streamed = "".join(map(decoder.feed, chunks)) + decoder.finish()
@@ -106,8 +108,8 @@ def test_a_character_comes_out_with_its_last_byte():
     assert [decoder.feed([byte]) for byte in "a🙂é".encode()] == ["a", "", "", "", "🙂", "", "é"]
 
 
-@pytest.mark.parametrize("slot_bits, pool_size, asked_again", [(16, 999, 2), (1, 999, 4), (16, 1, 6)])
-def test_the_memo_is_right_however_little_it_remembers(slot_bits, pool_size, asked_again):
+@pytest.mark.parametrize("slot_bits, pool_size, again", [(16, 999, 2), (1, 999, 4), (16, 1, 6)])
+def test_the_memo_is_right_however_little_it_remembers(slot_bits, pool_size, again):
     asked = []
 
     def tokenize(pieces):
@@ -119,7 +121,7 @@ def test_the_memo_is_right_however_little_it_remembers(slot_bits, pool_size, ask
     for _ in range(2):
         ids, offsets = memo.encode(texts)
         assert (ids.tolist(), offsets.tolist()) == ([1, 3, 4, 3, 1, 1, 1, 31, 32], [0, 4, 4, 5, 9])
-    assert list(map(len, asked)) == [6, asked_again]
+    assert list(map(len, asked)) == [6, again]
 
 
 def test_odd_long_and_repeated_rows_with_clashing_columns(spark, ranks_path, expected):

@@ -76,7 +76,8 @@ def test_training_does_not_depend_on_partitions(docs, labels, model, no_broadcas
 def test_the_bound_on_examples_holds(spark):
     docs = documents(spark, [f"word{number}" for number in range(50)])
     labels = frame(spark, LABELS, [(number, number % 2) for number in range(50)])
-    model = train(docs, labels, settings=Settings(gram_sizes=(), max_examples=7, rounds=1, steps=20))
+    bounded = Settings(gram_sizes=(), max_examples=7, rounds=1, steps=20)
+    model = train(docs, labels, settings=bounded)
     assert model.embeddings.any(axis=1).sum() == 7 + 1
 
 

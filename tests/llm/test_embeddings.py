@@ -74,7 +74,8 @@ def test_links_and_components_equal_brute_force(spark, no_broadcast, cell_size):
 def test_each_pair_is_listed_once_with_its_cosine(spark):
     rows = [(place, own, 0) for place, own in enumerate(cloud(4, 150, 3).tolist())]
     found = sorted(rows_of(similar_pairs(frame(spark, VECTORS, rows), 0.9, cell_size=60)))
-    expected = [(a[0], b[0], cosine(a, b)) for a in rows for b in rows if a < b and cosine(a, b) >= 0.9]
+    pairs = [(a[0], b[0], cosine(a, b)) for a in rows for b in rows if a < b]
+    expected = [pair for pair in pairs if pair[2] >= 0.9]
     assert np.allclose(found, expected, rtol=0, atol=1e-12)
 
 

@@ -11,7 +11,8 @@ from tillhouse.llm.jaccard import bitmaps, drop_near_duplicates, jaccard_join, p
 
 
 def corpus():
-    texts = [*ODD_TEXTS, *ODD_TEXTS, "two words", prose(9, 150_000), edited(prose(9, 150_000), 1, 50)]
+    long = prose(9, 150_000)
+    texts = [*ODD_TEXTS, *ODD_TEXTS, "two words", long, edited(long, 1, 50)]
     for size in (12, 40, 150, 600):
         texts += [edited(prose(size, size), seed, seed % (2 + size // 40)) for seed in range(30)]
     # Each of these is linked only to its neighbours in length, across many size bands.
@@ -62,7 +63,7 @@ def test_the_filters_lose_no_pair_at_the_threshold(least):
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = prose(1, 300)
-    rows = [(5, text), (2, edited(text, 1, 2)), (9, text.upper().replace("É", "é").replace("Ö", "ö"))]
+    rows = [(5, text), (2, edited(text, 1, 2)), (9, text.encode().upper().decode())]
     rows += [(3, "twice"), (3, "twice"), (4, None), (6, None), (None, text), (7, prose(2, 300))]
     docs = with_extras(documents(spark, rows), "doc", "row", "kept")
     kept = drop_near_duplicates(docs)

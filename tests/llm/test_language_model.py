@@ -21,7 +21,7 @@ def tokens_of(text):
 
 
 def table_law(customers, weight, discount):
-    logs = log_stirling(discount, customers)[customers] + np.arange(customers + 1) * math.log(weight)
+    logs = log_stirling(discount, customers)[-1] + np.arange(customers + 1) * math.log(weight)
     return np.exp(logs - np.logaddexp.reduce(logs))
 
 
@@ -58,7 +58,7 @@ def test_the_approximation_for_many_customers_is_close(discount, weight):
     assert variance**0.5 == pytest.approx((law @ (tables - law @ tables) ** 2) ** 0.5, rel=0.2)
 
 
-def test_predictions_approach_the_exact_posterior_and_sum_to_one(spark):
+def test_predictions_approach_the_exact_posterior(spark):
     settings = Settings(0.5, 1.0, 0.5, 1.0, burn_in=2, samples=10)
     text = "a b a b a b a c a b"
     tokens = tokens_of(text)
@@ -87,7 +87,8 @@ def test_predictions_approach_the_exact_posterior_and_sum_to_one(spark):
 
     probes = ["", "a", "a a", "a b", "b", "a c", "c", "a unknown", "unknown"]
     scored = score_documents(documents(spark, [text, *probes]), F.col("doc_id") == 0, settings)
-    found = dict(zip(probes, (10**score for _, score in sorted(rows_of(scored, "doc_id", "score"))[1:])))
+    scores = dict(rows_of(scored, "doc_id", "score"))
+    found = {probe: 10 ** scores[doc_id] for doc_id, probe in enumerate(probes, 1)}
     for probe in probes[:-2]:
         steps = zip([END, *tokens_of(probe)], tokens_of(probe))
         exact = math.prod(predictive[step] / total for step in steps)
@@ -111,7 +112,8 @@ def scored(spark, rows):
 
 def test_counts_and_unigram_scores_are_exact(scored, rows):
     trained = [doc_id is not None and doc_id % 3 != 0 for doc_id, _ in rows]
-    counts = Counter(token for (_, text), used in zip(rows, trained) if used for token in tokens_of(text))
+    learned = itertools.compress(rows, trained)
+    counts = Counter(token for _, text in learned for token in tokens_of(text))
     total, expected = counts.total(), []
     for (doc_id, text), used in zip(rows, trained):
         own = [counts[token] for token in tokens_of(text)]

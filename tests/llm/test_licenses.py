@@ -16,7 +16,8 @@ BSD = """/* Copyright (c) 2020 Example Makers
  * 2. Redistributions in binary form must reproduce the above
  *    copyright notice in the documentation.
 """
-ENDORSEMENT = """ * 3. Neither the name of the copyright holder nor the names of its contributors may be used
+ENDORSEMENT = """ * 3. Neither the name of the copyright holder nor the names of its
+ *    contributors may be used
  *    to endorse or promote products derived from this software without prior written permission.
 """
 PERMISSION = "Permission is hereby granted, free of charge, to any person obtaining a copy of it. "
@@ -59,7 +60,11 @@ CASES = {
         ["MIT", "CC-BY-NC-4.0"],
         "non_commercial",
     ),
-    "reserved": ("© 2021 Example. All rights reserved.", ["LicenseRef-All-Rights-Reserved"], "reserved"),
+    "reserved": (
+        "© 2021 Example. All rights reserved.",
+        ["LicenseRef-All-Rights-Reserved"],
+        "reserved",
+    ),
     "at the end of a long text": (
         prose(1, 200_000) + "\nReleased under the MIT License.",
         ["MIT"],

@@ -8,7 +8,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_extras, w
 from tillhouse.sources.scratch import materialize
 
 CLASHING = ("row", "doc", "kept", "rejected_by", "kept_text", "n_words", "copies", "ids")
-ODD_ROWS = [*((100 + place, text, None) for place, text in enumerate(ODD_TEXTS)), (None, None, None)]
+ODD_ROWS = [(place, text, None) for place, text in [*enumerate(ODD_TEXTS, 100), (None, None)]]
 ROWS = [
     (1, prose(1, 300), "a"),
     (2, edited(prose(1, 300), 1, 2), "a"),

@@ -83,7 +83,8 @@ def test_the_stream_is_sharded_and_near_its_entropy(spark, folder):
     counts = np.array([*Counter(i for *_, ids in stored(spark, folder) for i in ids).values()])
     segments = rows_of(spark.read.parquet(f"{folder}/segments"), "shard", "bits")
     assert len({shard for shard, _ in segments}) > 1
-    assert 8 * sum(len(bits) for _, bits in segments) < 1.02 * counts @ np.log2(counts.sum() / counts)
+    entropy = counts @ np.log2(counts.sum() / counts)
+    assert 8 * sum(len(bits) for _, bits in segments) < 1.02 * entropy
 
 
 @pytest.mark.parametrize("start, end", [(0, 1), (17, 2000), (5, 5), (100_000, 10**9)])

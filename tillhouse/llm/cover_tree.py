@@ -64,7 +64,7 @@ class Level:
 
 
 class CoverTree:
-    """Nested levels of halving radius. A centre stays one below; the last level holds all points."""
+    """Levels of halving radius, each holding the centres above it. The last holds all points."""
 
     def __init__(self, points: np.ndarray, reach: float):
         self.points, self.levels = points, []

@@ -6,8 +6,8 @@ the level's radius apart, and pairs of nodes are carried down by joins and prune
 radii. Each leaf is dealt into cells of bounded size with a tree of their own. A pair of cells that
 survives is a tile, in which one task goes on with the traversal.
 
-Radii are measured on all points, so the result is exact whatever centres the samples yield. How much
-is pruned depends on the data: little if the vectors fill all their dimensions evenly.
+Radii are measured on all points, so the result is exact whatever centres the samples yield. How
+much is pruned depends on the data: little if the vectors fill all their dimensions evenly.
 """
 
 from __future__ import annotations
@@ -42,6 +42,7 @@ MAX_CHILDREN = 64
 CENTRE_SAMPLE = 256
 
 _MEMBER = ("digest", "id", "copies")
+_MEMBER_FIELDS = "digest string, id long, copies long"
 Report = Callable[[pa.Table, np.ndarray, np.ndarray, np.ndarray], Columns]
 
 
@@ -65,7 +66,8 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.98, cell_size: int = 1
     rows = _with_digests(vectors)
     points = materialize(copy_classes(rows, "vec_id", "node", "vector"))
     summaries = _traverse(points, cosine, cell_size, report, TILE_SUMMARY)
-    return with_components(materialize(rows.select("vec_id", "digest")), "vec_id", points, summaries)
+    digests = materialize(rows.select("vec_id", "digest"))
+    return with_components(digests, "vec_id", points, summaries)
 
 
 @in_steps
@@ -74,12 +76,13 @@ def similar_pairs(vectors: DataFrame, cosine: float = 0.98, cell_size: int = 102
     their ``cosine``. Exact copies are represented by their least id, and the lesser id is left.
     """
 
-    def report(members: pa.Table, left: np.ndarray, right: np.ndarray, found: np.ndarray) -> Columns:
-        lesser, greater = np.sort(members["id"].to_numpy()[[left, right]], axis=0)
+    def report(tile: pa.Table, left: np.ndarray, right: np.ndarray, found: np.ndarray) -> Columns:
+        lesser, greater = np.sort(tile["id"].to_numpy()[[left, right]], axis=0)
         return {"left_id": lesser, "right_id": greater, "cosine": found}
 
     points = materialize(copy_classes(_with_digests(vectors), "vec_id", "node", "vector"))
-    return _traverse(points, cosine, cell_size, report, "left_id long, right_id long, cosine double")
+    schema = "left_id long, right_id long, cosine double"
+    return _traverse(points, cosine, cell_size, report, schema)
 
 
 def _with_digests(vectors: DataFrame) -> DataFrame:
@@ -90,7 +93,8 @@ def _with_digests(vectors: DataFrame) -> DataFrame:
     usable = named & finite & F.exists(vector, lambda value: value != 0)
     digest = F.concat_ws(":", *(F.xxhash64(F.lit(half), "label", vector) for half in (1, 2)))
     root = F.to_json(F.struct("label", F.size(vector).alias("size"))).alias("node")
-    return vectors.select("vec_id", F.when(usable, digest).alias("digest"), root, vector.alias("vector"))
+    if_usable = F.when(usable, digest).alias("digest")
+    return vectors.select("vec_id", if_usable, root, vector.alias("vector"))
 
 
 def _traverse(
@@ -116,8 +120,7 @@ def _traverse(
 
     dealt = join_lookup(points, nodes.select("node", "cells"), "node", "inner")
     dealt = dealt.withColumn("cell", F.pmod(F.xxhash64("digest"), "cells"))
-    members = "array<struct<digest: string, id: long, copies: long>>"
-    cell_schema = f"node string, cell long, members {members}, tree binary"
+    cell_schema = f"node string, cell long, members array<struct<{_MEMBER_FIELDS}>>, tree binary"
     trees = map_groups(dealt, ["node", "cell"], partial(_plant_tree, reach=reach), cell_schema)
     tiles = _tile_sides(pairs, nodes).join(materialize(trees), ["node", "cell"])
     tiles = tiles.repartition(shuffle_tasks(points.sparkSession), "tile")
@@ -157,7 +160,7 @@ def _split(points: DataFrame, radius: float, cells: Column) -> tuple[DataFrame,
     parts = points.withColumn("part", F.pmod(F.xxhash64("digest"), "cells")).unionByName(
         centres.withColumn("part", _each_below("cells")), allowMissingColumns=True
     )
-    schema = "digest string, id long, copies long, node string, vector array<double>, distance double"
+    schema = f"{_MEMBER_FIELDS}, node string, vector array<double>, distance double"
     moved = materialize(map_groups(parts, ["node", "part"], move_points, schema))
     sizes = moved.groupBy("node").agg(cells, F.max("distance").alias("radius"))
     return moved, sizes.join(centres.drop("cells").toDF("parent", "node", "centre"), "node")

@@ -95,7 +95,9 @@ def _join(docs: DataFrame, width: int, threshold: float, block_shingles: int) ->
 
     classes = materialize(copy_classes(sets, "doc_id", "n_shingles", "shingles", "parts"))
     tile = ["leader", "band", "first_block", "second_block"]
-    tiles = _tiles(classes, least, block_shingles).repartition(shuffle_tasks(docs.sparkSession), *tile)
+    # A tile is far more work than its size shows, so Spark must not merge their tasks.
+    tasks = shuffle_tasks(docs.sparkSession)
+    tiles = _tiles(classes, least, block_shingles).repartition(tasks, *tile)
     summaries = map_groups(tiles, tile, partial(_compare_tile, least=least), TILE_SUMMARY)
     return with_components(sets.drop("shingles", "parts"), "doc_id", classes, summaries)
 
@@ -115,7 +117,7 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
 def part_keys(shingles: np.ndarray, least: Fraction) -> np.ndarray:
     """Digests of some parts of a set, of which every set that is similar enough shares one.
 
-    The number of parts goes by the larger of the two sets. If they differ in at most ``d`` shingles,
+    The number of parts goes by the larger of the two. If they differ in at most ``d`` shingles,
     their fullest common part is among the ``d + 1`` fullest of each, so only those are given. That
     also passes over the nearly empty parts, which unrelated sets have in common.
     """
@@ -162,7 +164,7 @@ def _describe_sets(rows: pa.StructArray, width: int, least: Fraction) -> Columns
 
 
 def _neighbourhoods(classes: DataFrame) -> DataFrame:
-    """For the ``id`` of each class that shares a part with another: the ``leaders`` of such parts."""
+    """The ``id`` of each class that shares parts with others, and those parts' ``leaders``."""
     holders = classes.select("id", F.explode("parts").alias("part"))
     parts = holders.groupBy("part").agg(F.min("id").alias("leader"), F.count("*").alias("holders"))
     shared = materialize(parts.where(F.col("holders") > 1).drop("holders"))

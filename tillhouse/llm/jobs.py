@@ -38,7 +38,7 @@ def _in_fold(fold: int, folds: int) -> Column:
 
 
 def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's basic measures, whether those alone reject it, and the verdict of all rules."""
+    """Each document's basic measures, whether those alone reject it, and the final verdict."""
     report = [
         quality_rules.n_words,
         quality_rules.word_chars,
@@ -138,6 +138,7 @@ def store_token_ids(
     """
     path = path or scratch_path(spark, "tokens")
     docs = read_table(spark, data_dir, "documents")
-    token_files.write_token_files(docs, path, vocabulary_path(TOKENIZER_FILE, tokenizer_dir), END_ID)
+    tokenizer_path = vocabulary_path(TOKENIZER_FILE, tokenizer_dir)
+    token_files.write_token_files(docs, path, tokenizer_path, END_ID)
     stored = token_files.read_token_files(spark, path)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

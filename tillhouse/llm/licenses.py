@@ -108,6 +108,7 @@ def _read_sequence(identifiers: Column, rules: Sequence[LicenseRule]) -> Column:
     known = F.filter(identifiers, lambda name: name != OTHER)
     spelled = F.concat(F.lit("<"), F.array_join(identifiers, "><"), F.lit(">"))
     nothing = F.array().cast("array<string>")
-    unmatched, silent = (state(spelled, nothing, F.lit(TERMS.index(t))) for t in ("unknown", "none"))
+    unmatched = state(spelled, nothing, F.lit(TERMS.index("unknown")))
+    silent = state(spelled, nothing, F.lit(TERMS.index("none")))
     outcome = F.when(F.size(known) > 0, F.aggregate(table, unmatched, apply)).otherwise(silent)
     return _let(outcome, finding)

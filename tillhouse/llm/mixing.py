@@ -111,7 +111,8 @@ def _weight(weights: Weights, position: Column) -> Column:
         raise ValueError("a mix needs weights, and none of them may be negative")
     if not named:
         return F.lit(values)[(position % len(values)).cast("int")]
-    cases = (F.when(F.col("source").eqNullSafe(name), value) for name, value in zip(weights, values))
+    source = F.col("source")
+    cases = (F.when(source.eqNullSafe(name), value) for name, value in zip(weights, values))
     return F.coalesce(*cases, F.lit(0.0))
 
 

@@ -48,8 +48,8 @@ def piece_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
 class PieceMemo:
     """Tokenizes texts piece by piece, and remembers recent pieces in a table of fixed size.
 
-    A piece has one possible slot, which holds its very bytes and where its ids lie in a pool. Pieces
-    too long for a slot are not remembered. When the pool is full, everything is forgotten.
+    A piece has one possible slot, which holds its very bytes and where its ids lie in a pool.
+    Pieces too long for a slot are not remembered. When the pool is full, everything is forgotten.
     """
 
     def __init__(self, tokenize: Tokenize, slot_bits: int = 21, pool_size: int = 2**23):
@@ -81,7 +81,7 @@ class PieceMemo:
         return self._pool.take(ranges(starts, sizes)), offsets_of(sizes)[first_pieces]
 
     def _add_to_pool(self, pieces: pa.Array) -> np.ndarray:
-        """Tokenize pieces. Gives where each one's ids start in the high half, and how many below."""
+        """Tokenize pieces. Gives where the ids start in the high half, and how many below."""
         ids, sizes = self._tokenize(pieces.cast(pa.string()).to_pylist())
         offsets = self._pooled + offsets_of(sizes)
         self._pool[self._pooled : offsets[-1]], self._pooled = ids, offsets[-1]
@@ -89,7 +89,7 @@ class PieceMemo:
 
 
 def _keys(data: np.ndarray, cuts: np.ndarray) -> list[np.ndarray]:
-    """Each piece's leading bytes, filled up with zeros and ending in its length, as 64-bit words."""
+    """Each piece's leading bytes, padded with zeros and ending in its length, as 64-bit words."""
     sizes = np.minimum(np.diff(cuts), _KEY_BYTES)
     read, spelled = eight_byte_reader(data), np.minimum(sizes, _KEY_BYTES - 1)
     keys = [read(cuts[:-1], spelled)]

@@ -216,9 +216,9 @@ def apply_rules(
     Reported measures are taken of every document, and the others only as far as the cascade gets.
     If several rules would reject a document, which of them is named can differ between runs.
 
-    Every row is judged on its own, by its whole ``text``, so repeated rows agree and nulls elsewhere
-    do not matter. A null text counts as empty: all its measures are 0. Columns that have the name of
-    a new one are replaced. No rows give no rows.
+    Every row is judged on its own, by its whole ``text``, so repeated rows agree and nulls
+    elsewhere do not matter. A null text counts as empty: all its measures are 0. Columns that have
+    the name of a new one are replaced. No rows give no rows.
     """
     ordered = [step.rule for step in plan_cascade(docs, rules, sample_size)]
 

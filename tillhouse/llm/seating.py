@@ -53,8 +53,8 @@ def table_moments(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The mean and variance of the number of tables, by a saddle-point approximation.
 
-    The law is that of a Poisson number of tables of random sizes, given that the sizes add up to the
-    customers. The sizes are tilted by a factor ``1 - gap`` until that is their expected sum.
+    The law is that of a Poisson number of tables of random sizes, given that the sizes add up to
+    the customers. The sizes are tilted by a factor ``1 - gap`` until that is their expected sum.
     """
     low, high = np.full(len(customers), -700.0), np.zeros(len(customers))
     for _ in range(60):

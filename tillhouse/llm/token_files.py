@@ -62,13 +62,16 @@ class _Encoder:
 
     def _tokenize_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         starts = range(0, len(pieces), _PIECES_PER_CALL)
-        ids, _ = self._ids([pieces[at : at + _PIECES_PER_CALL] for at in starts], is_pretokenized=True)
+        calls = [pieces[at : at + _PIECES_PER_CALL] for at in starts]
+        ids, _ = self._ids(calls, is_pretokenized=True)
         piece_bytes = offsets_of(np.array([len(piece.encode()) for piece in pieces]))
         return ids, np.diff(np.searchsorted(offsets_of(self._token_bytes[ids]), piece_bytes))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts laid end to end, and the offset of each text in them."""
-        return self._memo.encode(texts) if self._memo else self._ids(texts.fill_null("").to_pylist())
+        if self._memo:
+            return self._memo.encode(texts)
+        return self._ids(texts.fill_null("").to_pylist())
 
 
 def _splits_at_spaces(tokenizer: Tokenizer) -> bool:
@@ -122,7 +125,9 @@ def write_token_files(
             _shard_starts(_segments(spark, path)).write.parquet(f"{path}/shards")
 
 
-def _tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, special_as_text: bool) -> DataFrame:
+def _tokenize(
+    docs: DataFrame, tokenizer_path: str, end_id: int, special_as_text: bool
+) -> DataFrame:
     """Each document's packed ``ids``. The first of each slice also has the counts of the slice."""
     definition = ship_vocabulary(docs.sparkSession, tokenizer_path)
 
@@ -233,7 +238,8 @@ def read_token_range(spark: SparkSession, path: str, start: int, end: int) -> Da
             high = min(end - segment["start"], segment["n_tokens"])
             blocks = segment["checkpoints"][low // block_size : -(-high // block_size)]
             ids = code.decode(segment["bits"], np.array(blocks), block_size).view(np.int32)
-            yield {"start": [segment["start"] + low], "ids": [ids[low % block_size :][: high - low]]}
+            wanted = ids[low % block_size :][: high - low]
+            yield {"start": [segment["start"] + low], "ids": [wanted]}
 
     stop = F.least(F.col("start") + F.col("n_tokens"), F.lit(end))
     overlapping = segments.where(F.greatest("start", F.lit(start)) < stop)

@@ -111,8 +111,8 @@ class Transducer:
         output += self.finish(self.feed(b"", data, output))
 
 
-# Well-formed UTF-8, as in table 3-7 of the Unicode standard. For each range of first bytes: how many
-# bytes follow, and the range of the next one. Those after it lie between 80 and BF.
+# Well-formed UTF-8, as in table 3-7 of the Unicode standard. For each range of first bytes: how
+# many bytes follow, and the range of the next one. Those after it lie between 80 and BF.
 _SEQUENCES = (
     (0xC2, 0xDF, (1, 0x80, 0xBF)),
     (0xE0, 0xE0, (2, 0xA0, 0xBF)),
