@@ -30,7 +30,8 @@ def test_a_day_that_stopped_and_is_run_again_equals_a_full_refresh(spark, tmp_pa
         append(lake, table, rows)
 
     arrivals = [order(), order(productid="999"), order(invoiceno=None, invoicedate="1970-01-01")]
-    daily_run, full = shop(spark, tmp_path / "a", HISTORY), shop(spark, tmp_path / "b", HISTORY + arrivals)
+    daily_run = shop(spark, tmp_path / "a", HISTORY)
+    full = shop(spark, tmp_path / "b", HISTORY + arrivals)
     refresh(daily_run)
     refresh(full)
     before, day = data_files(daily_run.lake.root), frame(spark, ORDERS_RAW, arrivals)
@@ -61,9 +62,11 @@ def test_lines_are_not_added_to_a_table_built_by_other_rules(spark, tmp_path):
 
 def test_repaired_rows_leave_the_quarantine_and_reach_silver_once(spark, tmp_path):
     # Deliberately misformatted rows, made up for the test.
-    known = [order(quantity=" 2 pcs "), order(unitprice="5.00 €"), order(invoicedate="2026/5/3 9:00")]
+    known = [order(quantity=" 2 pcs "), order(unitprice="5.00 €")]
+    known.append(order(invoicedate="2026/5/3 9:00"))
     new = [order(quantity="3.0", invoicedate=" 3/5/2026 10:00")] * 2
-    hopeless = [order(quantity="2.0.0"), order(quantity="2 PCS"), order(quantity=" 2.0", unitprice="0")]
+    hopeless = [order(quantity="2.0.0"), order(quantity="2 PCS")]
+    hopeless.append(order(quantity=" 2.0", unitprice="0"))
     warehouse = shop(spark, tmp_path / "shop", [order(), *known, *new, *hopeless])
     warehouse.stored(FACT_SALES)
     lake = warehouse.lake

@@ -56,7 +56,8 @@ def test_a_withdrawn_line_goes_unless_another_day_still_has_it(spark, lake, alia
 
 def test_a_new_upload_rewrites_only_the_invoice_days_that_it_changes(spark, lake, aliases):
     def upload(*rows):
-        incremental.replace_order_days(lake, ["2026-05-04"], frame(spark, ORDERS_RAW, rows), aliases)
+        raw = frame(spark, ORDERS_RAW, rows)
+        incremental.replace_order_days(lake, ["2026-05-04"], raw, aliases)
 
     unchanged = f"{lake.path(incremental.CURRENT_ORDERS)}/date_id=20260502"
     upload(order(), order(invoicedate="2026-05-02"))

@@ -66,7 +66,8 @@ def test_bulk_products_old_history_and_a_quiet_last_period_are_all_forecast(spar
         return sale(product_id=product, quantity=units, date_id=int(f"{day:%Y%m%d}"))
 
     sales = [sold(product, 1, period) for product in range(200) for period in range(1, 7)]
-    sales += [*(sold(500, 500, period) for period in range(1, 7)), sold(501, 9, 30), sold(502, 9, 40)]
+    sales += [sold(500, 500, period) for period in range(1, 7)]
+    sales += [sold(501, 9, 30), sold(502, 9, 40)]
     forecast = forecast_product_demand(frame(spark, FACT_SALES, sales), CUTOFF)
     units = dict(rows_of(forecast, "product_id", "forecast_units"))
     assert (units[0], units[500]) == pytest.approx((1, 500), rel=0.01)
@@ -220,8 +221,8 @@ def test_a_whole_invoice_is_flagged_for_an_odd_combination_of_ordinary_traits(sp
         return [line, line | {"customer_id": -1}, line | {"country": "UNKNOWN"}]
 
     # Cheap products sell in bulk and dear ones singly; nobody buys just a few cheap ones.
-    sales = [line for n in range(900) for line in lines(str(n), n % 9, 2 ** (8 - n % 9))]
-    sales += [line for n in range(900, 1200) for line in lines(str(n), n % 9, 2 ** (8 - n % 9)) * 20]
+    usual = [lines(str(n), n % 9, 2 ** (8 - n % 9)) * (1 if n < 900 else 20) for n in range(1200)]
+    sales = [line for invoice in usual for line in invoice]
     catalog = [{"product_id": product, "catalog_price": 2.0**product} for product in range(9)]
     fact = frame(spark, FACT_SALES, sales + lines("odd", 2, 4) * 20)
     scored = detect_unusual_invoices(fact, frame(spark, DIM_PRODUCT, catalog))

@@ -66,7 +66,7 @@ def test_lines_are_not_shuffled_even_when_the_known_ids_cannot_be_broadcast(spar
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
-def test_raw_rows_are_read_once_when_nothing_can_be_broadcast(spark, aliases, parents, no_broadcast):
+def test_raw_rows_are_read_once_without_broadcasts(spark, aliases, parents, no_broadcast):
     reads = spark.sparkContext.accumulator(0)
 
     def counted(batches):

@@ -5,8 +5,8 @@ never as a whole. Three things keep the pairs of a huge basket from being listed
 
 * Products in too few baskets to be part of a result are dropped first.
 * A pair that needs n common baskets cannot owe them all to the n - 1 widest baskets of either
-  product, so those need not propose it (prefix filtering, as in Chaudhuri, Ganti and Kaushik, 2006).
-  Each product skips such baskets of its own, and the pairs it is proposed for are looked up in them.
+  product, so those need not propose it (prefix filtering, as in Chaudhuri, Ganti and Kaushik,
+  2006). Each product skips such baskets of its own, and its proposed pairs are looked up in them.
 * What remains of a basket is cut into cells of bounded size, which spread over the cluster.
 """
 

@@ -30,7 +30,7 @@ def repaired_fields() -> dict[str, Column]:
 
 
 def recovered_lines(quarantine: DataFrame, country_aliases: DataFrame) -> DataFrame:
-    """The distinct silver lines that repaired rows yield, each with its number of ``source_rows``."""
+    """The distinct silver lines that repaired rows yield, each with its ``source_rows``."""
     accepted = cleaning.accepted_orders(quarantine.withColumns(repaired_fields()), country_aliases)
     lines = accepted.groupBy(cleaning.LINE_IDENTITY).agg(F.count("*").alias("source_rows"))
     return cleaning.complete_lines(lines).select(*ORDERS_CLEAN.columns, "source_rows")

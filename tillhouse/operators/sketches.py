@@ -83,8 +83,8 @@ def approx_basket_quantiles(fact: DataFrame) -> DataFrame:
 def approx_frequent_keys(orders_raw: DataFrame, share: float = 0.01) -> DataFrame:
     """The product and customer ids on at least ``share`` of the raw rows, with estimated counts.
 
-    Ids a little below that share may be listed too, but none below half of it. The sketch grows with
-    the fineness of the share, and for one that is finer than any sketch the ids are counted exactly.
+    Ids a little below that share may be listed too, but none below half of it. A finer share gets
+    a larger sketch, and for one that is too fine for any sketch the ids are counted exactly.
     """
     tracked = max(TRACKED_KEYS, math.ceil(20 / share))
     if tracked > MOST_TRACKED_KEYS:

@@ -47,8 +47,9 @@ def suggest_country_aliases(
     lengths = F.sequence(F.length(alias) - max_distance, F.length(alias) + max_distance)
     by_length = country_aliases.select(alias, "country_code", F.explode(lengths).alias("length"))
     match = F.struct("distance", alias.alias("nearest_spelling"), "country_code")
+    measured = unlisted.select(raw, F.length(raw).alias("length"))
     nearest = (
-        join_lookup(unlisted.select(raw, F.length(raw).alias("length")), by_length, "length", "inner")
+        join_lookup(measured, by_length, "length", "inner")
         .withColumn("distance", F.levenshtein(raw, alias))
         .where(F.col("distance") <= max_distance)
         .groupBy(raw)

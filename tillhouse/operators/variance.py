@@ -32,7 +32,8 @@ def explain_revenue_change(fact: DataFrame) -> DataFrame:
     # A month takes part in its own comparison and in the next. The calendar bounds their list.
     in_order, month = Window.orderBy("month"), F.col("month")
     own, following = F.when(F.lag(month).over(in_order).isNotNull(), month), F.lead(month)
-    roles = totals.select(month).distinct().withColumn("ids", F.array(own, following.over(in_order)))
+    comparisons = F.array(own, following.over(in_order))
+    roles = totals.select(month).distinct().withColumn("ids", comparisons)
     roles = roles.select(month, F.explode("ids").alias("month_id")).dropna()
     later = month == F.col("month_id")
     compared = (

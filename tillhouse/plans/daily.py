@@ -71,8 +71,8 @@ def add_clean_lines(warehouse: Warehouse, lines: DataFrame) -> None:
         if not days.isEmpty():
             lake.append(DIM_DATE, days)
     if FACT_SALES in tables:
-        sales = recipes[FACT_SALES].operator(lines, *warehouse.read_all(PRODUCTS_CLEAN, USERS_CLEAN))
-        insert_unseen(lake, FACT_SALES, materialize(sales))
+        parents = warehouse.read_all(PRODUCTS_CLEAN, USERS_CLEAN)
+        insert_unseen(lake, FACT_SALES, materialize(recipes[FACT_SALES].operator(lines, *parents)))
     for table in tables:
         lake.register(table)
 
@@ -80,7 +80,7 @@ def add_clean_lines(warehouse: Warehouse, lines: DataFrame) -> None:
 def add_order_day(
     warehouse: Warehouse, orders_raw: DataFrame, as_of: date | None = None
 ) -> dict[str, DataFrame]:
-    """The daily run: clean one day's raw rows, add them to the lake, and publish the six reports."""
+    """The daily run: clean one day's raw rows, add them to the lake, and publish the reports."""
     lines = warehouse.recipes[ORDERS_CLEAN].operator(orders_raw, warehouse.read(COUNTRY_ALIASES))
     add_clean_lines(warehouse, materialize(lines))
     return publish_all(warehouse.lake, as_of)

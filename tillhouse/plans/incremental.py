@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -113,8 +114,8 @@ def replace_order_days(
     superseded = changes.sightings_of(recent).where(F.col("ingestion_date").isin(list(days)))
     arrivals = cleaning.accepted_orders(orders_raw, country_aliases)
     found = materialize(changes.sighting_changes(superseded, arrivals))
-    if affected := found.agg(F.collect_set(date_key(F.col("invoice_date")))).first()[0]:
-        lake.update(CURRENT_ORDERS, lambda old: changes.apply_sighting_changes(old, found), affected)
+    if dates := found.agg(F.collect_set(date_key(F.col("invoice_date")))).first()[0]:
+        lake.update(CURRENT_ORDERS, partial(changes.apply_sighting_changes, changes=found), dates)
 
 
 def upsert_products(lake: Lake, products_raw: DataFrame) -> None:

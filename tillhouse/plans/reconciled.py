@@ -55,11 +55,11 @@ def publish_reconciled(warehouse: Warehouse, as_of: date | None = None) -> dict[
 def publish_reconciled_reports(
     spark: SparkSession, data_dir: str, root: str | None = None, as_of: date = REPORT_DATE
 ) -> DataFrame:
-    """Publish the six reports so that they add up to the cleaned orders, and list all their rows."""
+    """Publish the six reports so that they add up to the cleaned orders, and list their rows."""
 
     def digest(name: str, report: DataFrame) -> DataFrame:
         fields = zip(_DIGESTS[name], _DIGEST_FIELDS.items())
-        return report.select(*(F.expr(sql).cast(kind).alias(field) for sql, (field, kind) in fields))
+        return report.select(*(F.expr(sql).cast(kind).alias(out) for sql, (out, kind) in fields))
 
     published = publish_reconciled(Warehouse(spark, data_dir, root), as_of).items()
     return stack_labeled("report", {name: digest(name, report) for name, report in published})

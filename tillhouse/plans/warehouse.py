@@ -167,7 +167,7 @@ class Warehouse:
         return {"rules": recipe.version, "inputs": inputs}
 
     def record(self, table: Table) -> dict:
-        """The ``origin`` and the ``files`` that a table was built with, as far as they are known."""
+        """The ``origin`` and the ``files`` that a table was built with, if they are known."""
         return files.read_record(self.spark, f"{self.path(table)}/{BUILD_RECORD}")
 
     def note(self, table: Table, record: dict) -> None:
@@ -185,7 +185,8 @@ class Warehouse:
         record, sources = self.record(table), self.recipes[table].inputs
         recorded = {own: self.record(own).get("files", "?") for own in sources if own in RECIPES}
         if self.lake.is_being_updated(table):
-            warnings.warn(f"{table.name} was left half replaced; refresh the lake", OutdatedTableWarning)
+            message = f"{table.name} was left half replaced; refresh the lake"
+            warnings.warn(message, OutdatedTableWarning)
         elif "inputs" in record and not self.origin(table, recorded).items() <= record.items():
             message = f"{table.name} was built from other input or rules; refresh the lake"
             warnings.warn(message, OutdatedTableWarning)

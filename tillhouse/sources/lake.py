@@ -57,7 +57,8 @@ class Lake:
     def read_since(self, table: Table, first_month: Column) -> DataFrame:
         """Of a table stored by month, the lines of a month and of all later ones."""
         month = F.col(table.partition_by)
-        return self._scan(table).where(month.isNull() | (month >= first_month)).select(table.columns)
+        recent = self._scan(table).where(month.isNull() | (month >= first_month))
+        return recent.select(table.columns)
 
     def read_days_of(self, table: Table, rows: DataFrame) -> DataFrame:
         """Of a table stored by month, the lines of at least those days that the rows have."""
@@ -82,7 +83,8 @@ class Lake:
             spark, source, self.path(table), table.stored_schema, "parquet", {}, table.partition_by
         )
         if table.hides_partition:
-            catalog.register_view(spark, table.name, table.columns, catalog.full_name(spark, source))
+            with_months = catalog.full_name(spark, source)
+            catalog.register_view(spark, table.name, table.columns, with_months)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Write the table anew, whatever it held before, and return the rows as stored.
@@ -148,8 +150,11 @@ class Lake:
             self.replace_partitions(table, rows, pending["partitions"])
         self._note_update(table, {})
 
-    def _stage_and_apply(self, table: Table, rows: DataFrame, partitions: Sequence[int] | None) -> None:
-        staging = files.TemporaryFolder(self.spark, self._update_folder(table), outlasts_failure=True)
+    def _stage_and_apply(
+        self, table: Table, rows: DataFrame, partitions: Sequence[int] | None
+    ) -> None:
+        parent = self._update_folder(table)
+        staging = files.TemporaryFolder(self.spark, parent, outlasts_failure=True)
         staged = files.qualified(self.spark, f"{staging.path}/rows")
         with ExitStack() as if_computing_fails:
             if_computing_fails.callback(staging.close)

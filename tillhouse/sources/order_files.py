@@ -120,7 +120,9 @@ def declare_orders(spark: SparkSession, name: str, path: str) -> None:
         (f"{name}_files", "csv", _WHOLE_LINES, "true"),
         (f"{name}_text", "text", {}, _PASSED_OVER),
     ):
-        catalog.register_external_table(spark, source, path, _SCHEMA, kind, options, "ingestion_date")
+        catalog.register_external_table(
+            spark, source, path, _SCHEMA, kind, options, "ingestion_date"
+        )
         table = catalog.full_name(spark, source)
         selections.append(f"SELECT {', '.join(_SPLIT)} FROM {table} WHERE {wanted}")
     catalog.register_view(spark, name, _COLUMNS, f"({' UNION ALL '.join(selections)})")

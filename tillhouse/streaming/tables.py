@@ -100,7 +100,7 @@ def update_contenders(
     """Apply changed totals to the contenders, and return at least the first k customers.
 
     No customer outside the list ranks above its last entry. Changed customers who do are put in,
-    and those who no longer do are left out. Only if fewer than k remain is ``everyone`` ranked anew.
+    and those who no longer do are left out. ``everyone`` is ranked only if fewer than k remain.
     """
 
     def head(totals: DataFrame) -> DataFrame:
