@@ -1,8 +1,14 @@
+import hashlib
+import zlib
+
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_rows
 from tillhouse.definitions import definition
-from tillhouse.llm import jobs
+from tillhouse.llm import bpe, jobs
+from tillhouse.llm.__main__ import main
+from tillhouse.llm.token_files import read_token_files
+from tillhouse.llm.vocabularies import vocabulary_path
 
 STATED_IN_SQL = {
     jobs.judge_quality: "quality_verdicts",
@@ -22,3 +28,23 @@ def test_the_quality_model_predicts_held_out_labels(spark, medium_dir):
     judged = jobs.classify_quality(spark, medium_dir).where("held_out").join(labels, "doc_id")
     right = [row.predicted == row.quality for row in judged.collect()]
     assert sum(right) >= 0.95 * len(right) > 0
+
+
+def test_token_digests_are_those_of_the_ids_and_the_text(spark, small_dir):
+    def digest(text):
+        return hashlib.sha256(text.encode()).hexdigest()
+
+    docs = jobs.read_table(spark, small_dir, "documents")
+    expected = [
+        (row.doc_id, len(row.ids), digest(",".join(map(str, row.ids))), digest(row.text))
+        for row in bpe.encode(docs, vocabulary_path(jobs.RANK_FILE)).collect()
+    ]
+    assert_rows(jobs.encode_and_decode(spark, small_dir), expected)
+
+
+def test_the_command_line_stores_token_files_and_their_index(spark, small_dir, tmp_path):
+    tokens, index = str(tmp_path / "tokens"), str(tmp_path / "index")
+    main(["store_token_ids", "--data-dir", small_dir, "--path", tokens, "--output", index])
+    stored = read_token_files(spark, tokens).collect()
+    assert len(stored) == jobs.read_table(spark, small_dir, "documents").count()
+    assert_rows(spark.read.parquet(index), [(*row[:3], zlib.crc32(row.ids)) for row in stored])

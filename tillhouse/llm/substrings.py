@@ -112,8 +112,10 @@ def _spell_suffixes(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[C
                 spelling, place = b" ".join(words[start:end]) + b" ", (row["doc"], start)
                 if first_seen.setdefault(spelling, place) == place:
                     suffixes.append((start, end - start, spelling))
+                elif spans and spans[-1][1] >= start:
+                    spans[-1] = (spans[-1][0], end)
                 else:
-                    spans.append((spans.pop()[0] if spans and spans[-1][1] >= start else start, end))
+                    spans.append((start, end))
             for column, value in zip(columns.values(), (row["doc"], spans, suffixes)):
                 column.append(value)
         yield columns
@@ -240,7 +242,7 @@ def _cut_spans(rows: pa.StructArray) -> Columns:
         starts, ends = (field.to_numpy() for field in spans[row].values.flatten())
         gone = covered(words.counts[row], starts, ends)
         # The white space at the head of the text, then each word with the white space after it.
-        sizes = np.diff(words.starts[own] - words.byte_offsets[row], prepend=0, append=len(kept[row]))
-        stays = np.repeat(np.append(True, ~gone), sizes)
+        cuts = words.starts[own] - words.byte_offsets[row]
+        stays = np.repeat(np.append(True, ~gone), np.diff(cuts, prepend=0, append=len(kept[row])))
         kept[row], removed[row] = np.frombuffer(kept[row], np.uint8)[stays].tobytes(), gone.sum()
     return {"kept_text": kept, "n_words": words.counts, "n_removed": removed}
