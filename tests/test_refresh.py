@@ -78,6 +78,7 @@ def test_a_job_says_so_when_the_lake_is_behind_its_feeds_or_rules(spark, warehou
     with warnings.catch_warnings():
         warnings.simplefilter("error", OutdatedTableWarning)
         read_fact()
+        Warehouse(spark, str(feeds_dir / "gone"), warehouse.lake.root).read(FACT_SALES)
     with pytest.warns(OutdatedTableWarning, match="users_clean"):
         read_fact(recipes={USERS_CLEAN: CODED_HOME_COUNTRIES})
     odd_shop.write_feeds(feeds_dir, {ORDERS_RAW: []})

@@ -1,3 +1,3 @@
 """A retail data lake on PySpark: raw feeds in; cleaned tables, a star schema and reports out."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

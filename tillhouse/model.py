@@ -259,7 +259,6 @@ FACT_SALES = Table(
     sort_by="date_id",
 )
 FACT_SALES_LOSSLESS = replace(FACT_SALES, name="fact_sales_lossless")
-FACT_SALES_BY_MONTH = FACT_SALES.by_month("gold", "fact_sales_by_month")
 SALES_WIDE = Table(
     "gold",
     "sales_wide",

@@ -12,7 +12,6 @@ from tillhouse.model import (
     DIM_DATE,
     DIM_PRODUCT,
     FACT_SALES,
-    FACT_SALES_BY_MONTH,
     FACT_SALES_LOSSLESS,
     KEYED_CUSTOMERS,
     ORDERS_CLEAN,
@@ -25,6 +24,7 @@ from tillhouse.model import (
 )
 from tillhouse.operators import checks, cleaning, repairs, star
 from tillhouse.plans.warehouse import DIMENSIONS, Warehouse
+from tillhouse.sources.scratch import materialize
 
 
 def clean_orders(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -109,12 +109,13 @@ def partition_fact_by_month(
 ) -> DataFrame:
     """Store the fact by month, rewrite the open month on its own, and total each stored month."""
     warehouse = Warehouse(spark, data_dir, root)
-    fact = warehouse.stored(FACT_SALES).withColumn("month_id", month_of_key(F.col("date_id")))
-    warehouse.lake.replace(FACT_SALES_BY_MONTH, fact)
-    warehouse.lake.replace_partitions(FACT_SALES_BY_MONTH, fact, [open_month])
+    month_id = month_of_key(F.col("date_id"))
+    warehouse.stored(FACT_SALES)
+    anew = materialize(warehouse.derive(FACT_SALES).where(month_id == open_month))
+    warehouse.lake.replace_partitions(FACT_SALES, anew, [open_month])
     return (
-        warehouse.lake.read(FACT_SALES_BY_MONTH)
-        .groupBy("month_id")
+        warehouse.lake.read(FACT_SALES)
+        .groupBy(month_id.alias("month_id"))
         .agg(
             F.count("*").alias("row_count"),
             F.sum("quantity").alias("units"),

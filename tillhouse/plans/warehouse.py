@@ -5,6 +5,7 @@ from __future__ import annotations
 import warnings
 from collections import ChainMap
 from collections.abc import Callable, Mapping
+from contextlib import suppress
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -182,13 +183,18 @@ class Warehouse:
         if not self._lasting or table not in RECIPES or table in self._vouched_for:
             return
         self.vouch_for(table)
+        if fault := self._fault(table):
+            warnings.warn(f"{table.name} {fault}; refresh the lake", OutdatedTableWarning)
+        for source in self.recipes[table].inputs:
+            self._warn_if_outdated(source)
+
+    def _fault(self, table: Table) -> str | None:
+        if self.lake.is_being_updated(table):
+            return "was left half replaced"
         record, sources = self.record(table), self.recipes[table].inputs
         recorded = {own: self.record(own).get("files", "?") for own in sources if own in RECIPES}
-        if self.lake.is_being_updated(table):
-            message = f"{table.name} was left half replaced; refresh the lake"
-            warnings.warn(message, OutdatedTableWarning)
-        elif "inputs" in record and not self.origin(table, recorded).items() <= record.items():
-            message = f"{table.name} was built from other input or rules; refresh the lake"
-            warnings.warn(message, OutdatedTableWarning)
-        for source in sources:
-            self._warn_if_outdated(source)
+        # A lake can be read without its feeds, and there is then nothing to compare it with.
+        with suppress(FileNotFoundError):
+            if "inputs" in record and not self.origin(table, recorded).items() <= record.items():
+                return "was built from other input or rules"
+        return None
