@@ -66,10 +66,14 @@ def check_residual_anomalies(orders_raw: DataFrame, orders_clean: DataFrame) ->
     return before.join(after, "rule_name")
 
 
+def _unflagged_returns() -> dict[str, Column]:
+    unflagged = is_credit_note(F.col("invoiceno")) & ~F.col("is_return")
+    return {"unflagged_returns": F.count_if(unflagged)}
+
+
 def check_return_flag(orders_clean: DataFrame) -> DataFrame:
     """The number of credit note lines that are marked as no return."""
-    unflagged = is_credit_note(F.col("invoiceno")) & ~F.col("is_return")
-    return _measured(orders_clean.where(unflagged), {"unflagged_returns": F.count("*")})
+    return _measured(orders_clean, _unflagged_returns())
 
 
 def check_return_signs(orders_clean: DataFrame) -> DataFrame:
@@ -173,16 +177,16 @@ def check_silver(
     users_clean: DataFrame,
 ) -> DataFrame:
     """All checks of the cleaning step, as ``check_name``, ``measured`` and ``passed``."""
-    leftovers = {**_offenders(), "countries": F.count_distinct("country")}
-    return stack(
-        [
-            check_row_counts(orders_raw, orders_clean),
-            _measured(orders_clean, leftovers),
-            check_return_flag(orders_clean),
-            check_orphan_lines(orders_clean, products_clean, "product_id"),
-            check_orphan_lines(orders_clean, users_clean, "customer_id"),
-        ]
-    )
+    of_lines = {
+        "clean_rows": F.count("*"),
+        **_offenders(),
+        "countries": F.count_distinct("country"),
+        **_unflagged_returns(),
+    }
+    orphans = orphan_totals(orders_clean, products_clean, users_clean, {"lines": F.count("*")})
+    of_ids = {name: sum_or_zero(for_key(key, "lines")) for key, name in ORPHAN_CHECKS.items()}
+    raw = _measured(filter_ingested(orders_raw), {"raw_rows": F.count("*")})
+    return stack([raw, _measured(orders_clean, of_lines), _measured(orphans, of_ids)])
 
 
 def check_gold(
