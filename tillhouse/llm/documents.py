@@ -7,10 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import BITMAP_WORDS, mark_possibly_listed
 from tillhouse.sources.sizing import fits_broadcast
 
 DOC = "struct<id: long, text_hash: long>"
 _LAST_ID = 2**63 - 1
+# With more findings than this, their Bloom filter would let too many documents through to pay.
+_MOST_FILTERED = 48 * BITMAP_WORDS
 
 
 def doc_key() -> Column:
@@ -22,10 +25,19 @@ def doc_key() -> Column:
 def beside(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
     """Join stored findings to documents by ``doc``. The documents' columns are wrapped in ``row``.
 
-    Both sides come straight from a scan, so adaptive execution can split a much repeated row.
+    If the findings are too many to broadcast, a Bloom filter keeps most documents without any out
+    of the shuffle. Neither side is aggregated, so adaptive execution can split a much repeated row.
     """
     rows = docs.select(doc_key(), F.struct("*").alias("row"))
-    return rows.join(F.broadcast(findings) if fits_broadcast(findings) else findings, "doc", how)
+    if fits_broadcast(findings):
+        return rows.join(F.broadcast(findings), "doc", how)
+    if findings.count() > _MOST_FILTERED:
+        return rows.join(findings, "doc", how)
+    marked, suspect = mark_possibly_listed(rows, findings, "doc", "suspect"), F.col("suspect")
+    joined = marked.where(suspect).join(findings, "doc", how)
+    if how in ("left", "left_anti"):
+        joined = joined.unionByName(marked.where(~suspect), allowMissingColumns=True)
+    return joined.drop("suspect")
 
 
 def unwrap(rows: DataFrame, added: Sequence[str] = ()) -> DataFrame:

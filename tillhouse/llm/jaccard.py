@@ -42,7 +42,6 @@ from tillhouse.llm.packets import unpack
 from tillhouse.llm.sieve import NO_CONTEXT, UNIQUE, mark_repeated_keys
 from tillhouse.llm.tasks import Columns, in_steps, map_groups, with_computed
 from tillhouse.llm.words import Words, window_hashes
-from tillhouse.operators.joins import join_lookup
 from tillhouse.session import shuffle_tasks
 from tillhouse.sources.scratch import materialize
 
@@ -71,10 +70,11 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_shingles: int = 2**18
 ) -> DataFrame:
     """The rows that ``jaccard_join`` keeps, with all their columns; of repeated rows only one."""
-    kept = _join(docs, shingle_words, threshold, block_shingles).where("kept")
-    survivors = materialize(kept.groupBy("doc").agg(F.count("*").alias("rows")))
-    single = beside(docs, survivors.where(F.col("rows") == 1), "left_semi")
-    repeated = materialize(survivors.where(F.col("rows") > 1))
+    judged = _join(docs, shingle_words, threshold, block_shingles)
+    counts = judged.groupBy("doc").agg(F.count_if("kept").alias("rows"))
+    exceptions = materialize(counts.where(F.col("rows") != 1))
+    single = beside(docs, exceptions, "left_anti")
+    repeated = exceptions.where(F.col("rows") > 1)
     if repeated.isEmpty():
         return unwrap(single)
     return unwrap(single.unionByName(beside(docs, repeated, "left_semi").dropDuplicates(["doc"])))
@@ -91,15 +91,18 @@ def _join(docs: DataFrame, width: int, threshold: float, block_shingles: int) ->
     schema = "n_shingles long, digest string, shingles binary, parts array<long>"
     sets = with_computed(rows, F.struct("row.text", "marks"), describe, schema)
     digest = F.when(F.col("row.doc_id").isNotNull(), F.col("digest")).alias("digest")
-    sets = materialize(sets.select("doc", "row.doc_id", "n_shingles", digest, "shingles", "parts"))
+    number = F.monotonically_increasing_id().alias("set")
+    content = ["n_shingles", "parts", "shingles"]
+    sets = materialize(sets.select("doc", "row.doc_id", digest, number, *content))
 
-    classes = materialize(copy_classes(sets, "doc_id", "n_shingles", "shingles", "parts"))
+    # The tiles are laid out without the shingles, which are fetched at the end by ``set``.
+    classes = materialize(copy_classes(sets, "doc_id", "set", "n_shingles", "parts"))
     tile = ["leader", "band", "first_block", "second_block"]
     # A tile is far more work than its size shows, so Spark must not merge their tasks.
     tasks = shuffle_tasks(docs.sparkSession)
-    tiles = _tiles(classes, least, block_shingles).repartition(tasks, *tile)
+    tiles = _tiles(classes, sets, least, block_shingles).repartition(tasks, *tile)
     summaries = map_groups(tiles, tile, partial(_compare_tile, least=least), TILE_SUMMARY)
-    return with_components(sets.drop("shingles", "parts"), "doc_id", classes, summaries)
+    return with_components(sets.drop("set", "shingles", "parts"), "doc_id", classes, summaries)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -169,41 +172,50 @@ def _neighbourhoods(classes: DataFrame) -> DataFrame:
     parts = holders.groupBy("part").agg(F.min("id").alias("leader"), F.count("*").alias("holders"))
     shared = materialize(parts.where(F.col("holders") > 1).drop("holders"))
     led = holders.join(shared, "part")
-    return materialize(led.groupBy("id").agg(F.collect_set("leader").alias("leaders")))
+    return led.groupBy("id").agg(F.collect_set("leader").alias("leaders"))
 
 
-def _tiles(classes: DataFrame, least: Fraction, block_shingles: int) -> DataFrame:
-    """A row for each class in each of its tiles. It is at home in its band, and a guest above."""
-    size, leader, block = F.col("n_shingles"), F.col("leader"), F.col("block")
+def _places(classes: DataFrame, least: Fraction, block_shingles: int) -> DataFrame:
+    """Each class's ``places``: a leader, a band, and the number of blocks into which that is cut.
+
+    A class is at home in its own band and a guest in the one above. A band is left out if it has
+    no pair of its own, as when all its members already meet under an earlier leader.
+    """
+    size, leader = F.col("n_shingles"), F.col("leader")
     # Bands are a little wider than they must be, so that rounding cannot part two similar sets.
     own_band = F.floor(F.log(size) / math.log(1.001 / least))
-
-    def placed(rows: DataFrame) -> DataFrame:
-        members = rows.join(neighbourhoods, "id").withColumn("leader", F.explode("leaders"))
-        members = members.withColumn("band", F.explode(F.array(own_band, own_band + 1)))
-        return members.withColumn("at_home", F.col("band") == own_band)
-
-    neighbourhoods = _neighbourhoods(classes)
+    members = materialize(classes.drop("parts").join(_neighbourhoods(classes), "id"))
+    placed = (
+        members.withColumn("first_leader", F.array_min("leaders"))
+        .select("set", size, "first_leader", F.explode("leaders").alias("leader"))
+        .withColumn("band", F.explode(F.array(own_band, own_band + 1)))
+        .withColumn("at_home", F.col("band") == own_band)
+    )
     weight = F.least(F.greatest(size, F.lit(_LEAST_WEIGHT)), F.lit(block_shingles))
-    bands = (
-        placed(classes.select("id", size))
-        .groupBy("leader", "band")
-        .agg(
-            F.ceil(F.sum(weight) / block_shingles).alias("blocks"),
-            (F.bool_or("at_home") & (F.count("*") > 1)).alias("has_pairs"),
-        )
+    met_before = (F.min("first_leader") == F.max("first_leader")) & (F.max("first_leader") < leader)
+    bands = placed.groupBy("leader", "band").agg(
+        F.ceil(F.sum(weight) / block_shingles).alias("blocks"),
+        (F.bool_or("at_home") & (F.count("*") > 1) & ~met_before).alias("has_pairs"),
+    )
+    places = F.collect_list(F.struct("leader", "band", "at_home", "blocks")).alias("places")
+    needed = placed.join(materialize(bands.where("has_pairs")), ["leader", "band"])
+    return members.join(needed.groupBy("set").agg(places), "set")
+
+
+def _tiles(classes: DataFrame, sets: DataFrame, least: Fraction, block_shingles: int) -> DataFrame:
+    """A row for each class in each of its tiles."""
+    shingles, block = sets.select("set", "shingles").dropna(), F.col("block")
+    return (
+        _places(classes, least, block_shingles)
+        .join(shingles, "set")
+        .select("*", F.inline("places"))
+        .withColumn("earlier_leaders", F.filter("leaders", lambda other: other < F.col("leader")))
+        .withColumn("block", F.pmod(F.xxhash64("digest"), "blocks"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("first_block", F.least(block, "other"))
+        .withColumn("second_block", F.greatest(block, "other"))
+        .drop("set", "places", "leaders", "blocks", "other")
     )
-    bands = materialize(bands.where("has_pairs").drop("has_pairs"))
-    members = placed(classes.drop("parts")).join(bands, ["leader", "band"])
-    members = members.withColumn("block", F.pmod(F.xxhash64("digest"), "blocks"))
-    members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    return members.withColumns(
-        {
-            "first_block": F.least(block, "other"),
-            "second_block": F.greatest(block, "other"),
-            "earlier_leaders": F.filter("leaders", lambda other: other < leader),
-        }
-    ).drop("leaders", "blocks", "other")
 
 
 def bitmaps(sets: list[np.ndarray], words: int) -> np.ndarray:

@@ -7,7 +7,8 @@ order of ``(u / (1 - u)) / (p / (1 - p))``; see Rosén, "On sampling with probab
 size" (1997). The size of the sample is fixed in words, the unit of the targets, so a source misses
 its target by at most half a document.
 
-Neither sources nor documents are ever gathered: all running sums are taken over range slices.
+Neither sources nor documents are ever gathered: all running sums are taken over range slices. The
+draw ends as one cut-off per source, by which each row can tell its own fate, so no text is moved.
 """
 
 from __future__ import annotations
@@ -24,15 +25,15 @@ from tillhouse.operators.ranking import running_totals
 from tillhouse.sources.scratch import materialize
 
 Weights = Mapping[str | None, float] | Sequence[float]
+Preference = Callable[[Column], Column]
 
 
-@in_steps
 def plan_mix(
     docs: DataFrame,
     weights: Weights,
     share: float = 1.0,
     max_copies: int = 3,
-    preference: Callable[[Column], Column] = F.sqrt,
+    preference: Preference = F.sqrt,
     seed: int = 0,
 ) -> DataFrame:
     """How often the mix takes each row: ``doc_id``, ``source``, ``text_hash``, its ``size`` in
@@ -49,37 +50,66 @@ def plan_mix(
     number of copies each; a null id is like any other. The draw depends only on those three columns
     and ``seed``, which also settle ties. Other columns are ignored. No rows give no rows.
     """
-    measured = materialize(docs.select(_identity(), word_count("text").alias("size")))
-    units = measured.groupBy("identity", "size").agg(F.sum("size").alias("words"))
-    units = materialize(units.withColumn("source", F.col("identity.source")))
-    units = units.withColumn("key", _source_key())
-    targets = materialize(_source_targets(units, weights, share, max_copies))
-    units = join_lookup(units, targets, "key", "inner")
-
-    # Shared out by preference, the words to sample give each document its expected part of them.
-    words = F.col("words")
-    claim = F.when(words > 0, preference(F.col("size")) * words).otherwise(0.0)
-    units = _share_out(units, F.col("remainder"), claim, words, "identity", ["key"])
-    chance, luck = F.try_divide("portion", words), _uniform(seed)
-    ranked = units.withColumn("rank", F.try_divide(luck * (1 - chance), (1 - luck) * chance))
-    order = [F.asc_nulls_last("rank"), "identity"]
-    lined_up = running_totals(materialize(ranked), order, {"words": words}, ["key"])
-
-    drawn = F.col("rank").isNotNull() & (F.col("running_words") - words / 2 < F.col("remainder"))
-    copies = (F.col("certain") + drawn.cast("long")).alias("copies")
-    decisions = materialize(lined_up.select("identity", "source_size", "target", copies))
+    measured = materialize(_measured(docs))
+    plan = _with_copies(measured, weights, share, max_copies, preference, seed)
     taken = (F.col("copies") * F.col("size")).alias("taken")
-    plan = join_lookup(measured, decisions, "identity", "inner")
     return plan.select("identity.*", "size", "source_size", "target", "copies", taken)
 
 
-def mix_sources(docs: DataFrame, weights: Weights, **options) -> DataFrame:
+def mix_sources(
+    docs: DataFrame,
+    weights: Weights,
+    share: float = 1.0,
+    max_copies: int = 3,
+    preference: Preference = F.sqrt,
+    seed: int = 0,
+) -> DataFrame:
     """The rows of ``docs`` with all their columns, each as often as ``plan_mix`` takes it."""
-    plan = plan_mix(docs, weights, **options).where(F.col("copies") > 0)
-    plan = plan.select(F.struct("doc_id", "source", "text_hash").alias("identity"), "copies")
-    rows = docs.select(_identity(), F.struct("*").alias("row"))
-    chosen = join_lookup(rows, materialize(plan.distinct()), "identity", "inner", keys_from=plan)
-    return chosen.select(F.inline(F.array_repeat("row", F.col("copies").cast("int"))))
+    rows = _measured(docs, F.struct("*").alias("row"))
+    plan = _with_copies(rows, weights, share, max_copies, preference, seed)
+    return plan.select(F.inline(F.array_repeat("row", F.col("copies").cast("int"))))
+
+
+def _measured(docs: DataFrame, *carried: Column) -> DataFrame:
+    size = word_count("text").alias("size")
+    return docs.select(_identity(), _source_key().alias("key"), size, *carried)
+
+
+def _with_copies(
+    rows: DataFrame,
+    weights: Weights,
+    share: float,
+    max_copies: int,
+    preference: Preference,
+    seed: int,
+) -> DataFrame:
+    liking = F.when(F.col("size") > 0, preference(F.col("size"))).otherwise(0.0)
+    chance, luck = F.least(F.coalesce("level", F.lit(0.0)) * liking, F.lit(1.0)), _uniform(seed)
+    odds_ratio = (luck * (1 - chance) / ((1 - luck) * chance)).alias("odds_ratio")
+    rank = F.when(chance > 0, F.struct(odds_ratio, "identity"))
+    draws = _draw(rows, weights, share, max_copies, liking, rank)
+    drawn = (rank <= F.col("cutoff")).eqNullSafe(True).cast("long")
+    return join_lookup(rows, draws, "key", "inner").withColumn("copies", F.col("certain") + drawn)
+
+
+@in_steps
+def _draw(
+    rows: DataFrame, weights: Weights, share: float, max_copies: int, liking: Column, rank: Column
+) -> DataFrame:
+    """Each source's target, the ``level`` that scales likings to chances, and its ``cutoff``."""
+    words = F.col("words")
+    units = materialize(rows.groupBy("key", "identity", "size").agg(F.sum("size").alias("words")))
+    sources = materialize(_source_targets(units, weights, share, max_copies))
+    # Shared out by liking, the words to sample give each document its expected part of them.
+    claims = join_lookup(units, sources, "key", "inner")
+    levels = _levels(claims, F.col("remainder"), liking * words, words, "identity", ["key"])
+    sources = materialize(sources.join(levels, "key", "left"))
+
+    ranked = join_lookup(units, sources, "key", "inner").withColumn("rank", rank)
+    ranked = ranked.select("key", "rank", "words", "remainder").dropna()
+    lined_up = running_totals(ranked, ["rank"], {"words": words}, ["key"])
+    taken = lined_up.where(F.col("running_words") - words / 2 < F.col("remainder"))
+    return sources.join(taken.groupBy("key").agg(F.max("rank").alias("cutoff")), "key", "left")
 
 
 def _identity() -> Column:
@@ -94,11 +124,13 @@ def _source_key() -> Column:
 
 def _source_targets(units: DataFrame, weights: Weights, share: float, max_copies: int) -> DataFrame:
     """Each source's target, as whole copies that are ``certain`` and a ``remainder`` in words."""
-    size, target = F.col("source_size"), F.col("portion")
-    sources = units.groupBy("key", "source").agg(F.sum("words").alias("source_size"))
+    size, source = F.col("source_size"), F.col("identity.source").alias("source")
+    sources = units.groupBy("key", source).agg(F.sum("words").alias("source_size"))
     sources = running_totals(sources, ["key"], {"sources": F.lit(1), "words": size})
     weight = F.when(size > 0, _weight(weights, F.col("running_sources") - 1)).otherwise(0.0)
-    sources = _share_out(sources, share * F.col("total_words"), weight, max_copies * size, "key")
+    cap = max_copies * size
+    (level,) = _levels(sources, share * F.col("total_words"), weight, cap, "key").first()
+    target = F.least(cap, weight * (level or 0.0))
     certain = F.coalesce(F.floor(F.try_divide(target, size)), F.lit(0))
     remainder = (target - certain * size).alias("remainder")
     return sources.select("key", size, target.alias("target"), certain.alias("certain"), remainder)
@@ -116,7 +148,7 @@ def _weight(weights: Weights, position: Column) -> Column:
     return F.coalesce(*cases, F.lit(0.0))
 
 
-def _share_out(
+def _levels(
     rows: DataFrame,
     amount: Column,
     weight: Column,
@@ -124,7 +156,7 @@ def _share_out(
     tiebreak: str,
     group: Sequence[str] = (),
 ) -> DataFrame:
-    """Add each row's ``portion`` of its group's amount: by weight, but no more than its cap.
+    """Each group's ``level``, when its amount is shared by weight and no row exceeds its cap.
 
     Sharing the excess again and again ends with every row at ``min(cap, level * weight)``. In the
     order of cap per weight, suppose that the rows before a given one are capped and the rest are
@@ -137,12 +169,7 @@ def _share_out(
     order = [(cap / weight).desc(), tiebreak]
     sums = running_totals(claims, order, {"cap": cap, "weight": weight}, group)
     left = F.col("amount") - (F.col("total_cap") - F.col("running_cap"))
-    levels = sums.groupBy(*group).agg(F.max(left / F.col("running_weight")).alias("level"))
-    if group:
-        rows = join_lookup(rows, materialize(levels), group)
-    else:
-        rows = rows.withColumn("level", F.lit(levels.first()["level"]).cast("double"))
-    return rows.withColumn("portion", F.least(cap, F.coalesce(F.col("level") * weight, F.lit(0.0))))
+    return sums.groupBy(*group).agg(F.max(left / F.col("running_weight")).alias("level"))
 
 
 def _uniform(seed: int) -> Column:
