@@ -89,7 +89,7 @@ def lists_of(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
 def bytes_of(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The runs of ``values`` as an Arrow array of their bytes."""
     bounds = pa.array(offsets * values.itemsize, pa.int32()).buffers()[1]
-    content = pa.py_buffer(np.ascontiguousarray(values))
+    content = pa.py_buffer(np.ascontiguousarray(values).view(np.uint8))
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, bounds, content])
 
 

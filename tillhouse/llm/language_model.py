@@ -9,8 +9,8 @@ draw of the parent's word probabilities, all dishes are independent, so they are
 Predictive probabilities are averaged over the last sweeps.
 
 Nothing is pruned and no model is broadcast. Words and pairs live in shards by hash, so the most
-frequent context is spread like any other. Blocks of documents send each distinct word and pair once,
-and get back only the numbers for those. A pair seen once has one table, and is never reseated.
+frequent context is spread like any other. Blocks of documents send each distinct word and pair
+once, and get back only the numbers for those. A pair seen once has one table and is never reseated.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from enum import IntEnum
+from enum import IntEnum, auto
 from functools import partial
 from typing import NamedTuple
 
@@ -38,31 +38,44 @@ from tillhouse.llm.packets import (
     packet,
     records,
     scatter,
+    shard_count,
     unpack,
 )
 from tillhouse.llm.seating import draw_tables
 from tillhouse.llm.tasks import Columns, in_steps, map_batches, text_blocks
 from tillhouse.llm.words import Words
-from tillhouse.session import shuffle_tasks
+from tillhouse.operators.summaries import stack
 from tillhouse.sources.scratch import materialize
 
 SCORES = (
     "doc_id long, trained boolean, n_tokens long, n_known long, train_tokens long, "
     "unigram_score double, score double, perplexity double"
 )
-# The pairs of about this much text meet in one shard.
-SHARD_TEXT_BYTES = 8 * 2**20
 # The end of a text. It is also the context of a first word, so every token is a context as often.
 _END = np.uint64(0)
 
-_Kind = IntEnum(
-    "_Kind",
-    # What a block keeps; what word shards and pair shards get and keep; a sweep; the answers.
-    "DOCS TOKENS "
-    "WORDS WORD_IDS WORD_COUNTS PAIRS DISHES PAIR_DISHES "
-    "SHARERS WEIGHTS TABLES WORD_SEATS TOTALS "
-    "WORD_ANSWERS SEAT_ANSWERS PAIR_ANSWERS",
-)
+
+class _Kind(IntEnum):
+    """What a packet holds, and between whom it travels."""
+
+    DOCS = auto()  # kept by a block
+    TOKENS = auto()  # kept by a block, as numbers of its own words
+    WORDS = auto()  # block to word shard
+    WORD_IDS = auto()  # word shard to block
+    WORD_COUNTS = auto()  # kept by a word shard
+    PAIRS = auto()  # block to pair shard
+    DISHES = auto()  # kept by a pair shard
+    PAIR_DISHES = auto()  # kept by a pair shard for each block
+    SHARERS = auto()  # pair shard to word shard, in each sweep
+    WEIGHTS = auto()  # word shard to pair shard, in each sweep
+    TABLES = auto()  # kept by a pair shard for each sweep
+    WORD_SEATS = auto()  # kept by a word shard for each sweep
+    TOTALS = auto()  # kept by a word shard for each sweep
+    WORD_ANSWERS = auto()  # word shard to block
+    SEAT_ANSWERS = auto()  # word shard to block
+    PAIR_ANSWERS = auto()  # pair shard to block
+
+
 _DOC = np.dtype([("doc_id", "i8"), ("has_id", "?"), ("trained", "?"), ("tokens", "i8")])
 _WORD = np.dtype([("hash", "u8"), ("count", "i4")])
 _PAIR = np.dtype([("context", "i8"), ("word", "i8"), ("count", "i8")])
@@ -92,6 +105,11 @@ class Settings:
         if min(self.strength, self.parent_strength) <= 0 or min(self.burn_in, self.samples) < 1:
             raise ValueError("strengths, burn_in and samples must be positive")
 
+    @property
+    def sampled(self) -> range:
+        """The numbers of the sweeps whose predictions are averaged."""
+        return range(self.burn_in, self.burn_in + self.samples)
+
 
 class _Totals(NamedTuple):
     """Sums over all words: of the training text, and of the parent restaurant after one sweep."""
@@ -109,7 +127,9 @@ class _Totals(NamedTuple):
 
 
 @in_steps
-def score_documents(docs: DataFrame, training: Column, settings: Settings = Settings()) -> DataFrame:
+def score_documents(
+    docs: DataFrame, training: Column, settings: Settings = Settings()
+) -> DataFrame:
     """Learn from the rows for which ``training`` is true, and score every row by its whole text.
 
     Tokens are the words, with A to Z in lower case and told apart by 64-bit hashes, and one end.
@@ -122,8 +142,7 @@ def score_documents(docs: DataFrame, training: Column, settings: Settings = Sett
     null id stays null. A null ``training`` is false. With nothing to learn from, every token is the
     one unknown word and both scores are 0. Other columns are ignored. No rows give no rows.
     """
-    text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = max(shuffle_tasks(docs.sparkSession), math.ceil(text_bytes / SHARD_TEXT_BYTES))
+    shards = shard_count(docs)
     trained = F.coalesce(training, F.lit(False)).alias("trained")
     rows = docs.select(F.col("doc_id").cast("long"), "text", trained)
     blocks = materialize(map_batches(rows, partial(_read_blocks, shards=shards), PACKETS))
@@ -133,16 +152,16 @@ def score_documents(docs: DataFrame, training: Column, settings: Settings = Sett
     pairs = materialize(deliver([sent_pairs], _count_pairs))
 
     counts, dishes = of_kind(words, _Kind.WORD_COUNTS), of_kind(pairs, _Kind.DISHES)
-    chain = list(_sweeps(counts, dishes, _sum_totals(words), settings))
-    tables, seats, totals = zip(*chain[settings.burn_in :])
-
-    asked_words = of_kind(words, _Kind.WORD_IDS).toDF("kind", "receiver", "sender", "content")
-    answers = [
-        deliver([asked_words, counts, *seats], _answer_words),
-        deliver([of_kind(pairs, _Kind.PAIR_DISHES), dishes, *tables], _answer_pairs),
-    ]
+    samples = _sample_seatings(dishes, counts, _sum_totals(words), settings)
+    tables, seats = of_kind(samples, _Kind.TABLES), of_kind(samples, _Kind.WORD_SEATS)
+    totals = [_sum_totals(samples.where(F.col("sender") == sweep)) for sweep in settings.sampled]
+
+    back = {"sender": F.col("receiver"), "receiver": F.col("sender")}
+    asked_words = of_kind(words, _Kind.WORD_IDS).withColumns(back)
+    asked_pairs = of_kind(pairs, _Kind.PAIR_DISHES)
+    answers = deliver([asked_words, counts, seats, asked_pairs, dishes, tables], _answer)
     score = partial(_score_block, shards=shards, totals=totals, settings=settings)
-    return deliver([*corpus, *answers], score, SCORES)
+    return deliver([*corpus, answers], score, SCORES)
 
 
 def _read_blocks(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[Columns]:
@@ -182,17 +201,17 @@ def _count_words(inbox: Inbox) -> Iterator[Columns]:
     types = np.count_nonzero(counts)
     yield scatter(_Kind.WORD_IDS, shard, blocks, numbers.astype(np.int64) | shard << 32)
     yield packet(_Kind.WORD_COUNTS, shard, shard, counts)
-    yield _totals_packet(shard, _Totals(tokens=counts.sum(), types=types, tables=types))
+    yield _totals_packet(0, shard, _Totals(tokens=counts.sum(), types=types, tables=types))
 
 
-def _totals_packet(shard: int, totals: _Totals) -> Columns:
-    return packet(_Kind.TOTALS, shard, shard, np.array(totals, np.float64))
+def _totals_packet(sweep: int, shard: int, totals: _Totals) -> Columns:
+    return packet(_Kind.TOTALS, sweep, shard, np.array(totals, np.float64))
 
 
 def _sum_totals(packets: DataFrame) -> _Totals:
     """Collects five numbers for each shard."""
-    rows = sorted(of_kind(packets, _Kind.TOTALS).select("sender", "content").collect())
-    return _Totals(*map(math.fsum, zip(*(unpack(content, np.float64) for _, content in rows))))
+    rows = of_kind(packets, _Kind.TOTALS).collect()
+    return _Totals(*map(math.fsum, zip(*(unpack(row.content, np.float64) for row in rows))))
 
 
 class _Block:
@@ -233,18 +252,22 @@ def _count_pairs(inbox: Inbox) -> Iterator[Columns]:
     yield {**asked, "sender": asked["receiver"], "receiver": asked["sender"]}
 
 
-def _sweeps(
-    counts: DataFrame, dishes: DataFrame, totals: _Totals, settings: Settings
-) -> Iterator[tuple[DataFrame, DataFrame, _Totals]]:
-    """After each sweep: the tables of the dishes, the seats of the words, and the totals."""
-    weights = []
-    for sweep in range(settings.burn_in + settings.samples):
+@in_steps
+def _sample_seatings(
+    dishes: DataFrame, counts: DataFrame, totals: _Totals, settings: Settings
+) -> DataFrame:
+    """The dishes' tables, the words' seats and the totals, with their sweep as the sender."""
+    weights, samples = [], []
+    for sweep in range(settings.sampled.stop):
         state = {"sweep": sweep, "totals": totals, "settings": settings}
         contexts = materialize(deliver([dishes, *weights], partial(_reseat_contexts, **state)))
         sharers = of_kind(contexts, _Kind.SHARERS)
         parent = materialize(deliver([counts, sharers], partial(_reseat_parent, **state)))
         weights, totals = [of_kind(parent, _Kind.WEIGHTS)], _sum_totals(parent)
-        yield of_kind(contexts, _Kind.TABLES), of_kind(parent, _Kind.WORD_SEATS), totals
+        if sweep in settings.sampled:
+            samples.append(of_kind(contexts, _Kind.TABLES))
+            samples.append(of_kind(parent, _Kind.WORD_SEATS, _Kind.TOTALS))
+    return stack(samples)
 
 
 def _reseat_contexts(
@@ -284,18 +307,27 @@ def _reseat_parent(
     uniform = np.full(len(counts), opening / (totals.types + 1))
     tables = draw_tables(customers, uniform, discount, random)
 
-    as_context = settings.discount * random.gamma(settings.strength / settings.discount + own_tables)
+    as_context = random.gamma(settings.strength / settings.discount + own_tables, settings.discount)
     as_dish = random.gamma(customers - discount * tables)
     sums = (values.sum() for values in (counts, counts > 0, customers, tables, as_dish))
-    yield _totals_packet(shard, _Totals(*sums))
+    yield _totals_packet(sweep, shard, _Totals(*sums))
     yield packet(_Kind.WORD_SEATS, sweep, shard, records(_SEATS, own_tables, customers, tables))
-    yield scatter(_Kind.WEIGHTS, shard, askers, records(_WEIGHTS, as_context[asked], as_dish[asked]))
+    weights = records(_WEIGHTS, as_context[asked], as_dish[asked])
+    yield scatter(_Kind.WEIGHTS, shard, askers, weights)
+
+
+def _answer(inbox: Inbox) -> Iterator[Columns]:
+    """A word shard and the pair shard of the same number answer from one Python worker."""
+    yield from _answer_words(inbox)
+    yield from _answer_pairs(inbox)
 
 
 def _answer_words(inbox: Inbox) -> Iterator[Columns]:
     """Tell each block the counts of its words, and their seats in every sample."""
     ids, blocks = inbox.read_with_senders(_Kind.WORD_IDS, np.int64)
     counts, asked = inbox.read(_Kind.WORD_COUNTS, np.int64), _places(ids)
+    if not len(asked):
+        return
     seats = inbox.read(_Kind.WORD_SEATS, _SEATS).reshape(-1, len(counts))
     yield scatter(_Kind.WORD_ANSWERS, inbox.receiver, blocks, counts[asked])
     each_sample = np.repeat(blocks, len(seats))
@@ -306,8 +338,11 @@ def _answer_pairs(inbox: Inbox) -> Iterator[Columns]:
     """Tell each block the counts of its pairs, and their tables beyond the first in all samples."""
     notes, blocks = inbox.read_with_senders(_Kind.PAIR_DISHES, np.int32)
     counts = inbox.read(_Kind.DISHES, _PAIR)["count"]
-    further = (inbox.read(_Kind.TABLES, np.int64) - 1).reshape(-1, max(len(counts), 1)).sum(axis=0)
-    known = records(_PAIR_ANSWER, np.append([0, 1], counts), np.append([0, 0], further[: len(counts)]))
+    known = np.zeros(2 + len(counts), _PAIR_ANSWER)
+    known["count"] = np.append([0, 1], counts)
+    if len(counts):
+        tables = inbox.read(_Kind.TABLES, np.int64).reshape(-1, len(counts))
+        known["further_tables"][2:] = (tables - 1).sum(axis=0)
     yield scatter(_Kind.PAIR_ANSWERS, inbox.receiver, blocks, known.take(notes))
 
 

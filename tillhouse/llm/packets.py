@@ -1,7 +1,9 @@
 """Many small records in one Spark row.
 
 A shuffled row costs some tens of bytes and a microsecond or more. Operators that shuffle something
-for every word therefore send one compressed packet of records to each destination instead.
+for every word therefore send one compressed packet of records to each destination instead. The
+larger the corpus, the more destinations and the smaller the packets. Small ones are passed on as
+they are, in bulk, so that at worst a record costs what a plain row does.
 """
 
 from __future__ import annotations
@@ -14,21 +16,22 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import opens_run
+from tillhouse.llm.arrays import bytes_of, content_of, opens_run
 from tillhouse.llm.tasks import Columns, map_groups
 from tillhouse.session import shuffle_tasks
 
-PACKETS = "kind int, sender long, receiver long, content binary"
+PACKETS = "kind int, sender long, receiver long, is_packed boolean, content binary"
 # A shard gets a record for each word of at most about this much text. Less than the second amount
 # is not worth the packets that a further shard costs.
 SHARD_TEXT_BYTES = 8 * 2**20
 LEAST_SHARD_TEXT_BYTES = 2**20
+# Packets with fewer records than this are not worth compressing.
+LEAST_PACKED_RECORDS = 64
 # A prime, so that the blocks of many tasks are dealt evenly over any number of receiving tasks.
 _BLOCKS_PER_TASK = 1_000_003
 
@@ -76,7 +79,8 @@ def unpack(content: bytes, layout: np.dtype | type) -> np.ndarray:
 
 def packet(kind: IntEnum, sender: int, receiver: int, rows: np.ndarray) -> Columns:
     """All the records in one packet."""
-    return {"kind": [kind], "sender": [sender], "receiver": [receiver], "content": [pack(rows)]}
+    address = {"kind": [kind], "sender": [sender], "receiver": [receiver]}
+    return {**address, "is_packed": [True], "content": [pack(rows)]}
 
 
 def scatter(kind: IntEnum, sender: int, receivers: np.ndarray, rows: np.ndarray) -> Columns:
@@ -84,11 +88,17 @@ def scatter(kind: IntEnum, sender: int, receivers: np.ndarray, rows: np.ndarray)
     order = delivery_order(receivers)
     receivers, rows = receivers[order], rows.take(order)
     firsts = np.flatnonzero(opens_run(receivers))
+    is_packed = len(rows) >= LEAST_PACKED_RECORDS * len(firsts)
+    if is_packed:
+        contents = [pack(part) for part in np.split(rows, firsts)[1:]]
+    else:
+        contents = bytes_of(rows, np.append(firsts, len(rows)))
     return {
         "kind": np.full(len(firsts), kind, np.int32),
         "sender": np.full(len(firsts), sender),
         "receiver": receivers[firsts].astype(np.int64),
-        "content": [pack(part) for part in np.split(rows, firsts)[1:]],
+        "is_packed": np.full(len(firsts), is_packed),
+        "content": contents,
     }
 
 
@@ -103,7 +113,7 @@ class Inbox:
     """The packets for one receiver, in the order of their senders however they arrived."""
 
     def __init__(self, packets: pa.Table):
-        self._packets = packets
+        self._packets = packets.combine_chunks()
         self.receiver: int = packets["receiver"][0].as_py()
 
     def read(self, kind: IntEnum, layout: np.dtype | type) -> np.ndarray:
@@ -114,13 +124,20 @@ class Inbox:
         self, kind: IntEnum, layout: np.dtype | type
     ) -> tuple[np.ndarray, np.ndarray]:
         """All records of one kind, and the sender of each."""
-        own = self._packets.filter(pc.equal(self._packets["kind"], int(kind)))
-        senders = own["sender"].to_numpy()
-        order = np.argsort(senders)
-        parts = [unpack(own["content"][at].as_py(), layout) for at in order]
-        sizes = np.array([len(part) for part in parts], np.int64)
-        rows = np.concatenate([np.empty(0, np.uint8), *(part.view(np.uint8) for part in parts)])
-        return rows.view(layout), np.repeat(senders[order], sizes)
+        senders, is_packed = (self._packets[name].to_numpy() for name in ("sender", "is_packed"))
+        own = np.flatnonzero(self._packets["kind"].to_numpy() == kind)
+        own, contents = own[np.argsort(senders[own])], self._packets["content"]
+        parts, sizes = [np.empty(0, np.uint8)], []
+        for run in np.split(own, np.flatnonzero(opens_run(is_packed[own])))[1:]:
+            if is_packed[run[0]]:
+                parts += [unpack(contents[at].as_py(), layout).view(np.uint8) for at in run]
+                sizes += map(len, parts[-len(run) :])
+            else:
+                data, offsets = content_of(contents.take(run).combine_chunks())
+                parts.append(data)
+                sizes += np.diff(offsets).tolist()
+        counts = np.array(sizes, np.int64) // np.dtype(layout).itemsize
+        return np.concatenate(parts).view(layout), np.repeat(senders[own], counts)
 
 
 def block_numbers() -> Iterator[int]:

@@ -23,7 +23,7 @@ Columns = Mapping[str, Sequence | np.ndarray | pa.Array]
 # Text that a task works on at once. The arrays made from it are some tens of times as large.
 SLICE_BYTES = 2**20
 # Text whose words are counted together before a shuffle.
-BLOCK_BYTES = 10 * 2**20
+BLOCK_BYTES = 5 * 2**20
 # What a row counts for besides its text, so that a block of empty texts is bounded too.
 _ROW_BYTES = 16
 
