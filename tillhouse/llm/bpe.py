@@ -33,7 +33,8 @@ class Codec:
 
     def __init__(self, rank_file: bytes):
         self._ranks = parse_ranks(rank_file)
-        self._memo = PieceMemo(self._tokenize)
+        # A small memo will do, as the transducer remembers its transitions.
+        self._memo = PieceMemo(self._tokenize, slot_bits=19, pool_size=2**22)
         self._unknown = max(self._ranks.values()) + 1
         spellings = ["\N{REPLACEMENT CHARACTER}".encode()] * (self._unknown + 1)
         for token, rank in self._ranks.items():

@@ -100,6 +100,7 @@ def with_computed(
         for values in batches:
             for start, end in slice_bounds(_sizes(values), SLICE_BYTES):
                 yield _batch(compute(values[start:end]), fields).to_struct_array()
+            _release_memory()
 
     # The mark keeps the optimizer from calling the function once more for a later filter.
     function = F.arrow_udf(apply, schema).asNondeterministic()
@@ -112,7 +113,12 @@ def map_batches(
 ) -> DataFrame:
     """Turn the batches of each partition into any number of rows."""
     fields = _arrow_schema(rows.sparkSession, schema)
-    return rows.mapInArrow(lambda batches: (_batch(out, fields) for out in step(batches)), schema)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (_batch(out, fields) for out in step(batches))
+        _release_memory()
+
+    return rows.mapInArrow(apply, schema)
 
 
 def map_groups(
@@ -127,6 +133,11 @@ def map_groups(
     return rows.groupBy(*keys).applyInArrow(apply, schema)
 
 
+def _release_memory() -> None:
+    """Workers outlive their tasks, and Arrow would keep the memory of their largest batches."""
+    pa.default_memory_pool().release_unused()
+
+
 def _batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict({name: columns[name] for name in fields.names}, fields)
 

@@ -40,7 +40,7 @@ class Transducer:
         self._openings = {token[:end] for token in ranks for end in range(1, len(token))}
         self._halves: dict[int, tuple[int, int]] = {}
         self._merged: dict[tuple[int, int], int] = {}
-        self._transitions: dict[bytes, tuple[Tokens, bytes]] = {}
+        self._transitions: dict[bytes, int] = {}
         self._endings: dict[bytes, Tokens] = {b"": ()}
         for token in sorted((token for token in ranks if len(token) > 1), key=ranks.get):
             self._compile_merge(token)
@@ -81,8 +81,8 @@ class Transducer:
             tokens = self._endings[state] = (*before, last)
         return tokens
 
-    def _add_transition(self, read: bytes) -> tuple[Tokens, bytes]:
-        """For a state and one more byte: the tokens that are now settled, and the next state."""
+    def _add_transition(self, read: bytes) -> int:
+        """For a state and one more byte: how many bytes are settled; the rest is the state."""
         if len(self._transitions) >= self._max_transitions:
             self._transitions.clear()
             self._endings = {b"": ()}
@@ -94,16 +94,22 @@ class Transducer:
                     settled = settled[:-1]
         while self.finish(read[:end]) != settled:
             end -= 1
-        self._transitions[read] = settled, read[end:]
-        return self._transitions[read]
+        if 0 < end < len(read):
+            del self._endings[read]
+        self._transitions[read] = end
+        return end
 
     def feed(self, state: bytes, data: bytes, output: list[int]) -> bytes:
         """Read more bytes, append the tokens that they settle, and return the new state."""
         transitions = self._transitions
         for byte in data:
-            read = state + _BYTES[byte]
-            settled, state = transitions.get(read) or self._add_transition(read)
-            output += settled
+            state += _BYTES[byte]
+            settled = transitions.get(state)
+            if settled is None:
+                settled = self._add_transition(state)
+            if settled:
+                output += self.finish(state[:settled])
+                state = state[settled:]
         return state
 
     def encode(self, data: bytes, output: list[int]) -> None:
