@@ -135,6 +135,14 @@ def test_a_product_cannot_vouch_for_its_own_category(spark, no_broadcast):
     assert_rows(found, [(50, "unique", "lighting"), (51, None, "rugs")])
 
 
+def test_a_text_that_says_nothing_gets_the_largest_category(spark):
+    kinds = [("bright lamp", "lighting")] * 12 + [("rug", "rugs")] * 3
+    rows = [{"id": i, "title": title, "category": kind} for i, (title, kind) in enumerate(kinds)]
+    rows += [{"id": 50}, {"id": 51, "title": "words that no other product has, and many of them"}]
+    found = classify_product_category(frame(spark, PRODUCTS_RAW, rows)).where("product_id >= 50")
+    assert_rows(found, [(50, None, "lighting"), (51, None, "lighting")])
+
+
 def test_suggestions_are_new_and_beat_best_sellers_on_later_purchases(built):
     fact, *dimensions = built.read_all(FACT_SALES, DIM_PRODUCT, DIM_CUSTOMER)
     purchases = fact.where(is_purchase() & is_known("customer_id") & is_known("product_id"))

@@ -3,11 +3,14 @@
 Labelled products are dealt into folds, and each is predicted by the model of the other folds, so a
 misfiled product cannot vouch for its own label. Unlabelled ones get the model of all folds. The
 models are word counts in a table, so neither the vocabulary nor the catalog has to fit anywhere.
+
+A product meets only the categories in which one of its words was seen. If there is none, its text
+says nothing, and it gets the model's largest category.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import join_lookup
@@ -16,14 +19,12 @@ from tillhouse.sources.scratch import materialize
 FOLDS = 5
 # Added to the count of every word in every category.
 SMOOTHING = 0.1
-# A word that every product has. Its counts are the sizes of the categories.
-_EVERY_PRODUCT = ""
 
 
 def product_words(products_raw: DataFrame) -> DataFrame:
     """The distinct lower-case words in the titles, descriptions and tags of each id."""
     text = F.lower(F.concat_ws(" ", "title", "description", "tags"))
-    words = F.array_union(F.split(text, r"[^\p{L}\p{N}]+"), F.lit([_EVERY_PRODUCT]))
+    words = F.array_distinct(F.array_remove(F.split(text, r"[^\p{L}\p{N}]+"), ""))
     listed = products_raw.select(F.col("id").alias("product_id"), F.explode(words).alias("word"))
     return listed.dropna().distinct()
 
@@ -31,7 +32,7 @@ def product_words(products_raw: DataFrame) -> DataFrame:
 def classify_product_category(products_raw: DataFrame) -> DataFrame:
     """Each product's ``category`` beside the ``predicted_category`` that its text suggests."""
     fold = F.when(F.col("category").isNotNull(), F.pmod(F.xxhash64("product_id"), FOLDS))
-    products = (
+    products = materialize(
         products_raw.where(F.col("id").isNotNull())
         .groupBy(F.col("id").alias("product_id"))
         .agg(F.min("category").alias("category"))
@@ -40,20 +41,9 @@ def classify_product_category(products_raw: DataFrame) -> DataFrame:
     words = materialize(join_lookup(product_words(products_raw), products, "product_id", "inner"))
     vocabulary = words.select("word").distinct().count()
 
-    other_folds = F.array_remove(F.lit(list(range(FOLDS + 1))), F.col("fold"))
-    counts = materialize(
-        words.dropna(subset="category")
-        .groupBy("word", F.col("category").alias("label"), "fold")
-        .count()
-        .withColumn("fold", F.explode(other_folds))
-        .groupBy("word", "label", "fold")
-        .agg(F.sum("count").alias("uses"))
-    )
-    size = F.sum(F.when(F.col("word") == _EVERY_PRODUCT, F.col("uses")))
-    labels = counts.groupBy("label", "fold").agg(
-        F.log(size).alias("prior"),
-        F.log(SMOOTHING / (F.sum("uses") + SMOOTHING * vocabulary)).alias("unseen"),
-    )
+    sizes, counts = _count_elsewhere(products, "size"), _count_elsewhere(words, "uses", "word")
+    unseen = F.log(SMOOTHING / (F.sum("uses") + SMOOTHING * vocabulary)).alias("unseen")
+    labels = materialize(counts.groupBy("label", "fold").agg(unseen).join(sizes, ["label", "fold"]))
 
     # Every word starts out as unseen in a category; those it has seen add their evidence to that.
     lengths = words.groupBy("product_id").agg(F.count("*").alias("length"))
@@ -63,10 +53,31 @@ def classify_product_category(products_raw: DataFrame) -> DataFrame:
         .agg(F.sum(F.log1p(F.col("uses") / SMOOTHING)).alias("evidence"))
         .join(lengths, "product_id")
     )
-    score = F.col("prior") + F.col("length") * F.col("unseen") + F.col("evidence")
+    score = F.log("size") + F.col("length") * F.col("unseen") + F.col("evidence")
     best = (
-        join_lookup(evidence, materialize(labels), ["label", "fold"], "inner")
+        join_lookup(evidence, labels, ["label", "fold"], "inner")
         .groupBy("product_id")
-        .agg(F.max(F.struct(score, "label"))["label"].alias("predicted_category"))
+        .agg(_best_label(score).alias("likeliest"))
+    )
+    # One row for each fold.
+    largest = F.broadcast(sizes.groupBy("fold").agg(_best_label(F.col("size")).alias("largest")))
+    guessed = products.join(best, "product_id", "left").join(largest, "fold", "left")
+    predicted = F.coalesce("likeliest", "largest").alias("predicted_category")
+    return guessed.select("product_id", "category", predicted)
+
+
+def _count_elsewhere(rows: DataFrame, name: str, *keys: str) -> DataFrame:
+    """For each ``fold``, how many rows of all other folds have each ``label`` and keys."""
+    other_folds = F.array_remove(F.lit(list(range(FOLDS + 1))), F.col("fold"))
+    return materialize(
+        rows.dropna(subset="category")
+        .groupBy(*keys, F.col("category").alias("label"), "fold")
+        .count()
+        .withColumn("fold", F.explode(other_folds))
+        .groupBy(*keys, "label", "fold")
+        .agg(F.sum("count").alias(name))
     )
-    return products.drop("fold").join(best, "product_id", "left")
+
+
+def _best_label(score: Column) -> Column:
+    return F.max(F.struct(score, "label"))["label"]
