@@ -33,9 +33,17 @@ BLOCK_SIZE = 10_000
 
 
 def recommend_products(
-    fact: DataFrame, dim_product: DataFrame, dim_customer: DataFrame, k: int = 10
+    fact: DataFrame,
+    dim_product: DataFrame,
+    dim_customer: DataFrame,
+    k: int = 10,
+    pairs: DataFrame | None = None,
 ) -> DataFrame:
-    """Each known customer's k best products not yet bought, with their ``place`` and ``score``."""
+    """Each known customer's k best products not yet bought, with their ``place`` and ``score``.
+
+    ``pairs`` are the ``products_bought_together`` in the fact, if they have been counted already.
+    """
+    pairs = products_bought_together(fact) if pairs is None else pairs
     pair = ["customer_id", "product_id"]
     catalog = product_categories(dim_product).where(is_known("product_id"))
     purchases = fact.where(is_purchase() & is_known("customer_id")).select(pair)
@@ -51,7 +59,7 @@ def recommend_products(
     offers = [
         _browse(tastes, F.col("taste") + k, products, "category", "category_position"),
         _browse(customers, F.col("owned") + k, products, "shop_position"),
-        _partner_offers(fact, bought, products, tastes),
+        _partner_offers(pairs, bought, products, tastes),
         bought.withColumn("is_bought", F.lit(True)),
     ]
     on_shelf = F.col("taste") * F.col("category_share") + PRIOR_PRODUCTS * F.col("shop_share")
@@ -95,10 +103,10 @@ def _browse(visits: DataFrame, depth: Column, products: DataFrame, *shelf: str)
 
 
 def _partner_offers(
-    fact: DataFrame, bought: DataFrame, products: DataFrame, tastes: DataFrame
+    pairs: DataFrame, bought: DataFrame, products: DataFrame, tastes: DataFrame
 ) -> DataFrame:
     """The products often ordered with each product that a customer has bought."""
-    pairs = products_bought_together(fact).select(
+    pairs = pairs.select(
         F.col("product_id").alias("own_id"), F.col("partner_id").alias("product_id"), "confidence"
     )
     partners = materialize(join_lookup(pairs, products, "product_id", "inner", keys_from=bought))

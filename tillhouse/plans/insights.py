@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.model import DIM_PRODUCT, FACT_SALES, PRODUCTS_CLEAN, USERS_RAW
 from tillhouse.operators import baskets, customers, products, returns, trailing, variance
 from tillhouse.plans import REPORT_DATE
+from tillhouse.plans.partners import product_partners
 from tillhouse.plans.warehouse import Warehouse
 
 
@@ -91,8 +92,7 @@ def products_bought_together(
     spark: SparkSession, data_dir: str, root: str | None = None, k: int = 5, min_count: int = 3
 ) -> DataFrame:
     """Find for each product the products that are most often on the same invoice."""
-    fact = Warehouse(spark, data_dir, root).read(FACT_SALES)
-    return baskets.products_bought_together(fact, k, min_count)
+    return product_partners(Warehouse(spark, data_dir, root), k, min_count)
 
 
 def frequent_product_sets(

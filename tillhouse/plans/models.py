@@ -17,6 +17,7 @@ from tillhouse.learning import (
 from tillhouse.model import DIM_CUSTOMER, DIM_PRODUCT, FACT_SALES, PRODUCTS_RAW
 from tillhouse.operators.customers import customer_activity
 from tillhouse.plans import REPORT_DATE
+from tillhouse.plans.partners import product_partners
 from tillhouse.plans.warehouse import Warehouse
 
 
@@ -59,8 +60,8 @@ def recommend_products(
 ) -> DataFrame:
     """Suggest to each known customer the products they are most likely to buy next."""
     warehouse = Warehouse(spark, data_dir, root)
-    dimensions = warehouse.read_all(DIM_PRODUCT, DIM_CUSTOMER)
-    return recommendations.recommend_products(warehouse.stored(FACT_SALES), *dimensions, k)
+    fact, dimensions = warehouse.stored(FACT_SALES), warehouse.read_all(DIM_PRODUCT, DIM_CUSTOMER)
+    return recommendations.recommend_products(fact, *dimensions, k, product_partners(warehouse))
 
 
 def detect_unusual_invoices(
