@@ -25,7 +25,8 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.retainedExecutions": "10",
     }
-    session = open_session("tillhouse tests", "local[4]", settings)
+    # A task gets a second attempt, as on a cluster.
+    session = open_session("tillhouse tests", "local[4,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
