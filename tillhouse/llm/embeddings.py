@@ -3,8 +3,8 @@
 See Beygelzimer, Kakade and Langford, "Cover Trees for Nearest Neighbor" (2006). Each label has a
 tree, whose upper levels are tables. A node with too many points is split around centres that keep
 the level's radius apart, and pairs of nodes are carried down by joins and pruned by their covering
-radii. Each leaf is dealt into cells of bounded size with a tree of their own. A pair of cells that
-survives is a tile, in which one task goes on with the traversal.
+radii. Each leaf is dealt into cells of bounded size with a tree of their own. The pairs of cells
+that survive are gathered into tiles, in each of which one task goes on with the traversal.
 
 Radii are measured on all points, so the result is exact whatever centres the samples yield. How
 much is pruned depends on the data: little if the vectors fill all their dimensions evenly.
@@ -33,13 +33,15 @@ from tillhouse.llm.cover_tree import (
 from tillhouse.llm.links import TILE_SUMMARY, copy_classes, summarize_tile, with_components
 from tillhouse.llm.tasks import Columns, in_steps, map_groups
 from tillhouse.operators.joins import join_lookup
-from tillhouse.operators.ranking import top_k_per_group
+from tillhouse.operators.ranking import running_totals, top_k_per_group
 from tillhouse.session import shuffle_tasks
 from tillhouse.sources.scratch import materialize
 
 # A node is split around at most so many centres, which are chosen among so many of its points.
 MAX_CHILDREN = 64
 CENTRE_SAMPLE = 256
+# A tile pairs so many cells with as many others, so a cell is shuffled once for all of those.
+TILE_WIDTH = 8
 
 _MEMBER = ("digest", "id", "copies")
 _MEMBER_FIELDS = "digest string, id long, copies long"
@@ -65,7 +67,7 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.98, cell_size: int = 1
 
     rows = _with_digests(vectors)
     points = materialize(copy_classes(rows, "vec_id", "node", "vector"))
-    summaries = _traverse(points, cosine, cell_size, report, TILE_SUMMARY)
+    summaries = _traverse(points, cosine, cell_size, TILE_WIDTH, report, TILE_SUMMARY)
     digests = materialize(rows.select("vec_id", "digest"))
     return with_components(digests, "vec_id", points, summaries)
 
@@ -82,7 +84,8 @@ def similar_pairs(vectors: DataFrame, cosine: float = 0.98, cell_size: int = 102
 
     points = materialize(copy_classes(_with_digests(vectors), "vec_id", "node", "vector"))
     schema = "left_id long, right_id long, cosine double"
-    return _traverse(points, cosine, cell_size, report, schema)
+    # A task holds all the links of a tile, so here a tile is a single pair of cells.
+    return _traverse(points, cosine, cell_size, 1, report, schema)
 
 
 def _with_digests(vectors: DataFrame) -> DataFrame:
@@ -98,7 +101,7 @@ def _with_digests(vectors: DataFrame) -> DataFrame:
 
 
 def _traverse(
-    points: DataFrame, cosine: float, cell_size: int, report: Report, schema: str
+    points: DataFrame, cosine: float, cell_size: int, tile_width: int, report: Report, schema: str
 ) -> DataFrame:
     if not -1 <= cosine <= 1 or cell_size < 1:
         raise ValueError("a cosine lies between -1 and 1, and a cell holds at least one point")
@@ -118,11 +121,15 @@ def _traverse(
         nodes = materialize(children.unionByName(unsplit))
         pairs = materialize(_descend(pairs, nodes, reach))
 
-    dealt = join_lookup(points, nodes.select("node", "cells"), "node", "inner")
-    dealt = dealt.withColumn("cell", F.pmod(F.xxhash64("digest"), "cells"))
-    cell_schema = f"node string, cell long, members array<struct<{_MEMBER_FIELDS}>>, tree binary"
-    trees = map_groups(dealt, ["node", "cell"], partial(_plant_tree, reach=reach), cell_schema)
-    tiles = _tile_sides(pairs, nodes).join(materialize(trees), ["node", "cell"])
+    # Cells are numbered in the order of the tree, so that those of one tile are relatives.
+    counted = running_totals(nodes.select("node", "cells"), ["node"], {"cells": F.col("cells")})
+    first_cell = (F.col("running_cells") - F.col("cells")).alias("first_cell")
+    leaves = materialize(counted.select("node", "cells", first_cell))
+    dealt = join_lookup(points, leaves, "node", "inner")
+    dealt = dealt.withColumn("cell", F.col("first_cell") + F.pmod(F.xxhash64("digest"), "cells"))
+    cell_schema = f"cell long, members array<struct<{_MEMBER_FIELDS}>>, tree binary"
+    trees = map_groups(dealt, ["cell"], partial(_plant_tree, reach=reach), cell_schema)
+    tiles = _tile_cells(pairs, leaves, tile_width).join(materialize(trees), "cell")
     tiles = tiles.repartition(shuffle_tasks(points.sparkSession), "tile")
     return map_groups(tiles, ["tile"], partial(_search_tile, cosine=cosine, report=report), schema)
 
@@ -186,33 +193,42 @@ def _descend(pairs: DataFrame, nodes: DataFrame, reach: float) -> DataFrame:
     return alive.select(F.col("a.node").alias("left"), F.col("b.node").alias("right"))
 
 
-def _tile_sides(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """For each ``tile`` of a pair of leaves, the one or two cells that make it up."""
+def _tile_cells(pairs: DataFrame, leaves: DataFrame, width: int) -> DataFrame:
+    """Each ``cell`` of each ``tile``, with the at most ``width`` ``partners`` it searches there."""
     for side in ("left", "right"):
-        pairs = pairs.join(nodes.select(F.col("node").alias(side), "cells"), side)
-        pairs = pairs.withColumn("cell", _each_below("cells"))
-        pairs = pairs.withColumn(side, F.struct(F.col(side).alias("node"), "cell"))
-        pairs = pairs.select("left", "right")
-    once = (F.col("left.node") != F.col("right.node")) | (F.col("left.cell") <= F.col("right.cell"))
-    tile = F.to_json(F.struct("left", "right")).alias("tile")
-    return pairs.where(once).select(tile, F.inline(F.array_distinct(F.array("left", "right"))))
+        pairs = join_lookup(pairs, leaves.withColumnRenamed("node", side), side, "inner")
+        pairs = pairs.withColumn("place", _each_below("cells"))
+        pairs = pairs.withColumn(f"{side}_cell", F.col("first_cell") + F.col("place"))
+        pairs = pairs.drop("cells", "first_cell", "place")
+    ends = F.col("left_cell"), F.col("right_cell")
+    once = (F.col("left") != F.col("right")) | (ends[0] <= ends[1])
+    ordered = pairs.where(once).select(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
+    sides = ordered.selectExpr(
+        f"concat(low div {width}, ':', high div {width}) AS tile",
+        "stack(2, low, high, high, NULL) AS (cell, partner)",
+    )
+    return sides.groupBy("tile", "cell").agg(F.collect_list("partner").alias("partners"))
 
 
 def _plant_tree(cell: pa.Table, reach: float) -> Iterator[Columns]:
     cell = cell.sort_by("digest")
     yield {
-        "node": cell["node"][:1].to_pylist(),
         "cell": cell["cell"][:1].to_pylist(),
         "members": [cell.select(_MEMBER).to_pylist()],
         "tree": [pickle.dumps(CoverTree(_matrix(cell), reach))],
     }
 
 
-def _search_tile(cells: pa.Table, cosine: float, report: Report) -> Iterator[Columns]:
-    trees = [pickle.loads(tree) for tree in cells["tree"].to_pylist()]
-    left, right, cosines = trees[0].pairs_with(trees[-1], cosine)
-    if len(trees) == 2:
-        right = right + len(trees[0].points)
-    once = left < right
-    members = pa.Table.from_struct_array(pc.list_flatten(cells["members"]))
-    yield report(members, left[once], right[once], cosines[once])
+def _search_tile(tile: pa.Table, cosine: float, report: Report) -> Iterator[Columns]:
+    cells = tile["cell"].to_pylist()
+    trees = {cell: pickle.loads(tree.as_buffer()) for cell, tree in zip(cells, tile["tree"])}
+    members = {cell: own.values for cell, own in zip(cells, tile["members"])}
+    for cell, partners in zip(cells, tile["partners"].to_pylist()):
+        for partner in partners:
+            left, right, cosines = trees[cell].pairs_with(trees[partner], cosine)
+            if partner != cell:
+                right = right + len(members[cell])
+            if (once := left < right).any():
+                both = pa.concat_arrays([members[cell], members[partner]])
+                found = left[once], right[once], cosines[once]
+                yield report(pa.Table.from_struct_array(both), *found)
