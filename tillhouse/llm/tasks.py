@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
+import platform
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from functools import wraps
+from functools import cache, wraps
 from pathlib import Path
 
 import numpy as np
@@ -128,14 +130,25 @@ def map_groups(
     fields = _arrow_schema(rows.sparkSession, schema)
 
     def apply(group: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([_batch(out, fields) for out in step(group)], fields)
+        result = pa.Table.from_batches([_batch(out, fields) for out in step(group)], fields)
+        if group.get_total_buffer_size() > SLICE_BYTES:
+            _release_memory()
+        return result
 
     return rows.groupBy(*keys).applyInArrow(apply, schema)
 
 
 def _release_memory() -> None:
-    """Workers outlive their tasks, and Arrow would keep the memory of their largest batches."""
+    """Workers outlive their tasks, and would keep the memory of their largest arrays while idle."""
     pa.default_memory_pool().release_unused()
+    if glibc := _glibc():
+        glibc.malloc_trim(0)
+
+
+@cache
+def _glibc() -> ctypes.CDLL | None:
+    """The C library from which NumPy allocates, if it is the one that holds on to freed memory."""
+    return ctypes.CDLL(None) if platform.libc_ver()[0] == "glibc" else None
 
 
 def _batch(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
