@@ -62,7 +62,8 @@ def with_components(
     rows: DataFrame, id_column: str, classes: DataFrame, summaries: DataFrame
 ) -> DataFrame:
     """Add ``n_links``, ``component_id`` and ``kept``. A row without ``digest`` stands alone."""
-    summaries = materialize(summaries)
+    # Tiles take many tasks and report little, so each task would leave a tiny file.
+    summaries = materialize(summaries.hint("rebalance"))
     roots = connected_components(summaries.select("id", "root")).withColumnRenamed("node", "id")
     among_copies = classes.select("digest", "id", (F.col("copies") - 1).alias("links"))
     links = among_copies.where(F.col("links") > 0).unionByName(summaries.drop("root"))
