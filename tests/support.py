@@ -99,6 +99,25 @@ def plan_of(result: DataFrame) -> str:
     return text.getvalue()
 
 
+def shuffled_rows(result: DataFrame) -> int:
+    """Compute a result, and count the rows that the shuffles of its plan have written."""
+
+    def written(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return written(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return written(node.plan())
+        children = node.children()
+        below = sum(written(children.apply(index)) for index in range(children.size()))
+        if kind != "ShuffleExchangeExec":
+            return below
+        return below + node.metrics().apply("shuffleRecordsWritten").value()
+
+    result.collect()
+    return written(result._jdf.queryExecution().executedPlan())
+
+
 def data_files(folder: str | Path) -> dict[str, int]:
     """The data files under a folder with their modification times."""
     paths = (path for path in Path(folder).rglob("[!._]*") if path.is_file())

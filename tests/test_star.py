@@ -4,7 +4,16 @@ from datetime import date
 
 import pytest
 
-from tests.support import assert_rows, frame, order, plan_of, rows_of, sale
+from tests.support import (
+    assert_rows,
+    data_files,
+    frame,
+    order,
+    plan_of,
+    rows_of,
+    sale,
+    shuffled_rows,
+)
 from tillhouse.model import (
     DIM_CUSTOMER,
     DIM_PRODUCT,
@@ -15,6 +24,10 @@ from tillhouse.model import (
     USERS_CLEAN,
 )
 from tillhouse.operators import cleaning, star
+from tillhouse.session import session_settings
+from tillhouse.sources import sizing
+from tillhouse.sources.lake import Lake
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.sizing import fits_broadcast
 
 KEYS = ("product_id", "customer_id")
@@ -89,3 +102,30 @@ def test_repeated_dimension_ids_multiply_the_wide_table(spark, either_join):
         wide.select("title", "customer_country", "delivery_country"),
         [(title, "Spain", "FR") for title in ("Lamp", "Light", "?")],
     )
+
+
+def test_best_sellers_are_shuffled_once_when_neither_dimension_can_be_broadcast(spark):
+    sold = [*[1, 2, 3] * 1000, *range(4, 1000), -5, None]
+    sales = [sale(product_id=product, customer_id=line) for line, product in enumerate(sold)]
+    names = [(key, f"name {key}") for key in range(20_000)]
+    names += [(1, "again"), (999, "again"), (None, "none")]
+    tables = {FACT_SALES: sales, DIM_PRODUCT: names, DIM_CUSTOMER: names}
+    fact, products, customers = (materialize(frame(spark, *table)) for table in tables.items())
+    days = frame(spark, "invoice_date date", [(date(2026, 5, 3),)])
+    dates = materialize(star.build_dim_date(days))
+    expected = rows_of(star.star_join(fact, dates, products, customers))
+    assert len(expected) == 5000
+
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "12k"}):
+        assert not any(map(fits_broadcast, (fact, products, customers)))
+        wide = star.star_join(fact, dates, products, customers)
+        assert shuffled_rows(wide) - 2 * len(names) < 1.3 * len(sales)
+        assert_rows(wide, expected)
+
+
+def test_only_a_lasting_lake_shuffles_a_large_table_into_fewer_files(spark, lake, monkeypatch):
+    monkeypatch.setattr(sizing, "SMALL_INPUT_BYTES", 100)
+    sales = frame(spark, FACT_SALES, [sale(product_id=product) for product in range(90)])
+    for target, file_count in [(lake, 1), (Lake(spark), 3)]:
+        assert_rows(target.replace(FACT_SALES, sales.repartition(3)), sales)
+        assert len(data_files(target.path(FACT_SALES).removeprefix("file:"))) == file_count

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.ranking import top_k
 from tillhouse.session import shuffle_tasks
-from tillhouse.sources.sizing import fits_broadcast
+from tillhouse.sources.scratch import materialize
+from tillhouse.sources.sizing import broadcast_limit, estimated_bytes, fits_broadcast
 
 # Salts land on tasks at random, so a task's share of a hot key is cut into this many of them.
 SALTS_PER_TASK = 4
@@ -49,6 +51,47 @@ def join_lookup(
     return salted.drop("_spread").join(copied.drop("_spread"), [*keys, "_salt"], how).drop("_salt")
 
 
+def join_around(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    usage: DataFrame,
+    step: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Inner-join a lookup, and keep its columns out of the shuffle of a ``step`` where possible.
+
+    The most used part of the lookup, as much as fits a broadcast, is joined after the step. Only
+    the rows of the other keys are shuffled for it, ahead of the step. ``usage`` has each key's
+    ``count`` of rows. The step must pass all columns on, and not look at those of the lookup.
+    """
+    if fits_broadcast(lookup):
+        return join_lookup(step(rows), lookup, key, "inner")
+    frequent = _most_used(lookup, key, usage)
+    if frequent is None:
+        return step(join_lookup(rows, lookup, key, "inner", usage, "count"))
+    listed = F.broadcast(frequent.select(key))
+    rare, rare_usage = (side.join(listed, key, "left_anti") for side in (rows, usage))
+    joined = join_lookup(rare, lookup, key, "inner", rare_usage, "count")
+    waiting = rows.join(listed, key, "left_semi")
+    stepped = step(joined.unionByName(waiting, allowMissingColumns=True))
+
+    values = lookup.drop(key).columns
+    late = F.broadcast(frequent.select(key, F.struct(*values).alias("_late")))
+    filled = {name: F.coalesce(name, F.col("_late")[name]) for name in values}
+    return stepped.join(late, key, "left").withColumns(filled).drop("_late")
+
+
+def _most_used(lookup: DataFrame, key: str, usage: DataFrame) -> DataFrame | None:
+    """All lookup rows of its most used keys, if there is room to broadcast some."""
+    # Half of the room is kept for rows that are longer than the mean, and for repeated keys.
+    room = broadcast_limit(lookup.sparkSession) // 2
+    if room <= 0:
+        return None
+    busiest = top_k(usage, F.col("count"), lookup.count() * room // estimated_bytes(lookup), [key])
+    frequent = materialize(lookup.join(busiest, key, "left_semi"))
+    return frequent if fits_broadcast(frequent) else None
+
+
 def hot_key_spreads(
     rows: DataFrame, keys: Sequence[str], counted_in: str | None = None
 ) -> dict[int, int]:

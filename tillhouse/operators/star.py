@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from tillhouse.model import (
     UNKNOWN_KEY,
 )
 from tillhouse.operators.cleaning import LINE_IDENTITY, accepted_orders, complete_lines
-from tillhouse.operators.joins import join_lookup
+from tillhouse.operators.joins import join_around, join_lookup
 from tillhouse.operators.orphans import FOREIGN_KEYS, id_usage, known_ids
 from tillhouse.operators.summaries import named
 from tillhouse.sources.scratch import materialize
@@ -154,13 +155,25 @@ def fact_of_known_ids(
 def star_join(
     fact: DataFrame, dim_date: DataFrame, dim_product: DataFrame, dim_customer: DataFrame
 ) -> DataFrame:
-    """The fact with the attributes of all three dimensions. Repeated ids multiply their lines."""
-    dimensions = {
-        "date_id": dim_date.select("date_id", "full_date", "year", "quarter", "month_name"),
-        "product_id": dim_product.select("product_id", "title", "category", "brand"),
-        "customer_id": dim_customer.drop("email").withColumnRenamed("country", "customer_country"),
-    }
-    wide = fact.withColumnRenamed("country", "delivery_country")
-    for key, dimension in dimensions.items():
-        wide = join_lookup(wide, dimension, key, "inner", keys_from=fact)
-    return wide.select(SALES_WIDE.columns)
+    """The fact with the attributes of all three dimensions. Repeated ids multiply their lines.
+
+    Lines stay narrow until they have been shuffled to their customers: the calendar and the
+    best-selling products are joined afterwards.
+    """
+    dates = dim_date.select("date_id", "full_date", "year", "quarter", "month_name")
+    products = dim_product.select("product_id", "title", "category", "brand")
+    customers = dim_customer.drop("email").withColumnRenamed("country", "customer_country")
+
+    keys = ["date_id", *FOREIGN_KEYS]
+    counts = fact.groupingSets([[key] for key in keys], *keys).count()
+    if not all(map(fits_broadcast, (dates, products, customers))):
+        counts = materialize(counts)
+    usage = {key: counts.select(key, "count").dropna() for key in keys}
+
+    def joined(lines: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+        return join_lookup(lines, dimension, key, "inner", usage[key], "count")
+
+    sales = fact.withColumnRenamed("country", "delivery_country")
+    with_customers = partial(joined, dimension=customers, key="customer_id")
+    wide = join_around(sales, products, "product_id", usage["product_id"], with_customers)
+    return joined(wide, dates, "date_id").select(SALES_WIDE.columns)

@@ -129,5 +129,6 @@ def star_join(spark: SparkSession, data_dir: str, root: str | None = None) -> Da
     warehouse = Warehouse(spark, data_dir, root)
     warehouse.stored_all(ORDERS_CLEAN, DIM_PRODUCT, DIM_CUSTOMER)
     warehouse.stored(DIM_DATE)
-    wide = star.star_join(*warehouse.fact_with(*DIMENSIONS))
+    # From stored silver lines, deriving the fact again costs less than shuffling it into a table.
+    wide = star.star_join(*warehouse.read_all(FACT_SALES, *DIMENSIONS))
     return warehouse.lake.replace(SALES_WIDE, wide)

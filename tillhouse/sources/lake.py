@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_key, month_of_key
 from tillhouse.model import Table
-from tillhouse.sources import catalog, files
+from tillhouse.sources import catalog, files, sizing
 from tillhouse.sources.scratch import scratch_path
 
 # Spark shifts some earlier dates when it pushes a filter down, and would overlook their rows.
@@ -28,6 +28,7 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/") if root else scratch_path(spark, "lake")
+        self._throwaway = not root
 
     @property
     def bronze(self) -> str:
@@ -177,9 +178,16 @@ class Lake:
         return f"{self.path(table)}/{table.partition_by}={partition:d}"
 
     def _overwrite(self, table: Table, rows: DataFrame, extent: str) -> None:
-        writer = _writer(table, rows, whole=extent == "static").mode("overwrite")
+        in_place = extent == "static" and table.hides_partition and self._too_many_to_gather(rows)
+        writer = _writer(table, rows, gather=not in_place).mode("overwrite")
         writer.option("partitionOverwriteMode", extent).save(self.path(table))
 
+    def _too_many_to_gather(self, rows: DataFrame) -> bool:
+        """Whether fewer files are not worth a shuffle. They are worth less if read by one job."""
+        if self._throwaway and sizing.scanned_bytes(rows) > sizing.SMALL_INPUT_BYTES:
+            return True
+        return len(rows.inputFiles()) > FEW_FILES
+
     def _update_folder(self, table: Table) -> str:
         return f"{self.root}/updates/{table.zone}/{table.name}"
 
@@ -197,10 +205,10 @@ def _with_partition(table: Table, rows: DataFrame) -> DataFrame:
     return rows.withColumn(table.partition_by, month_of(F.col(table.sort_by)))
 
 
-def _writer(table: Table, rows: DataFrame, whole: bool = False) -> DataFrameWriter:
+def _writer(table: Table, rows: DataFrame, gather: bool = True) -> DataFrameWriter:
     rows = _with_partition(table, rows.select(table.columns))
     folders = [table.partition_by] if table.partition_by else []
-    if folders and not (whole and table.hides_partition and len(rows.inputFiles()) > FEW_FILES):
+    if folders and gather:
         # Without this every task would leave a small file in every partition. With it, small
         # partitions get one file each and large ones are split over as many tasks as they need.
         rows = rows.hint("rebalance", *folders)
