@@ -6,7 +6,7 @@ from itertools import combinations, permutations
 
 import pytest
 
-from tests.support import assert_rows, frame, sale
+from tests.support import assert_rows, frame, sale, shuffled_rows
 from tillhouse.model import FACT_SALES
 from tillhouse.operators import baskets
 
@@ -71,6 +71,12 @@ def test_hundreds_of_wide_baskets_count_without_their_pairs_being_listed(spark):
     assert_rows(members.frequent_pairs(min_count=3).select(PAIR_COLUMNS), expected)
 
 
+def test_pairs_are_counted_without_being_shuffled_one_by_one(spark):
+    contents = random_baskets(6, [40] * 20, products=400)
+    *_, listed = baskets.Baskets.of_sales(fact_of(spark, contents)).propose_pairs(min_count=1)
+    assert shuffled_rows(listed.groupBy("lesser", "greater").count()) <= 2 * 40 * 20
+
+
 def test_each_product_gets_its_most_frequent_partners(spark):
     contents = random_baskets(4, [80, 70, *[4] * 150, 1], products=80)
     support, pairs = count_sets(contents, 1), count_sets(contents, 2)

@@ -5,15 +5,17 @@ that category's buyers, plus a bonus for each product of theirs that it is often
 customer with little history leans on the taste of the whole shop.
 
 No customer is scored against the whole catalog, yet the best k are exact. Apart from the bonus, the
-order within a category is the same for everyone. So it is enough to look k places beyond the
-customer's own purchases on the shelf of each category they buy from, and on the shop-wide shelf.
+order within a category is the same for everyone. So it is enough to look at the first k products
+that the customer lacks on the shelf of each category they buy from, and on the shop-wide shelf.
+Those nearly always stand at the front of the shelf, which is small enough to broadcast.
+
+No source of offers overrates a product, and one of them rates each of the best k in full. So every
+source is cut to a customer's best k in the task that makes the offers, and only those are merged.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.sales import is_known, is_purchase
@@ -21,15 +23,30 @@ from tillhouse.operators.baskets import products_bought_together
 from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.products import product_categories
 from tillhouse.operators.ranking import running_totals, top_k_per_group
+from tillhouse.operators.summaries import stack
 from tillhouse.session import shuffle_tasks
 from tillhouse.sources.scratch import materialize
+from tillhouse.sources.sizing import tasks_to_hold, with_real_size
 
 # The number of own products at which a customer's taste counts as much as the shop's.
 PRIOR_PRODUCTS = 10
 # The weight of a co-purchase confidence, against a product's share of its category.
 PARTNER_WEIGHT = 0.1
-# The places on a shelf are listed in blocks of this many, which spread over the cluster.
+# A shelf's places and a customer's products spread over the cluster in blocks of this many.
 BLOCK_SIZE = 10_000
+# The front of a shelf has this many places more than a customer gets suggestions.
+FRONT_MARGIN = 200
+
+_PAIR = ["customer_id", "product_id"]
+_TOTALS = ["category_buyers", "shop_buyers"]
+# An offer has a confidence and a purchase has none. A taste for a category has no product.
+_ITEM = {
+    "product_id": "bigint",
+    "category": "string",
+    "buyers": "double",
+    "taste": "bigint",
+    "confidence": "double",
+}
 
 
 def recommend_products(
@@ -44,53 +61,90 @@ def recommend_products(
     ``pairs`` are the ``products_bought_together`` in the fact, if they have been counted already.
     """
     pairs = products_bought_together(fact) if pairs is None else pairs
-    pair = ["customer_id", "product_id"]
     catalog = product_categories(dim_product).where(is_known("product_id"))
-    purchases = fact.where(is_purchase() & is_known("customer_id")).select(pair)
+    purchases = fact.where(is_purchase() & is_known("customer_id")).select(_PAIR)
     bought = materialize(join_lookup(purchases, catalog, "product_id", "inner").distinct())
     products = materialize(_popularity(catalog, bought))
-    tastes = materialize(bought.groupBy("customer_id", "category").agg(F.count("*").alias("taste")))
+    tasks, width = tasks_to_hold(bought, growth=3), k + FRONT_MARGIN
+    # The front of the shop-wide shelf is part of this: no product stands further back in its own.
+    front = with_real_size(products.where(F.col("category_position") <= width))
+    tastes = materialize(_tastes(bought, front, width, tasks))
     accounts = dim_customer.select("customer_id").where(is_known("customer_id")).distinct()
-    owned = tastes.groupBy("customer_id").agg(F.sum("taste").alias("owned"))
+    owned = tastes.groupBy("customer_id").agg(
+        F.sum("taste").alias("owned"), F.flatten(F.collect_list("shop_taken")).alias("taken")
+    )
     customers = materialize(accounts.join(owned, "customer_id", "left").fillna({"owned": 0}))
 
     # An offer from the shop-wide shelf comes without the customer's taste for its category. If it
     # is good enough for that to matter, the category's own shelf offers it too.
-    offers = [
-        _browse(tastes, F.col("taste") + k, products, "category", "category_position"),
-        _browse(customers, F.col("owned") + k, products, "shop_position"),
-        _partner_offers(pairs, bought, products, tastes),
-        bought.withColumn("is_bought", F.lit(True)),
-    ]
-    on_shelf = F.col("taste") * F.col("category_share") + PRIOR_PRODUCTS * F.col("shop_share")
-    appeal = F.max(on_shelf) + PARTNER_WEIGHT * F.sum("confidence")
-    scored = (
-        reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), offers)
-        .fillna(0, ["taste", "confidence"])
-        .groupBy(pair)
-        .agg(F.when(F.count("is_bought") == 0, appeal).alias("appeal"))
-        .dropna()
-    )
-    best = top_k_per_group(scored, ["customer_id"], [F.desc("appeal"), "product_id"], k)
+    shelves = {
+        ("category", "category_position"): tastes.withColumn("owned", F.col("taste")),
+        ("shop_position",): customers.withColumn("taste", F.lit(0)),
+    }
+    depth, taken = F.col("owned") + k, F.coalesce("taken", F.array())
+    free = F.slice(F.array_except(F.sequence(F.lit(1), F.size(taken) + k), taken), 1, k)
+    stays_in_front = F.size(taken) <= FRONT_MARGIN
+    shortlists, unchecked = [], [_purchases_with_partners(pairs, bought, products)]
+    for shelf, visits in shelves.items():
+        brief = visits.where(stays_in_front).repartition(tasks, "customer_id")
+        offers = join_lookup(brief.withColumn(shelf[-1], F.explode(free)), front, shelf, "inner")
+        shortlists.append(_best(offers.withColumn("appeal", _shelf_appeal()), k))
+        deep = _browse(visits.where(~stays_in_front), depth, products, *shelf)
+        unchecked.append(deep.select("customer_id", F.array(_offer(F.lit(0.0))).alias("items")))
+    checked = _score_unbought(stack(unchecked), bought, products, tastes, customers, tasks)
+    shortlists.append(_best(checked, k, "block"))
+
+    merged = stack(shortlists).repartition(tasks, "customer_id").groupBy(_PAIR)
+    best = _best(merged.agg(F.max("appeal").alias("appeal")), k)
     score = F.col("appeal") / (F.col("owned") + PRIOR_PRODUCTS)
-    return best.join(customers, "customer_id").select(*pair, "place", score.alias("score"))
+    return best.join(customers, "customer_id").select(*_PAIR, "place", score.alias("score"))
 
 
 def _popularity(catalog: DataFrame, bought: DataFrame) -> DataFrame:
-    """Each product's position and share of buyers, in its category and in the whole shop."""
-    products = catalog.join(bought.groupBy("product_id").count(), "product_id", "left")
+    """Each product's buyers, and its position and all buyers in its category and in the shop."""
+    counted = catalog.join(bought.groupBy("product_id").count(), "product_id", "left")
     # Half a buyer keeps a product that never sold on the shelves.
-    buyers = F.coalesce("count", F.lit(0.5))
+    products = counted.select(*catalog.columns, F.coalesce("count", F.lit(0.5)).alias("buyers"))
+    buyers = F.col("buyers")
     for shelf, group in {"category": ["category"], "shop": []}.items():
         weights = {"products": F.lit(1), "buyers": buyers}
         products = running_totals(products, [buyers.desc(), "product_id"], weights, group).select(
             *products.columns,
             F.col("running_products").alias(f"{shelf}_position"),
-            (buyers / F.col("total_buyers")).alias(f"{shelf}_share"),
+            F.col("total_buyers").alias(f"{shelf}_buyers"),
         )
     return products
 
 
+def _tastes(bought: DataFrame, front: DataFrame, width: int, tasks: int) -> DataFrame:
+    """A customer's number of products in each category, and their places at the shelves' fronts."""
+
+    def taken(position: str) -> Column:
+        return F.collect_list(F.when(F.col(position) <= width, F.col(position)))
+
+    places = front.select("product_id", "category_position", "shop_position")
+    return (
+        join_lookup(bought, places, "product_id")
+        .repartition(tasks, "customer_id", "category")
+        .groupBy("customer_id", "category")
+        .agg(
+            F.count("*").alias("taste"),
+            taken("category_position").alias("taken"),
+            taken("shop_position").alias("shop_taken"),
+        )
+    )
+
+
+def _shelf_appeal() -> Column:
+    category_share, shop_share = (F.col("buyers") / F.col(total) for total in _TOTALS)
+    return F.col("taste") * category_share + PRIOR_PRODUCTS * shop_share
+
+
+def _best(offers: DataFrame, k: int, *within: str) -> DataFrame:
+    best = top_k_per_group(offers, ["customer_id", *within], [F.desc("appeal"), "product_id"], k)
+    return best.select(*_PAIR, "appeal", "place")
+
+
 def _browse(visits: DataFrame, depth: Column, products: DataFrame, *shelf: str) -> DataFrame:
     """Pair each visit with the products in the first ``depth`` places of its shelf."""
     start = F.col("_start")
@@ -102,14 +156,71 @@ def _browse(visits: DataFrame, depth: Column, products: DataFrame, *shelf: str)
     return join_lookup(places.drop("_start"), products, shelf, "inner")
 
 
-def _partner_offers(
-    pairs: DataFrame, bought: DataFrame, products: DataFrame, tastes: DataFrame
-) -> DataFrame:
-    """The products often ordered with each product that a customer has bought."""
+def _item(*columns: str, **values: Column) -> Column:
+    given = {name: F.col(name) for name in columns} | values
+    return F.struct(*(given.get(n, F.lit(None)).cast(kind).alias(n) for n, kind in _ITEM.items()))
+
+
+def _offer(confidence: Column) -> Column:
+    return _item("product_id", "category", "buyers", confidence=confidence)
+
+
+def _purchases_with_partners(pairs: DataFrame, bought: DataFrame, products: DataFrame) -> DataFrame:
+    """Each purchase and the products often ordered with it, as one list of ``items``.
+
+    The list is the same for all buyers of a product, so it compresses well in a shuffle.
+    """
     pairs = pairs.select(
         F.col("product_id").alias("own_id"), F.col("partner_id").alias("product_id"), "confidence"
     )
-    partners = materialize(join_lookup(pairs, products, "product_id", "inner", keys_from=bought))
-    own = bought.select("customer_id", F.col("product_id").alias("own_id"))
-    offers = join_lookup(own, partners, "own_id", "inner")
-    return join_lookup(offers, tastes, ["customer_id", "category"], keys_from=bought)
+    partners = materialize(
+        join_lookup(pairs, products, "product_id", "inner", keys_from=bought)
+        .groupBy(F.col("own_id").alias("product_id"))
+        .agg(F.collect_list(_offer(F.coalesce("confidence", F.lit(0.0)))).alias("offers"))
+    )
+    items = F.concat(F.array(_item("product_id", "category")), F.coalesce("offers", F.array()))
+    return join_lookup(bought, partners, "product_id").select("customer_id", items.alias("items"))
+
+
+def _score_unbought(
+    lists: DataFrame,
+    bought: DataFrame,
+    products: DataFrame,
+    tastes: DataFrame,
+    customers: DataFrame,
+    tasks: int,
+) -> DataFrame:
+    """The full ``appeal`` of each offered product that the customer has not bought.
+
+    One shuffle brings a customer's offers, purchases and tastes together. A large buyer's products
+    are cut into blocks, each of which gets all the tastes.
+    """
+    large = customers.where(F.col("owned") > BLOCK_SIZE)
+    cuts = large.select("customer_id", F.ceil(F.col("owned") / BLOCK_SIZE).alias("blocks"))
+    totals = with_real_size(products.select("category", *_TOTALS).distinct())
+    liked = tastes.select("customer_id", F.array(_item("category", "taste")).alias("items"))
+
+    def block_of(product: Column) -> Column:
+        return F.pmod(F.xxhash64(product), blocks)
+
+    blocks, product = F.col("blocks"), F.col("product_id")
+    targets = (
+        F.when(blocks.isNull(), F.array(F.lit(0)))
+        .when(F.col("items")[0]["taste"].isNotNull(), F.sequence(F.lit(0), blocks - 1))
+        .otherwise(F.array_distinct(F.transform("items.product_id", block_of)))
+    )
+    shelf = ["customer_id", "block", "category"]
+    bonus = F.when(F.count("confidence") == F.count("*"), PARTNER_WEIGHT * F.sum("confidence"))
+    unbought = (
+        join_lookup(stack([liked, lists]), with_real_size(cuts), "customer_id", keys_from=bought)
+        .withColumn("block", F.explode(targets))
+        .repartition(tasks, "customer_id", "block")
+        .select("customer_id", "block", "blocks", F.inline("items"))
+        .where(blocks.isNull() | product.isNull() | (block_of(product) == F.col("block")))
+        .groupBy(*shelf, "product_id")
+        .agg(F.max("taste").alias("taste"), F.max("buyers").alias("buyers"), bonus.alias("bonus"))
+        .withColumn("taste", F.coalesce(F.max("taste").over(Window.partitionBy(shelf)), F.lit(0)))
+        .where(F.col("bonus").isNotNull())
+    )
+    weighed = join_lookup(unbought, totals, "category", "inner", keys_from=bought)
+    return weighed.withColumn("appeal", _shelf_appeal() + F.col("bonus"))

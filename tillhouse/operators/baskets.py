@@ -23,9 +23,11 @@ from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.ranking import top_k_per_group
 from tillhouse.operators.summaries import stack, sum_or_zero
 from tillhouse.sources.scratch import materialize
+from tillhouse.sources.sizing import tasks_to_hold, with_real_size
 
 # A basket with more products than this is wide, and is cut into tiles of about this many.
 TILE_SIZE = 64
+# The two products of a pair, ordered by their numbers of baskets and then by id.
 _PAIR = ("lesser", "greater")
 
 
@@ -95,51 +97,64 @@ class Baskets:
         skipped = materialize(weighed.where(size > F.col("rest")).select("product_id", "invoiceno"))
 
         skips = skipped.groupBy("product_id").agg(F.collect_list("invoiceno").alias("skipped"))
-        frequent = materialize(products.select("product_id").join(skips, "product_id", "left"))
+        frequent = materialize(products.drop("reach").join(skips, "product_id", "left"))
         members = join_lookup(sized, frequent, "product_id", "inner", keys_from=self.members)
         proposing = members.where(~F.array_contains("skipped", F.col("invoiceno")).eqNullSafe(True))
         layout = {
             "tiles": F.ceil(size / self._tile_size).cast("int"),
             "skips": F.coalesce(F.array_size("skipped"), F.lit(0)),
         }
-        return products, skipped, _pairs_by_cell(proposing.withColumns(layout))
+        tasks = tasks_to_hold(self.members, growth=2)
+        return products, skipped, _pairs_by_cell(proposing.withColumns(layout), tasks)
 
     def _shared_skips(self, pairs: DataFrame, skipped: DataFrame) -> DataFrame:
         """A pair once for each basket that holds both products and that one of them skipped."""
         sides = "stack(2, lesser, greater, greater, lesser) AS (skipper, product_id)"
         by_skipper = skipped.withColumnRenamed("product_id", "skipper")
         lookups = join_lookup(pairs.selectExpr(*_PAIR, sides), by_skipper, "skipper", "inner")
-        found = lookups.join(self.members, ["invoiceno", "product_id"], "left_semi")
+        numbers = with_real_size(skipped.select("invoiceno").distinct())
+        members = join_lookup(self.members, numbers, "invoiceno", "left_semi")
+        found = lookups.join(members, ["invoiceno", "product_id"], "left_semi")
         return found.select(*_PAIR, "invoiceno").distinct().drop("invoiceno")
 
 
-def _pairs_by_cell(members: DataFrame) -> DataFrame:
-    """Pair products within cells. A cell holds two tiles of a basket, or one tile on its own."""
+def _pairs_by_cell(members: DataFrame, tasks: int) -> DataFrame:
+    """Pair products within cells. A cell holds two tiles of a basket, or one tile on its own.
+
+    A product's partners in a cell travel as one list, and become pairs in the task that counts
+    them. A pair goes with its rarer product, so a best seller draws few of them.
+    """
     tile, other = F.col("tile"), F.col("other")
-    product = F.struct("product_id", "skips")
+    product = F.struct("support", "product_id", "skips", "tile")
     cells = (
         members.withColumn("tile", F.pmod(F.xxhash64("product_id"), F.col("tiles")))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         .withColumns({"low": F.least(tile, other), "high": F.greatest(tile, other)})
-        .repartition("invoiceno", "low", "high")
+        .repartition(tasks, "invoiceno", "low", "high")
         .groupBy("invoiceno", "low", "high")
-        .agg(
-            F.collect_list(F.when(tile <= other, product)).alias("lows"),
-            F.collect_list(F.when(tile > other, product)).alias("highs"),
-        )
+        .agg(F.sort_array(F.collect_list(product)).alias("products"))
     )
-    one, two, two_tiles = F.col("one"), F.col("two"), F.col("low") < F.col("high")
-    return (
-        cells.withColumn("partners", F.when(two_tiles, F.col("highs")).otherwise(F.col("lows")))
-        .select("*", F.inline("lows").alias("one", "one_skips"))
-        .select("*", F.inline("partners").alias("two", "two_skips"))
-        .where(two_tiles | (one < two))
+    one, one_tile = F.col("one"), F.col("low") == F.col("high")
+    later = F.slice("products", F.col("index") + 2, F.size("products"))
+    across = F.filter(later, lambda two: two["tile"] != one["tile"])
+    their_skips = F.col("partners.skips")
+    lists = (
+        cells.select("*", F.posexplode("products").alias("index", "one"))
+        .select("one.*", F.when(one_tile, later).otherwise(across).alias("partners"))
+        .where(F.size("partners") > 0)
         .select(
-            F.least(one, two).alias("lesser"),
-            F.greatest(one, two).alias("greater"),
-            (F.col("one_skips") + F.col("two_skips")).alias("skips"),
+            F.col("product_id").alias("lesser"),
+            F.col("partners.product_id").alias("greater"),
+            F.when(F.array_max(their_skips) > 0, their_skips).alias("partner_skips"),
+            "skips",
         )
     )
+    return (
+        lists.repartition(tasks, "lesser")
+        .withColumn("partner_skips", F.coalesce("partner_skips", F.array()))
+        .select("lesser", "skips", F.inline(F.arrays_zip("greater", "partner_skips")))
+        .select(*_PAIR, (F.col("skips") + F.coalesce("partner_skips", F.lit(0))).alias("skips"))
+    )
 
 
 def products_bought_together(fact: DataFrame, k: int = 5, min_count: int = 3) -> DataFrame:

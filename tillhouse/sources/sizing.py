@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.sources.scratch import materialize
@@ -10,6 +12,10 @@ from tillhouse.sources.scratch import materialize
 SMALL_INPUT_BYTES = 16 * 2**20
 # Less input than this is not worth a task of its own.
 TASK_BYTES = 256 * 2**10
+# A task that holds its rows in memory gets those of this much input, some 400,000 order lines.
+HELD_BYTES = 4 * 2**20
+# A shuffle into more tasks than this costs more than letting them spill.
+MOST_TASKS = 20_000
 # The planner's size for a source that it knows nothing about.
 UNKNOWN_BYTES = 2**63 - 1
 
@@ -26,6 +32,12 @@ def scanned_bytes(rows: DataFrame) -> int:
     return sum(size for size in sizes if size < UNKNOWN_BYTES)
 
 
+def tasks_to_hold(rows: DataFrame, growth: int = 1) -> int:
+    """Enough tasks for each to hold its share of the rows, or ``growth`` times as much."""
+    needed = math.ceil(growth * scanned_bytes(rows) / HELD_BYTES)
+    return max(min(needed, MOST_TASKS), rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's broadcast threshold in bytes; negative if nothing may be broadcast."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
