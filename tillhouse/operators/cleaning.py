@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,8 @@ from tillhouse.functions.sales import (
     normalize_country,
 )
 from tillhouse.model import ORDERS_CLEAN, ORDERS_RAW, PRODUCTS_CLEAN, UNKNOWN, USERS_CLEAN
-from tillhouse.operators.joins import join_lookup
+from tillhouse.operators.joins import hot_key_spreads, join_lookup
+from tillhouse.sources import sizing
 
 # Each typed column of an order line, and the raw column it is read from.
 TYPED_FROM = {
@@ -29,6 +32,10 @@ TYPED_FROM = {
 LINE_IDENTITY = ["invoiceno", *TYPED_FROM, "country"]
 # Up to this many country aliases become part of the query plan; more are joined.
 INLINE_ALIASES = 100
+# Copies agree in these columns, and the lines that do compress well in a shuffle.
+INVOICE_DAY = ["invoiceno", "invoice_date"]
+# This share of the raw rows is enough to show which invoices are too large for one task.
+SKEW_PROBE_SHARE = 0.001
 
 
 def filter_ingested(orders_raw: DataFrame) -> DataFrame:
@@ -105,14 +112,38 @@ def complete_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def merge_copies(
+    lines: DataFrame,
+    orders_raw: DataFrame,
+    merge: Callable[[DataFrame], DataFrame] = lambda rows: rows.distinct(),
+) -> DataFrame:
+    """Merge the copies of each line from ``orders_raw``, in tasks that do not grow with the feed.
+
+    Nearly all lines are distinct, so merging them ahead of the shuffle would hold a whole file
+    split in memory for nothing. A large feed is shuffled first, into as many tasks as its size
+    needs. Only the lines of an invoice too large for one task, such as a flood of copies, are
+    merged first and spread one by one. Which way a line takes does not change the result.
+    """
+    if sizing.scanned_bytes(orders_raw) <= sizing.SMALL_INPUT_BYTES:
+        return merge(lines)
+    tasks = sizing.tasks_to_hold(orders_raw)
+    probe = type_orders(orders_raw.sample(fraction=SKEW_PROBE_SHARE, seed=0))
+    huge = list(hot_key_spreads(probe, INVOICE_DAY, tasks=tasks))
+    if not huge:
+        return merge(lines.repartition(tasks, *INVOICE_DAY))
+    on_huge_invoice = F.xxhash64(*INVOICE_DAY).isin(huge)
+    usual = lines.where(~on_huge_invoice).repartition(tasks, *INVOICE_DAY)
+    return merge(usual).unionByName(merge(lines.where(on_huge_invoice)))
+
+
 def clean_orders(orders_raw: DataFrame, country_aliases: DataFrame) -> DataFrame:
     """Each distinct usable order line once.
 
     Repeats are judged after standardizing, so copies that differ in ingestion date, time of day or
     country spelling merge. A correction is a line of its own, and lines without ids stay.
     """
-    lines = accepted_orders(orders_raw, country_aliases).select(LINE_IDENTITY).distinct()
-    return complete_lines(lines).select(ORDERS_CLEAN.columns)
+    lines = accepted_orders(orders_raw, country_aliases).select(LINE_IDENTITY)
+    return complete_lines(merge_copies(lines, orders_raw)).select(ORDERS_CLEAN.columns)
 
 
 def clean_products(products_raw: DataFrame) -> DataFrame:

@@ -93,13 +93,13 @@ def _most_used(lookup: DataFrame, key: str, usage: DataFrame) -> DataFrame | Non
 
 
 def hot_key_spreads(
-    rows: DataFrame, keys: Sequence[str], counted_in: str | None = None
+    rows: DataFrame, keys: Sequence[str], counted_in: str | None = None, tasks: int | None = None
 ) -> dict[int, int]:
     """For each key with more rows than one shuffle task's share: its hash, and the salts it needs.
 
     There are fewer such keys than tasks, however large the table is.
     """
-    tasks = shuffle_tasks(rows.sparkSession)
+    tasks = tasks or shuffle_tasks(rows.sparkSession)
     count = (F.sum(counted_in) if counted_in else F.count("*")).alias("count")
     counts = rows.withColumn("key_hash", F.xxhash64(*keys)).rollup("key_hash").agg(count)
     heaviest = dict(counts.orderBy(F.desc("count"), "key_hash").limit(tasks + 1).collect())
