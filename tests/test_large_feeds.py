@@ -4,11 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import odd_shop
-from tests.support import assert_matches_sql, order, shuffled_rows, values_of
+from tests.support import assert_matches_sql, in_duckdb, order, shuffled_rows, values_of
 from tillhouse.definitions import definition
 from tillhouse.jobs import JOBS
 from tillhouse.model import ORDERS_RAW
-from tillhouse.operators import checks, cleaning
+from tillhouse.operators import checks, cleaning, sketches
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.sources import sizing
 
@@ -74,3 +74,11 @@ def test_rows_of_unknown_size_and_joins_do_not_inflate_the_tasks(spark):
 
 def test_orphan_customers_are_counted_in_small_tasks(assert_spread):
     assert_spread(checks, "check_orphan_lines", "check_orphan_customers", "orphan_customer_count")
+
+
+def test_monthly_sketches_are_made_in_small_tasks(assert_spread, large_dir):
+    estimates = assert_spread(sketches, "monthly_sketches", "approx_monthly_distincts")
+    overall = estimates.where("month_id = 0").first()
+    fact = in_duckdb(large_dir, definition("fact_sales"))
+    assert overall.line_count == len(fact)
+    assert overall.approx_orders == pytest.approx(len(fact["invoiceno"].unique()), rel=0.05)

@@ -19,7 +19,12 @@ from tillhouse.model import (
     UNKNOWN,
     UNKNOWN_KEY,
 )
-from tillhouse.operators.cleaning import LINE_IDENTITY, accepted_orders, complete_lines
+from tillhouse.operators.cleaning import (
+    LINE_IDENTITY,
+    accepted_orders,
+    complete_lines,
+    merge_copies,
+)
 from tillhouse.operators.joins import join_around, join_lookup
 from tillhouse.operators.orphans import FOREIGN_KEYS, id_usage, known_ids
 from tillhouse.operators.summaries import named
@@ -149,7 +154,7 @@ def fact_of_known_ids(
     """
     accepted = accepted_orders(orders_raw, country_aliases).select(LINE_IDENTITY)
     lines = match_foreign_keys(accepted, known, costly=True).fillna(UNKNOWN_KEY, FOREIGN_KEYS)
-    return _fact_rows(complete_lines(lines.distinct()))
+    return _fact_rows(complete_lines(merge_copies(lines, orders_raw)))
 
 
 def star_join(
