@@ -82,3 +82,7 @@ def test_monthly_sketches_are_made_in_small_tasks(assert_spread, large_dir):
     fact = in_duckdb(large_dir, definition("fact_sales"))
     assert overall.line_count == len(fact)
     assert overall.approx_orders == pytest.approx(len(fact["invoiceno"].unique()), rel=0.05)
+
+
+def test_total_revenue_is_summed_in_small_tasks(assert_spread):
+    assert_spread(checks, "check_total_revenue", "check_total_revenue", "total_revenue")
