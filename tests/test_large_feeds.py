@@ -86,3 +86,8 @@ def test_monthly_sketches_are_made_in_small_tasks(assert_spread, large_dir):
 
 def test_total_revenue_is_summed_in_small_tasks(assert_spread):
     assert_spread(checks, "check_total_revenue", "check_total_revenue", "total_revenue")
+
+
+def test_unknown_members_are_measured_in_small_tasks(assert_spread):
+    name = "check_unknown_member_impact"
+    assert_spread(checks, name, name, "unknown_member_impact")
