@@ -8,7 +8,7 @@ from tests.support import assert_matches_sql, in_duckdb, order, shuffled_rows, v
 from tillhouse.definitions import definition
 from tillhouse.jobs import JOBS
 from tillhouse.model import ORDERS_RAW
-from tillhouse.operators import checks, cleaning, sketches
+from tillhouse.operators import checks, cleaning, reports, sketches
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.sources import sizing
 
@@ -91,3 +91,7 @@ def test_total_revenue_is_summed_in_small_tasks(assert_spread):
 def test_unknown_members_are_measured_in_small_tasks(assert_spread):
     name = "check_unknown_member_impact"
     assert_spread(checks, name, name, "unknown_member_impact")
+
+
+def test_the_orphan_report_is_summed_in_small_tasks(assert_spread):
+    assert_spread(reports, "orphan_impact", "orphan_impact", "orphan_impact")
