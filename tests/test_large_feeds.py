@@ -1,10 +1,12 @@
 """A larger order feed is merged by more tasks, not by fuller ones."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests import odd_shop
-from tests.support import assert_matches_sql, in_duckdb, order, shuffled_rows, values_of
+from tests.support import assert_matches_sql, in_duckdb, order, plan_of, shuffled_rows, values_of
 from tillhouse.definitions import definition
 from tillhouse.jobs import JOBS
 from tillhouse.model import ORDERS_RAW
@@ -95,3 +97,10 @@ def test_unknown_members_are_measured_in_small_tasks(assert_spread):
 
 def test_the_orphan_report_is_summed_in_small_tasks(assert_spread):
     assert_spread(reports, "orphan_impact", "orphan_impact", "orphan_impact")
+
+
+def test_ingestion_days_are_traced_in_as_many_tasks_as_the_feed_needs(spark, large_dir):
+    days = JOBS["profile_ingestion_days"](spark, large_dir)
+    tasks = re.findall(r"hashpartitioning\(.*invoiceno.*, (\d+)\)", plan_of(days))
+    assert max(map(int, tasks)) >= 16
+    assert_matches_sql(days, large_dir, definition("ingestion_days"))

@@ -12,7 +12,13 @@ from tillhouse.functions.parsing import is_blank, is_day_first, parse_mixed_date
 from tillhouse.functions.rules import rejection_reason, rejection_rules
 from tillhouse.functions.sales import line_amount
 from tillhouse.model import ORDER_FIELDS, ORDER_HEADER
-from tillhouse.operators.cleaning import LINE_IDENTITY, evaluated_once, judge_orders, type_orders
+from tillhouse.operators.cleaning import (
+    LINE_IDENTITY,
+    evaluated_once,
+    judge_orders,
+    merge_copies,
+    type_orders,
+)
 from tillhouse.operators.orphans import FOREIGN_KEYS, for_key, orphan_totals
 from tillhouse.operators.summaries import labeled_structs, labeled_totals, named, sum_or_zero
 
@@ -206,27 +212,23 @@ def profile_order_uploads(order_file_lines: DataFrame) -> DataFrame:
     )
 
 
+def _landings(judged: DataFrame) -> DataFrame:
+    """A line's ``rows`` on each ``day`` that it landed, and whether it ``is_new`` on that day."""
+    line = [*LINE_IDENTITY, "accepted"]
+    is_first = F.row_number().over(Window.partitionBy(line).orderBy(F.asc_nulls_last("day"))) == 1
+    landings = judged.groupBy(*line, "day").agg(F.count("*").alias("rows"))
+    return landings.withColumn("is_new", F.col("accepted") & is_first)
+
+
 def profile_ingestion_days(orders_raw: DataFrame, country_aliases: DataFrame) -> DataFrame:
     """What each ingestion day brought: rejected rows, repeats, new lines and late new lines.
 
     A line is new on the first day it lands, and late if it was sold before the previous day.
     """
     judged = judge_orders(orders_raw, country_aliases)
-    judged = judged.withColumn("landed", F.col("ingestion_date").cast("date"))
-    # One scan feeds two groupings: of the rows by day, and of each line's copies.
-    line = ["accepted", *LINE_IDENTITY]
-    groups = (
-        judged.withColumn("rejected", ~F.col("accepted"))
-        .groupingSets([["ingestion_date"], line], "ingestion_date", *line)
-        .agg(
-            F.min("landed").alias("day"),
-            F.count("*").alias("rows"),
-            F.count_if("rejected").alias("rejected"),
-        )
-    )
-    whole_day, new_line = F.col("ingestion_date").isNotNull(), F.col("accepted")
-    raw_rows = F.sum(F.when(whole_day, F.col("rows")))
-    rejected_rows = F.sum(F.when(whole_day, F.col("rejected")))
+    judged = judged.withColumn("day", F.col("ingestion_date").cast("date"))
+    new_line, raw_rows = F.col("is_new"), F.sum("rows")
+    rejected_rows = sum_or_zero(F.when(~F.col("accepted"), F.col("rows")))
     measures = {
         "raw_rows": raw_rows,
         "rejected_rows": rejected_rows,
@@ -234,5 +236,5 @@ def profile_ingestion_days(orders_raw: DataFrame, country_aliases: DataFrame) ->
         "repeated_rows": raw_rows - rejected_rows - F.count_if(new_line),
         "late_lines": F.count_if(new_line & (F.datediff("day", "invoice_date") > 1)),
     }
-    days = groups.groupBy("day").agg(*named(measures))
+    days = merge_copies(judged, orders_raw, _landings).groupBy("day").agg(*named(measures))
     return days.select(F.col("day").cast("string").alias("ingestion_date"), *measures)
