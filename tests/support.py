@@ -99,23 +99,31 @@ def plan_of(result: DataFrame) -> str:
     return text.getvalue()
 
 
-def shuffled_rows(result: DataFrame) -> int:
-    """Compute a result, and count the rows that the shuffles of its plan have written."""
-
-    def written(node) -> int:
+def _plan_total(result: DataFrame, operator: str, metric: str) -> int:
+    def total(node) -> int:
         kind = node.getClass().getSimpleName()
         if kind == "AdaptiveSparkPlanExec":
-            return written(node.executedPlan())
+            return total(node.executedPlan())
         if kind.endswith("QueryStageExec"):
-            return written(node.plan())
+            return total(node.plan())
         children = node.children()
-        below = sum(written(children.apply(index)) for index in range(children.size()))
-        if kind != "ShuffleExchangeExec":
+        below = sum(total(children.apply(index)) for index in range(children.size()))
+        if kind != operator:
             return below
-        return below + node.metrics().apply("shuffleRecordsWritten").value()
+        return below + node.metrics().apply(metric).value()
 
     result.collect()
-    return written(result._jdf.queryExecution().executedPlan())
+    return total(result._jdf.queryExecution().executedPlan())
+
+
+def shuffled_rows(result: DataFrame) -> int:
+    """Compute a result, and count the rows that the shuffles of its plan have written."""
+    return _plan_total(result, "ShuffleExchangeExec", "shuffleRecordsWritten")
+
+
+def broadcast_rows(result: DataFrame) -> int:
+    """Compute a result, and count the rows that its plan has broadcast."""
+    return _plan_total(result, "BroadcastExchangeExec", "numOutputRows")
 
 
 def data_files(folder: str | Path) -> dict[str, int]:

@@ -17,6 +17,8 @@ from tillhouse.sources.sizing import broadcast_limit, estimated_bytes, fits_broa
 SALTS_PER_TASK = 4
 # The 64-bit words of the bitmap by which ``mark_possibly_listed`` knows a list of any length.
 BITMAP_WORDS = 2**20
+# A word of a bitmap together with its position.
+WORD_BYTES = 16
 
 
 def join_lookup(
@@ -126,18 +128,46 @@ def _with_spread(rows: DataFrame, keys: Sequence[str], spreads: Mapping[int, int
     return marked.drop("_key_hash").fillna({"_spread": 1})
 
 
+def _place_in_bitmap(number: Column) -> dict[str, Column]:
+    one, shift = F.lit(1).cast("bigint"), F.pmod(number, 64).cast("int")
+    return {"_word": F.shiftright(number, 6), "_bit": F.call_function("shiftleft", one, shift)}
+
+
+def _bitmap(rows: DataFrame, number: Column) -> DataFrame:
+    placed = rows.withColumns(_place_in_bitmap(number))
+    return placed.groupBy("_word").agg(F.bit_or("_bit").alias("_bits"))
+
+
+def small_bitmaps(listed: Mapping[str, DataFrame]) -> dict[str, DataFrame] | None:
+    """For each integer key, an exact bitmap of its listed ids; none unless all fit a broadcast.
+
+    Only words with a set bit are kept, so neighbouring ids share a row and a lone one takes one.
+    """
+    bitmaps = {}
+    for key, ids in listed.items():
+        room = broadcast_limit(ids.sparkSession)
+        if room <= 0:
+            return None
+        bitmaps[key] = materialize(_bitmap(ids, F.col(key)))
+        if bitmaps[key].count() * WORD_BYTES > room:
+            return None
+    return bitmaps
+
+
+def mark_in_bitmap(rows: DataFrame, bitmap: DataFrame, number: Column, name: str) -> DataFrame:
+    """Add a flag that is true where the bitmap holds a row's number, else false. No shuffle."""
+    marked = rows.withColumns(_place_in_bitmap(number)).join(F.broadcast(bitmap), "_word", "left")
+    is_set = (F.col("_bits").bitwiseAND(F.col("_bit")) != 0).eqNullSafe(True)
+    return marked.select(*rows.columns, is_set.alias(name))
+
+
 def mark_possibly_listed(rows: DataFrame, listed: DataFrame, key: str, name: str) -> DataFrame:
     """Add a flag that is true for every row whose key is listed, and for few others. No shuffle.
 
     The list is folded into a Bloom filter with one hash, whose size does not depend on its length.
     """
-    key_hash = F.xxhash64(key)
-    place = {"_word": F.pmod(F.shiftright(key_hash, 6), BITMAP_WORDS), "_bit": F.pmod(key_hash, 64)}
-    one_bit = F.expr("shiftleft(1L, int(_bit))")
-    bitmap = listed.withColumns(place).groupBy("_word").agg(F.bit_or(one_bit).alias("_bits"))
-    marked = rows.withColumns(place).join(F.broadcast(bitmap), "_word", "left")
-    is_set = (F.col("_bits").bitwiseAND(one_bit) != 0).eqNullSafe(True)
-    return marked.select(*rows.columns, is_set.alias(name))
+    slot = F.pmod(F.xxhash64(key), 64 * BITMAP_WORDS)
+    return mark_in_bitmap(rows, _bitmap(listed, slot), slot, name)
 
 
 def sift(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -25,11 +25,11 @@ from tillhouse.operators.cleaning import (
     complete_lines,
     merge_copies,
 )
-from tillhouse.operators.joins import join_around, join_lookup
+from tillhouse.operators.joins import join_around, join_lookup, mark_in_bitmap, small_bitmaps
 from tillhouse.operators.orphans import FOREIGN_KEYS, id_usage, known_ids
 from tillhouse.operators.summaries import named
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.sizing import fits_broadcast, with_real_size
+from tillhouse.sources.sizing import are_few, fits_broadcast, with_real_size
 
 # The placeholder members as reports show them. Columns that are left out are null.
 UNKNOWN_PRODUCT = {
@@ -91,13 +91,21 @@ def match_foreign_keys(
 ) -> DataFrame:
     """Set to null each ``product_id`` and ``customer_id`` that is not among the ``known_ids``.
 
-    No line is added or dropped. When the known ids are too many to broadcast, one pass counts the
-    lines of every id. That shows the missing ids, which are far fewer, so that the lines are as a
-    rule still not shuffled; and it shows the hot ids, in case they must be. Lines that are
-    ``costly`` to compute are stored ahead of that pass.
+    No line is added or dropped. Every task holds the whole of a broadcast, so more than a few ids
+    are sent as exact bitmaps. When even those are too large, one pass counts the lines of every
+    id. That shows the missing ids, which are far fewer, so that the lines are as a rule still not
+    shuffled; and it shows the hot ids, in case they must be. Lines that are ``costly`` to compute
+    are stored ahead of that pass.
     """
+    few = all(map(are_few, known.values()))
+    if not few and (bitmaps := small_bitmaps(known)):
+        for key, bitmap in bitmaps.items():
+            lines = mark_in_bitmap(lines, bitmap, F.col(key), "_listed")
+            lines = lines.withColumn(key, F.when(F.col("_listed"), F.col(key))).drop("_listed")
+        return lines
+
     listed, usage, matches = dict(known), {}, F.col("_listed").isNotNull()
-    if not all(map(fits_broadcast, known.values())):
+    if not few:
         lines = materialize(lines) if costly else lines
         counted, matches = materialize(id_usage(lines, known)), ~matches
         for key in known:

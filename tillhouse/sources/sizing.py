@@ -14,6 +14,8 @@ SMALL_INPUT_BYTES = 16 * 2**20
 TASK_BYTES = 256 * 2**10
 # A task that holds its rows in memory gets those of this much input, some 400,000 order lines.
 HELD_BYTES = 4 * 2**20
+# Files up to this size hold too few keys for a hash table of them all to burden a task.
+FEW_KEYS_BYTES = 2**20
 # A shuffle into more tasks than this costs more than letting them spill.
 MOST_TASKS = 20_000
 # The planner's size for a source that it knows nothing about.
@@ -48,6 +50,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
+def are_few(keys: DataFrame) -> bool:
+    """Whether keys can be broadcast one by one without being counted first.
+
+    The planner's size does not tell: it gives a key of a wide table some two bytes of the
+    compressed file, and the hash table of a broadcast takes about a hundred.
+    """
+    return fits_broadcast(keys) and scanned_bytes(keys) <= FEW_KEYS_BYTES
+
+
 def with_real_size(lookup: DataFrame) -> DataFrame:
     """A lookup that is written out first if it seems too large to broadcast.
 
