@@ -4,11 +4,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import odd_shop
-from tests.support import assert_matches_sql, assert_rows, broadcast_rows, frame, order
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    broadcast_rows,
+    frame,
+    order,
+    sale,
+    shuffled_rows,
+)
 from tillhouse.definitions import definition
 from tillhouse.jobs import JOBS
-from tillhouse.model import ORDERS_RAW, PRODUCTS_RAW, USERS_RAW
-from tillhouse.operators import star
+from tillhouse.model import FACT_SALES, ORDERS_RAW, PRODUCTS_RAW, USERS_RAW
+from tillhouse.operators import checks, star
 from tillhouse.operators.orphans import FOREIGN_KEYS
 from tillhouse.session import session_settings
 
@@ -51,3 +59,15 @@ def test_close_and_scattered_ids_are_matched_exactly_within_the_broadcast_limit(
         assert broadcast_rows(matched) < len(listed) / 10
         expected = [(key, key, key) if key in listed else (key, None, None) for key in used]
         assert_rows(matched.select("given", *FOREIGN_KEYS), expected)
+
+
+def test_only_the_lines_on_unknown_members_are_shuffled_to_measure_them(spark, crowded_dir):
+    impact = JOBS["check_unknown_member_impact"](spark, crowded_dir)
+    assert shuffled_rows(impact) < LINES / 10
+    assert broadcast_rows(impact) < IDS / 20
+    assert_matches_sql(impact, crowded_dir, definition("unknown_member_impact"))
+
+
+def test_a_fact_without_orphans_still_reports_both_unknown_members(spark):
+    impact = checks.check_unknown_member_impact(frame(spark, FACT_SALES, [sale()]))
+    assert_rows(impact, [(key, 0, None, None) for key in FOREIGN_KEYS])

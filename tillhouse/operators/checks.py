@@ -104,7 +104,12 @@ def check_orphan_lines(orders_clean: DataFrame, parent: DataFrame, key: str) ->
 
 
 def check_unknown_member_impact(fact: DataFrame) -> DataFrame:
-    """Lines, revenue and units on each unknown member. A line on both counts under both."""
+    """Lines, revenue and units on each unknown member. A line on both counts under both.
+
+    The other lines are set aside by a filter, which Spark applies as soon as the ids are resolved.
+    A fact that is still to be derived then does not shuffle and hold them to drop their repeats.
+    """
+    orphans = fact.where(~is_known("product_id") | ~is_known("customer_id"))
     cases = {
         key: {
             "line_count": F.count_if(~is_known(key)),
@@ -113,7 +118,7 @@ def check_unknown_member_impact(fact: DataFrame) -> DataFrame:
         }
         for key in FOREIGN_KEYS
     }
-    return labeled_totals(fact, "key_name", cases)
+    return labeled_totals(orphans, "key_name", cases)
 
 
 def duplicate_keys(rows: DataFrame, key: str) -> DataFrame:
