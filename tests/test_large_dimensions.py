@@ -16,7 +16,7 @@ from tests.support import (
 from tillhouse.definitions import definition
 from tillhouse.jobs import JOBS
 from tillhouse.model import FACT_SALES, ORDERS_RAW, PRODUCTS_RAW, USERS_RAW
-from tillhouse.operators import checks, star
+from tillhouse.operators import checks, reports, star
 from tillhouse.operators.orphans import FOREIGN_KEYS
 from tillhouse.session import session_settings
 
@@ -71,3 +71,26 @@ def test_only_the_lines_on_unknown_members_are_shuffled_to_measure_them(spark, c
 def test_a_fact_without_orphans_still_reports_both_unknown_members(spark):
     impact = checks.check_unknown_member_impact(frame(spark, FACT_SALES, [sale()]))
     assert_rows(impact, [(key, 0, None, None) for key in FOREIGN_KEYS])
+
+
+@pytest.mark.parametrize("limit", ["256k", "-1"])
+def test_the_orphan_report_does_not_sort_and_store_the_fact(spark, crowded_dir, lake, limit):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        report = JOBS["orphan_impact"](spark, crowded_dir, lake.root)
+    assert not lake.holds(FACT_SALES)
+    assert_matches_sql(report, crowded_dir, definition("orphan_impact"))
+
+
+def test_the_orphan_report_reads_the_fact_once(spark, either_join):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    fact = frame(spark, FACT_SALES, [sale(quantity=number) for number in range(50)])
+    products, customers = (frame(spark, f"{key} bigint", [(1,), (1,)]) for key in FOREIGN_KEYS)
+    report = reports.orphan_impact(fact.mapInArrow(counted, fact.schema), customers, products)
+    assert_rows(report.select("line_count"), [(200,)])
+    assert reads.value == 50

@@ -120,6 +120,7 @@ def orphan_impact(fact: DataFrame, dim_customer: DataFrame, dim_product: DataFra
 
     Only the ids that a dimension repeats change how often a line counts. If those are too many to
     broadcast, the fact is first summed by class and by just the ids that may be among them.
+    Either way the fact is read once, so it need not be stored for this report.
     """
     repeated = {
         key: with_real_size(dimension.groupBy(key).count().where(F.col("count") > 1))

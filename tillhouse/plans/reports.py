@@ -99,7 +99,7 @@ def top_customers(
 def orphan_impact(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Report the lines, units and revenue that belong to unknown customers or products."""
     warehouse = Warehouse(spark, data_dir, root)
-    report = reports.orphan_impact(*warehouse.fact_with(DIM_CUSTOMER, DIM_PRODUCT))
+    report = reports.orphan_impact(*warehouse.read_all(FACT_SALES, DIM_CUSTOMER, DIM_PRODUCT))
     return export_csv(report, export_path(warehouse.lake.root, "orphan_impact"))
 
 
