@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 import math
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
@@ -126,6 +127,17 @@ def broadcast_rows(result: DataFrame) -> int:
     return _plan_total(result, "BroadcastExchangeExec", "numOutputRows")
 
 
+def rows_read(spark, job: Callable[[], object]) -> int:
+    """Run a job, and count the rows that all of its stages have read from files."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+    job()
+    context.listenerBus().waitUntilEmpty()
+    tracker, store = spark.sparkContext.statusTracker(), context.statusStore()
+    stages = filter(tracker.getStageInfo, range(first, context.dagScheduler().nextStageId()))
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def data_files(folder: str | Path) -> dict[str, int]:
     """The data files under a folder with their modification times."""
     paths = (path for path in Path(folder).rglob("[!._]*") if path.is_file())

@@ -6,7 +6,17 @@ from pathlib import Path
 import pytest
 
 from tests import odd_shop
-from tests.support import assert_rows, data_files, frame, order, rows_of
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    data_files,
+    frame,
+    order,
+    rows_of,
+    rows_read,
+    sale,
+)
+from tillhouse.definitions import definition
 from tillhouse.model import DIM_DATE, FACT_SALES, ORDERS_CLEAN, ORDERS_RAW, REJECTED_ORDERS
 from tillhouse.operators import checks, star
 from tillhouse.plans import daily, reconciled, reports
@@ -52,6 +62,58 @@ def test_a_day_that_stopped_and_is_run_again_equals_a_full_refresh(spark, tmp_pa
     assert_rows(recent, published["revenue_by_country"])
 
 
+def test_only_invoice_counts_read_the_history_again_for_each_new_day(spark, tmp_path):
+    history = [order(quantity=str(units), invoicedate="2026-01-05") for units in range(5000)]
+    days = [order(invoiceno=day, ingestion_date=f"2026-06-0{day}") for day in "123"]
+    root, feeds = shop(spark, tmp_path / "shop", history + days).lake.root, str(tmp_path / "shop")
+
+    def advance():
+        progress = daily.advance_lake_by_day(spark, feeds, root)
+        assert_matches_sql(progress, feeds, definition("daily_progress"))
+
+    # Six passes over the feed and four over silver; over the fact four, and two for each new day.
+    assert len(history) < rows_read(spark, advance) < 21 * len(history)
+
+
+def test_a_summed_history_gives_the_same_files_as_its_lines(spark, tmp_path, either_join):
+    def exports():
+        paths = map(Path, data_files(f"{lake.root}/results"))
+        return {path.parent.name: path.read_text() for path in paths}
+
+    def large_sales(numbers):
+        prices = (f"{number}7654.3217" for number in numbers)
+        return [order(quantity="9973", unitprice=price) for price in prices]
+
+    blanks = [order(**{name: None}) for name in ORDERS_RAW.columns]
+    feeds = odd_shop.feeds() | {ORDERS_RAW: HISTORY + blanks + large_sales(range(9))}
+    feeds = odd_shop.write_feeds(tmp_path / "shop", feeds)
+    warehouse = Warehouse(spark, feeds, str(tmp_path / "the lake"))
+    refresh(warehouse)
+    lake, summed = warehouse.lake, reports.sum_fact(warehouse.lake, AS_OF)
+    late = [row | {"invoicedate": "2026-01-05"} for row in blanks]
+    day = frame(spark, ORDERS_RAW, 2 * (blanks + late + large_sales(range(7, 12))))
+    published = daily.add_order_day(warehouse, day, AS_OF, summed)
+
+    written = data_files(f"{lake.root}/results")
+    assert daily.add_order_day(warehouse, day, AS_OF, summed, published) is published
+    assert not written.keys() & data_files(f"{lake.root}/results").keys()
+    from_sums = exports()
+    reports.publish_all(lake, AS_OF)
+    assert len(from_sums) == 6 and from_sums == exports()
+
+
+def test_appended_rows_are_told_apart_only_until_the_table_is_rewritten(spark, lake):
+    old, new = (frame(spark, FACT_SALES, [sale(quantity=units)]) for units in (1, 2))
+    lake.replace(FACT_SALES, old)
+    earlier = lake.data_files(FACT_SALES)
+    assert_rows(lake.read_added(FACT_SALES, earlier), [])
+    lake.append(FACT_SALES, new)
+    assert_rows(lake.read_added(FACT_SALES, earlier), new)
+    lake.replace(FACT_SALES, old)
+    with pytest.raises(ValueError, match="rewritten"):
+        lake.read_added(FACT_SALES, earlier)
+
+
 def test_lines_are_not_added_to_a_table_built_by_other_rules(spark, tmp_path):
     warehouse = shop(spark, tmp_path / "shop", HISTORY)
     lines = warehouse.build(ORDERS_CLEAN)

Sum the history once per run in advance_lake_by_day

Symptom: Each added day read the whole sales history again for its reports and line counts, even a repeated day that added nothing.
Evidence: On 4.0 M order rows the job read 140,974,203 rows in 439 stages; 95 M of them came from 31 scans of the stored fact.
Fix: Sum and count the history once, with money kept in its exact parts, and add only the appended files. The two reports that count distinct invoices still read the fact. A day that adds no sale writes the last reports again.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2339 -> 1856 s, shuffle 5.82 -> 4.83 GB, spill 0.00 -> 0.00 GB, read 9.08 -> 6.15 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 8731 -> 7450 s, shuffle 27.98 -> 19.82 GB, spill 0.00 -> 0.00 GB, read 67.28 -> 45.40 GB, longest task 30 -> 30 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 2232 -> 1956 s, shuffle 5.96 -> 4.96 GB, spill 0.00 -> 0.00 GB, read 9.36 -> 6.33 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -10,6 +10,7 @@ finer still, which no real price has, is added as it is.
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,26 +18,38 @@ from pyspark.sql import functions as F
 _STEPS_PER_CENT = 1_000_000
 # A part of an amount that is smaller than this is the rounding error of its double.
 _NOISE = 1e-14
+MONEY_PARTS = ("cents", "cent_steps", "cent_rest")
 
 
-def _sum_in_cents(amount: Column | str) -> Column:
+def money_parts(amount: Column | str = "line_amount") -> dict[str, Column]:
+    """The parts of an amount. Unlike a finished sum, their sums can be added up again exactly."""
     scaled = (F.col(amount) if isinstance(amount, str) else amount) * 100
     whole = F.rint(scaled)
     fraction = F.nanvl(scaled - whole, F.lit(0.0))
     steps = F.rint(fraction * _STEPS_PER_CENT)
     rest = fraction - steps / _STEPS_PER_CENT
     finer = F.when(F.abs(rest) > F.abs(scaled) * _NOISE, rest).otherwise(0.0)
+    return dict(zip(MONEY_PARTS, (whole, steps, finer)))
+
+
+def _sum_in_cents(parts: Iterable[Column | str]) -> Column:
+    whole, steps, finer = parts
     return F.sum(whole) + F.sum(steps) / _STEPS_PER_CENT + F.sum(finer)
 
 
+def parts_sum() -> Column:
+    """Aggregate: the ``money_sum`` of rows that hold ``money_parts``, or sums of those."""
+    return _sum_in_cents(MONEY_PARTS) / 100
+
+
 def money_sum(amount: Column | str = "line_amount") -> Column:
     """Aggregate: the sum of the amounts, fractions of a cent included; null without any."""
-    return _sum_in_cents(amount) / 100
+    return _sum_in_cents(money_parts(amount).values()) / 100
 
 
 def rounded_sum(amount: Column | str = "line_amount") -> Column:
     """Aggregate: the sum rounded to cents; null without any amounts."""
-    return F.round(_sum_in_cents(amount)) / 100
+    return F.round(_sum_in_cents(money_parts(amount).values())) / 100
 
 
 def at_most_finite(amount: Column) -> Column:

@@ -5,28 +5,61 @@ product reaches a join as a single row. Every key of the fact is in its dimensio
 made just to confirm that. Where a dimension repeats an id, that id's lines count once per dimension
 row, as they would in a plain join. Windows without a partition only ever see a finished report:
 its months, its four orphan classes or its top entries.
+
+A report that counts no invoices also takes ``subtotals`` of the fact, by the columns it looks at.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_of_key
-from tillhouse.functions.money import money_sum, percent_of, whole_cents
+from tillhouse.functions.money import (
+    MONEY_PARTS,
+    money_parts,
+    money_sum,
+    parts_sum,
+    percent_of,
+    whole_cents,
+)
 from tillhouse.functions.sales import classify_orphans, in_trailing_months, is_known
 from tillhouse.operators.joins import join_lookup, mark_possibly_listed
 from tillhouse.operators.ranking import rank_by, top_k
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.sizing import fits_broadcast, with_real_size
 
+MEASURES = ("lines", "quantity", *MONEY_PARTS)
+
+
+def _has_measures(sales: DataFrame) -> bool:
+    return set(MONEY_PARTS) <= set(sales.columns)
+
+
+def with_measures(sales: DataFrame) -> DataFrame:
+    """Fact lines with the measures that add up. Subtotals have them already."""
+    if _has_measures(sales):
+        return sales
+    return sales.withColumns({"lines": F.lit(1), **money_parts()})
+
+
+def subtotals(sales: DataFrame, *keys: str) -> DataFrame:
+    """Sum the measures of fact lines by some of their columns."""
+    return with_measures(sales).groupBy(*keys).agg(*(F.sum(name).alias(name) for name in MEASURES))
+
+
+def plus_lines(earlier: DataFrame, lines: DataFrame) -> DataFrame:
+    """Subtotals, with a row of its own for each further line."""
+    return earlier.unionByName(with_measures(lines).select(earlier.columns))
+
 
 def revenue_by_country(fact: DataFrame, months: int = 3, as_of: date | None = None) -> DataFrame:
     """Recent revenue per delivery country, and a total row whose country is null."""
-    recent = fact.where(in_trailing_months(months, as_of))
-    countries = recent.groupBy("country").agg(money_sum().alias("revenue"))
+    recent = with_measures(fact).where(in_trailing_months(months, as_of))
+    countries = recent.groupBy("country").agg(parts_sum().alias("revenue"))
     # A rollup would give no total row for a window without sales.
     total = countries.agg(money_sum("revenue").alias("revenue"))
     report = countries.unionByName(total, allowMissingColumns=True)
@@ -35,9 +68,10 @@ def revenue_by_country(fact: DataFrame, months: int = 3, as_of: date | None = No
 
 def _member_totals(fact: DataFrame, dimension: DataFrame, key: str, *labels: str) -> DataFrame:
     totals = (
-        fact.where(is_known(key))
+        with_measures(fact)
+        .where(is_known(key))
         .groupBy(key)
-        .agg(money_sum().alias("revenue"), F.sum("quantity").alias("quantity"))
+        .agg(parts_sum().alias("revenue"), F.sum("quantity").alias("quantity"))
     )
     members = dimension.groupBy(key, *labels).agg(F.count("*").alias("copies"))
     return join_lookup(members, totals, key, "inner", keys_from=dimension).select(
@@ -115,17 +149,21 @@ def share_of_total(groups: DataFrame, measure: str) -> DataFrame:
     return groups.withColumn(f"{measure}_pct", percent_of(F.col(measure), total))
 
 
-def orphan_impact(fact: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
-    """Lines, units and revenue with an unknown customer, an unknown product, both or neither.
+def repeated_ids(dim_customer: DataFrame, dim_product: DataFrame) -> dict[str, DataFrame]:
+    """For each foreign key, the ids that have several rows in its dimension, and their count."""
+    return {
+        key: with_real_size(dimension.groupBy(key).count().where(F.col("count") > 1))
+        for key, dimension in {"customer_id": dim_customer, "product_id": dim_product}.items()
+    }
+
+
+def classified_sales(fact: DataFrame, repeated: Mapping[str, DataFrame]) -> DataFrame:
+    """The orphan ``category`` of fact lines, and their measures as often as a join counts them.
 
     Only the ids that a dimension repeats change how often a line counts. If those are too many to
     broadcast, the fact is first summed by class and by just the ids that may be among them.
     Either way the fact is read once, so it need not be stored for this report.
     """
-    repeated = {
-        key: with_real_size(dimension.groupBy(key).count().where(F.col("count") > 1))
-        for key, dimension in {"customer_id": dim_customer, "product_id": dim_product}.items()
-    }
     category = classify_orphans(is_known("customer_id"), is_known("product_id"))
     lines = fact.withColumns({"category": category, "lines": F.lit(1)})
     if not all(map(fits_broadcast, repeated.values())):
@@ -140,9 +178,21 @@ def orphan_impact(fact: DataFrame, dim_customer: DataFrame, dim_product: DataFra
     for key, ids in repeated.items():
         weighted = join_lookup(weighted, ids, key, keys_from=lines)
         weighted = weighted.withColumn("times", times * F.coalesce("count", F.lit(1))).drop("count")
-    classes = weighted.groupBy("category").agg(
-        F.sum(F.col("lines") * times).alias("line_count"),
-        F.sum(F.col("quantity") * times).alias("units"),
-        money_sum(F.col("line_amount") * times).alias("revenue"),
+    counts = {name: F.col(name) * times for name in ("lines", "quantity")}
+    measures = {**counts, **money_parts(F.col("line_amount") * times)}
+    return weighted.withColumns(measures).select("category", *MEASURES)
+
+
+def orphan_impact(fact: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Lines, units and revenue with an unknown customer, an unknown product, both or neither.
+
+    Subtotals must be those of ``classified_sales``.
+    """
+    if not _has_measures(fact):
+        fact = classified_sales(fact, repeated_ids(dim_customer, dim_product))
+    classes = fact.groupBy("category").agg(
+        F.sum("lines").alias("line_count"),
+        F.sum("quantity").alias("units"),
+        parts_sum().alias("revenue"),
     )
     return share_of_total(classes, "revenue").orderBy(F.desc("revenue"), "category")

@@ -29,7 +29,7 @@ from tillhouse.operators.joins import unseen_rows
 from tillhouse.operators.summaries import stack
 from tillhouse.plans import REPORT_DATE
 from tillhouse.plans.refresh import refresh
-from tillhouse.plans.reports import publish_all
+from tillhouse.plans.reports import SummedFact, publish_again, publish_all, sum_fact
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.sources.feeds import Feed
 from tillhouse.sources.lake import Lake
@@ -78,23 +78,42 @@ def add_clean_lines(warehouse: Warehouse, lines: DataFrame) -> None:
 
 
 def add_order_day(
-    warehouse: Warehouse, orders_raw: DataFrame, as_of: date | None = None
+    warehouse: Warehouse,
+    orders_raw: DataFrame,
+    as_of: date | None = None,
+    summed: SummedFact | None = None,
+    published: dict[str, DataFrame] | None = None,
 ) -> dict[str, DataFrame]:
-    """The daily run: clean one day's raw rows, add them to the lake, and publish the reports."""
+    """The daily run: clean one day's raw rows, add them to the lake, and publish the reports.
+
+    A run of several days can pass the fact as ``summed`` at its start, and the reports
+    ``published`` from the lake as it stands now. Those are written again if the day adds no sale.
+    """
+    lake = warehouse.lake
+    reported_files = lake.data_files(FACT_SALES) if published else None
     lines = warehouse.recipes[ORDERS_CLEAN].operator(orders_raw, warehouse.read(COUNTRY_ALIASES))
     add_clean_lines(warehouse, materialize(lines))
-    return publish_all(warehouse.lake, as_of)
+    if published and lake.data_files(FACT_SALES) == reported_files:
+        return publish_again(lake, published)
+    return publish_all(lake, as_of, summed=summed)
+
+
+def _sum_by_month(counts: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("silver_lines", "fact_lines"))
+    return counts.groupBy("year", "month").agg(*sums)
+
+
+def _line_counts(silver: DataFrame, fact: DataFrame) -> DataFrame:
+    """What each silver line and each fact line adds to the counts of its month."""
+    in_silver = silver.select(F.col("invoice_date").alias("day"), F.lit(1).alias("silver_lines"))
+    in_fact = fact.select(date_of_key(F.col("date_id")).alias("day"), F.lit(1).alias("fact_lines"))
+    dated = in_silver.unionByName(in_fact, allowMissingColumns=True)
+    return dated.withColumns({"year": F.year("day"), "month": F.month("day")}).drop("day")
 
 
-def _monthly_progress(lake: Lake, day: str, trend: DataFrame) -> DataFrame:
-    dated = {
-        "silver_lines": lake.read(ORDERS_CLEAN).select(F.col("invoice_date").alias("day")),
-        "fact_lines": lake.read(FACT_SALES).select(date_of_key(F.col("date_id")).alias("day")),
-    }
+def _monthly_progress(day: str, trend: DataFrame, counts: DataFrame) -> DataFrame:
     progress = trend.select("year", "month", "revenue", "order_count")
-    for name, lines in dated.items():
-        months = lines.groupBy(F.year("day").alias("year"), F.month("day").alias("month"))
-        progress = progress.join(months.agg(F.count("*").alias(name)), ["year", "month"])
+    progress = progress.join(_sum_by_month(counts), ["year", "month"])
     return materialize(progress.select(F.lit(day).alias("ingestion_date"), "*"))
 
 
@@ -108,6 +127,7 @@ def advance_lake_by_day(
     """Build the lake without its newest days, add them one by one, and trace the monthly report.
 
     The first of them is added once more at the end, which shows that a day is safe to repeat.
+    The history is summed and counted once, and what the days append is added to that.
     """
     warehouse = Warehouse(spark, data_dir, root)
     orders, landed = warehouse.read(ORDERS_RAW), F.col("ingestion_date")
@@ -115,12 +135,20 @@ def advance_lake_by_day(
     history = Feed(warehouse.path(ORDERS_RAW), lambda *_: orders.where(~landed.isin(days)))
     refresh(warehouse.with_feeds({ORDERS_RAW: history}))
 
-    progress = [spark.createDataFrame([], _PROGRESS).limit(0)]
+    lake, progress = warehouse.lake, [spark.createDataFrame([], _PROGRESS).limit(0)]
+    if not days:
+        return stack(progress)
+    summed, silver_files = sum_fact(lake, as_of), lake.data_files(ORDERS_CLEAN)
+    initial = _line_counts(lake.read(ORDERS_CLEAN), lake.read(FACT_SALES))
+    counted = materialize(_sum_by_month(initial))
     for day in days:
-        published = add_order_day(warehouse, orders.where(landed == day), as_of)
-        progress.append(_monthly_progress(warehouse.lake, day, published["monthly_trend"]))
+        published = add_order_day(warehouse, orders.where(landed == day), as_of, summed)
+        added = _line_counts(
+            lake.read_added(ORDERS_CLEAN, silver_files), lake.read_added(FACT_SALES, summed.files)
+        )
+        progress.append(_monthly_progress(day, published["monthly_trend"], stack([counted, added])))
     for day in days[:1]:
-        add_order_day(warehouse, orders.where(landed == day), as_of)
+        add_order_day(warehouse, orders.where(landed == day), as_of, summed, published)
     return stack(progress)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from datetime import date
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +18,24 @@ from tillhouse.operators.summaries import stack_labeled
 from tillhouse.plans import REPORT_DATE
 from tillhouse.plans.warehouse import Warehouse
 from tillhouse.session import side_by_side
-from tillhouse.sources.exports import export_csv, read_export
+from tillhouse.sources.exports import export_csv, read_export, write_export
 from tillhouse.sources.lake import Lake
+from tillhouse.sources.scratch import materialize
 
 TRAILING_MONTHS = 3
 
 
+class SummedFact(NamedTuple):
+    """Some files of the fact, and their lines summed for the reports that only add up."""
+
+    files: set[str]
+    recent_days: DataFrame
+    products: DataFrame
+    customers: DataFrame
+    orphan_classes: DataFrame
+    repeated_ids: dict[str, DataFrame]
+
+
 def export_path(root: str, report: str) -> str:
     return f"{root}/results/{report}"
 
@@ -34,21 +47,56 @@ def _publish(
     return export_csv(rows, export_path(warehouse.lake.root, report.__name__))
 
 
+def _recent(lake: Lake, fact: Table, as_of: date | None) -> DataFrame:
+    return lake.read_since(fact, month_key(months_before(TRAILING_MONTHS, as_of)))
+
+
+def sum_fact(lake: Lake, as_of: date | None = None) -> SummedFact:
+    """Sum the stored fact once, for a run that appends to it and publishes several times.
+
+    The sums hold for as long as ``as_of`` and the product and customer dimensions stay the same.
+    """
+    fact, products, customers = map(lake.read, (FACT_SALES, DIM_PRODUCT, DIM_CUSTOMER))
+    repeated = reports.repeated_ids(customers, products)
+    sums = [
+        reports.subtotals(_recent(lake, FACT_SALES, as_of), "date_id", "country"),
+        reports.subtotals(fact, "product_id").drop("lines"),
+        reports.subtotals(fact, "customer_id").drop("lines"),
+        reports.subtotals(reports.classified_sales(fact, repeated), "category"),
+    ]
+    stored = side_by_side(lake.spark, materialize, sums)
+    return SummedFact(set(fact.inputFiles()), *stored, repeated)
+
+
 def publish_all(
     lake: Lake,
     as_of: date | None = None,
     star: tuple[Table, Table, Table] = (FACT_SALES, DIM_PRODUCT, DIM_CUSTOMER),
+    summed: SummedFact | None = None,
 ) -> dict[str, DataFrame]:
-    """Export the six reports of a stored fact and its product and customer dimensions."""
+    """Export the six reports of a stored fact and its product and customer dimensions.
+
+    Of a fact that was ``summed`` before, four reports read only the files added since. The other
+    two count distinct invoices, which do not add up.
+    """
     fact, products, customers = map(lake.read, star)
-    recent = lake.read_since(star[0], month_key(months_before(TRAILING_MONTHS, as_of)))
+    if summed is None:
+        by_product = by_customer = by_class = fact
+        recent = _recent(lake, star[0], as_of)
+    else:
+        lines = lake.read_added(star[0], summed.files)
+        recent = reports.plus_lines(summed.recent_days, lines)
+        by_product = reports.plus_lines(summed.products, lines)
+        by_customer = reports.plus_lines(summed.customers, lines)
+        classified = reports.classified_sales(lines, summed.repeated_ids)
+        by_class = reports.plus_lines(summed.orphan_classes, classified)
     wanted = [
         partial(reports.revenue_by_country, recent, TRAILING_MONTHS, as_of),
-        partial(reports.top_products, fact, products),
+        partial(reports.top_products, by_product, products),
         partial(reports.monthly_trend, fact),
         partial(reports.average_basket, fact),
-        partial(reports.top_customers, fact, customers),
-        partial(reports.orphan_impact, fact, customers, products),
+        partial(reports.top_customers, by_customer, customers),
+        partial(reports.orphan_impact, by_class, customers, products),
     ]
 
     def export(report: partial) -> tuple[str, DataFrame]:
@@ -58,6 +106,13 @@ def publish_all(
     return dict(side_by_side(lake.spark, export, wanted))
 
 
+def publish_again(lake: Lake, published: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write the files of the reports that ``publish_all`` returned, without computing them."""
+    for name, rows in published.items():
+        write_export(rows, export_path(lake.root, name))
+    return published
+
+
 def revenue_by_country(
     spark: SparkSession,
     data_dir: str,

@@ -25,10 +25,15 @@ def export_csv(report: DataFrame, path: str) -> DataFrame:
     """
     numbered = report.withColumn("_position", F.monotonically_increasing_id())
     rows = materialize(numbered.repartition(1).sortWithinPartitions("_position").drop("_position"))
-    rows.coalesce(1).write.mode("overwrite").options(quoteAll=True, **_DIALECT).csv(path)
+    write_export(rows, path)
     return rows
 
 
+def write_export(rows: DataFrame, path: str) -> None:
+    """Write finished rows, such as ``export_csv`` returns, as one CSV file."""
+    rows.coalesce(1).write.mode("overwrite").options(quoteAll=True, **_DIALECT).csv(path)
+
+
 def read_export(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read an export back. CSV cannot tell an empty text from a null, so both come back null."""
     reader = spark.read.schema(schema).options(multiLine=True, lineSep="\n", mode="FAILFAST")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -73,6 +74,19 @@ class Lake:
         stored = self.read(table, sorted({*months} - {*early})).where(f"{day} IN ({listed})")
         return stored.unionByName(self.read(table, early)) if early else stored
 
+    def data_files(self, table: Table) -> set[str]:
+        """The URIs of the files that make up the table now."""
+        return set(self._scan(table).inputFiles())
+
+    def read_added(self, table: Table, earlier_files: set[str]) -> DataFrame:
+        """The rows appended since the table had these ``data_files``, which are not opened."""
+        present = self.data_files(table)
+        if not earlier_files <= present:
+            raise ValueError(f"{table.name} was rewritten in the meantime")
+        added = [unquote(uri) for uri in sorted(present - earlier_files)]
+        reader = self.spark.read.schema(table.stored_schema).format("parquet")
+        return reader.load(added, basePath=self.path(table)).select(table.columns)
+
     def register(self, table: Table) -> None:
         """Make the table queryable by name in the session's current database.
 
