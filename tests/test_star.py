@@ -4,16 +4,20 @@ from datetime import date
 
 import pytest
 
+from tests import odd_shop
 from tests.support import (
+    assert_matches_sql,
     assert_rows,
     data_files,
     frame,
     order,
     plan_of,
     rows_of,
+    rows_read,
     sale,
     shuffled_rows,
 )
+from tillhouse.definitions import definition
 from tillhouse.model import (
     DIM_CUSTOMER,
     DIM_PRODUCT,
@@ -21,9 +25,13 @@ from tillhouse.model import (
     ORDERS_CLEAN,
     ORDERS_RAW,
     PRODUCTS_CLEAN,
+    PRODUCTS_RAW,
+    SALES_WIDE,
     USERS_CLEAN,
+    USERS_RAW,
 )
 from tillhouse.operators import cleaning, star
+from tillhouse.plans import tables as table_jobs
 from tillhouse.session import session_settings
 from tillhouse.sources import sizing
 from tillhouse.sources.lake import Lake
@@ -123,6 +131,34 @@ def test_best_sellers_are_shuffled_once_when_neither_dimension_can_be_broadcast(
         assert_rows(wide, expected)
 
 
+def test_the_wide_table_merges_its_orphan_lines_once(spark, tmp_path, lake):
+    sold = [*[1, 2, 3] * 8000, *range(4, 1000)]
+    orders = [order(invoiceno=str(line), productid=str(key)) for line, key in enumerate(sold)]
+    ids = [None, "", "-1", "1", "999", "5000", "5001"]
+    orders += 2 * [order(productid=product, customerid=who) for product in ids for who in ids]
+    names = [*((key, f"name {key}") for key in range(1000)), (1, "b"), (999, "b"), (None, "c")]
+    members = {
+        PRODUCTS_RAW: [{"id": key, "title": name} for key, name in names],
+        USERS_RAW: [{"id": key, "lastname": name} for key, name in names],
+    }
+    feeds = odd_shop.feeds() | members | {ORDERS_RAW: orders}
+    feeds = odd_shop.write_feeds(tmp_path / "feeds", feeds)
+
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        read = rows_read(spark, lambda: table_jobs.star_join(spark, feeds, lake.root))
+    assert_matches_sql(lake.read(SALES_WIDE), feeds, definition("sales_wide"))
+    # One pass over the feed and five over silver.
+    assert len(orders) < read < 7 * len(orders)
+
+
+def test_the_wide_table_takes_a_stored_fact_as_it_is(spark, odd_dir, lake):
+    calendar = table_jobs.build_dim_date(spark, odd_dir, lake.root)
+    only = sale(invoiceno="stored", date_id=calendar.first().date_id, product_id=-1, customer_id=-1)
+    lake.replace(FACT_SALES, frame(spark, FACT_SALES, [only]))
+    wide = table_jobs.star_join(spark, odd_dir, lake.root)
+    assert set(rows_of(wide, "invoiceno")) == {("stored",)}
+
+
 def test_only_a_lasting_lake_shuffles_a_large_table_into_fewer_files(spark, lake, monkeypatch):
     monkeypatch.setattr(sizing, "SMALL_INPUT_BYTES", 100)
     sales = frame(spark, FACT_SALES, [sale(product_id=product) for product in range(90)])

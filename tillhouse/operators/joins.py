@@ -57,24 +57,28 @@ def join_around(
     rows: DataFrame,
     lookup: DataFrame,
     key: str,
-    usage: DataFrame,
+    usage: DataFrame | None,
     step: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """Inner-join a lookup, and keep its columns out of the shuffle of a ``step`` where possible.
 
     The most used part of the lookup, as much as fits a broadcast, is joined after the step. Only
     the rows of the other keys are shuffled for it, ahead of the step. ``usage`` has each key's
-    ``count`` of rows. The step must pass all columns on, and not look at those of the lookup.
+    ``count`` of rows, and is needed unless the whole lookup fits. The step must pass all columns
+    on, and not look at those of the lookup.
     """
     if fits_broadcast(lookup):
         return join_lookup(step(rows), lookup, key, "inner")
     frequent = _most_used(lookup, key, usage)
     if frequent is None:
         return step(join_lookup(rows, lookup, key, "inner", usage, "count"))
-    listed = F.broadcast(frequent.select(key))
-    rare, rare_usage = (side.join(listed, key, "left_anti") for side in (rows, usage))
+    # Both parts filter the same marked rows, so they share any shuffle that those come from.
+    marks = frequent.select(F.col(key).alias("_frequent")).distinct()
+    marked = rows.join(F.broadcast(marks), F.col(key) == F.col("_frequent"), "left")
+    rare = marked.where(F.col("_frequent").isNull()).drop("_frequent")
+    waiting = marked.where(F.col("_frequent").isNotNull()).drop("_frequent")
+    rare_usage = usage.join(F.broadcast(frequent.select(key)), key, "left_anti")
     joined = join_lookup(rare, lookup, key, "inner", rare_usage, "count")
-    waiting = rows.join(listed, key, "left_semi")
     stepped = step(joined.unionByName(waiting, allowMissingColumns=True))
 
     values = lookup.drop(key).columns

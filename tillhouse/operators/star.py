@@ -135,12 +135,17 @@ def build_fact_sales(
     """The sales fact. ``products`` and ``customers`` are any tables that hold the known ids.
 
     With ``dedup``, lines that differed only in an unknown id merge, which loses their revenue.
+    """
+    fact = _fact_rows(resolve_foreign_keys(orders_clean, products, customers))
+    return merge_orphans(fact) if dedup else fact
+
+
+def merge_orphans(fact: DataFrame) -> DataFrame:
+    """Merge the lines of a lossless fact that differed only in an unknown id.
+
     Silver lines are distinct already, so only those attached to an unknown member are compared
     and the rest, nearly all of them, skip that shuffle.
     """
-    fact = _fact_rows(resolve_foreign_keys(orders_clean, products, customers))
-    if not dedup:
-        return fact
     # One test over both keys is not pushed into the joins, so the two branches share them.
     orphan = F.array_contains(F.array(*FOREIGN_KEYS), UNKNOWN_KEY)
     return fact.where(~orphan).unionByName(fact.where(orphan).distinct())
@@ -166,22 +171,28 @@ def fact_of_known_ids(
 
 
 def star_join(
-    fact: DataFrame, dim_date: DataFrame, dim_product: DataFrame, dim_customer: DataFrame
+    fact: DataFrame,
+    dim_date: DataFrame,
+    dim_product: DataFrame,
+    dim_customer: DataFrame,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """The fact with the attributes of all three dimensions. Repeated ids multiply their lines.
 
     Lines stay narrow until they have been shuffled to their customers: the calendar and the
-    best-selling products are joined afterwards.
+    best-selling products are joined afterwards. ``keys_from`` is a cheaper frame with the same mix
+    of keys as the fact, on which to find the busy ones. It has no bearing on the result.
     """
     dates = dim_date.select("date_id", "full_date", "year", "quarter", "month_name")
     products = dim_product.select("product_id", "title", "category", "brand")
     customers = dim_customer.drop("email").withColumnRenamed("country", "customer_country")
 
-    keys = ["date_id", *FOREIGN_KEYS]
-    counts = fact.groupingSets([[key] for key in keys], *keys).count()
-    if not all(map(fits_broadcast, (dates, products, customers))):
-        counts = materialize(counts)
-    usage = {key: counts.select(key, "count").dropna() for key in keys}
+    dimensions = {"date_id": dates, "product_id": products, "customer_id": customers}
+    usage = dict.fromkeys(dimensions)
+    if shuffled := [key for key, dimension in dimensions.items() if not fits_broadcast(dimension)]:
+        counted = fact if keys_from is None else keys_from
+        counts = materialize(counted.groupingSets([[key] for key in shuffled], *shuffled).count())
+        usage |= {key: counts.select(key, "count").dropna() for key in shuffled}
 
     def joined(lines: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
         return join_lookup(lines, dimension, key, "inner", usage[key], "count")

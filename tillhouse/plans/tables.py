@@ -23,7 +23,7 @@ from tillhouse.model import (
     USERS_CLEAN,
 )
 from tillhouse.operators import checks, cleaning, repairs, star
-from tillhouse.plans.warehouse import DIMENSIONS, Warehouse
+from tillhouse.plans.warehouse import DIMENSIONS, SILVER, Warehouse
 from tillhouse.sources.scratch import materialize
 
 
@@ -129,6 +129,11 @@ def star_join(spark: SparkSession, data_dir: str, root: str | None = None) -> Da
     warehouse = Warehouse(spark, data_dir, root)
     warehouse.stored_all(ORDERS_CLEAN, DIM_PRODUCT, DIM_CUSTOMER)
     warehouse.stored(DIM_DATE)
-    # From stored silver lines, deriving the fact again costs less than shuffling it into a table.
-    wide = star.star_join(*warehouse.read_all(FACT_SALES, *DIMENSIONS))
+    if warehouse.lake.holds(FACT_SALES):
+        fact = lines = warehouse.read(FACT_SALES)
+    else:
+        # Deriving the fact again from stored silver costs less than shuffling it into a table.
+        lines = star.build_fact_sales(*warehouse.read_all(*SILVER), dedup=False)
+        fact = star.merge_orphans(lines)
+    wide = star.star_join(fact, *warehouse.read_all(*DIMENSIONS), keys_from=lines)
     return warehouse.lake.replace(SALES_WIDE, wide)
