@@ -17,6 +17,7 @@ from tests.support import (
     frame,
     order,
     rows_of,
+    rows_read,
 )
 from tillhouse.definitions import definition
 from tillhouse.model import (
@@ -26,6 +27,7 @@ from tillhouse.model import (
     ORDERS_RAW,
     PRODUCTS_CLEAN,
     USERS_CLEAN,
+    USERS_RAW,
     Table,
 )
 from tillhouse.plans.warehouse import Warehouse
@@ -182,6 +184,37 @@ def test_all_customers_are_ranked_again_only_when_the_contenders_run_out(spark,
     assert rankings == [50, 51]
 
 
+def test_a_large_first_batch_is_read_once_by_each_step(spark, lake, inbox, aliases, no_broadcast):
+    cleaning = partial(flows.clean_orders, aliases=aliases)
+    board = partial(flows.top_customers, customers=frame(spark, "customer_id bigint", [(1,)]))
+    rows = [order(invoiceno=str(number)) for number in range(1000)]
+    inbox.deliver(rows)
+    read = rows_read(spark, lambda: jobs.run_flows(Sinks(lake), inbox.stream, [cleaning], [board]))
+    assert rows_of(lake.read(tables.LEADERBOARD)) == [(1, 10_000.0, 1)]
+    # The rows are cleaned, appended and summed.
+    assert len(rows) < read < 4 * len(rows)
+
+
+def test_a_board_of_odd_rows_finds_its_accounts_once_for_all_restarts(spark, tmp_path, monkeypatch):
+    stored, materialize = [], flows.materialize
+
+    def noted(rows):
+        stored.append(rows.columns)
+        return materialize(rows)
+
+    rows = [order(customerid=who) for who in (None, "", "-1", "1", "2", "3")]
+    rows += [order(**{name: None}) for name in ORDERS_RAW.columns]
+    again = [row | {"ingestion_date": "2026-05-05"} for row in rows]
+    # Nothing of the first delivery is usable.
+    orders = [order(quantity="", ingestion_date="2026-05-01"), *rows, *again]
+    users = [{"id": who, "lastname": name} for who in (None, -1, 1, 2) for name in ("a", "b")]
+    feeds = odd_shop.feeds() | {ORDERS_RAW: orders, USERS_RAW: users}
+    feeds = odd_shop.write_feeds(tmp_path / "feeds", feeds)
+    monkeypatch.setattr(flows, "materialize", noted)
+    assert_matches_sql(jobs.stream_top_customers(spark, feeds), feeds, definition("leaderboard"))
+    assert stored.count(["customer_id"]) == 1
+
+
 def test_the_files_of_one_upload_come_in_several_batches(spark, tmp_path, lake):
     lines = [
         (f"part{part}.csv", number, datetime(2026, 7, 1), text, "2026-07-01")

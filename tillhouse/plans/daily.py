@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_of_key
@@ -41,13 +41,16 @@ _PROGRESS = (
 )
 
 
-def insert_unseen(lake: Lake, table: Table, rows: DataFrame) -> None:
+def insert_unseen(
+    lake: Lake, table: Table, rows: DataFrame, observed: Observation | None = None
+) -> None:
     """Append those of some distinct rows that a table stored by month lacks.
 
     Only the months and days that the rows have are read. Files are only ever added, so the table
-    can be followed as a stream. The rows are read several times.
+    can be followed as a stream. The rows are read several times; once less if their
+    ``months_and_days`` were ``observed``.
     """
-    lake.append(table, unseen_rows(rows, lake.read_days_of(table, rows)))
+    lake.append(table, unseen_rows(rows, lake.read_days_of(table, rows, observed)))
 
 
 def add_clean_lines(warehouse: Warehouse, lines: DataFrame) -> None:

@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_key, month_of_key
@@ -62,11 +62,18 @@ class Lake:
         recent = self._scan(table).where(month.isNull() | (month >= first_month))
         return recent.select(table.columns)
 
-    def read_days_of(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Of a table stored by month, the lines of at least those days that the rows have."""
-        day, month = table.sort_by, F.col(table.partition_by)
-        texts = F.collect_set(F.when(month >= FIRST_GREGORIAN_MONTH, F.col(day).cast("string")))
-        months, days = _with_partition(table, rows).agg(F.collect_set(month), texts).first()
+    def read_days_of(
+        self, table: Table, rows: DataFrame, observed: Observation | None = None
+    ) -> DataFrame:
+        """Of a table stored by month, the lines of at least those days that the rows have.
+
+        The rows are not read if their ``months_and_days`` were ``observed`` as they were written.
+        """
+        if observed is None:
+            found = _with_partition(table, rows).agg(*months_and_days(table)).first()
+        else:
+            found = observed.get
+        day, months, days = table.sort_by, found["months"], found["days"]
         early = [number for number in months if number < FIRST_GREGORIAN_MONTH]
         if not days:
             return self.read(table, early)
@@ -212,6 +219,13 @@ class Lake:
         files.write_record(self.spark, f"{self._update_folder(table)}/_pending.json", pending)
 
 
+def months_and_days(table: Table) -> list[Column]:
+    """Aggregate: the ``months`` of some lines, and those of their ``days`` that filters find."""
+    day, month = F.col(table.sort_by), F.col(table.partition_by)
+    text = F.when(month >= FIRST_GREGORIAN_MONTH, day.cast("string"))
+    return [F.collect_set(month).alias("months"), F.collect_set(text).alias("days")]
+
+
 def _with_partition(table: Table, rows: DataFrame) -> DataFrame:
     if not table.hides_partition:
         return rows

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,7 +16,7 @@ from tillhouse.operators.orphans import known_ids
 from tillhouse.operators.ranking import top_k
 from tillhouse.operators.summaries import named
 from tillhouse.plans.daily import insert_unseen
-from tillhouse.sources.lake import Lake
+from tillhouse.sources.lake import Lake, months_and_days
 from tillhouse.sources.scratch import materialize
 from tillhouse.streaming.sinks import BATCH_LIMIT, Sinks
 from tillhouse.streaming.tables import (
@@ -40,8 +40,10 @@ def clean_orders(
 
     def write(batch: DataFrame, _: int) -> None:
         lines = cleaning.clean_orders(batch, aliases)
-        lines = materialize(lines.withColumn("month_id", month_key(F.col("invoice_date"))))
-        insert_unseen(sinks.lake, table, lines)
+        lines = lines.withColumn("month_id", month_key(F.col("invoice_date")))
+        days = Observation()
+        lines = materialize(lines.observe(days, *months_and_days(table)))
+        insert_unseen(sinks.lake, table, lines, days)
 
     return sinks.each_batch(table, orders, write)
 
@@ -140,13 +142,19 @@ def basket_totals(sinks: Sinks) -> StreamingQuery:
     return sinks.each_batch(BASKET_PARTS, silver_lines(sinks.lake), write)
 
 
+def stored_accounts(customers: DataFrame) -> DataFrame:
+    """The static customer ids, found once for all batches and restarts of a run."""
+    return materialize(customers.select("customer_id").distinct())
+
+
 def top_customers(sinks: Sinks, customers: DataFrame, k: int = 5) -> StreamingQuery:
     """Publish the k known customers with the highest net revenue.
 
     Returns lower a total, so anyone may enter the board: every customer's total is kept as state.
     A batch emits only the totals that it changed, and those meet a short list of contenders.
+    Each batch reads the ids of ``customers``, so those are best given as ``stored_accounts``.
     """
-    lake, accounts = sinks.lake, materialize(customers.select("customer_id").distinct())
+    lake, accounts = sinks.lake, customers.select("customer_id")
     place = F.row_number().over(Window.orderBy(F.desc("revenue"), "customer_id"))
 
     def totals_of(lines: DataFrame) -> DataFrame:
@@ -156,10 +164,11 @@ def top_customers(sinks: Sinks, customers: DataFrame, k: int = 5) -> StreamingQu
     def everyone() -> DataFrame:
         return totals_of(lake.read(LIVE_ORDERS)).join(accounts, "customer_id", "left_semi")
 
-    def write(batch: DataFrame, _: int) -> None:
+    def write(batch: DataFrame, batch_id: int) -> None:
         changed = materialize(batch)
         known = changed.join(sift(accounts, changed, ["customer_id"]), "customer_id", "left_semi")
-        contenders = update_contenders(lake, known, k, everyone)
+        # The first batch changes every total there is, so silver need not be summed a second time.
+        contenders = update_contenders(lake, known, k, everyone if batch_id else lambda: known)
         board = top_k(contenders, F.col("revenue"), k, ["customer_id"])
         lake.replace(LEADERBOARD, board.withColumn("place", place))
 

@@ -98,6 +98,10 @@ def _with_lookups(warehouse: Warehouse, flow: Callable[..., StreamingQuery]) ->
     return partial(flow, aliases=aliases, products=products, customers=customers)
 
 
+def _leaderboard(customers: DataFrame, **options: int) -> SilverFlow:
+    return partial(flows.top_customers, customers=flows.stored_accounts(customers), **options)
+
+
 def watch_landing_folder(
     spark: SparkSession, data_dir: str, root: str | None = None, interval: str | None = None
 ) -> DataFrame:
@@ -109,7 +113,7 @@ def watch_landing_folder(
         _with_lookups(warehouse, flows.fact_sales),
         _with_lookups(warehouse, flows.quality_counts),
     ]
-    leaderboard = partial(flows.top_customers, customers=warehouse.read(USERS_CLEAN))
+    leaderboard = _leaderboard(warehouse.read(USERS_CLEAN))
     on_silver = [flows.daily_revenue, flows.basket_totals, leaderboard]
     orders = order_files.watch_orders_csv(spark, f"{data_dir}/{ORDERS_RAW.name}", **BATCH_LIMIT)
     run_flows(Sinks(warehouse.lake, interval), orders, on_raw, on_silver)
@@ -166,6 +170,6 @@ def stream_top_customers(
 ) -> DataFrame:
     """Keep a leaderboard of the customers with the highest net revenue."""
     warehouse = Warehouse(spark, data_dir, root)
-    leaderboard = partial(flows.top_customers, customers=warehouse.read(USERS_CLEAN), k=k)
+    leaderboard = _leaderboard(warehouse.read(USERS_CLEAN), k=k)
     _play_history(warehouse, [_cleaning(warehouse)], [leaderboard])
     return warehouse.lake.read(tables.LEADERBOARD)
